@@ -54,25 +54,28 @@ def disk_forecast(points: DataFrame, now: Moment) -> DataFrame:
 
     It takes three samples that span a day. Growth below 1 KiB a day gives no forecast.
     """
+    samples = _disk_samples(up_to(points, now, "sample_time"), "size", "used")
     measured_at = F.when(present("used"), F.col("sample_time"))
-    days = micros_between(instant(now), measured_at) / (DAY * MICROS)
-    slope = F.when(F.min("used") == F.max("used"), 0.0).otherwise(F.regr_slope("used", days))
+    disks = samples.groupBy(*FILE_SYSTEM).agg(
+        F.min("used").alias("least_used"),
+        F.max_by("size", F.when(present("size"), F.col("sample_time"))).alias("latest_size"),
+        micros_between(F.min(measured_at), F.max(measured_at)).alias("span"),
+    )
+    # The line is fitted to the space above the least ever used: a few KiB of growth would drown in terabytes.
+    grown, days = F.col("used") - F.col("least_used"), micros_between(instant(now), measured_at) / (DAY * MICROS)
+    slope = F.regr_slope(grown, days)
+    remaining = F.expr("(latest_size - fitted_used) / growth_per_day")
     return (
-        _disk_samples(up_to(points, now, "sample_time"), "size", "used")
-        .groupBy(*FILE_SYSTEM)
+        samples.join(disks.where(F.col("span") >= DAY * MICROS), list(FILE_SYSTEM))
+        .groupBy(*FILE_SYSTEM, "least_used", "latest_size")
         .agg(
             F.count("used").alias("sample_count"),
             slope.alias("growth_per_day"),
-            (F.avg("used") - slope * F.avg(days)).alias("fitted_used"),
-            F.max_by("size", F.when(present("size"), F.col("sample_time"))).alias("size"),
-            micros_between(F.min(measured_at), F.max(measured_at)).alias("span"),
-        )
-        .where((F.col("sample_count") >= 3) & (F.col("span") >= DAY * MICROS))
-        .withColumn(
-            "days_to_full",
-            F.expr("if(size IS NOT NULL AND growth_per_day >= 1, greatest((size - fitted_used) / growth_per_day, 0D), NULL)"),
+            (F.col("least_used") + F.avg(grown) - slope * F.avg(days)).alias("fitted_used"),
         )
-        .drop("size", "span")
+        .where("sample_count >= 3")
+        .withColumn("days_to_full", F.when(F.col("growth_per_day") >= 1, F.when(remaining < 0, 0.0).otherwise(remaining)))
+        .drop("least_used", "latest_size")
     )
 
 

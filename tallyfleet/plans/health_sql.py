@@ -139,9 +139,10 @@ DISK_FILL_FORECAST = f"""
 WITH {_DISK_POINTS},
 fits AS (
     SELECT {_DISK}, count(*) AS sample_count,
-           if(min(point_value) = max(point_value), 0, regr_slope(point_value, days)) AS growth_per_day,
-           regr_intercept(point_value, days) AS fitted_used
-    FROM (SELECT *, (epoch(sample_time) - epoch({NOW})) / 86400 AS days FROM disk_points)
+           regr_slope(change, days) AS growth_per_day, regr_intercept(point_value, days) AS fitted_used
+    FROM (SELECT *, (epoch(sample_time) - epoch({NOW})) / 86400 AS days,
+                 point_value - first(point_value) OVER (PARTITION BY {_DISK}, instance ORDER BY sample_time) AS change
+          FROM disk_points)
     WHERE instance = 'used' AND sample_time <= {NOW}
     GROUP BY ALL HAVING count(*) >= 3 AND epoch(max(sample_time)) - epoch(min(sample_time)) >= 86400
 ),

@@ -56,7 +56,33 @@ def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows."""
     found, wanted = result.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _layout(found.schema) == _layout(wanted.schema)
-    assert_rows(found, tuples(wanted))
+    found, wanted = _sorted(found), _sorted(wanted)
+    shared = min(len(found), len(wanted))
+    for name in found.column_names:
+        place = _first_difference(found[name][:shared], wanted[name][:shared])
+        assert place is None, f"{records(found.slice(place, 1))} should be {records(wanted.slice(place, 1))}"
+    assert len(found) == len(wanted), f"surplus {records(found[shared:][:3])}, missing {records(wanted[shared:][:3])}"
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows ordered by their exact columns first, and maps as sorted entries."""
+    columns = [
+        f'list_sort(map_entries("{column.name}")) AS "{column.name}"' if pa.types.is_map(column.type) else f'"{column.name}"'
+        for column in table.schema
+    ]
+    order = sorted(range(len(columns)), key=lambda place: "double" in str(table.schema[place].type))
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        database.register("result", table)
+        places = ", ".join(str(place + 1) for place in order)
+        return database.sql(f"SELECT {', '.join(columns)} FROM result ORDER BY {places}").to_arrow_table()
+
+
+def _first_difference(one: pa.ChunkedArray, other: pa.ChunkedArray) -> int | None:
+    if one.equals(other):
+        return None
+    pairs = enumerate(zip(one.to_pylist(), other.to_pylist()))
+    return next((place for place, (left, right) in pairs if not _alike(left, right)), None)
 
 
 def _layout(schema: pa.Schema) -> list[tuple[str, str]]:
