@@ -33,6 +33,11 @@ def epoch_micros(moment: Moment) -> int:
     return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    """The instant that many microseconds after the epoch."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def instant(moment: Moment) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))

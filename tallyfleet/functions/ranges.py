@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import DAY, HOUR, MINUTE
+from tallyfleet.functions.clock import DAY, HOUR, MICROS, MINUTE, Moment, epoch_micros
 from tallyfleet.functions.maps import literal_map
 
 UNIT_SECONDS = {"s": 1, "m": MINUTE, "h": HOUR, "d": DAY, "w": 7 * DAY}
@@ -34,6 +34,11 @@ class TimeRange:
             raise ValueError(f"a range is one to four digits followed by s, m, h, d or w, not {text!r}")
         return cls(int(match[1]) * UNIT_SECONDS[match[2]], BUCKET_SECONDS.get(text, DEFAULT_BUCKET_SECONDS))
 
+    def bucket_starts(self, now: Moment) -> range:
+        """In epoch microseconds, the buckets from the one holding the range's start through the one holding `now`."""
+        end, step = epoch_micros(now), self.bucket_seconds * MICROS
+        return range((end - self.seconds * MICROS) // step * step, end + 1, step)
+
 
 def range_seconds(text: Column) -> Column:
     """The length of the range in a column, null if it is malformed."""

@@ -12,7 +12,8 @@ from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.ordered import number_rows
 from tallyfleet.operators.points import WRITE_ORDER, counter_sightings, heartbeats, of_measurement, recent, tag, up_to
 from tallyfleet.operators.wildcards import ALL, matching, require, wildcard_join
-from tallyfleet.sources.schemas import NODE_ATTRIBUTES
+from tallyfleet.sources.folders import materialize
+from tallyfleet.sources.schemas import NODE_ATTRIBUTES, NODE_COLUMNS
 
 PAIR = ("instance", "node_ip")
 PAGE_SIZE = 20
@@ -54,6 +55,18 @@ def node_rows(beats: DataFrame, *kept: str) -> DataFrame:
     return beats.select(*HOST, *map(tag, NODE_ATTRIBUTES), iso_text("ingest_time").alias("last_seen"), *kept)
 
 
+def merge_nodes(nodes: DataFrame, points: DataFrame) -> DataFrame:
+    """The catalogue with each node's latest heartbeat in place of its row, and the `action` taken on each row."""
+    beats = latest(heartbeats(points).select(*HOST, "tags", *WRITE_ORDER), ["node_ip"], WRITE_ORDER)
+    stored, heard = (
+        rows.select("node_ip", F.struct(*NODE_COLUMNS[1:]).alias(name))
+        for name, rows in (("stored", nodes), ("heard", node_rows(beats)))
+    )
+    action = "CASE WHEN stored IS NULL THEN 'added' WHEN heard != stored THEN 'replaced' ELSE 'kept' END"
+    merged = stored.join(heard, "node_ip", "full").withColumn("row", F.coalesce("heard", "stored"))
+    return merged.selectExpr("node_ip", "row.*", f"{action} AS action")
+
+
 def node_attributes(points: DataFrame, ip: str = ALL) -> DataFrame:
     """Each node's latest heartbeat as rows of attribute name and text; a tag wins over a column of its name."""
     beats = heartbeats(points).where(matching(node_ip=ip)).select(*HOST, "instance", "tags", *WRITE_ORDER)
@@ -110,18 +123,23 @@ def counter_instances(points: DataFrame) -> DataFrame:
     return _with_fleet(counters.select("node_ip", "instance"))
 
 
+def stored_measurements(points: DataFrame) -> DataFrame:
+    """The measurements in the store, custom ones included."""
+    return points.select("measurement").distinct()
+
+
 def host_instances(points: DataFrame) -> DataFrame:
     """For the fleet ("all") and for each node, the sorted field names of every host measurement in the store."""
     hosted = F.col("measurement") != APPLICATION.name
     named = F.when(hosted & non_empty("instance"), F.col("instance")).alias("instance")
-    lists = (
-        _with_fleet(points.select("node_ip", "measurement", named).distinct())
+    lists = materialize(
+        _with_fleet(points.select("node_ip", "measurement", named))
         .groupBy("node_ip", "measurement")
         .agg(F.sort_array(F.collect_list("instance")).alias("instances"))
     )
-    measurements = points.where(hosted).select("measurement", F.lit(ALL).alias("node_ip_scope")).distinct()
+    for_every_node = stored_measurements(lists.where(hosted)).withColumn("node_ip_scope", F.lit(ALL))
     return (
-        wildcard_join(measurements, _with_fleet(points.select("node_ip").distinct()), ["node_ip"])
+        wildcard_join(for_every_node, lists.select("node_ip").distinct(), ["node_ip"])
         .join(lists, ["node_ip", "measurement"], "left")
         .select("node_ip", "measurement", F.coalesce("instances", F.array()).alias("instances"))
     )

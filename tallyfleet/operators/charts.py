@@ -6,14 +6,14 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import MICROS, Moment, bucket, earlier, epoch_micros, iso_text, shifted
+from tallyfleet.functions.clock import Moment, bucket, from_epoch_micros, whole_seconds_between
+from tallyfleet.functions.maps import constant
 from tallyfleet.functions.ranges import TimeRange
 from tallyfleet.functions.text import present
 from tallyfleet.measurements import APPLICATION, CHARTS, DEVICE_TAGS, HOST_CHARTS, host_chart_measurement
 from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.points import (
     SERIES,
-    WRITE_ORDER,
     chart_tags,
     chart_value,
     chartable,
@@ -24,6 +24,7 @@ from tallyfleet.operators.points import (
     up_to,
 )
 from tallyfleet.operators.wildcards import ALL, matching, require
+from tallyfleet.session import shuffle_partitions
 
 _AGGREGATES = {"mean": F.avg, "max": F.max, "sum": F.sum}
 
@@ -70,8 +71,8 @@ def fill_gaps(
     """
     if fill == Fill.OMIT:
         return buckets
-    step = window.bucket_seconds * MICROS
-    first, last = (F.lit(epoch_micros(limit) // step * step) for limit in (earlier(now, window.seconds), now))
+    starts = window.bucket_starts(now)
+    first, last, step = (F.lit(micros).cast("bigint") for micros in (starts[0], starts[-1], starts.step))
     own, slot = F.unix_micros("bucket_start"), F.col("slot")
     in_order = Window.partitionBy(*series).orderBy("bucket_start")
     shown = {
@@ -79,14 +80,16 @@ def fill_gaps(
         Fill.ZERO: F.when(slot == own, F.col(value)).otherwise(0.0),
         Fill.PREVIOUS: F.when(slot >= own, F.col(value)),
     }
+    # A stated number of partitions: Spark would size them by the few filled buckets, not by the rows they generate.
     return (
-        buckets.withColumns(
+        buckets.repartition(shuffle_partitions(buckets), *series)
+        .withColumns(
             {
                 "first_slot": F.when(F.lag(own).over(in_order).isNull(), first).otherwise(own),
                 "last_slot": F.coalesce(F.lead(own).over(in_order) - step, last),
             }
         )
-        .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot", F.lit(step).cast("bigint"))))
+        .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot", step)))
         .select(
             *series,
             F.timestamp_micros(slot).alias("bucket_start"),
@@ -156,36 +159,75 @@ def bucket_totals(points: DataFrame, seconds: int, clock: str) -> DataFrame:
     )
 
 
+def pack(buckets: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One row per series whose `bucket_values` run from `newest_bucket` back to `oldest_bucket`, null where empty.
+
+    `buckets` has those two limits, `bucket_seconds`, and the `bucket_start` and `bucket_value` of filled buckets.
+    Only those are collected; the runs of nulls between them are generated in place.
+    """
+
+    def place(start: str) -> Column:
+        return (whole_seconds_between(start, "newest_bucket") / F.col("bucket_seconds")).cast("int")
+
+    def nulls(count: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), count)
+
+    def up_to_next(one: Column, index: Column) -> Column:
+        following = F.coalesce(F.get("filled", index + 1)["place"], place("oldest_bucket") + 1)
+        return F.concat(F.array(one["bucket_value"]), nulls(following - one["place"] - 1))
+
+    values = F.concat(nulls(F.col("filled")[0]["place"]), F.flatten(F.transform("filled", up_to_next)))
+    return (
+        buckets.groupBy(*series, "bucket_seconds", "newest_bucket", "oldest_bucket")
+        .agg(F.sort_array(F.collect_list(F.struct(place("bucket_start").alias("place"), "bucket_value"))).alias("filled"))
+        .select(*series, "bucket_seconds", "newest_bucket", values.alias("bucket_values"))
+    )
+
+
 def packed_charts(points: DataFrame, time_range: str, now: Moment, node: str | None = None) -> DataFrame:
-    """All host charts with one row per series: its `bucket_values` run from `newest_bucket` backwards."""
+    """All host charts of every node, or of one, with one row per series and its values newest first."""
     window = TimeRange.parse(time_range)
+    starts = window.bucket_starts(now)
     selected = _of_node(recent(of_measurement(points, *HOST_CHARTS), window.seconds, now), node)
-    buckets = bucket_totals(selected, window.bucket_seconds, "ingest_time").select("*", chart_value())
-    values = F.sort_array(F.collect_list(F.struct("bucket_start", "bucket_value")), asc=False)["bucket_value"]
-    return (
-        fill_gaps(buckets, SERIES, "bucket_value", window, now)
-        .groupBy("node_ip", "measurement", "instance", *DEVICE_TAGS)
-        .agg(F.max("bucket_start").alias("newest_bucket"), values.alias("bucket_values"))
+    buckets = bucket_totals(selected, window.bucket_seconds, "ingest_time").select(
+        "*",
+        chart_value(),
+        F.lit(window.bucket_seconds).alias("bucket_seconds"),
+        F.timestamp_micros(F.lit(starts[0])).alias("oldest_bucket"),
+        F.timestamp_micros(F.lit(starts[-1])).alias("newest_bucket"),
     )
+    return pack(buckets, ["node_ip", "measurement", "instance", *DEVICE_TAGS]).drop("bucket_seconds")
 
 
-def chart_replies(packed: DataFrame, time_range: str) -> DataFrame:
-    """One reply per node and measurement, holding each of its series with tags, times and values."""
-    width = TimeRange.parse(time_range).bucket_seconds
+def chart_replies(packed: DataFrame, time_range: str, now: Moment) -> DataFrame:
+    """`packed_charts` as one reply per node and measurement, holding each series with its tags, times and values."""
+    starts = reversed(TimeRange.parse(time_range).bucket_starts(now))
+    times = constant([f"{from_epoch_micros(start):%Y-%m-%dT%H:%M:%SZ}" for start in starts], "ARRAY<STRING>")
     tags = F.struct("instance", *[F.nullif(name, F.lit("")).alias(name) for name in DEVICE_TAGS])
-    times = F.transform(F.col("series")[0]["values"], lambda _, place: iso_text(shifted("newest_bucket", -place * width)))
-    return (
-        packed.groupBy("node_ip", "measurement", "newest_bucket")
-        .agg(F.sort_array(F.collect_list(F.struct(tags.alias("tags"), F.col("bucket_values").alias("values")))).alias("series"))
-        .withColumn("times", times)
-        .select("node_ip", "measurement", F.transform("series", lambda one: one.withField("times", F.col("times"))).alias("series"))
+    series = F.sort_array(F.collect_list(F.struct(tags.alias("tags"), F.col("bucket_values").alias("values"))))
+    return packed.groupBy("node_ip", "measurement").agg(
+        F.transform(series, lambda one: one.withField("times", times)).alias("series")
     )
 
 
 def latest_values(points: DataFrame, now: Moment) -> DataFrame:
-    """The latest point of every series of every measurement, however old."""
-    columns = ["measurement", "node_ip", "instance", *device_tags(), "node_name", *WRITE_ORDER, "point_value"]
-    return latest(chartable(up_to(points, now)).select(columns), SERIES, WRITE_ORDER).drop("point_id")
+    """The latest point of every series of every measurement, however old.
+
+    Picking whole rows would sort all points. With the write order as one number and the host's name among the
+    keys, a hash aggregation does nearly all the work first.
+    """
+    order = F.expr(f"cast(unix_micros(ingest_time) AS DECIMAL(18, 0)) * {2**64}BD + point_id")
+    per_host = (
+        chartable(up_to(points, now))
+        .withColumn("write_order", order)
+        .groupBy("measurement", "node_ip", "instance", *device_tags(), "node_name")
+        .agg(
+            F.max("write_order").alias("write_order"),
+            F.max("ingest_time").alias("ingest_time"),
+            F.max_by("point_value", "write_order").alias("point_value"),
+        )
+    )
+    return latest(per_host, SERIES, ["write_order"]).drop("write_order")
 
 
 def _of_node(points: DataFrame, node: str | None) -> DataFrame:

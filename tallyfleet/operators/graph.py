@@ -3,6 +3,8 @@
 Both iterate, and both write each pass to the shared folder, so a lost executor costs one pass at most.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,26 +74,27 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("lane", F.expr(f"if(vertex = next, {_OWN_LANE}, pmod(hash(next), {_LANES}))"))
     )
-    wave = sources.selectExpr("vertex", "0 AS distance", "vertex AS source")
-    reached = AppendTable(edges.sparkSession, new_folder(edges.sparkSession, "scratch"), wave.schema)
-    depth, settled = 0, -1
-    while True:
+    spark = edges.sparkSession
+    wave = sources.selectExpr("vertex", "0 AS age", "vertex AS source")
+    reached = AppendTable(spark, new_folder(spark, "scratch"), wave.withColumn("distance", F.col("age")).schema)
+    for pass_no in count(1):
         for _ in range(_STEPS_PER_PASS):
-            wave = _spread(wave, moves, depth)
-            depth += 1
-        found = reached.append(wave.where(F.col("distance") > settled), batch_id=depth)
-        if found.where(F.col("distance") == depth).isEmpty():
-            return reached.read()
-        wave, settled = found.where(F.col("distance") >= depth - 1), depth
-
-
-def _spread(wave: DataFrame, moves: DataFrame, depth: int) -> DataFrame:
-    lanes = F.expr(f"sequence({_OWN_LANE}, if(distance = {depth}, {_LANES - 1}, {_OWN_LANE}))")
-    offer = F.expr(f"struct(distance + int(lane != {_OWN_LANE}) AS distance, source)")
+            wave = _spread(wave, moves)
+        new = wave if pass_no == 1 else wave.where(F.col("age") < _STEPS_PER_PASS)
+        found = reached.append(new.withColumn("distance", pass_no * _STEPS_PER_PASS - F.col("age")), pass_no)
+        if found.where("age = 0").isEmpty():
+            return reached.read().select("vertex", "distance", "source")
+        wave = found.where("age <= 1")
+
+
+def _spread(wave: DataFrame, moves: DataFrame) -> DataFrame:
+    """One step: the vertices of age 0 pass their source on, and all that were reached before grow older."""
+    lanes = f"explode(sequence({_OWN_LANE}, if(age = 0, {_LANES - 1}, {_OWN_LANE}))) AS lane"
+    offer = F.expr(f"struct(if(lane = {_OWN_LANE}, -age - 1, 0) AS youth, source)")
     return (
-        wave.withColumn("lane", F.explode(lanes))
+        wave.selectExpr("*", lanes)
         .join(moves, ["vertex", "lane"])
-        .groupBy(F.col("next").alias("vertex"))
+        .groupBy("next")
         .agg(F.min(offer).alias("best"))
-        .select("vertex", "best.*")
+        .selectExpr("next AS vertex", "-best.youth AS age", "best.source")
     )

@@ -75,8 +75,11 @@ def _seeds(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int
             .where("weight > 0")
             .groupBy("start_no")
             .agg(*[F.min_by(name, -F.log(uniform) / F.col("weight")) for name in features])
+            .collect()
         )
-        for start_no, *centre in drawn.collect():
+        if not drawn:
+            break
+        for start_no, *centre in drawn:
             seeds[start_no].append(centre)
     return seeds
 

@@ -10,7 +10,7 @@ from tallyfleet.functions.clock import HOUR, MINUTE, Moment, bucket, earlier, in
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators.health import idle_samples
-from tallyfleet.operators.keyed import latest, summed
+from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.kmeans import cluster_of, fit_centres
 from tallyfleet.operators.ordered import range_slices
 from tallyfleet.operators.points import chartable, of_measurement, recent, up_to
@@ -137,15 +137,16 @@ def suggest_modules(instances: DataFrame, mapping: DataFrame, entries: DataFrame
     The model is a decision list. Every clue (a prefix of the name, a word in it, a node it runs on) becomes a
     rule that names the module holding most of the owned counters with that clue. A counter follows its most
     reliable rule. That is the best of all its clue and module pairs, found without forming the pairs.
+    Where a counter that several modules share runs says nothing about any one of them, so only its name teaches.
     """
     held = holdings(entries)
-    owned = held.select("instance").distinct()
+    owned = held.groupBy("instance").agg(F.count("*").alias("owners"))
     unowned = instances.select("instance").join(owned, "instance", "left_anti")
-    taught = _clues(owned, mapping)
+    taught = _clues(owned, mapping.join(owned.where("owners = 1"), "instance", "left_semi"))
     support = taught.join(held, "instance").groupBy("evidence", *PATH).agg(F.count("*").alias("support"))
     rules = (
         latest(support, ["evidence"], ["support", *PATH])
-        .join(summed(taught.select("evidence", F.lit(1).alias("seen")), ["evidence"]), "evidence")
+        .join(taught.groupBy("evidence").agg(F.count("*").alias("seen")), "evidence")
         .selectExpr("evidence", *PATH, "support / (seen + 1) AS confidence")
     )
     best = latest(_clues(unowned, mapping).join(rules, "evidence"), ["instance"], ["confidence", "evidence"])

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import MICROS, iso_text
+from tallyfleet.functions.clock import MICROS, bucket, iso_text, shifted
 from tallyfleet.functions.maps import literal_map
 from tallyfleet.functions.ranges import bucket_seconds, range_seconds
 from tallyfleet.functions.text import non_empty, or_empty, present, valid_pattern
 from tallyfleet.measurements import APPLICATION, CHARTS, DEVICE_TAGS, HOST_CHARTS, MEASUREMENTS
+from tallyfleet.operators.charts import pack
 from tallyfleet.operators.points import chart_tags, chart_value, chartable, of_measurement
 from tallyfleet.operators.spans import aggregate_spans
 from tallyfleet.operators.tree import PATH, path_of_entity
@@ -77,6 +78,22 @@ def answer_counter_charts(requests: DataFrame, points: DataFrame) -> DataFrame:
     return totals.select("request_id", "instance", "bucket_start", "sum_value")
 
 
+def packed_chart_answers(requests: DataFrame, points: DataFrame) -> DataFrame:
+    """Every chart call's reply as a caller draws it: per series all buckets of the range, newest first, gaps as null."""
+    counters = answer_counter_charts(requests, points).withColumnRenamed("sum_value", "bucket_value")
+    buckets = answer_host_charts(requests, points).unionByName(counters, allowMissingColumns=True)
+    width = F.col("bucket_seconds")
+    grids = check_requests(requests).select(
+        "request_id",
+        "method",
+        width,
+        bucket("requested_at", width).alias("newest_bucket"),
+        bucket(shifted("requested_at", -F.col("range_seconds")), width).alias("oldest_bucket"),
+    )
+    series = ["request_id", "method", "instance", *DEVICE_TAGS]
+    return pack(buckets.fillna("", DEVICE_TAGS).join(grids, "request_id"), series)
+
+
 def answer_node_lists(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """The catalogue rows for every node listing call, with the server's clock so that callers can judge staleness."""
     asks = _of_route(requests, "nodes").where(non_empty("ip")).select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import HOUR, bucket, utc_date
+from tallyfleet.functions.json_text import evaluated_once
 from tallyfleet.functions.maps import sorted_entries
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import HOST
@@ -28,8 +29,9 @@ def series_cardinality(points: DataFrame) -> DataFrame:
     series = F.xxhash64(*names, *map(F.isnull, names), sorted_entries("tags"))
     own_day = F.col("days_later") == 0
     return (
-        points.groupBy("measurement", utc_date("ingest_time").alias("day"))
-        .agg(F.count("*").alias("point_count"), F.hll_sketch_agg(series, _REGISTER_BITS).alias("sketch"))
+        evaluated_once(points, "series", series)
+        .groupBy("measurement", utc_date("ingest_time").alias("day"))
+        .agg(F.count("*").alias("point_count"), F.hll_sketch_agg("series", _REGISTER_BITS).alias("sketch"))
         .withColumn("days_later", F.explode(F.lit(list(range(7)))))
         .groupBy("measurement", F.date_add("day", "days_later").alias("ingest_date"))
         .agg(

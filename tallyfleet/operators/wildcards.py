@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.text import all_of
+from tallyfleet.session import shuffle_partitions
 
 ALL = "all"
 
@@ -49,7 +50,7 @@ def wildcard_join(asks: DataFrame, entries: DataFrame, names: Sequence[str], on:
     A wildcard can cover a whole table, so its entries are salted over lanes and the question visits each lane.
     """
     scopes = [F.col(scope) for scope in scope_columns(names)]
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(entries)
     lanes = (
         F.when(~F.array_contains(F.array(*scopes), ALL), 1)
         .when(all_of(*[scope.isin(ALL, "") for scope in scopes]), partitions)

@@ -11,7 +11,7 @@ from tallyfleet.agent.publisher import publish
 from tallyfleet.operators import configs, counters, sampling
 from tallyfleet.session import run_together
 from tallyfleet.sources.folders import new_folder
-from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table, read_tables
+from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table, read_tables, spread
 from tallyfleet.sources.stores import datagram_quarantine
 from tallyfleet.sources.tables import save
 from tallyfleet.streaming.counters import CounterChart, CounterFlush
@@ -41,7 +41,7 @@ def device_include_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_collect_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_no: int = 0) -> DataFrame:
     """Raw host readings as identity-stamped records; it also queues them as JSON envelopes."""
     out_dir = out_dir or new_folder(spark, "collect")
-    samples, parsed = read_table(spark, data_dir, "host_samples"), _configs(spark, data_dir)
+    samples, parsed = spread(read_table(spark, data_dir, "host_samples")), _configs(spark, data_dir)
     enqueue(spark, sampling.host_envelopes(samples, parsed), f"{out_dir}/queue", run_no)
     return sampling.collect_records(samples, parsed)
 
@@ -71,7 +71,7 @@ def agent_run_end_to_end(
     out_dir = out_dir or new_folder(spark, "agents")
     parsed = counters.parse_datagrams(read_table(spark, data_dir, "datagrams"))
     inputs = [
-        partial(sampling.host_envelopes, read_table(spark, data_dir, "host_samples")),
+        partial(sampling.host_envelopes, spread(read_table(spark, data_dir, "host_samples"))),
         partial(counter_envelopes, parsed),
     ]
     agent_configs = read_table(spark, config_dir or data_dir, "agent_configs")

@@ -30,6 +30,18 @@ def stream_sync_mapping(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.run(read_stream(spark, data_dir, "points", intake), intake)
 
 
+def sync_node_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One scheduled pass of the node sync: upserts each node's latest heartbeat and says what that did to its row.
+
+    A pass goes on from the catalogue that earlier passes left in `out_dir`.
+    """
+    table = SnapshotTable(spark, f"{out_dir or new_folder(spark, 'node-sync')}/node_catalog", TABLES["node_catalog"])
+    initial, points = read_tables(spark, data_dir, "node_catalog", "points")
+    merged = materialize(catalog.merge_nodes(table.read(initial), points))
+    table.replace(merged)
+    return merged
+
+
 def sync_instance_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, look_back: str = "1m", now: Moment = AS_OF
 ) -> DataFrame:

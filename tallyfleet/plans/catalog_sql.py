@@ -20,6 +20,12 @@ SELECT node_ip, node_name, tags['host_name'], tags['platform'], tags['os'], tags
 FROM beats
 """
 
+SYNC_NODE_CATALOG = f"""
+SELECT synced.*, CASE WHEN stored.node_ip IS NULL THEN 'added'
+                      WHEN synced IS NOT DISTINCT FROM stored THEN 'kept' ELSE 'replaced' END AS action
+FROM ({STREAM_SYNC_NODES}) synced LEFT JOIN node_catalog stored USING (node_ip)
+"""
+
 STREAM_SYNC_MAPPING = f"""
 SELECT instance, node_ip, coalesce(m.mapping_key, instance || '@' || node_ip) AS mapping_key,
        m.mapping_key IS NULL AS is_new

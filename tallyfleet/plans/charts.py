@@ -84,7 +84,7 @@ def packed_chart_series(
     """Every node's seven host charts with one row per series, newest value first; also written as JSON replies."""
     out_dir = out_dir or new_folder(spark, "dashboards")
     packed = save(charts.packed_charts(read_table(spark, data_dir, "points"), time_range, now), f"{out_dir}/series")
-    save(charts.chart_replies(packed, time_range), f"{out_dir}/replies", format="json")
+    save(charts.chart_replies(packed, time_range, now), f"{out_dir}/replies", format="json")
     return packed
 
 

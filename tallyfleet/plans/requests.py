@@ -24,6 +24,11 @@ def answer_application_requests(spark: SparkSession, data_dir: str) -> DataFrame
     return requests.answer_counter_charts(*read_tables(spark, data_dir, "api_requests", "points"))
 
 
+def packed_chart_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies to all chart calls in full: one row per series, with every bucket newest first and gaps as null."""
+    return requests.packed_chart_answers(*read_tables(spark, data_dir, "api_requests", "points"))
+
+
 def answer_node_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue rows for all node listing calls, with the server's clock attached."""
     return requests.answer_node_lists(*read_tables(spark, data_dir, "api_requests", "node_catalog"))

@@ -53,6 +53,23 @@ FROM chart_calls c JOIN points p ON measurement = route AND ip IN ('all', node_i
 WHERE route = 'application' AND p.instance IS NOT NULL AND {_IN_RANGE} GROUP BY ALL
 """
 
+PACKED_CHART_REPLIES = f"""
+WITH {_CHECKED},
+filled AS (
+    FROM ({ANSWER_NODE_METRIC_REQUESTS})
+    UNION SELECT request_id, instance, '', '', '', bucket_start, sum_value FROM ({ANSWER_APPLICATION_REQUESTS})
+),
+grid AS (
+    SELECT series.*, method, bucket_seconds, unnest(generate_series(
+        {bucket("requested_at - to_seconds(range_seconds)", "bucket_seconds")}, requested_at, to_seconds(bucket_seconds)
+    )) AS bucket_start
+    FROM (SELECT DISTINCT * EXCLUDE (bucket_start, bucket_value) FROM filled) series JOIN chart_calls USING (request_id)
+)
+SELECT request_id, method, instance, mount_point, device_name, interface, bucket_seconds,
+       max(bucket_start) AS newest_bucket, list(bucket_value ORDER BY bucket_start DESC) AS bucket_values
+FROM grid NATURAL LEFT JOIN filled GROUP BY ALL
+"""
+
 ANSWER_NODE_LIST_REQUESTS = f"""
 SELECT request_id, node_catalog.*, {utc_text("requested_at", "%Y-%m-%dT%H:%M:%S.%f000Z")} AS server_time
 FROM api_requests JOIN node_catalog ON ip IN ('all', node_ip) WHERE route = 'nodes' AND ip <> ''

@@ -46,6 +46,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, deal a table that has fewer splits than there are cores to all of them."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, intake: Intake = CATCH_UP) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
     path = f"{data_dir}/{name}.parquet"

@@ -7,9 +7,8 @@ from tallyfleet.functions.clock import utc_date
 from tallyfleet.sources.schemas import DOCUMENT_JSON, TABLES
 from tallyfleet.sources.tables import AppendTable, SnapshotTable
 
-# Charts read one measurement over a range of days, often for one node; within a file, nodes lie together.
+# Charts read one measurement over a range of days.
 POINT_FOLDERS = ("measurement", "ingest_date")
-POINT_ORDER = ("node_ip",)
 
 # What ends an entry in a message log. An entry itself may span many lines.
 ENTRY_END = "\r\n"
@@ -26,15 +25,18 @@ def with_ingest_date(points: DataFrame) -> DataFrame:
     return points.withColumn("ingest_date", utc_date("ingest_time"))
 
 
-def save_points(points: DataFrame, path: str) -> DataFrame:
-    """Replace a points store, laid out by measurement and day, and return it read back."""
-    dated = with_ingest_date(points)
-    return SnapshotTable(points.sparkSession, path, dated.schema, POINT_FOLDERS, POINT_ORDER).replace(dated)
+def save_points(points: DataFrame, path: str, by_node: bool = False) -> DataFrame:
+    """Replace a points store, laid out by measurement and day, and return it read back.
+
+    Sorting each file `by_node` takes about a third longer, and lets a chart of one node skip most of the file.
+    """
+    dated, order = with_ingest_date(points), ["node_ip"] if by_node else []
+    return SnapshotTable(points.sparkSession, path, dated.schema, POINT_FOLDERS, order).replace(dated)
 
 
 def point_store(spark: SparkSession, path: str) -> AppendTable:
     """Points made from envelopes, laid out by measurement and day."""
-    return AppendTable(spark, path, _ENVELOPE_POINTS, POINT_FOLDERS, POINT_ORDER)
+    return AppendTable(spark, path, _ENVELOPE_POINTS, POINT_FOLDERS)
 
 
 def document_store(spark: SparkSession, path: str) -> AppendTable:

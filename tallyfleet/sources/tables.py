@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyfleet.sources.folders import folder_names, is_file
+from tallyfleet.sources.folders import any_match, folder_names, is_file
 
 # The batch number of the rows that a table starts from, before the first batch of its stream.
 SEED = -1
@@ -92,11 +92,18 @@ class _Folders:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(commit.path)
         return commit
 
+    def _has_hashed_folders(self, name: str) -> bool:
+        above = "*/" * (1 + self.partition_by.index(name))
+        return any_match(self.spark, f"{self.path}/{above}{name}={_HASHED}*")
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if self.format == "text":
+            # Without a partition folder to look at, the text reader would take that column for a second text.
+            commits = [commit for commit in commits if any_match(self.spark, f"{commit.path}/*=*")]
         if not commits:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._columns]
             return self.spark.range(1).select(nulls).where(F.lit(False))
-        restored = [] if self.format == "text" else self._text_partitions
+        restored = [name for name in self._text_partitions if self.format != "text" and self._has_hashed_folders(name)]
         stored = StructType(list(self._columns))
         for name in restored:
             stored.add(f"exact_{name}", StringType())
@@ -229,9 +236,12 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), format: s
     return SnapshotTable(rows.sparkSession, path, rows.schema, partition_by, format=format).replace(rows)
 
 
-def load(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The newest version of an unpartitioned Parquet table that `save` wrote."""
+def load(spark: SparkSession, path: str, partition_by: Mapping[str, str] | None = None) -> DataFrame:
+    """The newest version of a Parquet table that `save` wrote; `partition_by` gives its folder columns' types."""
     commits = SnapshotTable(spark, path, StructType()).commits()
     if not commits:
         raise FileNotFoundError(f"no finished table at {path}")
-    return spark.read.load(commits[-1].path, "parquet", schema)
+    folders = partition_by or {}
+    files = spark.read.parquet(commits[-1].path, recursiveFileLookup=True).drop(*[f"exact_{name}" for name in folders])
+    schema = files.withColumns({name: F.lit(None).cast(data_type) for name, data_type in folders.items()}).schema
+    return SnapshotTable(spark, path, schema, list(folders)).read()

@@ -1,0 +1,47 @@
+"""Stream operators on Spark's state store, for when latency matters more than late rows.
+
+The stream jobs count a row however late it comes. These operators instead forget everything older than a
+watermark, which bounds their state and lets them emit each result once, in append mode, to any sink.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyfleet.functions.maps import sorted_entries
+from tallyfleet.measurements import HOST
+from tallyfleet.operators.counters import FLUSH_SECONDS, accepted, exact_total, parse_datagrams
+from tallyfleet.operators.maintenance import IDENTITY
+
+
+def closed_flushes(datagrams: DataFrame, lateness: str = "1 minute", seconds: int = FLUSH_SECONDS) -> DataFrame:
+    """Each node's counter sums, emitted once their window is `lateness` old; a silent key emits nothing."""
+    return (
+        accepted(parse_datagrams(datagrams))
+        .fillna("", HOST)
+        .withWatermark("received_at", lateness)
+        .groupBy(*HOST, "counter_key", F.window("received_at", f"{seconds} seconds"))
+        .agg(exact_total(), F.count("*").alias("datagram_count"))
+        .select(*HOST, "counter_key", F.col("window.end").alias("flush_time"), "total", "datagram_count")
+    )
+
+
+def by_processing_time(datagrams: DataFrame) -> DataFrame:
+    """Datagrams stamped with the time of the batch that reads them, as an agent would. None is then ever late."""
+    return datagrams.withColumn("received_at", F.current_timestamp())
+
+
+def first_writes(points: DataFrame, within: str = "10 minutes") -> DataFrame:
+    """The points without the samples that are written again `within` that time of their first write."""
+    return (
+        points.withColumn("tag_entries", sorted_entries("tags"))
+        .withColumn("untimed", F.when(F.isnull("sample_time"), F.col("point_id")))
+        .withWatermark("ingest_time", within)
+        .dropDuplicatesWithinWatermark([*IDENTITY, "untimed"])
+        .select(points.columns)
+    )
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How many rows, after partial aggregation, the query's recent batches dropped for being behind the watermark."""
+    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyfleet.session import build_session
+from tests import awkward_fleet
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,19 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds the sample tables at several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Path:
+    """The folder of the made-up tables full of odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_fleet.write(folder, seed=1)
+    return folder
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> Path:
+    """In turn the sample tables and the awkward ones."""
+    if request.param == "sample":
+        return request.getfixturevalue("samples") / "sf0.01"
+    return request.getfixturevalue("awkward")
