@@ -12,6 +12,7 @@ from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators.configs import WIRING_FAULTS, parse_configs, with_faults
 from tallyfleet.operators.counters import application_envelopes, flush_sums
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.routing import route
 from tallyfleet.session import run_together
 from tallyfleet.sources.folders import materialize
@@ -26,12 +27,14 @@ def counter_envelopes(parsed_datagrams: DataFrame, configs: DataFrame) -> DataFr
     """The application input: each agent's ten-second sums under the identity from its configuration."""
     counting = configs.where(F.array_contains("active_inputs.name", APPLICATION.name))
     identities = counting.select("agent_id", *[or_empty(name).alias(name) for name in HOST])
-    return application_envelopes(flush_sums(parsed_datagrams, ["agent_id"]).join(identities, "agent_id"), ["agent_id"])
+    sums = salted_join(flush_sums(parsed_datagrams, ["agent_id"]), identities, ["agent_id"], by=["flush_time"])
+    return application_envelopes(sums, ["agent_id"])
 
 
 def enqueue(spark: SparkSession, envelopes: DataFrame, folder: str, run_no: int) -> DataFrame:
     """Store a run's envelopes, each with a message_id that is unique in the run, and return them read back."""
-    numbered = envelopes.hint("rebalance").withColumn("message_id", F.monotonically_increasing_id())
+    balanced = envelopes.hint("rebalance", "agent_id", "published_at")
+    numbered = balanced.withColumn("message_id", F.monotonically_increasing_id())
     return envelope_queue(spark, folder, "measurement STRING, record_count INT").append(numbered, run_no)
 
 
@@ -42,7 +45,7 @@ def run_fleet(
 
     Agents with wiring faults do not run and are listed in stopped_agents. The envelopes are queued on storage
     before any is sent, so repeating a `run_no` after a stop finishes that run without delivering anything twice.
-    Give each run over new input its own number.
+    Give each run over new input its own number. If an output fails, the others are served before the run fails.
     """
     spark, registry = agent_configs.sparkSession, registry or Registry()
     reasons = F.array_intersect("faults", F.lit(list(WIRING_FAULTS)))
@@ -63,6 +66,7 @@ def run_fleet(
     dispatcher = Dispatcher(spark, out_dir, registry.senders())
     dispatcher.resend()
     dispatcher.dispatch(route(queued, running), run_no)
+    dispatcher.require_delivered()
     return (
         dispatcher.delivered()
         .where("record_count > 0")

@@ -60,6 +60,10 @@ BUILT_IN_OUTPUTS: Mapping[str, Send] = {
 }
 
 
+class DeliveryError(RuntimeError):
+    """Some deliveries did not reach their output. They are parked, and the next run sends them again."""
+
+
 class Dispatcher:
     """Sends batches to all outputs side by side. An output that fails has its batch parked, and stops no other."""
 
@@ -82,23 +86,32 @@ class Dispatcher:
             run_together(self.spark, *sends, partial(self.receipts.append, deliveries, batch_id))
 
     def resend(self) -> None:
-        """Offer every parked batch to its output again."""
+        """Offer each output its parked batches again, oldest first, until one fails."""
         for name in self.outputs:
             for batch_id in self._outstanding(name):
-                self._send_or_park(name, self.parked[name].read_batches([batch_id]).drop("error"), batch_id)
+                if not self._send_or_park(name, self.parked[name].read_batches([batch_id]).drop("error"), batch_id):
+                    break
+
+    def require_delivered(self) -> None:
+        """Fail, with the first error, if any batch is still parked."""
+        for name, parked in self._undelivered().items():
+            if example := parked.select("error").first():
+                raise DeliveryError(f"deliveries to {name} are parked in {self.parked[name].path}: {example.error}")
 
     def delivered(self) -> DataFrame:
         """One receipt per message and output that took it."""
         receipts = self.receipts.read()
-        for name in self.outputs:
-            if failed := self._outstanding(name):
-                receipts = receipts.join(self.parked[name].read_batches(failed), ["message_id", "output_name"], "anti")
+        for parked in self._undelivered().values():
+            receipts = receipts.join(parked, ["message_id", "output_name"], "left_anti")
         return receipts
 
+    def _undelivered(self) -> dict[str, DataFrame]:
+        return {name: self.parked[name].read_batches(ids) for name in self.outputs if (ids := self._outstanding(name))}
+
     def _outstanding(self, name: str) -> list[int]:
         return sorted(set(self.parked[name].batch_ids()) - set(self.resent[name].batch_ids()))
 
-    def _send_or_park(self, name: str, deliveries: DataFrame, batch_id: int) -> None:
+    def _send_or_park(self, name: str, deliveries: DataFrame, batch_id: int) -> bool:
         named = F.col("output_name")
         own = deliveries.where(F.when(named.isin(*self.outputs), named).otherwise(UNREGISTERED) == name)
         try:
@@ -106,6 +119,7 @@ class Dispatcher:
         except Exception as error:
             _log.warning("output %s failed on batch %d, which is parked: %s", name, batch_id, error)
             self.parked[name].append(own.withColumn("error", F.lit(f"{type(error).__name__}: {error}")), batch_id)
-        else:
-            if batch_id in self._outstanding(name):
-                self.resent[name].append(own, batch_id)
+            return False
+        if batch_id in self._outstanding(name):
+            self.resent[name].append(own, batch_id)
+        return True

@@ -14,6 +14,7 @@ from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import HOST, MEASUREMENTS
 from tallyfleet.operators.configs import first_named
 from tallyfleet.operators.envelopes import envelope_body
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.sources.folders import materialize
 
 RECORDS_PER_ENVELOPE = 1000
@@ -54,7 +55,8 @@ class Source:
         """
         agents, interval = self.agents(configs), F.col("interval_seconds")
         identity = literal_map({name: F.col(name) for name in HOST})
-        records = self.collect(agents).select("agent_id", "collected_at", "tags", "fields").join(agents, "agent_id").select(
+        collected = self.collect(agents).select("agent_id", "collected_at", "tags", "fields")
+        records = salted_join(collected, agents, ["agent_id"], by=["collected_at"]).select(
             "agent_id",
             shifted(bucket("collected_at", interval), interval).alias("published_at"),
             record_time_text("collected_at").alias("time"),
@@ -129,7 +131,7 @@ def _bundle(records: DataFrame, measurement: str) -> DataFrame:
     numbered = materialize(records.withColumn("record_id", F.monotonically_increasing_id()))
     parts = numbered.groupBy(*interval).agg(F.ceil(F.count("*") / RECORDS_PER_ENVELOPE).alias("parts"))
     return (
-        numbered.join(parts, interval)
+        salted_join(numbered, parts, interval, by=["record_id"])
         .groupBy(*interval, F.pmod(F.xxhash64("record_id"), "parts"))
         .agg(F.collect_list(F.struct("time", "tag", "field")).alias("records"))
         .select(

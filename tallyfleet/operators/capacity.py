@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.clock import DAY, HOUR, MICROS, Moment, bucket, instant, micros_between
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import HOST
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.ordered import Timeline, time_slices
 from tallyfleet.operators.points import idle_shares, last_written, of_measurement, tag, up_to
@@ -58,7 +59,7 @@ def disk_forecast(points: DataFrame, now: Moment) -> DataFrame:
     measured_at = F.when(present("used"), F.col("sample_time"))
     disks = samples.groupBy(*FILE_SYSTEM).agg(
         F.min("used").alias("least_used"),
-        F.max_by("size", F.when(present("size"), F.col("sample_time"))).alias("latest_size"),
+        F.max(F.when(present("size"), F.col("sample_time"))).alias("sized_at"),
         micros_between(F.min(measured_at), F.max(measured_at)).alias("span"),
     )
     # The line is fitted to the space above the least ever used: a few KiB of growth would drown in terabytes.
@@ -66,9 +67,10 @@ def disk_forecast(points: DataFrame, now: Moment) -> DataFrame:
     slope = F.regr_slope(grown, days)
     remaining = F.expr("(latest_size - fitted_used) / growth_per_day")
     return (
-        samples.join(disks.where(F.col("span") >= DAY * MICROS), list(FILE_SYSTEM))
-        .groupBy(*FILE_SYSTEM, "least_used", "latest_size")
+        salted_join(samples, disks.where(F.col("span") >= DAY * MICROS), FILE_SYSTEM, by=["sample_time"])
+        .groupBy(*FILE_SYSTEM, "least_used")
         .agg(
+            F.expr("max(if(sample_time = sized_at, size, NULL))").alias("latest_size"),
             F.count("used").alias("sample_count"),
             slope.alias("growth_per_day"),
             (F.col("least_used") + F.avg(grown) - slope * F.avg(days)).alias("fitted_used"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.clock import MICROS, MINUTE, bucket, floor_to, micros_between
 from tallyfleet.functions.text import non_empty, or_empty, present
 from tallyfleet.measurements import APPLICATION, HOST
-from tallyfleet.operators.ordered import SLICE
+from tallyfleet.operators.ordered import with_slices
 from tallyfleet.operators.points import of_measurement
 from tallyfleet.operators.quantiles import values_at
 
@@ -30,12 +30,12 @@ def timeliness() -> Column:
 
 def lag_report(points: DataFrame) -> DataFrame:
     """Each host's late and early points, and the exact median, 99th percentile and maximum of its lag."""
-    histogram = (
+    lags = (
         points.where(non_empty("node_ip") & present("sample_time"))
         .groupBy("node_ip", or_empty("node_name").alias("node_name"), lag().alias("lag"))
         .agg(F.count("*").alias("weight"))
-        .withColumn(SLICE, floor_to(F.col("lag"), _LAG_SLICE))
     )
+    histogram = with_slices(lags, floor_to(F.col("lag"), _LAG_SLICE))
     counts = histogram.groupBy(*HOST).agg(
         F.expr(f"sum(if(lag > {TOLERANCE_SECONDS * MICROS}, weight, 0))").alias("late_count"),
         F.expr("sum(if(lag < 0, weight, 0))").alias("ahead_count"),

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.sources.folders import materialize, new_folder
 from tallyfleet.sources.tables import AppendTable
 
@@ -50,7 +51,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("vertex")
         .agg(F.min(ranked("neighbour"))["name"].alias("target"))
     )
-    merges = lowest.join(lowest.toDF("target", "beyond"), "target").select(
+    merges = salted_join(lowest, lowest.toDF("target", "beyond"), ["target"], by=["vertex"]).select(
         "vertex", F.least(ranked("target"), ranked("beyond"))["name"].alias("target")
     )
     return _followed(merges, merges)
@@ -58,7 +59,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
     """Two vertex-to-target maps applied one after the other."""
-    joined = first.join(second.toDF("target", "beyond"), "target", "left")
+    joined = salted_join(first, second.toDF("target", "beyond"), ["target"], by=["vertex"], how="left")
     return joined.selectExpr("vertex", "coalesce(beyond, target) AS target")
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.clock import HOUR, MICROS, MINUTE, Moment, bucket, instant, micros_between, whole_seconds_between
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import HOST
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.ordered import Timeline, time_slices
 from tallyfleet.operators.points import WRITE_ORDER, heartbeats, idle_shares, tag, up_to
+from tallyfleet.sources.folders import materialize
 
 # A node sends a heartbeat about every ten seconds; this much silence means it is down.
 SILENCE_SECONDS = 60
@@ -79,10 +81,10 @@ def attribute_versions(points: DataFrame) -> DataFrame:
 
 def identity_conflicts(points: DataFrame) -> DataFrame:
     """The hosts behind every address that has several, and in how many minutes each shared it with another."""
-    beats = heartbeats(points).where(non_empty("node_name"))
-    contested = beats.groupBy("node_ip").agg(F.countDistinct("node_name").alias("name_count")).where("name_count > 1")
-    return (
-        beats.groupBy(*HOST, bucket("ingest_time", MINUTE).alias("minute"))
+    hosts = materialize(
+        heartbeats(points)
+        .where(non_empty("node_name"))
+        .groupBy(*HOST, bucket("ingest_time", MINUTE).alias("minute"))
         .agg(F.min("ingest_time").alias("first_seen"), F.max("ingest_time").alias("last_seen"))
         .withColumn("shared", F.count("*").over(Window.partitionBy("node_ip", "minute")) > 1)
         .groupBy(*HOST)
@@ -91,9 +93,10 @@ def identity_conflicts(points: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
             F.count_if("shared").alias("shared_minutes"),
         )
-        .join(contested, "node_ip")
-        .select(*HOST, "name_count", "first_seen", "last_seen", "shared_minutes")
     )
+    contested = hosts.groupBy("node_ip").agg(F.count("*").alias("name_count")).where("name_count > 1")
+    joined = salted_join(hosts, contested, ["node_ip"], by=["node_name"])
+    return joined.select(*HOST, "name_count", "first_seen", "last_seen", "shared_minutes")
 
 
 def heartbeat_times(points: DataFrame) -> DataFrame:

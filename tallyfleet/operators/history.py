@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.catalog import NAME_COLUMNS, PAIR, catalog_deletes, mapping_rows, node_rows
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.ordered import as_of, running_max
 from tallyfleet.operators.points import counter_sightings, heartbeats
 from tallyfleet.operators.replay import Replay
@@ -79,7 +80,8 @@ class CatalogHistory:
         """Of pairs of request_id and name, those whose row existed when the call came, with the row as it was then."""
         moments = requests.select("request_id", F.col("requested_at").alias("at"), F.lit(ALL).alias(self.name))
         wiped = as_of(moments, self.wipes.withColumn("event", F.col("at")), [self.name], "at")
-        probes = materialize(candidates.join(wiped.selectExpr("request_id", "at", "event AS wiped_at"), "request_id"))
+        asked = wiped.selectExpr("request_id", "at", "event AS wiped_at")
+        probes = materialize(salted_join(candidates, asked, ["request_id"], by=[self.name]))
         found = self._existing(as_of(probes, self.changes, [self.name], "at"))
         return found.select("request_id", "event.row.*", *candidates.drop("request_id", self.name).columns)
 

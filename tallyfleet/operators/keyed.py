@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 16 MB of 8-byte hashes.
-_BROADCAST_KEYS = 2_000_000
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest by the `order` columns."""
@@ -19,21 +16,3 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the sum of every other column."""
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null. The key columns are those of the left side."""
-    key = F.struct(*keys)
-    joined = left.withColumn("join_key", key).join(right.withColumn("join_key", key).drop(*keys), "join_key", how)
-    return joined.drop("join_key")
-
-
-def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = _BROADCAST_KEYS) -> DataFrame:
-    """Drop, without a shuffle, rows whose key is not in `wanted`; some or all such rows may stay.
-
-    This only spares work ahead of an exact join. It is skipped when `wanted` has over `limit` rows.
-    """
-    if wanted.count() > limit:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

@@ -10,6 +10,7 @@ from tallyfleet.functions.clock import HOUR, MINUTE, Moment, bucket, earlier, in
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators.health import idle_samples
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.kmeans import cluster_of, fit_centres
 from tallyfleet.operators.ordered import range_slices
@@ -37,13 +38,12 @@ def anomaly_scores(points: DataFrame, now: Moment) -> DataFrame:
     history = up_to(counters, earlier(now, HOUR)).groupBy(*series, "point_value").agg(F.count("*").alias("weight"))
     values = range_slices(history, [*series, "point_value"])
     baselines = medians(values, series, "point_value").where(F.col("total") >= MIN_HISTORY)
-    deviations = values.join(baselines, series).selectExpr(
+    deviations = salted_join(values, baselines, series, by=["point_value"]).selectExpr(
         *series, "median AS baseline", "abs(point_value - median) AS deviation", "weight"
     )
     norms = medians(range_slices(deviations, [*series, "deviation"]), [*series, "baseline"], "deviation")
     return (
-        recent(counters, HOUR, now)
-        .join(norms, series)
+        salted_join(recent(counters, HOUR, now), norms, series, by=["point_id"])
         .selectExpr("point_id", *series, "baseline", "median AS spread", "(point_value - baseline) / greatest(median, 1D) AS score")
         .withColumn("is_anomaly", F.abs("score") > ANOMALY_SCORE)
     )
@@ -149,7 +149,8 @@ def suggest_modules(instances: DataFrame, mapping: DataFrame, entries: DataFrame
         .join(taught.groupBy("evidence").agg(F.count("*").alias("seen")), "evidence")
         .selectExpr("evidence", *PATH, "support / (seen + 1) AS confidence")
     )
-    best = latest(_clues(unowned, mapping).join(rules, "evidence"), ["instance"], ["confidence", "evidence"])
+    applicable = salted_join(_clues(unowned, mapping), rules, ["evidence"], by=["instance"])
+    best = latest(applicable, ["instance"], ["confidence", "evidence"])
     return unowned.join(best, "instance", "left").select("instance", *PATH, "confidence", "evidence")
 
 

@@ -115,9 +115,17 @@ def _up_to(offset: int, keys: Sequence[str], order: Sequence[Column | str]) -> W
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, offset)
 
 
+def with_slices(rows: DataFrame, slice_key: Column) -> DataFrame:
+    """Add the slice column, which is never null.
+
+    A join on it would add this filter to one use of the rows only; with it in place, all uses share one shuffle.
+    """
+    return rows.withColumn(SLICE, slice_key).where(F.isnotnull(SLICE))
+
+
 def time_slices(rows: DataFrame, time: str, seconds: int) -> DataFrame:
     """Slice by the calendar, which needs no look at the data."""
-    return rows.withColumn(SLICE, bucket(time, seconds))
+    return with_slices(rows, bucket(time, seconds))
 
 
 def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyfleet.measurements import APPLICATION
 from tallyfleet.operators.catalog import PAIR
 from tallyfleet.operators.charts import Fill, chart
 from tallyfleet.operators.health import SILENCE_SECONDS
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.ordered import SLICE, Timeline
 from tallyfleet.operators.points import idle_shares, of_measurement, recent
@@ -29,11 +30,9 @@ _OPEN_END = 2**61
 def drilldown(entries: DataFrame, mapping: DataFrame, points: DataFrame, time_range: str, now: Moment) -> DataFrame:
     """For each module, the non-empty buckets of each of its instances on each node mapped to that instance."""
     sums = chart(_counter_values(points), PAIR, "sum", time_range, now, Fill.OMIT)
-    return (
-        sums.join(mapping, list(PAIR), "left_semi")
-        .join(holdings(entries), "instance")
-        .select(*PATH, *PAIR, "bucket_start", "sum_value")
-    )
+    mapped = sums.join(mapping, list(PAIR), "left_semi")
+    owned = salted_join(mapped, holdings(entries), ["instance"], by=["node_ip", "bucket_start"])
+    return owned.select(*PATH, *PAIR, "bucket_start", "sum_value")
 
 
 def daily_rollup(entries: DataFrame, points: DataFrame) -> DataFrame:
@@ -91,7 +90,8 @@ def moving_totals(points: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.sum("point_value").alias("sum_value"), F.count("*").alias("point_count"))
     )
     starts = F.array(*[shifted("minute", -back * MINUTE) for back in range(MOVING_WINDOW_MINUTES)])
-    per_module = summed(minutes.join(holdings(entries), "instance").drop("instance"), [*PATH, "minute"])
+    owned = salted_join(minutes, holdings(entries), ["instance"], by=["minute"])
+    per_module = summed(owned.drop("instance"), [*PATH, "minute"])
     return summed(per_module.withColumn("window_start", F.explode(starts)).drop("minute"), [*PATH, "window_start"])
 
 
@@ -112,7 +112,8 @@ def outage_impact(entries: DataFrame, mapping: DataFrame, points: DataFrame, now
     beats = recent(of_measurement(points, "node"), SILENCE_SECONDS, now)
     alive = beats.select("node_ip", F.lit(1.0).alias("value")).distinct()
     dark = mapping.join(alive, "node_ip", "left").groupBy("instance").agg(F.count("value").alias("live")).where("live = 0")
-    dark_counts = holdings(entries).join(dark, "instance").groupBy(*PATH).agg(F.count("*").alias("dark_instances"))
+    held_dark = salted_join(holdings(entries), dark, ["instance"], by=PATH)
+    dark_counts = held_dark.groupBy(*PATH).agg(F.count("*").alias("dark_instances"))
     status = """
         CASE WHEN node_count IS NULL THEN 'unmapped' WHEN value_count = 0 THEN 'down'
              WHEN value_count < node_count THEN 'degraded' ELSE 'up' END

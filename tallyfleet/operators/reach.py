@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.maps import constant
+from tallyfleet.operators.joins import salted_join
 
 HUB_DEGREE = 32
 _HUB_BITS = 63
@@ -35,7 +36,7 @@ def summarise_reach(
         if node_values is None:
             valued = reached.withColumn("value", F.lit(None).cast("double"))
         else:
-            valued = reached.join(node_values, "node_ip", "left")
+            valued = salted_join(reached, node_values, ["node_ip"], by=keys, how="left")
         return valued.groupBy(*keys, *by).agg(
             F.count("*").alias("node_count"),
             F.count("value").alias("value_count"),
@@ -60,15 +61,10 @@ def summarise_reach(
         .select("owner_hubs", *member)
         .distinct()
     )
-    beside_hubs = (
-        holdings.where(~is_hub)
-        .join(links, "instance")
-        .select(*owner, *member)
-        .distinct()
-        .join(owner_hubs, list(owner), "left")
-        .join(member_hubs, member, "left")
-        .where("coalesce(owner_hubs & member_hubs, 0) = 0")
-    )
+    others = holdings.where(~is_hub).join(links, "instance").select(*owner, *member).distinct()
+    others = salted_join(others, owner_hubs, owner, by=member, how="left")
+    others = salted_join(others, member_hubs, member, by=owner, how="left")
+    beside_hubs = others.where("coalesce(owner_hubs & member_hubs, 0) = 0")
     shared = owner_hubs.join(summary(behind_hubs, ["owner_hubs"]), "owner_hubs").drop("owner_hubs")
     return (
         summary(beside_hubs, owner)

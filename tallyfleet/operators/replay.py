@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.maps import constant
 from tallyfleet.functions.text import present
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.ordered import SLICE, Timeline, slice_by_cuts
 from tallyfleet.operators.tree import ENTRY, PATH, modules, path_of_entity
 from tallyfleet.operators.wildcards import ALL, as_scopes, scope_columns, with_scopes
@@ -52,7 +53,7 @@ class Replay:
         """The tree after the last call; each module's instances are in the order that the calls leave them in."""
         lasting = self._accepted().where(F.col("alive_until") == FOREVER)
         entries = lasting.where(F.col("op").isin(*_RESETS)).groupBy(*ENTRY).agg(F.max("seq").alias("reset_seq"))
-        since_reset = modules(lasting).join(entries, list(ENTRY)).where("seq >= reset_seq")
+        since_reset = salted_join(modules(lasting), entries, ENTRY, by=["seq"]).where("seq >= reset_seq")
         instances = F.when(F.col("entity") == "module", F.coalesce("instances", F.array()))
         return entries.join(_instance_lists(since_reset), list(ENTRY), "left").select(*ENTRY, instances.alias("instances"))
 
@@ -186,7 +187,7 @@ def _instance_lists(calls: DataFrame) -> DataFrame:
     mentions = calls.select(*ENTRY, "seq", "op", "reset_seq", F.posexplode("instances").alias("position", "instance"))
     removals = mentions.where("op = 'remove_instances'").groupBy(*name).agg(F.max("seq").alias("removed_at"))
     return (
-        mentions.join(removals, name, "left")
+        salted_join(mentions, removals, name, by=["seq"], how="left")
         .where("removed_at IS NULL OR seq > removed_at")
         .groupBy(*name)
         .agg(F.collect_list(F.when(F.expr("seq = reset_seq"), place)).alias("given"), F.min(place).alias("added"))

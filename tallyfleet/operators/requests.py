@@ -11,6 +11,7 @@ from tallyfleet.functions.ranges import bucket_seconds, range_seconds
 from tallyfleet.functions.text import non_empty, or_empty, present, valid_pattern
 from tallyfleet.measurements import APPLICATION, CHARTS, DEVICE_TAGS, HOST_CHARTS, MEASUREMENTS
 from tallyfleet.operators.charts import pack
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.points import chart_tags, chart_value, chartable, of_measurement
 from tallyfleet.operators.spans import aggregate_spans
 from tallyfleet.operators.tree import PATH, path_of_entity
@@ -107,7 +108,8 @@ def answer_mappings(requests: DataFrame, mapping: DataFrame, kept: Sequence[str]
 
     def by(route: str, parameter: str, column: str) -> DataFrame:
         asks = _of_route(requests, route).select("request_id", F.col(parameter).alias(column), *kept)
-        return asks.where(non_empty(column)).join(mapping, column).select("request_id", *mapping.columns, *kept)
+        joined = salted_join(mapping, asks.where(non_empty(column)), [column], by=["mapping_key"])
+        return joined.select("request_id", *mapping.columns, *kept)
 
     return by("node_instances", "ip", "node_ip").unionByName(by("instance_nodes", "instance", "instance"))
 

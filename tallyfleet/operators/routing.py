@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.configs import CONSOLE_TYPES, first_named
+from tallyfleet.operators.joins import salted_join
 
 # The outputs that publish envelopes as JSON messages.
 MESSAGE_OUTPUTS = ("console", "topic")
@@ -19,7 +20,7 @@ def route(messages: DataFrame, configs: DataFrame) -> DataFrame:
     )
     slim = F.transform("active_outputs", lambda output: output.dropFields("active", "inputs"))
     return (
-        messages.join(configs.select("agent_id", slim.alias("active_outputs")), "agent_id")
+        salted_join(messages, configs.select("agent_id", slim.alias("active_outputs")), ["agent_id"], by=["message_id"])
         .withColumn("wanting", wanting)
         .withColumn("output_name", F.explode(F.array_distinct("wanting.name")))
         .select(*messages.columns, "output_name", first_named("wanting", F.col("output_name"))["settings"].alias("settings"))

@@ -9,6 +9,7 @@ from tallyfleet.functions.text import include_entries, or_empty, valid_pattern
 from tallyfleet.measurements import HOST, HOST_MEASUREMENTS, Measurement
 from tallyfleet.operators.configs import first_named
 from tallyfleet.operators.envelopes import envelope_body
+from tallyfleet.operators.joins import salted_join
 
 # The member that names a device, for the two measurements that have an include list.
 DEVICE_NAMES = {"filesystem": "device_name", "interfaces": "interface"}
@@ -103,7 +104,7 @@ def _readings(samples: DataFrame, configs: DataFrame) -> DataFrame:
             numbered = F.filter(numbered, lambda record: _included(name, record["tag"][DEVICE_NAMES[name]]))
         return F.when(F.isnotnull(name) & F.array_contains("input_names", name), numbered).alias(name)
 
-    return samples.join(_sampling_settings(configs), "agent_id").select(
+    return salted_join(samples, _sampling_settings(configs), ["agent_id"], by=["sample_id"]).select(
         "sample_id",
         "agent_id",
         "sampled_at",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import MICROS, MINUTE, bucket, floor_to
-from tallyfleet.operators.keyed import prefiltered
+from tallyfleet.operators.joins import prefiltered
 from tallyfleet.operators.points import merged_totals, point_totals
 
 _CELLS_PER_BLOCK = 1440

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.wildcards import ALL, as_scopes, matching, scope_columns, with_scopes
 
@@ -47,10 +48,10 @@ def orphans(entries: DataFrame) -> DataFrame:
     """The services and modules whose project or service is gone."""
     projects = find_entries(entries, "project").select("project", F.lit(True).alias("has_project"))
     services = find_entries(entries, "service").select("project", "service", F.lit(True).alias("has_service"))
+    children = entries.where(F.col("entity").isin("service", "module"))
+    children = salted_join(children, projects, ["project"], by=["service", "module"], how="left")
     return (
-        entries.where(F.col("entity").isin("service", "module"))
-        .join(projects, "project", "left")
-        .join(services, ["project", "service"], "left")
+        salted_join(children, services, ["project", "service"], by=["module"], how="left")
         .selectExpr(
             *ENTRY, "has_project IS NULL AS project_missing", "entity = 'module' AND has_service IS NULL AS service_missing"
         )

@@ -1,6 +1,6 @@
 """Jobs that maintain and inspect the tree of projects, services and modules."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,13 +45,14 @@ def orphan_view_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_tree(replayed: Replay, out_dir: str) -> DataFrame:
-    """Write the final tree, with a folder for each level that is replaced together with the others, and the rejects."""
-    entries, _ = run_together(
-        replayed.log.sparkSession,
-        partial(save, replayed.final_entries(), f"{out_dir}/view_entries", ["entity"]),
+    """Write the tables projects, services, modules and rejected_commands; return the first three read back."""
+    entries = replayed.final_entries()
+    *levels, _ = run_together(
+        entries.sparkSession,
+        *[partial(save, tree.find_entries(entries, entity), f"{out_dir}/{entity}s") for entity in tree.PATH],
         partial(save, replayed.rejected(), f"{out_dir}/rejected_commands"),
     )
-    return entries
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _replay(spark: SparkSession, data_dir: str) -> Replay:

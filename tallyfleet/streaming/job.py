@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.functions.clock import utc_date
-from tallyfleet.operators.keyed import join_null_safe
+from tallyfleet.operators.joins import join_null_safe
 from tallyfleet.sources.inputs import CATCH_UP, Intake
 from tallyfleet.sources.tables import KeyedTable
 

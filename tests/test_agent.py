@@ -1,13 +1,14 @@
 """Configurations, sampling, delivery and plugins. All configurations are made up for the test."""
 
 import json
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfleet.agent.extras import digest_table
 from tallyfleet.agent.fleet import run_fleet
-from tallyfleet.agent.outputs import forward
+from tallyfleet.agent.outputs import DeliveryError, forward
 from tallyfleet.agent.plugins import RECORDS_PER_ENVELOPE, Output, Registry, Source
 from tallyfleet.operators import configs, envelopes, routing, sampling
 from tallyfleet.plans import agent
@@ -162,3 +163,20 @@ def test_a_flood_of_custom_records_is_split_over_envelopes_and_digested_whole(sp
 def test_a_registry_refuses_taken_names_odd_names_and_empty_intervals(refused):
     with pytest.raises(ValueError):
         Registry(Source("own", print), refused)
+
+
+def test_a_run_fails_after_serving_the_outputs_that_work(spark, tmp_path):
+    def refuse(deliveries, folder, batch_id):
+        raise ConnectionError("made-up outage")
+
+    fleet = frame(spark, "agent_configs", agent_rows(config([plugin("cpu")], [plugin("tsdb", "cpu")])))
+    samples = frame(spark, "host_samples", [{"sample_id": 1, "agent_id": 1, "sampled_at": at(0), "cpu": {"idle": 1.0}}])
+
+    def run(send):
+        registry = Registry(Output("own", send, inputs=["cpu"]))
+        return run_fleet(fleet, [partial(sampling.host_envelopes, samples)], str(tmp_path), registry)
+
+    with pytest.raises(DeliveryError, match="made-up outage"):
+        run(refuse)
+    assert point_store(spark, f"{tmp_path}/outputs/tsdb").read().count() == 1
+    assert_rows(run(forward), [(1, "own", "cpu", 1), (1, "tsdb", "cpu", 1)])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import MICROS, epoch_micros, from_epoch_micros
 from tallyfleet.operators import ordered, quantiles, spans
-from tallyfleet.operators.keyed import prefiltered
+from tallyfleet.operators.joins import SALTS, prefiltered, salted_join
 from tallyfleet.operators.reach import summarise_reach
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from tests.made_up import at, frame
 
 
@@ -163,3 +163,11 @@ def test_the_prefilter_broadcasts_only_up_to_its_limit(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert_rows(prefiltered(rows, wanted, ["id"], limit=3), [(0,), (1,), (2,)])
     assert prefiltered(rows, wanted, ["id"], limit=2) is rows
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(uncoalesced):
+    many = uncoalesced.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS key").hint("merge")
+    few = many.where("key < 2950").groupBy("key").count()
+    joined = salted_join(many, few, ["key"], by=["id"], how="left")
+    assert_same(joined, many.join(few, "key", "left"))
+    assert joined.where("key % 3000 = 0").select(F.spark_partition_id()).distinct().count() >= SALTS / 2
