@@ -44,7 +44,8 @@ def send_documents(deliveries: DataFrame, folder: str, batch_id: int) -> None:
 
 def send_points(deliveries: DataFrame, folder: str, batch_id: int) -> None:
     """The time-series store: one point per field."""
-    point_store(deliveries.sparkSession, folder).append(with_ingest_date(to_points(parse_envelopes(deliveries))), batch_id)
+    points = with_ingest_date(to_points(parse_envelopes(deliveries)))
+    point_store(deliveries.sparkSession, folder).append(points, batch_id)
 
 
 def forward(deliveries: DataFrame, folder: str, batch_id: int) -> None:
@@ -72,11 +73,14 @@ class Dispatcher:
         self.outputs = {**outputs, UNREGISTERED: forward}
         self.receipts = AppendTable(spark, f"{out_dir}/receipts", f"message_id BIGINT, agent_id BIGINT, {_RECEIPT}")
         self.parked = {
-            name: envelope_queue(spark, f"{out_dir}/quarantine/failed/{name}", f"{_RECEIPT}, settings MAP<STRING, STRING>, error STRING")
+            name: envelope_queue(
+                spark, f"{out_dir}/quarantine/failed/{name}", f"{_RECEIPT}, settings MAP<STRING, STRING>, error STRING"
+            )
             for name in self.outputs
         }
         self.resent = {
-            name: AppendTable(spark, f"{out_dir}/quarantine/resent/{name}", "message_id BIGINT") for name in self.outputs
+            name: AppendTable(spark, f"{out_dir}/quarantine/resent/{name}", "message_id BIGINT")
+            for name in self.outputs
         }
 
     def dispatch(self, deliveries: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,9 @@ from tallyfleet.session import run_together
 from tallyfleet.sources.stores import message_log
 from tallyfleet.sources.tables import AppendTable, save
 
-_OUTBOX = "message_id BIGINT, output_name STRING, destination STRING, measurement STRING, record_count INT, message STRING"
+_OUTBOX = """
+    message_id BIGINT, output_name STRING, destination STRING, measurement STRING, record_count INT, message STRING
+"""
 
 
 def publish(messages: DataFrame, configs: DataFrame, out_dir: str) -> DataFrame:

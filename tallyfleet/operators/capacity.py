@@ -76,7 +76,9 @@ def disk_forecast(points: DataFrame, now: Moment) -> DataFrame:
             (F.col("least_used") + F.avg(grown) - slope * F.avg(days)).alias("fitted_used"),
         )
         .where("sample_count >= 3")
-        .withColumn("days_to_full", F.when(F.col("growth_per_day") >= 1, F.when(remaining < 0, 0.0).otherwise(remaining)))
+        .withColumn(
+            "days_to_full", F.when(F.col("growth_per_day") >= 1, F.when(remaining < 0, 0.0).otherwise(remaining))
+        )
         .drop("least_used", "latest_size")
     )
 

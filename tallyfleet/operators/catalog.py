@@ -108,7 +108,7 @@ def merge_mapping(mapping: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def merge_instances(instances: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The catalogue merged with distinct active pairs: what happened to each name, and on how many nodes it is active."""
+    """The catalogue merged with distinct active pairs: each name's `action`, and on how many nodes it is active."""
     action = "CASE WHEN NOT stored THEN 'added' WHEN node_count > 0 THEN 'refreshed' ELSE 'kept' END"
     return (
         instances.select("instance")
@@ -162,7 +162,7 @@ def paged(nodes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def page(nodes: DataFrame, begin: int, number: int = PAGE_SIZE) -> DataFrame:
-    """`number` whole catalogue rows from place `begin`. Unlike with an offset, a deep page is no dearer than the first."""
+    """`number` whole catalogue rows from place `begin`. No task has to hold the rows before a deep page."""
     if begin < 0 or number < 1:
         raise ValueError("begin must not be negative and number must be positive")
     return number_rows(nodes, ["node_ip"]).where(F.col("row_no").between(begin, begin + number - 1)).orderBy("row_no")

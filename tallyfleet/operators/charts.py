@@ -179,7 +179,9 @@ def pack(buckets: DataFrame, series: Sequence[str]) -> DataFrame:
     values = F.concat(nulls(F.col("filled")[0]["place"]), F.flatten(F.transform("filled", up_to_next)))
     return (
         buckets.groupBy(*series, "bucket_seconds", "newest_bucket", "oldest_bucket")
-        .agg(F.sort_array(F.collect_list(F.struct(place("bucket_start").alias("place"), "bucket_value"))).alias("filled"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(place("bucket_start").alias("place"), "bucket_value"))).alias("filled")
+        )
         .select(*series, "bucket_seconds", "newest_bucket", values.alias("bucket_values"))
     )
 

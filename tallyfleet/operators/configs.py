@@ -92,7 +92,9 @@ def with_faults(configs: DataFrame) -> DataFrame:
     named = configs.selectExpr(
         "*", "array_compact(active_inputs.name) AS input_names", "array_compact(active_outputs.name) AS output_names"
     )
-    return named.select(*configs.columns, F.when(F.col("readable"), found).otherwise(F.lit(["unreadable"])).alias("faults"))
+    return named.select(
+        *configs.columns, F.when(F.col("readable"), found).otherwise(F.lit(["unreadable"])).alias("faults")
+    )
 
 
 def startup_check(configs: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def to_points(parsed: DataFrame, zone: str = "Z") -> DataFrame:
         replaced = (name == "interface") & tag["instance"].isNotNull()
         return value.isNotNull() & ~name.isin(*HOST) & ~replaced
 
-    tags = F.transform_keys(F.map_filter(tag, kept), lambda name, _: F.when(name == "instance", "interface").otherwise(name))
+    tags = F.transform_keys(
+        F.map_filter(tag, kept), lambda name, _: F.when(name == "instance", "interface").otherwise(name)
+    )
     stamped = to_records(parsed).select(
         "message_id",
         "record_no",

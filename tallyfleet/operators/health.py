@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import HOUR, MICROS, MINUTE, Moment, bucket, instant, micros_between, whole_seconds_between
+from tallyfleet.functions.clock import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    Moment,
+    bucket,
+    instant,
+    micros_between,
+    whole_seconds_between,
+)
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import HOST
 from tallyfleet.operators.joins import salted_join
@@ -52,7 +61,12 @@ def outages(points: DataFrame, now: Moment) -> DataFrame:
         .agg(F.min("ingest_time").alias("first_beat"), F.max("ingest_time").alias("outage_start"))
         .withColumn("outage_end", F.lead("first_beat").over(Window.partitionBy("node_ip").orderBy("first_beat")))
         .where(micros_between("outage_start", until) > SILENCE_SECONDS * MICROS)
-        .select("node_ip", "outage_start", "outage_end", whole_seconds_between("outage_start", until).alias("outage_seconds"))
+        .select(
+            "node_ip",
+            "outage_start",
+            "outage_end",
+            whole_seconds_between("outage_start", until).alias("outage_seconds"),
+        )
     )
 
 
@@ -101,7 +115,12 @@ def identity_conflicts(points: DataFrame) -> DataFrame:
 
 def heartbeat_times(points: DataFrame) -> DataFrame:
     """The distinct moments, by its own clock, at which each host sent a heartbeat."""
-    return heartbeats(points).where(non_empty("node_name") & present("sample_time")).select(*HOST, "sample_time").distinct()
+    return (
+        heartbeats(points)
+        .where(non_empty("node_name") & present("sample_time"))
+        .select(*HOST, "sample_time")
+        .distinct()
+    )
 
 
 def sessions(times: DataFrame, known: DataFrame | None = None) -> DataFrame:

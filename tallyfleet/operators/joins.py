@@ -11,7 +11,9 @@ SALTS = 8
 _BROADCAST_KEYS = 2_000_000
 
 
-def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join in which one key may hold a large share of `many`, whose columns `by` vary within a key.
 
     A hot key is split eight ways outright. The salt also gives both sides a shuffle of their own, without which

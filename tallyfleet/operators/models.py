@@ -44,7 +44,13 @@ def anomaly_scores(points: DataFrame, now: Moment) -> DataFrame:
     norms = medians(range_slices(deviations, [*series, "deviation"]), [*series, "baseline"], "deviation")
     return (
         salted_join(recent(counters, HOUR, now), norms, series, by=["point_id"])
-        .selectExpr("point_id", *series, "baseline", "median AS spread", "(point_value - baseline) / greatest(median, 1D) AS score")
+        .selectExpr(
+            "point_id",
+            *series,
+            "baseline",
+            "median AS spread",
+            "(point_value - baseline) / greatest(median, 1D) AS score",
+        )
         .withColumn("is_anomaly", F.abs("score") > ANOMALY_SCORE)
     )
 
@@ -53,7 +59,9 @@ def workload_clusters(points: DataFrame, k: int = WORKLOAD_CLUSTERS) -> DataFram
     """Each host's processor and memory profile, and its k-means cluster after scaling features to variance 1."""
 
     def mean(measurement: str, instance: str) -> Column:
-        return F.avg(F.when((F.col("measurement") == measurement) & (F.col("instance") == instance), F.col("point_value")))
+        return F.avg(
+            F.when((F.col("measurement") == measurement) & (F.col("instance") == instance), F.col("point_value"))
+        )
 
     features = {
         **{f"mean_{field}": mean("cpu", field) for field in ("user", "kernel", "iowait")},
@@ -164,5 +172,7 @@ def _clues(instances: DataFrame, mapping: DataFrame) -> DataFrame:
             transform(words, word -> concat('word ', word))
         ))) AS evidence""",
     )
-    placed = mapping.join(instances, "instance", "left_semi").selectExpr("instance", "concat('node ', node_ip) AS evidence")
+    placed = mapping.join(instances, "instance", "left_semi").selectExpr(
+        "instance", "concat('node ', node_ip) AS evidence"
+    )
     return named.unionByName(placed)

@@ -85,7 +85,9 @@ class Timeline:
         if not self.sliced:
             return found
         across = _up_to(-1, self.keys, [direction(SLICE)])
-        closing = {name: pick(value, F.when(value.isNotNull(), F.struct(*self.order))) for name, value in values.items()}
+        closing = {
+            name: pick(value, F.when(value.isNotNull(), F.struct(*self.order))) for name, value in values.items()
+        }
         carried = rows.groupBy(*self._group).agg(
             *[F.last(value, True).over(across).alias(f"carried_{name}") for name, value in closing.items()]
         )

@@ -73,7 +73,9 @@ def _ownership_spans(spells: DataFrame) -> DataFrame:
     start = F.coalesce(F.unix_micros("valid_from"), F.lit(-_OPEN_END))
     end = F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END))
     held = [*ENTRY, "instance"]
-    steps = at_every_level(spells).select(*held, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("first_us", "step"))
+    steps = at_every_level(spells).select(
+        *held, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("first_us", "step")
+    )
     changes = summed(steps, [*held, "first_us"]).withColumn(SLICE, floor_to(F.col("first_us"), HOUR * MICROS))
     timeline = Timeline(held, ["first_us"])
     counted = timeline.running_total(materialize(changes), "step", "holders")
@@ -97,8 +99,10 @@ def moving_totals(points: DataFrame, entries: DataFrame) -> DataFrame:
 
 def host_load(entries: DataFrame, mapping: DataFrame, points: DataFrame, now: Moment) -> DataFrame:
     """How busy each module's nodes were in the last hour; a node counts once however many instances lead to it."""
-    busy = idle_shares(recent(points, HOUR, now)).groupBy("node_ip").agg(F.avg(100 - F.col("point_value")).alias("value"))
-    return modules(entries).join(summarise_reach(holdings(entries), mapping, PATH, busy), list(PATH), "left").select(
+    idle = idle_shares(recent(points, HOUR, now))
+    busy = idle.groupBy("node_ip").agg(F.avg(100 - F.col("point_value")).alias("value"))
+    loads = modules(entries).join(summarise_reach(holdings(entries), mapping, PATH, busy), list(PATH), "left")
+    return loads.select(
         *PATH,
         F.zeroifnull("node_count").alias("node_count"),
         F.zeroifnull("value_count").alias("reporting_count"),
@@ -111,7 +115,8 @@ def outage_impact(entries: DataFrame, mapping: DataFrame, points: DataFrame, now
     """For each module, how many of its nodes are silent and how many of its instances have no live node left."""
     beats = recent(of_measurement(points, "node"), SILENCE_SECONDS, now)
     alive = beats.select("node_ip", F.lit(1.0).alias("value")).distinct()
-    dark = mapping.join(alive, "node_ip", "left").groupBy("instance").agg(F.count("value").alias("live")).where("live = 0")
+    judged = salted_join(mapping, alive, ["node_ip"], by=["instance"], how="left")
+    dark = judged.groupBy("instance").agg(F.count("value").alias("live_nodes")).where("live_nodes = 0")
     held_dark = salted_join(holdings(entries), dark, ["instance"], by=PATH)
     dark_counts = held_dark.groupBy(*PATH).agg(F.count("*").alias("dark_instances"))
     status = """
@@ -122,7 +127,9 @@ def outage_impact(entries: DataFrame, mapping: DataFrame, points: DataFrame, now
         modules(entries)
         .join(summarise_reach(holdings(entries), mapping, PATH, alive), list(PATH), "left")
         .join(dark_counts, list(PATH), "left")
-        .selectExpr(*PATH, "node_count", "node_count - value_count AS silent_count", "dark_instances", f"{status} AS status")
+        .selectExpr(
+            *PATH, "node_count", "node_count - value_count AS silent_count", "dark_instances", f"{status} AS status"
+        )
         .fillna(0)
     )
 
@@ -131,7 +138,9 @@ def coverage(points: DataFrame, instances: DataFrame, mapping: DataFrame, entrie
     """For every counter name known anywhere: what the catalogue, the mapping, the tree and the store say of it."""
     mentions = of_measurement(points, APPLICATION.name).select("instance", "ingest_time")
     for source, rows in {"catalog": instances, "mapping": mapping, "tree": holdings(entries)}.items():
-        mentions = mentions.unionByName(rows.select("instance", F.lit(source).alias("source")), allowMissingColumns=True)
+        mentions = mentions.unionByName(
+            rows.select("instance", F.lit(source).alias("source")), allowMissingColumns=True
+        )
     return (
         mentions.where(non_empty("instance"))
         .groupBy("instance")

@@ -25,9 +25,13 @@ def values_at(histogram: DataFrame, keys: Sequence[str], value: str, **places: C
         F.sum("weight").alias("slice_weight"),
     )
     before = F.col("slice_end") - F.col("slice_weight")
-    needed = slices.where(reduce(or_, [place(total).between(before + 1, F.col("slice_end")) for place in places.values()]))
+    needed = slices.where(
+        reduce(or_, [place(total).between(before + 1, F.col("slice_end")) for place in places.values()])
+    )
     reached = before + F.sum("weight").over(Window.partitionBy(*group).orderBy(value))
-    picks = [F.min(F.when(F.col("reached") >= place(total), F.col(value))).alias(name) for name, place in places.items()]
+    picks = [
+        F.min(F.when(F.col("reached") >= place(total), F.col(value))).alias(name) for name, place in places.items()
+    ]
     return histogram.join(needed, group).withColumn("reached", reached).groupBy(*keys, "total").agg(*picks)
 
 

@@ -55,7 +55,9 @@ class Replay:
         entries = lasting.where(F.col("op").isin(*_RESETS)).groupBy(*ENTRY).agg(F.max("seq").alias("reset_seq"))
         since_reset = salted_join(modules(lasting), entries, ENTRY, by=["seq"]).where("seq >= reset_seq")
         instances = F.when(F.col("entity") == "module", F.coalesce("instances", F.array()))
-        return entries.join(_instance_lists(since_reset), list(ENTRY), "left").select(*ENTRY, instances.alias("instances"))
+        return entries.join(_instance_lists(since_reset), list(ENTRY), "left").select(
+            *ENTRY, instances.alias("instances")
+        )
 
     def lifetimes(self) -> DataFrame:
         """Each unbroken existence of an entry: `from_seq` is null if it was stored, `to_seq` if it lasts."""
@@ -136,7 +138,9 @@ def _cut(log: DataFrame, slices: int) -> DataFrame:
     shares = constant([part / slices for part in range(1, slices)], "ARRAY<DOUBLE>")
     (cuts,) = log.where(F.col("seq") != ORIGIN).agg(F.percentile_approx("seq", shares, 20 * slices)).first()
     dealt = -1 - F.pmod(F.hash(*PATH), F.lit(slices))
-    return log.withColumn(SLICE, F.when(F.col("seq") == ORIGIN, dealt).otherwise(slice_by_cuts(F.col("seq"), cuts or [])))
+    return log.withColumn(
+        SLICE, F.when(F.col("seq") == ORIGIN, dealt).otherwise(slice_by_cuts(F.col("seq"), cuts or []))
+    )
 
 
 def _with_next_delete(log: DataFrame, sliced: bool) -> DataFrame:

@@ -80,7 +80,7 @@ def answer_counter_charts(requests: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def packed_chart_answers(requests: DataFrame, points: DataFrame) -> DataFrame:
-    """Every chart call's reply as a caller draws it: per series all buckets of the range, newest first, gaps as null."""
+    """Every chart call's full reply: per series all buckets of the range, newest first, with gaps as null."""
     counters = answer_counter_charts(requests, points).withColumnRenamed("sum_value", "bucket_value")
     buckets = answer_host_charts(requests, points).unionByName(counters, allowMissingColumns=True)
     width = F.col("bucket_seconds")
@@ -126,7 +126,9 @@ def answer_tree_lookups(requests: DataFrame, entries: DataFrame, kept: Sequence[
     return wildcard_join(asks, entries, PATH, on=["entity"]).select("request_id", *entries.columns, *kept)
 
 
-def answer_instance_lookups(requests: DataFrame, instances: DataFrame, inline_limit: int = _INLINE_PATTERNS) -> DataFrame:
+def answer_instance_lookups(
+    requests: DataFrame, instances: DataFrame, inline_limit: int = _INLINE_PATTERNS
+) -> DataFrame:
     """The names for every instance lookup and search; `literal_match` tells if a search also matches as plain text."""
     asks = _of_route(requests, "instances").select("request_id", *as_scopes(["instance"]))
     lookups = wildcard_join(asks, instances, ["instance"]).select("request_id", "instance")

@@ -16,14 +16,17 @@ def route(messages: DataFrame, configs: DataFrame) -> DataFrame:
     It adds `output_name` and that output's `settings`. An output without marks gets nothing.
     """
     wanting = F.filter(
-        "active_outputs", lambda output: output["name"].isNotNull() & F.array_contains(output["routed"], F.col("measurement"))
+        "active_outputs",
+        lambda output: output["name"].isNotNull() & F.array_contains(output["routed"], F.col("measurement")),
     )
     slim = F.transform("active_outputs", lambda output: output.dropFields("active", "inputs"))
     return (
         salted_join(messages, configs.select("agent_id", slim.alias("active_outputs")), ["agent_id"], by=["message_id"])
         .withColumn("wanting", wanting)
         .withColumn("output_name", F.explode(F.array_distinct("wanting.name")))
-        .select(*messages.columns, "output_name", first_named("wanting", F.col("output_name"))["settings"].alias("settings"))
+        .select(
+            *messages.columns, "output_name", first_named("wanting", F.col("output_name"))["settings"].alias("settings")
+        )
     )
 
 

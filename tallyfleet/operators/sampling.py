@@ -45,7 +45,9 @@ def host_envelopes(samples: DataFrame, configs: DataFrame) -> DataFrame:
         return F.when(F.isnotnull(name), members)
 
     envelopes = F.array_compact(F.array(*[envelope(measurement.name) for measurement in HOST_MEASUREMENTS]))
-    return _readings(samples, configs).select("agent_id", F.col("sampled_at").alias("published_at"), F.inline(envelopes))
+    return _readings(samples, configs).select(
+        "agent_id", F.col("sampled_at").alias("published_at"), F.inline(envelopes)
+    )
 
 
 def device_report(samples: DataFrame, configs: DataFrame) -> DataFrame:

@@ -55,7 +55,14 @@ def daily_percentiles(points: DataFrame) -> DataFrame:
             F.max("point_value").alias("max_value"),
         )
         .selectExpr(
-            "measurement", "instance", "ingest_date", "point_count", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99", "max_value"
+            "measurement",
+            "instance",
+            "ingest_date",
+            "point_count",
+            "p[0] AS p50",
+            "p[1] AS p95",
+            "p[2] AS p99",
+            "max_value",
         )
     )
 

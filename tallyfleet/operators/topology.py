@@ -16,7 +16,9 @@ from tallyfleet.sources.folders import materialize
 def deployments(mapping: DataFrame) -> DataFrame:
     """Each node's group of directly or indirectly linked nodes, named after its least address."""
     anchors = mapping.groupBy("instance").agg(F.min("node_ip").alias("anchor"))
-    links = materialize(salted_join(mapping, anchors, ["instance"], by=["node_ip"]).groupBy("node_ip", "anchor").count())
+    links = materialize(
+        salted_join(mapping, anchors, ["instance"], by=["node_ip"]).groupBy("node_ip", "anchor").count()
+    )
     components = connected_components(links.selectExpr("node_ip AS a", "anchor AS b"))
     nodes = materialize(
         links.groupBy("node_ip")

@@ -21,7 +21,9 @@ def path_of_entity() -> dict[str, Column]:
     }
 
 
-def find_entries(entries: DataFrame, entity: str, project: str = ALL, service: str = ALL, module: str = ALL) -> DataFrame:
+def find_entries(
+    entries: DataFrame, entity: str, project: str = ALL, service: str = ALL, module: str = ALL
+) -> DataFrame:
     """The projects, services or modules under a path in which any name may be "all"."""
     if entity not in PATH:
         raise ValueError(f"entity must be one of {', '.join(PATH)}, not {entity!r}")
@@ -53,7 +55,9 @@ def orphans(entries: DataFrame) -> DataFrame:
     return (
         salted_join(children, services, ["project", "service"], by=["module"], how="left")
         .selectExpr(
-            *ENTRY, "has_project IS NULL AS project_missing", "entity = 'module' AND has_service IS NULL AS service_missing"
+            *ENTRY,
+            "has_project IS NULL AS project_missing",
+            "entity = 'module' AND has_service IS NULL AS service_missing",
         )
         .where("project_missing OR service_missing")
     )

@@ -103,19 +103,25 @@ def publish_json_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
     return publish(messages, _configs(spark, data_dir), out_dir or new_folder(spark, "messages"))
 
 
-def stream_counter_flush(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_counter_flush(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Each node's ten-second counter sums from the datagram stream, also kept as application envelopes."""
     job = CounterFlush(spark, out_dir or new_folder(spark, "counter-flush"))
     return job.run(read_stream(spark, data_dir, "datagrams", intake), intake)
 
 
-def stream_counters_to_chart(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_counters_to_chart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Fleet-wide counter totals per minute, kept current from the datagram stream by way of stored points."""
     job = CounterChart(spark, out_dir or new_folder(spark, "counter-chart"))
     return job.run(read_stream(spark, data_dir, "datagrams", intake), intake)
 
 
-def stream_route_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_route_envelopes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """The deliveries of the envelope stream to the folder of every output that the sender routes to."""
     job = Router(spark, out_dir or new_folder(spark, "router"), _configs(spark, data_dir))
     return job.run(read_stream(spark, data_dir, "envelopes", intake), intake)

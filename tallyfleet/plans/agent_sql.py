@@ -13,7 +13,8 @@ faults AS (
           ANTI JOIN first_inputs i ON i.agent_id = m.agent_id AND i.name = m.input_name WHERE m.active AND m.marked
     UNION SELECT agent_id, 'dead_output' FROM marks WHERE active GROUP BY agent_id, place HAVING NOT bool_or(marked)
     UNION SELECT agent_id, 'bad_setting' FROM inputs
-          WHERE active AND name = 'application' AND coalesce(config ->> 'udp_address', config ->> 'unix_address') IS NULL
+          WHERE active AND name = 'application'
+            AND coalesce(config ->> 'udp_address', config ->> 'unix_address') IS NULL
     UNION SELECT agent_id, 'bad_setting' FROM outputs WHERE active AND CASE
           WHEN name = 'console' THEN coalesce(config ->> 'type', '') NOT IN ('stdout', 'stderr')
           WHEN name = 'topic' THEN (config ->> 'address') || (config ->> 'topic') IS NULL
@@ -34,8 +35,8 @@ lists AS (
 ),
 readings AS (
     SELECT sample_id, l.agent_id, sampled_at, measurement, (place - 1)::INTEGER AS record_no, item,
-           CASE measurement WHEN 'filesystem' THEN item ->> 'device_name' WHEN 'interfaces' THEN item ->> 'interface' END
-               AS device, include
+           CASE measurement WHEN 'filesystem' THEN item ->> 'device_name'
+                WHEN 'interfaces' THEN item ->> 'interface' END AS device, include
     FROM lists l JOIN first_inputs i ON i.agent_id = l.agent_id AND i.name = l.measurement,
          unnest(items) WITH ORDINALITY listed(item, place)
 ),
@@ -110,7 +111,8 @@ AGENT_RUN_END_TO_END = f"""
 WITH {CONFIGS}, {_FAULTS}, {_READINGS}, {PARSED_DATAGRAMS},
 collected AS (
     SELECT agent_id, measurement FROM judged_readings WHERE included
-    UNION ALL SELECT agent_id, 'application' FROM parsed WHERE status = 'ok' GROUP BY agent_id, counter_key, {_FLUSH_TIME}
+    UNION ALL SELECT agent_id, 'application' FROM parsed WHERE status = 'ok'
+              GROUP BY agent_id, counter_key, {_FLUSH_TIME}
 )
 SELECT agent_id, name AS output_name, measurement, count(*) AS record_count
 FROM collected JOIN running USING (agent_id) JOIN marks USING (agent_id)
@@ -120,7 +122,8 @@ WHERE active AND marked AND input_name = measurement AND name IS NOT NULL GROUP
 CUSTOM_PLUGIN_RUN = f"""
 WITH {CONFIGS}, {_FAULTS}, {ENVELOPES},
 spool_routes AS (
-    SELECT agent_id, name AS output_name FROM marks WHERE active AND marked AND input_name = 'spool' AND name IS NOT NULL
+    SELECT agent_id, name AS output_name FROM marks
+    WHERE active AND marked AND input_name = 'spool' AND name IS NOT NULL
     UNION SELECT agent_id, 'digest' FROM first_inputs
           WHERE name = 'spool' AND agent_id NOT IN (SELECT agent_id FROM outputs WHERE name = 'digest')
 )
@@ -158,7 +161,8 @@ PUBLISHED_BODIES = f"""
 WITH {CONFIGS}, {ENVELOPES},
 publishers AS (
     SELECT agent_id, place, CASE WHEN name = 'topic' THEN config ->> 'topic'
-                                 WHEN (config ->> 'type') IN ('stdout', 'stderr') THEN config ->> 'type' END AS destination
+                                 WHEN (config ->> 'type') IN ('stdout', 'stderr') THEN config ->> 'type' END
+           AS destination
     FROM outputs WHERE active AND name IN ('topic', 'console')
     QUALIFY row_number() OVER (PARTITION BY agent_id, name ORDER BY place) = 1
 )

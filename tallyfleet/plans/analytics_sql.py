@@ -53,7 +53,9 @@ WITH seen AS (
            (node_ip, node_name, instance, list_sort(coalesce(map_entries(tags), []))) AS series
     FROM points GROUP BY ALL
 ),
-days AS (SELECT measurement, ingest_date, sum(written)::BIGINT AS point_count, count(*) AS day_series FROM seen GROUP BY ALL)
+days AS (
+    SELECT measurement, ingest_date, sum(written)::BIGINT AS point_count, count(*) AS day_series FROM seen GROUP BY ALL
+)
 SELECT d.*, count(DISTINCT series) AS week_series
 FROM days d JOIN seen s ON s.measurement = d.measurement AND s.ingest_date BETWEEN d.ingest_date - 6 AND d.ingest_date
 GROUP BY ALL
@@ -88,7 +90,8 @@ WHERE mean_user + mean_kernel + mean_iowait + memory_share IS NOT NULL
 LOAD_EXAMPLES = f"""
 WITH minutes AS (
     SELECT node_ip, node_name, {bucket("sample_time", 60)} AS minute_start, avg(100 - point_value) AS busy FROM points
-    WHERE measurement = 'cpu' AND instance = 'idle' AND node_ip <> '' AND node_name <> '' AND point_value BETWEEN 0 AND 100
+    WHERE measurement = 'cpu' AND instance = 'idle' AND node_ip <> '' AND node_name <> ''
+      AND point_value BETWEEN 0 AND 100
     GROUP BY ALL
 )
 SELECT node_ip, node_name, this.minute_start, this.busy AS actual_busy, previous.busy AS previous_busy

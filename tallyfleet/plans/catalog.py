@@ -17,13 +17,17 @@ from tallyfleet.sources.tables import SnapshotTable, save
 from tallyfleet.streaming.catalog import MappingSync, NodeSync
 
 
-def stream_sync_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_sync_nodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """The node catalogue, kept current from each node's latest heartbeat in the point stream."""
     job = NodeSync(spark, out_dir or new_folder(spark, "node-sync"), read_table(spark, data_dir, "node_catalog"))
     return job.run(read_stream(spark, data_dir, "points", intake), intake)
 
 
-def stream_sync_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_sync_mapping(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """The mapping of instances to nodes, kept current from the point stream along with the instance catalogue."""
     stored = read_tables(spark, data_dir, "instance_mapping", "instance_catalog")
     job = MappingSync(spark, out_dir or new_folder(spark, "mapping-sync"), *stored)
@@ -50,7 +54,10 @@ def sync_instance_catalog(
     A pass goes on from the tables that earlier passes left in `out_dir`.
     """
     out_dir = out_dir or new_folder(spark, "instance-sync")
-    tables = {name: SnapshotTable(spark, f"{out_dir}/{name}", TABLES[name]) for name in ("instance_catalog", "instance_mapping")}
+    tables = {
+        name: SnapshotTable(spark, f"{out_dir}/{name}", TABLES[name])
+        for name in ("instance_catalog", "instance_mapping")
+    }
     instances, mapping = (table.read(initial=read_table(spark, data_dir, name)) for name, table in tables.items())
     pairs = materialize(catalog.active_pairs(read_table(spark, data_dir, "points"), look_back, now))
     merged = catalog.merge_instances(instances, pairs)
@@ -99,7 +106,9 @@ def application_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.counter_instances(read_table(spark, data_dir, "points"))
 
 
-def page_node_catalog(spark: SparkSession, data_dir: str, begin: int | None = None, number: int = catalog.PAGE_SIZE) -> DataFrame:
+def page_node_catalog(
+    spark: SparkSession, data_dir: str, begin: int | None = None, number: int = catalog.PAGE_SIZE
+) -> DataFrame:
     """The node listing cut into stable pages of `number` rows; with `begin`, the one page that starts there."""
     nodes = read_table(spark, data_dir, "node_catalog")
     return catalog.paged(nodes, number) if begin is None else catalog.page(nodes, begin, number)

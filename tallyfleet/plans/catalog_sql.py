@@ -71,7 +71,8 @@ MEASUREMENT_INSTANCES = """
 WITH seen AS (SELECT DISTINCT node_ip, measurement, instance FROM points),
 scopes AS (SELECT 'all' AS node_ip UNION SELECT node_ip FROM seen WHERE node_ip <> ''),
 wanted AS (
-    SELECT node_ip, unnest((SELECT list(DISTINCT measurement) FROM seen WHERE measurement <> 'application')) AS measurement
+    SELECT node_ip,
+           unnest((SELECT list(DISTINCT measurement) FROM seen WHERE measurement <> 'application')) AS measurement
     FROM scopes
 )
 SELECT w.node_ip, w.measurement, list_sort(list_distinct(list(s.instance))) AS instances

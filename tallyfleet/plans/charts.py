@@ -62,18 +62,27 @@ def node_interfaces_series(
 
 
 def application_series(
-    spark: SparkSession, data_dir: str, time_range: str = "1d", now: Moment = AS_OF, node: str = ALL, instance: str = ALL
+    spark: SparkSession,
+    data_dir: str,
+    time_range: str = "1d",
+    now: Moment = AS_OF,
+    node: str = ALL,
+    instance: str = ALL,
 ) -> DataFrame:
     """The counter chart: each instance summed over the fleet, or over one node, with gaps shown."""
     return charts.counter_chart(read_table(spark, data_dir, "points"), time_range, now, node, instance)
 
 
-def application_node_series(spark: SparkSession, data_dir: str, time_range: str = "1h", now: Moment = AS_OF) -> DataFrame:
+def application_node_series(
+    spark: SparkSession, data_dir: str, time_range: str = "1h", now: Moment = AS_OF
+) -> DataFrame:
     """A counter chart for every node and instance, with silent buckets as zero."""
     return charts.node_counter_chart(read_table(spark, data_dir, "points"), time_range, now)
 
 
-def gauge_series_carry_forward(spark: SparkSession, data_dir: str, time_range: str = "6h", now: Moment = AS_OF) -> DataFrame:
+def gauge_series_carry_forward(
+    spark: SparkSession, data_dir: str, time_range: str = "6h", now: Moment = AS_OF
+) -> DataFrame:
     """Unbroken processor and memory charts for every node: a gap repeats the last known value."""
     return charts.gauge_chart(read_table(spark, data_dir, "points"), time_range, now)
 
@@ -93,13 +102,17 @@ def latest_series_values(spark: SparkSession, data_dir: str, now: Moment = AS_OF
     return charts.latest_values(read_table(spark, data_dir, "points"), now)
 
 
-def stream_metric_buckets(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_metric_buckets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """One-minute charts of every measurement and node, kept current from the point stream."""
     job = MetricBuckets(spark, out_dir or new_folder(spark, "metric-buckets"))
     return job.run(read_stream(spark, data_dir, "points", intake), intake)
 
 
-def stream_late_point_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_late_point_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Counter totals per minute from timely, first-time samples, with late, early and resent points counted apart."""
     job = LatePointSplit(spark, out_dir or new_folder(spark, "late-points"))
     return job.run(read_stream(spark, data_dir, "points", intake), intake)

@@ -21,7 +21,9 @@ SELECT * FROM grid LEFT JOIN filled USING ({series}, bucket_start)
 
 
 def _node_chart(measurement: str, hours: int, minutes: int, aggregates: str, tags: str = "") -> str:
-    return _dense(f"measurement = '{measurement}' AND {CHARTABLE}", f"node_ip, instance{tags}", hours, minutes, aggregates)
+    return _dense(
+        f"measurement = '{measurement}' AND {CHARTABLE}", f"node_ip, instance{tags}", hours, minutes, aggregates
+    )
 
 
 _MEAN = "avg(point_value) AS mean_value"

@@ -30,13 +30,17 @@ def node_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.identity_conflicts(read_table(spark, data_dir, "points"))
 
 
-def stream_uptime_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_uptime_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Each host's unbroken stretches of heartbeats, kept current; a late heartbeat can unite two of them."""
     job = UptimeSessions(spark, out_dir or new_folder(spark, "uptime"))
     return job.run(read_stream(spark, data_dir, "points", intake), intake)
 
 
-def stream_cpu_alarms(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_cpu_alarms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """An alarm, kept current, for every run of samples in which a host's processors stay saturated."""
     job = CpuAlarms(spark, out_dir or new_folder(spark, "cpu-alarms"))
     return job.run(read_stream(spark, data_dir, "points", intake), intake)

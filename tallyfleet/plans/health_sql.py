@@ -36,7 +36,8 @@ NODE_ATTRIBUTE_HISTORY = f"""
 WITH marked AS (
     SELECT *, tags['os'] AS os, tags['os_release'] AS os_release, tags['ncpus'] AS ncpus,
            [os, os_release, ncpus] IS DISTINCT FROM
-               lag([os, os_release, ncpus]) OVER (PARTITION BY node_ip, node_name ORDER BY ingest_time, point_id) AS changed
+               lag([os, os_release, ncpus]) OVER (PARTITION BY node_ip, node_name ORDER BY ingest_time, point_id)
+               AS changed
     FROM {_BEATS} AND node_name <> '' AND os || os_release || ncpus IS NOT NULL
 ),
 numbered AS (
@@ -51,7 +52,8 @@ FROM numbered GROUP BY node_ip, node_name, version, os, os_release, ncpus
 
 NODE_IDENTITY_CONFLICTS = f"""
 WITH counted AS (
-    SELECT *, {bucket("ingest_time", 60)} AS minute, count(DISTINCT node_name) OVER (PARTITION BY node_ip) AS name_count,
+    SELECT *, {bucket("ingest_time", 60)} AS minute,
+           count(DISTINCT node_name) OVER (PARTITION BY node_ip) AS name_count,
            count(DISTINCT node_name) OVER (PARTITION BY node_ip, minute) AS names_in_minute
     FROM {_BEATS} AND node_name <> ''
 )
@@ -62,11 +64,14 @@ FROM counted WHERE name_count > 1 GROUP BY ALL
 
 STREAM_UPTIME_SESSIONS = f"""
 WITH marked AS (
-    SELECT *, epoch(sample_time) - epoch(lag(sample_time) OVER (PARTITION BY node_ip, node_name ORDER BY sample_time)) AS gap
+    SELECT *, epoch(sample_time) - epoch(lag(sample_time) OVER (PARTITION BY node_ip, node_name ORDER BY sample_time))
+              AS gap
     FROM (SELECT DISTINCT node_ip, node_name, sample_time FROM {_BEATS} AND node_name <> '' AND sample_time IS NOT NULL)
 )
-SELECT node_ip, node_name, min(sample_time) AS session_start, max(sample_time) AS session_end, count(*) AS heartbeat_count
-FROM (SELECT *, count(*) FILTER (gap > 60) OVER (PARTITION BY node_ip, node_name ORDER BY sample_time) AS run FROM marked)
+SELECT node_ip, node_name, min(sample_time) AS session_start, max(sample_time) AS session_end,
+       count(*) AS heartbeat_count
+FROM (SELECT *, count(*) FILTER (gap > 60) OVER (PARTITION BY node_ip, node_name ORDER BY sample_time) AS run
+      FROM marked)
 GROUP BY node_ip, node_name, run
 """
 
@@ -169,8 +174,8 @@ rates AS (
 ),
 speeds AS (
     SELECT node_ip, node_name, interface, sample_time,
-           if(regexp_full_match(tags['factor'], '[0-9]{{1,12}}'), point_value * TRY_CAST(tags['factor'] AS BIGINT), NULL)
-               AS link_bits
+           if(regexp_full_match(tags['factor'], '[0-9]{{1,12}}'),
+              point_value * TRY_CAST(tags['factor'] AS BIGINT), NULL) AS link_bits
     FROM kept WHERE measurement = 'interfaces' AND instance = 'speed'
 )
 SELECT node_ip, node_name, interface, instance, sample_time,

@@ -26,7 +26,8 @@ FROM fields WHERE {CHARTABLE} AND measurement IN ({HOST_CHARTS}, 'application')
 AUDIT_ENVELOPE_SCHEMAS = f"""
 WITH {ENVELOPES},
 declared(measurement, further_tags, field_names) AS (VALUES
-    ('node', ['os', 'os_release', 'os_version', 'platform', 'host_name', 'ncpus', 'max_cpus', 'bitwidth'], ['heartbeat']),
+    ('node', ['os', 'os_release', 'os_version', 'platform', 'host_name', 'ncpus', 'max_cpus', 'bitwidth'],
+     ['heartbeat']),
     ('cpu', [], ['user', 'kernel', 'idle', 'iowait', 'swap', 'nice', 'loadmin1', 'loadmin5', 'loadmin15']),
     ('memory', [], ['total', 'free', 'used', 'cache', 'swap_total', 'swap_free', 'swap_used']),
     ('page', [], ['page_in', 'page_out']),

@@ -3,10 +3,12 @@
 from tallyfleet.plans.shared_sql import CHARTABLE, DEVICE_TAGS, ENVELOPES, NOW, bucket, utc_date
 
 _IDENTITY = """
-    struct_pack(measurement, node_ip, node_name, instance, sample_time, tags := list_sort(coalesce(map_entries(tags), [])))
+    struct_pack(measurement, node_ip, node_name, instance, sample_time,
+                tags := list_sort(coalesce(map_entries(tags), [])))
 """
 
 _CPU_FIELDS = ("user", "kernel", "idle", "iowait", "swap", "nice", "loadmin1", "loadmin5", "loadmin15")
+_CPU_COLUMNS = [f"arg_max(point_value, point_id) FILTER (instance = '{name}') AS cpu_{name}" for name in _CPU_FIELDS]
 
 COMPACT_POINTS = f"""
 SELECT point_id, measurement, sample_time, ingest_time, node_ip, node_name, instance, tags, point_value,
@@ -47,7 +49,7 @@ FROM (SELECT *, unnest([60, 300, 600, 1800]) AS bucket_seconds FROM points WHERE
 
 TYPED_WIDE_VIEWS = f"""
 SELECT node_ip, coalesce(node_name, '') AS node_name, sample_time,
-       {", ".join(f"arg_max(point_value, point_id) FILTER (instance = '{name}') AS cpu_{name}" for name in _CPU_FIELDS)},
+       {", ".join(_CPU_COLUMNS)},
        count(DISTINCT instance) = 9 AS complete
 FROM points WHERE measurement = 'cpu' AND {CHARTABLE} AND sample_time IS NOT NULL AND instance IN {_CPU_FIELDS}
 GROUP BY ALL
@@ -56,7 +58,8 @@ GROUP BY ALL
 REFRESH_ROLLUP_INCREMENTALLY = f"""
 SELECT measurement, node_ip, instance, {bucket("sample_time", 300)} AS bucket_start,
        count(*) AS point_count, sum(point_value) AS sum_value, max(point_value) AS max_value,
-       CASE WHEN bool_and(in_first_load) THEN 'kept' WHEN bool_or(in_first_load) THEN 'updated' ELSE 'added' END AS action
+       CASE WHEN bool_and(in_first_load) THEN 'kept' WHEN bool_or(in_first_load) THEN 'updated'
+            ELSE 'added' END AS action
 FROM (SELECT *, ingest_time <= {NOW} - INTERVAL 1 HOUR AS in_first_load FROM points)
 WHERE {CHARTABLE} AND sample_time IS NOT NULL GROUP BY ALL
 """

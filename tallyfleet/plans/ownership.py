@@ -12,7 +12,9 @@ from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table,
 from tallyfleet.streaming.charts import ModuleCounters
 
 
-def module_drilldown_series(spark: SparkSession, data_dir: str, time_range: str = "7d", now: Moment = AS_OF) -> DataFrame:
+def module_drilldown_series(
+    spark: SparkSession, data_dir: str, time_range: str = "7d", now: Moment = AS_OF
+) -> DataFrame:
     """From every module through its instances and their mapped nodes down to counter charts."""
     return ownership.drilldown(*_tree_mapping_and_points(spark, data_dir), time_range, now)
 
@@ -49,7 +51,9 @@ def instance_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.coverage(*tables)
 
 
-def stream_module_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_module_counters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """A moving five-minute counter total for every module, kept current from the point stream."""
     entries = read_table(spark, data_dir, "view_entries")
     job = ModuleCounters(spark, out_dir or new_folder(spark, "module-counters"), entries)

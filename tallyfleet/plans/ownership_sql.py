@@ -34,7 +34,8 @@ COUNTERS_BY_HISTORIC_OWNER = f"""
 WITH {REPLAY}, {_COUNTERS},
 credited AS (
     SELECT DISTINCT {_OWNER}, point_id, instance, ingest_time, point_value
-    FROM timed_spells JOIN counters USING (instance), {_LEVELS} WHERE ingest_time >= valid_from AND ingest_time < valid_to
+    FROM timed_spells JOIN counters USING (instance), {_LEVELS}
+    WHERE ingest_time >= valid_from AND ingest_time < valid_to
 )
 SELECT entity, project, service, module, {utc_date("ingest_time")} AS ingest_date, sum(point_value) AS sum_value,
        count(*) AS point_count, count(DISTINCT instance) AS instance_count
@@ -74,8 +75,8 @@ SELECT instance, c.instance IS NOT NULL AS in_catalog, coalesce(nodes, 0) AS map
 FROM instance_catalog c
 FULL JOIN (SELECT instance, count(*) AS nodes FROM instance_mapping GROUP BY ALL) USING (instance)
 FULL JOIN (SELECT instance, count(*) AS modules FROM holdings GROUP BY ALL) USING (instance)
-FULL JOIN (SELECT instance, max(ingest_time) AS last_reported FROM points WHERE measurement = 'application' GROUP BY ALL)
-     USING (instance)
+FULL JOIN (SELECT instance, max(ingest_time) AS last_reported FROM points
+           WHERE measurement = 'application' GROUP BY ALL) USING (instance)
 WHERE instance <> ''
 """
 

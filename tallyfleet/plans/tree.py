@@ -28,7 +28,9 @@ def module_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir).memberships()
 
 
-def stream_view_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_view_commands(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Each module's instances, kept current with the whole tree as write calls stream in, in any order."""
     job = TreeSync(spark, out_dir or new_folder(spark, "tree-sync"), read_table(spark, data_dir, "view_entries"))
     return job.run(read_stream(spark, data_dir, "admin_commands", intake), intake)

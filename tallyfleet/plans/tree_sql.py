@@ -73,7 +73,8 @@ spells AS (
 ),
 effects AS (SELECT *, max(issued_at) OVER (ORDER BY seq) AS effective_at FROM admin_commands),
 timed_spells AS (
-    SELECT s.*, coalesce(began.effective_at, '-infinity') AS valid_from, coalesce(ended.effective_at, 'infinity') AS valid_to
+    SELECT s.*, coalesce(began.effective_at, '-infinity') AS valid_from,
+           coalesce(ended.effective_at, 'infinity') AS valid_to
     FROM spells s LEFT JOIN effects began ON began.seq = from_seq LEFT JOIN effects ended ON ended.seq = to_seq
 )"""
 
@@ -85,7 +86,9 @@ STREAM_VIEW_COMMANDS = f"WITH {REPLAY} SELECT project, service, module, instance
 
 APPLY_VIEW_COMMANDS = f"""
 WITH {REPLAY},
-resets AS (SELECT project, service, module, max(seq) AS reset_seq FROM module_acts WHERE op IN ('upsert', 'set') GROUP BY ALL),
+resets AS (
+    SELECT project, service, module, max(seq) AS reset_seq FROM module_acts WHERE op IN ('upsert', 'set') GROUP BY ALL
+),
 mentions AS (SELECT *, unnest(instances) AS instance, generate_subscripts(instances, 1) AS place FROM module_acts),
 standing AS (
     SELECT project, service, module, instance, seq, place

@@ -52,7 +52,7 @@ def message_log(spark: SparkSession, path: str) -> AppendTable:
 
 
 def log_entries(messages: DataFrame) -> DataFrame:
-    """Messages ready for a `message_log`: without empty bodies, and without carriage returns that could end an entry."""
+    """Messages ready for a `message_log`: no empty bodies, and no carriage returns that could end an entry."""
     return messages.where(F.col("body") != "").withColumn("body", F.replace("body", F.lit("\r")))
 
 

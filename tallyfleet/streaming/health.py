@@ -54,7 +54,10 @@ class CpuAlarms(StreamJob):
         self.alarms = RevisedTable(
             spark,
             f"{out_dir}/alarms",
-            f"{_HOST}, started_at TIMESTAMP, raised_at TIMESTAMP, last_hot_at TIMESTAMP, point_count BIGINT, min_idle DOUBLE",
+            f"""
+            {_HOST}, started_at TIMESTAMP, raised_at TIMESTAMP, last_hot_at TIMESTAMP,
+            point_count BIGINT, min_idle DOUBLE
+            """,
             keys=[*HOST, "started_at"],
         )
 

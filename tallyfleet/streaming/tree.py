@@ -25,7 +25,10 @@ class TreeSync(StreamJob):
         self.log = KeyedTable(spark, f"{out_dir}/commands", TABLES["admin_commands"])
         self.tree = RevisedTable(spark, f"{out_dir}/view_entries", TABLES["view_entries"], keys=ENTRY)
         self.rejected = RevisedTable(
-            spark, f"{out_dir}/rejected_commands", f"seq BIGINT, op STRING, {TABLES['view_entries']}, reason STRING", keys=["seq"]
+            spark,
+            f"{out_dir}/rejected_commands",
+            f"seq BIGINT, op STRING, {TABLES['view_entries']}, reason STRING",
+            keys=["seq"],
         )
         self.tree.revise(stored, SEED)
 

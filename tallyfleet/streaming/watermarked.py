@@ -44,4 +44,6 @@ def first_writes(points: DataFrame, within: str = "10 minutes") -> DataFrame:
 
 def dropped_as_late(query: StreamingQuery) -> int:
     """How many rows, after partial aggregation, the query's recent batches dropped for being behind the watermark."""
-    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+    return sum(
+        state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators
+    )

@@ -58,7 +58,9 @@ def commands(chance: Random, count: int) -> list[tuple]:
     """Write calls, a third of them on one module. Their clocks do not always agree with their order."""
     rows = []
     for place, seq in enumerate(sorted(chance.sample(range(-1000, 10**12), count))):
-        op = _mostly(chance, ["upsert"] * 4 + ["set", "delete"] + ["add_instances", "remove_instances"] * 2, "UPSERT", None)
+        op = _mostly(
+            chance, ["upsert"] * 4 + ["set", "delete"] + ["add_instances", "remove_instances"] * 2, "UPSERT", None
+        )
         entity = _mostly(chance, ["project", "service", "module", "module", "module"], "node", "instance", "tree", None)
         names = _NAMES + ["all"] * (op == "delete")
         path = ["p"] * 3 if chance.random() < 0.33 else [_mostly(chance, names, "all", "", None) for _ in range(3)]
@@ -73,7 +75,9 @@ def _mostly(chance: Random, usual: list, *odd):
 
 def _thinned(chance: Random, members: dict) -> dict:
     """The members in random order, a few of them null or absent."""
-    kept = [(name, value if chance.random() > 0.02 else None) for name, value in members.items() if chance.random() > 0.02]
+    kept = [
+        (name, value if chance.random() > 0.02 else None) for name, value in members.items() if chance.random() > 0.02
+    ]
     return dict(chance.sample(kept, len(kept)))
 
 
@@ -100,7 +104,9 @@ def _json(chance: Random, value: dict) -> str | None:
 def _agent(chance: Random, agent_id: int) -> tuple:
     def plugin(name: str, settings: dict, **members) -> dict:
         active = chance.random() > 0.03
-        return _thinned(chance, {"plugin_name": name, "active": active, "config": _thinned(chance, settings), **members})
+        return _thinned(
+            chance, {"plugin_name": name, "active": active, "config": _thinned(chance, settings), **members}
+        )
 
     def settings() -> dict:
         include = chance.choice(["", "([;^/dev/", "vda$; tmpfs", "eth0;;eth0", "LO", None])
@@ -113,7 +119,9 @@ def _agent(chance: Random, agent_id: int) -> tuple:
 
     names = [*MEASUREMENTS, "spool"]
     outputs = ["console", "topic", "docstore", "tsdb", "archive"]
-    node = {"name": chance.choice(["", "n"]), "ip": chance.choice(["", "10.0.0.1"]), "transfer_queue": {"buffer_size": 5}}
+    node = {
+        "name": chance.choice(["", "n"]), "ip": chance.choice(["", "10.0.0.1"]), "transfer_queue": {"buffer_size": 5}
+    }
     config = {
         "node": _thinned(chance, node),
         "input_plugin": [plugin(name, settings(), duration=30) for name in _mostly(chance, [names], names * 2, [])],
@@ -123,7 +131,10 @@ def _agent(chance: Random, agent_id: int) -> tuple:
 
 
 def _tags(chance: Random, names: tuple[str, ...]) -> dict:
-    return {name: _mostly(chance, [8], 0, -4) if name in INTEGER_TAGS else _mostly(chance, _DEVICES[:1], *_DEVICES) for name in names}
+    return {
+        name: _mostly(chance, [8], 0, -4) if name in INTEGER_TAGS else _mostly(chance, _DEVICES[:1], *_DEVICES)
+        for name in names
+    }
 
 
 def _sample(chance: Random, sample_id: int) -> dict:
@@ -163,7 +174,9 @@ def _message(chance: Random, message_id: int) -> tuple:
         members = {
             "time": _mostly(chance, [time], "2025-03-09 02:30:00", *bad_times),
             "tag": _thinned(chance, {**host, **_tags(chance, tags), **_mostly(chance, [{}], {"interface": 'q"\\\n'})}),
-            "field": _thinned(chance, {field: _mostly(chance, [0, 5, 50.25], "5", True, 1e-7, 2**63) for field in fields}),
+            "field": _thinned(
+                chance, {field: _mostly(chance, [0, 5, 50.25], "5", True, 1e-7, 2**63) for field in fields}
+            ),
         }
         return _thinned(chance, members)
 
@@ -203,7 +216,9 @@ def _request(chance: Random, request_id: int) -> tuple:
         _moment(chance),
         _mostly(chance, [*REQUIRED_PARAMETERS, "application", "modules"], "CPU", "", None),
         _mostly(chance, _ADDRESSES[:4], " 10.0.0.1", "", None),
-        _mostly(chance, ["1h", "1d", "7d", "30d", "90d", "24h", "1s", "90s", "0m"], "01h", "12345s", "1h\n", "h", "", None),
+        _mostly(
+            chance, ["1h", "1d", "7d", "30d", "90d", "24h", "1s", "90s", "0m"], "01h", "12345s", "1h\n", "h", "", None
+        ),
         _mostly(chance, _KEYS[:4], "", None),
         *[_mostly(chance, [*_NAMES, "all"], "", None) for _ in range(3)],
         chance.choice(["^h", "s $", "caf.$", "a(", "[a-", "e.e", r"\.", "hits|@", "", None]),

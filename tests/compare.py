@@ -66,10 +66,8 @@ def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 def _sorted(table: pa.Table) -> pa.Table:
     """The rows ordered by their exact columns first, and maps as sorted entries."""
-    columns = [
-        f'list_sort(map_entries("{column.name}")) AS "{column.name}"' if pa.types.is_map(column.type) else f'"{column.name}"'
-        for column in table.schema
-    ]
+    maps = {column.name for column in table.schema if pa.types.is_map(column.type)}
+    columns = [f'list_sort(map_entries("{n}")) AS "{n}"' if n in maps else f'"{n}"' for n in table.column_names]
     order = sorted(range(len(columns)), key=lambda place: "double" in str(table.schema[place].type))
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

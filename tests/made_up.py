@@ -22,7 +22,9 @@ def at(seconds: float) -> datetime:
 def arrow(schema: str, rows: list) -> pa.Table:
     """Tuples or dicts as a table; `schema` is DDL or the name of an input table. Missing members are null."""
     columns = _arrow_schema(TABLES.get(schema, schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
@@ -34,7 +36,9 @@ def points(*rows: dict) -> list[dict]:
     """Points of one host that are numbered in order and, unless they say otherwise, sampled when written."""
     defaults = {"measurement": "cpu", "node_ip": "a", "node_name": "h", "instance": "idle", "point_value": 1.0}
     timed = [{"ingest_time": row.get("sample_time") or at(0), **row} for row in rows]
-    return [{"point_id": number, "sample_time": row["ingest_time"], **defaults, **row} for number, row in enumerate(timed)]
+    return [
+        {"point_id": number, "sample_time": row["ingest_time"], **defaults, **row} for number, row in enumerate(timed)
+    ]
 
 
 def messages(*bodies: str | None) -> list[tuple]:

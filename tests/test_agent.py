@@ -78,11 +78,15 @@ def test_an_input_that_was_read_gives_an_envelope_even_if_no_device_passes(spark
     sent = sampling.host_envelopes(frame(spark, "host_samples", [sample]), parsed(spark, config(inputs, [])))
 
     def record(field, **tag):
-        return {"time": "2025-06-30 12:07:30", "tag": {"node_ip": "local", "node_name": "unknown", **tag}, "field": field}
+        return {
+            "time": "2025-06-30 12:07:30", "tag": {"node_ip": "local", "node_name": "unknown", **tag}, "field": field
+        }
 
     assert {row["measurement"]: json.loads(row["body"]) for row in records(sent)} == {
         "node": {"name": "node", "version": 1, "data": [record({"heartbeat": 1}, ncpus=8)]},
-        "filesystem": {"name": "filesystem", "version": 1, "data": [record({"size": 2**60 + 1}, device_name="/dev/vda")]},
+        "filesystem": {
+            "name": "filesystem", "version": 1, "data": [record({"size": 2**60 + 1}, device_name="/dev/vda")]
+        },
         "interfaces": {"name": "interfaces", "version": 1, "data": []},
     }
 
@@ -126,7 +130,9 @@ def test_a_failing_output_is_parked_and_caught_up_later(spark, tmp_path):
 def test_registered_plugins_get_their_settings_interval_and_routes(spark, tmp_path):
     def collect(agents):
         ticks = agents.withColumn("collected_at", F.explode(F.array(*[F.lit(at(second)) for second in (0, 5, 20)])))
-        return ticks.selectExpr("*", "map('unit', settings.unit, 'node_ip', 'forged') AS tags", "map('depth', 3D) AS fields")
+        return ticks.selectExpr(
+            "*", "map('unit', settings.unit, 'node_ip', 'forged') AS tags", "map('depth', 3D) AS fields"
+        )
 
     received = []
     registry = Registry(
@@ -135,13 +141,18 @@ def test_registered_plugins_get_their_settings_interval_and_routes(spark, tmp_pa
     )
     files = [
         config([plugin("queue")], []),
-        config([plugin("queue", duration=30, unit="mails")], [plugin("pager", "queue", to="dev"), plugin("tsdb", "queue")]),
+        config(
+            [plugin("queue", duration=30, unit="mails")], [plugin("pager", "queue", to="dev"), plugin("tsdb", "queue")]
+        ),
         config([plugin("queue")], [plugin("pager", "queue", active=False)]),
         config([plugin("queue", active=False)], []),
     ]
     counts = run_fleet(frame(spark, "agent_configs", agent_rows(*files)), [], str(tmp_path), registry)
     assert_rows(counts, [(1, "pager", "queue", 3), (2, "pager", "queue", 3), (2, "tsdb", "queue", 3)])
-    seen = [(r["agent_id"], r["published_at"], r["settings"]["to"], json.loads(r["body"])["data"][0]["tag"]) for r in received]
+    seen = [
+        (r["agent_id"], r["published_at"], r["settings"]["to"], json.loads(r["body"])["data"][0]["tag"])
+        for r in received
+    ]
     jobs, mails = ({"unit": unit, "node_ip": "local", "node_name": "unknown"} for unit in ("jobs", "mails"))
     assert sorted(seen) == [(1, at(10), "ops", jobs), (1, at(30), "ops", jobs), (2, at(30), "dev", mails)]
 
@@ -158,7 +169,8 @@ def test_a_flood_of_custom_records_is_split_over_envelopes_and_digested_whole(sp
 
 
 @pytest.mark.parametrize(
-    "refused", [Source("cpu", print), Source("own", print), Source("a", print, 0), Output("tsdb", print), Output("../a", print)]
+    "refused",
+    [Source("cpu", print), Source("own", print), Source("a", print, 0), Output("tsdb", print), Output("../a", print)],
 )
 def test_a_registry_refuses_taken_names_odd_names_and_empty_intervals(refused):
     with pytest.raises(ValueError):

@@ -47,7 +47,13 @@ def test_nearest_values_and_running_totals(spark, lines, sliced):
     rows = timeline.following(timeline.previous(timeline_rows(spark, lines), before=value), after=value)
     rows = timeline.running_total(rows.fillna(0, "value"), "value", "total")
     expected = [
-        (key, place, next(filter(None, values[:place][::-1]), None), next(filter(None, values[place + 1 :]), None), total)
+        (
+            key,
+            place,
+            next(filter(None, values[:place][::-1]), None),
+            next(filter(None, values[place + 1 :]), None),
+            total,
+        )
         for key, values in lines.items()
         for place, total in enumerate(accumulate(value or 0 for value in values))
     ]
@@ -57,7 +63,10 @@ def test_nearest_values_and_running_totals(spark, lines, sliced):
 @pytest.mark.parametrize("sliced", [True, False])
 def test_runs_are_numbered_across_slices(spark, lines, sliced):
     pieces = ordered.Timeline(["key"], ["place"], sliced).runs(
-        timeline_rows(spark, lines), F.struct("value"), lambda earlier, current: ~earlier.eqNullSafe(current), size=F.count("*")
+        timeline_rows(spark, lines),
+        F.struct("value"),
+        lambda earlier, current: ~earlier.eqNullSafe(current),
+        size=F.count("*"),
     )
     expected = [(key, no, len(list(run))) for key in lines for no, (_, run) in enumerate(groupby(lines[key]), 1)]
     assert_rows(pieces.groupBy("key", "run_no").sum("size"), expected)

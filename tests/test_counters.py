@@ -49,7 +49,9 @@ def test_sums_do_not_wrap_and_do_not_carry_over(spark):
     big = 2**63 - 1
     rows = datagrams((0, f"a|{big}"), (0, f"a|{big}"), (9.999999, "a|1"), (10, "a|2"), (30, "b|3"))
     sums = counters.flush_sums(counters.parse_datagrams(frame(spark, "datagrams", rows)), [])
-    assert_rows(sums, [("a", at(10), Decimal(2 * big + 1), 3), ("a", at(20), Decimal(2), 1), ("b", at(40), Decimal(3), 1)])
+    assert_rows(
+        sums, [("a", at(10), Decimal(2 * big + 1), 3), ("a", at(20), Decimal(2), 1), ("b", at(40), Decimal(3), 1)]
+    )
 
 
 def test_a_flush_is_one_envelope_with_one_record_per_key(spark):

@@ -13,7 +13,9 @@ from tallyfleet.sources.tables import load
 from tests.compare import assert_rows, assert_same, records, run_sql
 from tests.made_up import add_file, at, frame, messages
 
-PAGE = {"time": "2025-06-30 12:07:30", "tag": {"node_ip": "a", "node_name": "h"}, "field": {"page_in": 1, "page_out": 2}}
+PAGE = {
+    "time": "2025-06-30 12:07:30", "tag": {"node_ip": "a", "node_name": "h"}, "field": {"page_in": 1, "page_out": 2}
+}
 
 
 def body(name, *data, **members):
@@ -44,7 +46,9 @@ def test_only_well_formed_objects_with_a_name_and_data_are_readable(spark):
 
 def test_a_member_of_the_wrong_type_spoils_nothing_else(spark):
     parsed = parse(spark, body("x", {"tag": "none", "field": {"a": 1}}, {"tag": {"b": 2}, "field": [3]}, PAGE))
-    assert_rows(envelopes.to_points(parsed).select("record_no", "instance"), [(0, "a"), (2, "page_in"), (2, "page_out")])
+    assert_rows(
+        envelopes.to_points(parsed).select("record_no", "instance"), [(0, "a"), (2, "page_in"), (2, "page_out")]
+    )
 
 
 def test_points_keep_numbers_only_and_rename_the_instance_tag(spark):
@@ -63,7 +67,9 @@ def test_host_clocks_can_be_read_in_another_zone(spark):
 
 
 def test_the_audit_adds_up_issues_and_quarantines_bodies_unchanged(spark, tmp_path):
-    drifted = {"time": "2025-02-30 00:00:00", "tag": {"node_ip": "", "rack": None}, "field": {"page_in": None, "new": "1"}}
+    drifted = {
+        "time": "2025-02-30 00:00:00", "tag": {"node_ip": "", "rack": None}, "field": {"page_in": None, "new": "1"}
+    }
     bodies = [body("page", PAGE), body("page", drifted, PAGE, drifted, version="1"), body("PAGE", PAGE), "ping"]
     add_file(tmp_path, "envelopes", messages(*bodies) * 2)
     hits = dict(bad_version=1, bad_time=2, bad_value=4, missing_tag=4, extra_tag=2, missing_field=2, extra_field=2)
@@ -110,7 +116,8 @@ def test_published_text_keeps_the_value_and_sorts_names_by_code_point(spark):
 
 def test_each_routed_envelope_is_published_once_in_published_form(spark, data_dir, tmp_path):
     publish_json_messages(spark, str(data_dir), str(tmp_path))
-    published, expected = publish_json_messages(spark, str(data_dir), str(tmp_path)), run_sql(PUBLISHED_BODIES, data_dir)
+    published = publish_json_messages(spark, str(data_dir), str(tmp_path))
+    expected = run_sql(PUBLISHED_BODIES, data_dir)
     assert_same(published.drop("message"), expected.drop_columns("body"))
     sources = {row["message_id"]: row["body"] for row in records(expected)}
     assert sources

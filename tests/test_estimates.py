@@ -42,7 +42,8 @@ def test_heavy_keys(spark, data_dir):
     reported = {row[:2]: row[2:] for row in tuples(analytics.approx_heavy_counter_keys(spark, str(data_dir)))}
     for hour, key, count, total in tuples(run_sql(analytics_sql.HOURLY_KEY_COUNTS, data_dir)):
         if (hour, key) in reported:
-            assert count >= 0.008 * total and reported.pop((hour, key)) == (pytest.approx(count, abs=0.002 * total), total)
+            assert count >= 0.008 * total
+            assert reported.pop((hour, key)) == (pytest.approx(count, abs=0.002 * total), total)
         else:
             assert count < 0.01 * total
     assert not reported
@@ -50,12 +51,16 @@ def test_heavy_keys(spark, data_dir):
 
 def test_sketches_keep_their_bounds_when_they_overflow(spark):
     size = 300_000
-    rows = spark.range(size).selectExpr("id", "timestamp_seconds(0) AS ingest_time", "'m' AS measurement", "'i' AS instance")
+    rows = spark.range(size).selectExpr(
+        "id", "timestamp_seconds(0) AS ingest_time", "'m' AS measurement", "'i' AS instance"
+    )
     series = rows.selectExpr("*", "string(id div 2) AS node_ip", "'' AS node_name", "map('k', 'v') AS tags")
     (counted,) = records(sketches.series_cardinality(series))
     assert [counted["day_series"], counted["week_series"]] == pytest.approx([size / 2] * 2, rel=0.05)
 
-    (ranked,) = records(sketches.daily_percentiles(rows.withColumn("point_value", F.expr(f"double(id * 7919 % {size})"))))
+    (ranked,) = records(
+        sketches.daily_percentiles(rows.withColumn("point_value", F.expr(f"double(id * 7919 % {size})")))
+    )
     assert [ranked[name] / size for name in ("p50", "p95", "p99")] == pytest.approx([0.5, 0.95, 0.99], abs=0.005)
 
     key = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 127 = 0 THEN 'light' ELSE string(id) END AS counter_key"
@@ -116,7 +121,9 @@ def test_clusters_without_natural_groups_do_not_depend_on_partitioning(spark):
 
 
 def test_fewer_than_five_different_hosts_get_one_cluster_each(spark):
-    hosts = workloads(spark, [(1.0,) * 5, (1.0,) * 5, (2.0,) * 5, (1.0, 1.0, 1.0, 1.0, 0.0), (1.0, None, 1.0, 1.0, 1.0)])
+    hosts = workloads(
+        spark, [(1.0,) * 5, (1.0,) * 5, (2.0,) * 5, (1.0, 1.0, 1.0, 1.0, 0.0), (1.0, None, 1.0, 1.0, 1.0)]
+    )
     assert_rows(models.workload_clusters(hosts).select("node_name", "cluster_no"), [("h0", 0), ("h1", 0), ("h2", 1)])
     assert models.workload_clusters(hosts.limit(0)).isEmpty()
 
@@ -130,7 +137,9 @@ def test_the_forecast_covers_exactly_the_held_out_examples(spark, data_dir):
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_previous_minute_and_the_mean(spark, samples, size):
-    actual, previous, predicted = np.array([row[3:] for row in tuples(analytics.cpu_load_forecast(spark, str(samples / size)))]).T
+    actual, previous, predicted = np.array(
+        [row[3:] for row in tuples(analytics.cpu_load_forecast(spark, str(samples / size)))]
+    ).T
     examples = tuples(run_sql(analytics_sql.LOAD_EXAMPLES, samples / size))
     mean = np.mean([example[3] for example in examples if example[2] < as_utc(analytics.TRAIN_BEFORE)])
     model, *naive = (np.sqrt(np.mean((actual - guess) ** 2)) for guess in (predicted, previous, mean))
@@ -139,7 +148,9 @@ def test_the_forecast_beats_the_previous_minute_and_the_mean(spark, samples, siz
 
 def test_the_forecast_does_not_look_ahead(spark, samples):
     known, limit = read_table(spark, str(samples / "sf0.01"), "points"), as_utc("2025-06-30T12:00:00")
-    altered = known.withColumn("point_value", F.when(F.col("sample_time") < limit, F.col("point_value")).otherwise(F.col("point_value") / 2))
+    altered = known.withColumn(
+        "point_value", F.when(F.col("sample_time") < limit, F.col("point_value")).otherwise(F.col("point_value") / 2)
+    )
     one, other = (
         models.load_forecast(rows, analytics.TRAIN_BEFORE).where(F.col("minute_start") <= limit).drop("actual_busy")
         for rows in (known, altered)
@@ -149,14 +160,19 @@ def test_the_forecast_does_not_look_ahead(spark, samples):
 
 
 def test_suggestions_follow_names_then_nodes_and_cover_every_unowned_counter(spark):
-    entries = [("module", "p", "s", "shop", ["shop.ok", "shop.failed", "shop.slow"]), ("module", "p", "s", "mail", ["mail.ok", "smtp"])]
+    entries = [
+        ("module", "p", "s", "shop", ["shop.ok", "shop.failed", "shop.slow"]),
+        ("module", "p", "s", "mail", ["mail.ok", "smtp"]),
+    ]
     placed = [(f"{name}@m1", name, "m1") for name in ("mail.ok", "smtp", "bounces")]
     suggestions = models.suggest_modules(
         frame(spark, "instance_catalog", [("shop.ok",), ("Shop@edge.ok",), ("bounces",), ("...",)]),
         frame(spark, "instance_mapping", placed),
         frame(spark, "view_entries", entries),
     )
-    assert_rows(suggestions.select("instance", "module"), [("Shop@edge.ok", "shop"), ("bounces", "mail"), ("...", "shop")])
+    assert_rows(
+        suggestions.select("instance", "module"), [("Shop@edge.ok", "shop"), ("bounces", "mail"), ("...", "shop")]
+    )
 
 
 def test_suggestions_find_hidden_owners_far_more_often_than_the_largest_module(spark, samples):
@@ -166,8 +182,11 @@ def test_suggestions_find_hidden_owners_far_more_often_than_the_largest_module(s
         owners[instance].add(tuple(module))
     hidden = Random(1).sample(sorted(owners), len(owners) // 5)
     taught = entries.withColumn("instances", F.array_except("instances", F.lit(hidden)))
-    suggestions = tuples(models.suggest_modules(frame(spark, "instance_catalog", [(name,) for name in hidden]), mapping, taught))
+    suggestions = tuples(
+        models.suggest_modules(frame(spark, "instance_catalog", [(name,) for name in hidden]), mapping, taught)
+    )
     ((largest, _),) = Counter(module for name in owners if name not in hidden for module in owners[name]).most_common(1)
     found = sum(row[1:4] in owners[row[0]] for row in suggestions)
     assert len(suggestions) == len(hidden)
+    assert found > 0.4 * len(hidden)
     assert found > 2 * sum(largest in owners[name] for name in hidden)

@@ -65,7 +65,9 @@ def test_closed_windows_are_emitted_once_and_late_rows_are_counted(spark, tmp_pa
 
 def test_a_sample_written_again_passes_once(spark, tmp_path):
     untimed = {"sample_time": None}
-    rows = points({"tags": {"a": "1", "b": "2"}}, untimed, {"tags": {"b": "2", "a": "1"}}, untimed, {"tags": {"a": "1"}})
+    rows = points(
+        {"tags": {"a": "1", "b": "2"}}, untimed, {"tags": {"b": "2", "a": "1"}}, untimed, {"tags": {"a": "1"}}
+    )
     for part in (rows[:2], rows[2:]):
         add_file(tmp_path, "points", part)
         _, passed = catch_up(watermarked.first_writes(read_stream(spark, str(tmp_path), "points")), tmp_path)

@@ -76,7 +76,9 @@ def test_counter_charts_take_wildcards_and_either_clock(spark):
 
 
 def test_a_dashboard_reply_holds_its_series_newest_first(spark, tmp_path):
-    add_file(tmp_path, "points", points({"measurement": "interfaces", "instance": "speed", "tags": {"interface": "lo"}}))
+    add_file(
+        tmp_path, "points", points({"measurement": "interfaces", "instance": "speed", "tags": {"interface": "lo"}})
+    )
     packed_chart_series(spark, str(tmp_path), f"{tmp_path}/out", time_range="5m")
     (line,) = [line for path in tmp_path.glob("out/replies/*/*.json") for line in path.read_text().splitlines()]
     times = ["2025-06-30T12:05:00Z", "2025-06-30T12:00:00Z"]
@@ -87,7 +89,9 @@ def test_a_dashboard_reply_holds_its_series_newest_first(spark, tmp_path):
 def test_catalogue_lookups(spark):
     nodes = frame(spark, "node_catalog", [{"node_ip": address} for address in ("10.1.0.2", "10.1.0.10", "10.1.0.3")])
     names = frame(spark, "instance_catalog", [("a.b",), ("axb",), ("A.b",)])
-    mapping = catalog.mapping_rows(frame(spark, "instance STRING, node_ip STRING", [("x", "a"), ("y", "a"), ("x", "all")]))
+    mapping = catalog.mapping_rows(
+        frame(spark, "instance STRING, node_ip STRING", [("x", "a"), ("y", "a"), ("x", "all")])
+    )
     assert (catalog.find_nodes(nodes).count(), catalog.find_nodes(nodes, "10.1.0.2").count()) == (3, 1)
     assert (catalog.find_instances(names).count(), catalog.find_instances(names, "a.b").count()) == (3, 1)
     assert [row.node_ip for row in catalog.page(nodes, begin=1, number=5).collect()] == ["10.1.0.2", "10.1.0.3"]

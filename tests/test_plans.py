@@ -19,12 +19,16 @@ def plan_of(capsys):
 
 def test_a_chart_pushes_its_filters_down_and_reads_only_its_columns(spark, samples, plan_of):
     plan = plan_of(charts.node_cpu_series(spark, str(samples / "sf0.001"), node="10.0.0.1"))
-    assert all(part in plan for part in ("EqualTo(measurement,cpu)", "EqualTo(node_ip,10.0.0.1)", "GreaterThan(ingest_time"))
+    assert all(
+        part in plan for part in ("EqualTo(measurement,cpu)", "EqualTo(node_ip,10.0.0.1)", "GreaterThan(ingest_time")
+    )
     assert not any(part in plan for part in ("tags", "node_name", "Join"))
 
 
 def test_a_chart_on_a_store_opens_only_its_folders(spark, samples, tmp_path, plan_of):
-    store = save_points(read_table(spark, str(samples / "sf0.001"), "points").where("measurement = 'cpu'"), str(tmp_path))
+    store = save_points(
+        read_table(spark, str(samples / "sf0.001"), "points").where("measurement = 'cpu'"), str(tmp_path)
+    )
     scans = [line for line in plan_of(host_chart(store, "cpu", "1h", AS_OF)).splitlines() if "PartitionFilters" in line]
     assert scans and all("= cpu" in scan and ">= 2025-06-30" in scan for scan in scans)
 

@@ -28,7 +28,9 @@ class LoopedTree:
     def apply(self, op, path, names):
         edit = op in ("add_instances", "remove_instances") and len(path) == 3
         if op == "delete":
-            hit = [row for row in self.rows if len(row) == len(path) and all(a in ("all", b) for a, b in zip(path, row))]
+            hit = [
+                row for row in self.rows if len(row) == len(path) and all(a in ("all", b) for a, b in zip(path, row))
+            ]
             self.rows = {row: held for row, held in self.rows.items() if row not in hit}
             return "ok" if hit or len(path) > 1 or path == ("all",) else "not_found"
         if not edit and op not in ("upsert", "set"):

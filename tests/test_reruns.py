@@ -79,7 +79,9 @@ def test_a_rollup_is_refreshed_without_the_first_loads_points(spark, tmp_path):
 
 
 def test_a_stopped_refresh_counts_nothing_twice(spark, awkward, tmp_path, monkeypatch):
-    result = despite_stops(monkeypatch, lambda: maintenance.refresh_rollup_incrementally(spark, str(awkward), str(tmp_path)))
+    result = despite_stops(
+        monkeypatch, lambda: maintenance.refresh_rollup_incrementally(spark, str(awkward), str(tmp_path))
+    )
     assert_same(result, run_sql(REFRESH_ROLLUP_INCREMENTALLY, awkward))
 
 
@@ -91,7 +93,9 @@ def test_a_second_sync_pass_leaves_the_catalogues_unchanged(spark, tmp_path):
     for instance_action, node_action in [("added", "replaced"), ("refreshed", "kept")]:
         instances = catalog.sync_instance_catalog(spark, str(tmp_path), f"{tmp_path}/out")
         assert_rows(instances, [("old", "kept", 0), ("new", instance_action, 1)])
-        assert_rows(catalog.sync_node_catalog(spark, str(tmp_path), f"{tmp_path}/out").select("action"), [(node_action,)])
+        assert_rows(
+            catalog.sync_node_catalog(spark, str(tmp_path), f"{tmp_path}/out").select("action"), [(node_action,)]
+        )
         assert_rows(load(spark, f"{tmp_path}/out/instance_catalog"), [("old",), ("new",)])
         assert_rows(load(spark, f"{tmp_path}/out/instance_mapping"), [("old@a", "old", "a"), ("new@a", "new", "a")])
 

@@ -12,7 +12,10 @@ from tests.made_up import add_file, at, points
 @pytest.fixture
 def story(tmp_path):
     """A counter moves from module m to module n, and a node and that counter are deleted and come back."""
-    beats = [{"measurement": "node", "ingest_time": at(second), "tags": {"os": os}} for second, os in [(10, "v2"), (30, "v3")]]
+    beats = [
+        {"measurement": "node", "ingest_time": at(second), "tags": {"os": os}}
+        for second, os in [(10, "v2"), (30, "v3")]
+    ]
     counts = [
         {"measurement": "application", "instance": "x", "ingest_time": at(second), "point_value": float(second)}
         for second in (9, 10, 30)
@@ -53,7 +56,9 @@ def test_each_call_is_answered_as_of_its_own_moment(spark, story):
     assert_rows(replies("instances", "instance"), [(0, "old"), (10, "old"), (10, "x"), (30, "x")])
     assert_rows(replies("mappings", "mapping_key"), [(10, "x@a"), (20, "x@a"), (30, "x@a")])
     in_m, in_n = ("m", ["x", "y"]), ("n", ["x"])
-    assert_rows(replies("entries", "module", "instances"), [(0, *in_m), (10, *in_m), (10, *in_n), (20, *in_n), (30, *in_n)])
+    assert_rows(
+        replies("entries", "module", "instances"), [(0, *in_m), (10, *in_m), (10, *in_n), (20, *in_n), (30, *in_n)]
+    )
     assert_rows(load(spark, f"{story}/out/node_catalog").select("os"), [("v3",)])
     assert_rows(load(spark, f"{story}/out/instance_catalog"), [("x",)])
 

@@ -26,7 +26,11 @@ def test_a_long_chain_and_a_hub_are_one_deployment_each(spark):
 def test_hops_have_no_limit_and_ties_go_to_the_least_source(spark):
     nodes = [f"n{n:02}" for n in range(30, -1, -1)]
     silence = {"n30": 60, "n00": 86399.9, "n05": 59.9, "n20": 86400, "unmapped": 100}
-    beats = points(*[{"measurement": "node", "node_ip": node, "ingest_time": at(-age)} for node, age in silence.items()])
-    spread = topology.outage_spread(mapping(spark, [*chain(nodes), ("own", "lone")]), frame(spark, "points", beats), AS_OF)
+    beats = points(
+        *[{"measurement": "node", "node_ip": node, "ingest_time": at(-age)} for node, age in silence.items()]
+    )
+    spread = topology.outage_spread(
+        mapping(spark, [*chain(nodes), ("own", "lone")]), frame(spark, "points", beats), AS_OF
+    )
     expected = [(f"n{n:02}", min(n, 30 - n), "n00" if n <= 15 else "n30") for n in range(31)]
     assert_rows(spread, [*expected, ("lone", None, None)])
