@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A power of two.
 SALTS = 8
 
 # 16 MB of 8-byte hashes.
@@ -16,14 +17,22 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of `many`, whose columns `by` vary within a key.
 
-    A hot key is split eight ways outright. The salt also gives both sides a shuffle of their own, without which
-    adaptive execution cannot split it further: it leaves a join alone if a side was aggregated by the join key.
+    If `few` is within the session's broadcast threshold, Spark does not shuffle `many` at all. Beyond it, a hot key
+    is split eight ways outright. The salt also gives both sides a shuffle of their own, without which adaptive
+    execution cannot split the key further: it leaves a join alone if a side was aggregated by the join key.
     """
-    salted = many.withColumn("salt", F.pmod(F.xxhash64(*by), F.lit(SALTS)).cast("int"))
+    if _will_be_broadcast(few):
+        return many.join(few, list(keys), how)
+    salted = many.withColumn("salt", F.hash(*by).bitwiseAND(SALTS - 1))
     repeated = few.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of exploded rows. Spark sizes those as they were before, so it must not broadcast them."""
+    return left.hint("merge").join(right, list(keys))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns are those of the left side."""
     key = F.struct(*keys)
@@ -40,3 +49,8 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -6,7 +6,7 @@ Points are always aggregated per instance or per node first, and only then hande
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import DAY, HOUR, MICROS, MINUTE, Moment, bucket, floor_to, shifted, utc_date
+from tallyfleet.functions.clock import DAY, HOUR, MINUTE, Moment, bucket, shifted, utc_date
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import APPLICATION
 from tallyfleet.operators.catalog import PAIR
@@ -14,7 +14,6 @@ from tallyfleet.operators.charts import Fill, chart
 from tallyfleet.operators.health import SILENCE_SECONDS
 from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.keyed import summed
-from tallyfleet.operators.ordered import SLICE, Timeline
 from tallyfleet.operators.points import idle_shares, of_measurement, recent
 from tallyfleet.operators.reach import summarise_reach
 from tallyfleet.operators.spans import aggregate_spans
@@ -54,13 +53,19 @@ def daily_rollup(entries: DataFrame, points: DataFrame) -> DataFrame:
     return joined.select(*totals.columns, F.zeroifnull("node_count").alias("node_count"))
 
 
-def historic_rollup(spells: DataFrame, points: DataFrame) -> DataFrame:
+def historic_rollup(ownerships: DataFrame, points: DataFrame) -> DataFrame:
     """Daily counter totals that credit each point to the owners its instance had when it was written.
 
-    `spells` says from `valid_from` to `valid_to` (null if open) an instance was in a module.
+    `ownerships` says from `valid_from` to `valid_to` (null if open) that an entry held an instance, without overlap.
     """
-    spans = _ownership_spans(spells).withColumn("bucket_seconds", F.lit(DAY))
-    totals = aggregate_spans(_counter_values(points), materialize(spans), ["instance"], [], DAY, MINUTE)
+    spans = ownerships.select(
+        *ENTRY,
+        "instance",
+        F.coalesce(F.unix_micros("valid_from"), F.lit(-_OPEN_END)).alias("first_us"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END)).alias("end_us"),
+        F.lit(DAY).alias("bucket_seconds"),
+    )
+    totals = aggregate_spans(_counter_values(points), spans, ["instance"], [], coarse_seconds=DAY, fine_seconds=MINUTE)
     return totals.groupBy(*ENTRY, utc_date("bucket_start").alias("ingest_date")).agg(
         F.sum("sum_value").alias("sum_value"),
         F.sum("point_count").alias("point_count"),
@@ -68,21 +73,6 @@ def historic_rollup(spells: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _ownership_spans(spells: DataFrame) -> DataFrame:
-    """Stretches without overlap in which at least one module of an owner held an instance."""
-    start = F.coalesce(F.unix_micros("valid_from"), F.lit(-_OPEN_END))
-    end = F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END))
-    held = [*ENTRY, "instance"]
-    steps = at_every_level(spells).select(
-        *held, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("first_us", "step")
-    )
-    changes = summed(steps, [*held, "first_us"]).withColumn(SLICE, floor_to(F.col("first_us"), HOUR * MICROS))
-    timeline = Timeline(held, ["first_us"])
-    counted = timeline.running_total(materialize(changes), "step", "holders")
-    turns = counted.where("(holders = 0) != (holders - step = 0)")
-    return timeline.following(turns, end_us=F.col("first_us")).where("holders > 0").select(*held, "first_us", "end_us")
-
-
 def moving_totals(points: DataFrame, entries: DataFrame) -> DataFrame:
     """Each module's counter total over five-minute windows of sample_time that start every minute."""
     minutes = (

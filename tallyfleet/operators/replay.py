@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.maps import constant
 from tallyfleet.functions.text import present
 from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.ordered import SLICE, Timeline, slice_by_cuts
-from tallyfleet.operators.tree import ENTRY, PATH, modules, path_of_entity
+from tallyfleet.operators.tree import ENTRY, PATH, at_every_level, modules, path_of_entity
 from tallyfleet.operators.wildcards import ALL, as_scopes, scope_columns, with_scopes
 from tallyfleet.sources.folders import materialize
 
@@ -34,12 +35,44 @@ _EDITS = ("add_instances", "remove_instances")
 _RESETS = ("upsert", "set")
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """Where the log is cut into slices of seq. A log that one task can hold has no cuts."""
+
+    cuts: Sequence[int]
+
+    @classmethod
+    def for_log(cls, log: DataFrame, rows_per_slice: int) -> "Slicing":
+        """Cuts at quantiles of the calls' seq, which may have gaps of any size."""
+        slices = min(math.ceil(log.count() / rows_per_slice), _MAX_SLICES)
+        if slices <= 1:
+            return cls([])
+        shares = constant([part / slices for part in range(1, slices)], "ARRAY<DOUBLE>")
+        (cuts,) = log.where(F.col("seq") != ORIGIN).agg(F.percentile_approx("seq", shares, 20 * slices)).first()
+        return cls(cuts or range(1, slices))
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice. Stored entries share one seq, so they are dealt to slices ahead of the calls'."""
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        seq, dealt = F.col("seq"), -1 - F.pmod(F.hash(*PATH), F.lit(len(self.cuts) + 1))
+        return rows.withColumn(SLICE, F.when(seq == ORIGIN, dealt).otherwise(slice_by_cuts(seq, self.cuts)))
+
+    def timeline(self, keys: Sequence[str]) -> Timeline:
+        """The rows of each key in seq order."""
+        return Timeline(keys, ["seq"], sliced=bool(self.cuts))
+
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """Rows for the next lookup. A sliced lookup reads them twice, which would double with every lookup."""
+        return materialize(rows) if self.cuts else rows
+
+
 @dataclass(frozen=True)
 class Replay:
     """The settled log: every stored entry and every call, with its `outcome` and its entry's `alive_until`."""
 
     log: DataFrame
-    sliced: bool
+    slicing: Slicing
 
     def outcomes(self) -> DataFrame:
         """Every call on the tree with its outcome: ok, or why it was refused."""
@@ -74,12 +107,12 @@ class Replay:
 
         # A call that lists an instance keeps it in the module until the module is next replaced or deleted.
         mentions = (
-            self._timeline(PATH)
+            self.slicing.timeline(PATH)
             .following(modules(self._accepted()), next_reset=F.when(F.col("op").isin(*_RESETS), seq))
             .withColumn("until", F.least("next_reset", "alive_until"))
             .withColumn("instance", F.explode(F.array_distinct("instances")))
         )
-        pieces = self._timeline([*PATH, "instance"]).runs(
+        pieces = self.slicing.timeline([*PATH, "instance"]).runs(
             mentions,
             F.struct(seq, holds.alias("holds"), "until"),
             joins,
@@ -93,12 +126,21 @@ class Replay:
             .agg(*_limits(F.min("began"), F.least(F.max("kept_until"), F.min("removed_at"))))
         )
 
+    def ownerships(self) -> DataFrame:
+        """Each unbroken stretch in which an entry or a module below it held an instance, limited like `lifetimes`."""
+        held = [*ENTRY, "instance"]
+        steps = at_every_level(self.memberships()).selectExpr(
+            *held, f"stack(2, coalesce(from_seq, {ORIGIN}L), 1, coalesce(to_seq, {FOREVER}L), -1) AS (seq, step)"
+        )
+        timeline = self.slicing.timeline(held)
+        changes = self.slicing.pinned(self.slicing.cut(summed(steps, [*held, "seq"])))
+        turns = timeline.running_total(changes, "step", "holders").where("(holders = 0) != (holders - step = 0)")
+        stretches = timeline.following(self.slicing.pinned(turns), until=F.col("seq")).where("holders > 0")
+        return stretches.select(*held, *_limits(F.col("seq"), F.col("until")))
+
     def _accepted(self) -> DataFrame:
         return self.log.where("outcome = 'ok' AND op != 'delete'")
 
-    def _timeline(self, keys: Sequence[str]) -> Timeline:
-        return Timeline(keys, ["seq"], self.sliced)
-
 
 def replay(entries: DataFrame, commands: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> Replay:
     """Settle the calls on projects, services and modules in seq order, starting from the stored `entries`."""
@@ -110,14 +152,12 @@ def replay(entries: DataFrame, commands: DataFrame, rows_per_slice: int = ROWS_P
     )
     log = stored.unionByName(calls.where(F.isnull("outcome")), allowMissingColumns=True)
 
-    slices = min(math.ceil(log.count() / rows_per_slice), _MAX_SLICES)
-    sliced = slices > 1
-    log = _with_next_delete(_cut(log, slices) if sliced else log.withColumn(SLICE, F.lit(0)), sliced)
+    slicing = Slicing.for_log(log, rows_per_slice)
+    log = _with_next_delete(slicing.cut(log), slicing)
     for depth in range(len(PATH)):
-        # A sliced lookup reads its input twice, which would double with every level.
-        log = _settle_level(materialize(log) if sliced else log, depth, sliced)
+        log = _settle_level(slicing.pinned(log), depth, slicing)
     settled = log.fillna({"outcome": "ok"}).unionByName(calls.where(present("outcome")), allowMissingColumns=True)
-    return Replay(materialize(settled), sliced)
+    return Replay(materialize(settled), slicing)
 
 
 def _outcome_on_its_face() -> Column:
@@ -133,23 +173,13 @@ def _outcome_on_its_face() -> Column:
     )
 
 
-def _cut(log: DataFrame, slices: int) -> DataFrame:
-    """Slice the calls at quantiles of seq. Stored entries share one seq, so they are dealt to slices before those."""
-    shares = constant([part / slices for part in range(1, slices)], "ARRAY<DOUBLE>")
-    (cuts,) = log.where(F.col("seq") != ORIGIN).agg(F.percentile_approx("seq", shares, 20 * slices)).first()
-    dealt = -1 - F.pmod(F.hash(*PATH), F.lit(slices))
-    return log.withColumn(
-        SLICE, F.when(F.col("seq") == ORIGIN, dealt).otherwise(slice_by_cuts(F.col("seq"), cuts or []))
-    )
-
-
-def _with_next_delete(log: DataFrame, sliced: bool) -> DataFrame:
+def _with_next_delete(log: DataFrame, slicing: Slicing) -> DataFrame:
     """Add `alive_until` to upserts. Each looks ahead in the at most eight scopes that can cover its entry."""
     scope = ["entity", *scope_columns(PATH)]
     deletes = log.where("op = 'delete'").select("entity", *as_scopes(PATH), "seq", SLICE, F.col("seq").alias("deletes"))
     upserts = with_scopes(log.where("op = 'upsert'").select(*ENTRY, "seq", SLICE), PATH)
     ends = (
-        Timeline(scope, ["seq"], sliced)
+        slicing.timeline(scope)
         .following(upserts.unionByName(deletes, allowMissingColumns=True), next_delete=F.col("deletes"))
         .where("deletes IS NULL AND next_delete IS NOT NULL")
         .groupBy(*ENTRY, "seq")
@@ -158,7 +188,7 @@ def _with_next_delete(log: DataFrame, sliced: bool) -> DataFrame:
     return log.join(ends, [*ENTRY, "seq"], "left").withColumn("alive_until", F.coalesce("alive_until", F.lit(FOREVER)))
 
 
-def _settle_level(log: DataFrame, depth: int, sliced: bool) -> DataFrame:
+def _settle_level(log: DataFrame, depth: int, slicing: Slicing) -> DataFrame:
     """Refuse the calls that need an entry of this level which does not exist at their moment."""
     op, entity, seq = F.col("op"), F.col("entity"), F.col("seq")
     own, child = entity == PATH[depth], entity.isin(*PATH[depth + 1 : depth + 2])
@@ -169,7 +199,7 @@ def _settle_level(log: DataFrame, depth: int, sliced: bool) -> DataFrame:
     absent = F.isnull("found_until") | (F.col("found_until") < seq)
     refusal = F.when(absent & needs_parent, "parent_missing").when(absent & needs_itself, "not_found")
     return (
-        Timeline(PATH[: depth + 1], ["seq"], sliced)
+        slicing.timeline(PATH[: depth + 1])
         .previous(log, found_until=F.when(creates, F.col("alive_until")))
         .withColumns(
             {

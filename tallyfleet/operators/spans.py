@@ -1,15 +1,18 @@
 """Joins between instants and stretches of time that do not pair every row of a key with every other."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import MICROS, MINUTE, bucket, floor_to
-from tallyfleet.operators.joins import prefiltered
+from tallyfleet.functions.clock import DAY, MICROS, MINUTE, bucket, floor_to
+from tallyfleet.operators.joins import prefiltered, shuffle_join
 from tallyfleet.operators.points import merged_totals, point_totals
+from tallyfleet.sources.folders import materialize
 
 _CELLS_PER_BLOCK = 1440
+_NEARBY_MICROS = 100 * DAY * MICROS
 
 # Intervals are filed by length: under 2**24 microseconds (17 seconds), under 2**30 (18 minutes), and so on.
 _LENGTH_BITS = (24, 30, 36, 42, 48)
@@ -33,50 +36,87 @@ def aggregate_spans(
     on one busy scope therefore do not read its points a thousand times.
     """
     coarse, fine = coarse_seconds * MICROS, fine_seconds * MICROS
-    block_of = {coarse: coarse * _CELLS_PER_BLOCK, fine: coarse, 1: fine}
     names = [name for name in spans.columns if name not in ("first_us", "end_us", "bucket_seconds")]
-    first, end, at = F.col("first_us"), F.col("end_us"), F.unix_micros("ingest_time")
+    spans = materialize(spans.where("first_us < end_us"))
+    grid = _Grid(coarse, fine, *spans.agg(F.zeroifnull(F.min("end_us")), F.zeroifnull(F.max("first_us"))).first())
+    first, last, at = F.col("first_us"), F.col("end_us") - 1, F.unix_micros("ingest_time")
 
-    def place(grain: int, micros: Column) -> Column:
-        return F.struct(
-            F.lit(grain).cast("bigint").alias("grain"),
-            F.lit(block_of[grain]).cast("bigint").alias("block_us"),
-            floor_to(micros, block_of[grain]).alias("block"),
+    ends = spans.select(
+        *scope, F.explode(F.array(floor_to(first, coarse), floor_to(last, coarse))).alias("coarse_cell")
+    )
+    grains = F.when(F.col("has_end"), F.lit([coarse, fine, 1])).otherwise(F.lit([coarse]))
+    cells = (
+        prefiltered(points, spans, scope)
+        .select(
+            *dict.fromkeys([*scope, *series]), "ingest_time", "point_value", floor_to(at, coarse).alias("coarse_cell")
         )
+        .join(ends.distinct().withColumn("has_end", F.lit(True)), [*scope, "coarse_cell"], "left")
+        .withColumn("grain", F.explode(grains.cast("ARRAY<BIGINT>")))
+        .groupBy(*scope, *series, "coarse_cell", "grain", floor_to(at, F.col("grain")).alias("cell"))
+        .agg(*point_totals())
+        .withColumn("block", grid.block_of(F.col("grain"), F.col("cell")))
+    )
 
-    def cells(rows: DataFrame, *grains: int) -> DataFrame:
-        placed = rows.select("*", F.inline(F.array(*[place(grain, at) for grain in grains])))
-        cell = floor_to(at, F.col("grain")).alias("cell")
-        return placed.groupBy(*scope, *series, "grain", "block", cell).agg(*point_totals())
-
-    def inside(start: str, length: str) -> Column:
-        return (F.col(start) >= first) & (F.col(start) + F.col(length) <= end)
-
-    # A span may be far longer than the data, so its blocks are listed only where there can be points.
-    extent = points.agg(F.struct(F.min(at).alias("first"), F.max(at).alias("last"))).scalar()
-    spans = spans.where(first < end)
-    points = prefiltered(points, spans, scope)
-    ends = spans.select(*scope, F.explode(F.array(floor_to(first, coarse), floor_to(end - 1, coarse))).alias("edge"))
-    near_ends = points.withColumn("edge", floor_to(at, coarse)).join(ends, [*scope, "edge"], "left_semi")
-
-    low, high = F.greatest(first, "extent.first"), F.least(end - 1, "extent.last")
-    blocks = F.sequence(floor_to(low, block_of[coarse]), high, F.lit(block_of[coarse]))
-    at_ends = F.array_distinct(F.array(*[place(grain, edge) for grain in (fine, 1) for edge in (first, end - 1)]))
-    probes = (
-        spans.withColumn("extent", extent)
-        .where(F.isnotnull("extent.first") & (low <= high))
-        .select(*spans.columns, F.inline(F.concat(F.transform(blocks, lambda block: place(coarse, block)), at_ends)))
+    def inside(start: str, length: Column) -> Column:
+        return (F.col(start) >= first) & (F.col(start) + length - 1 <= last)
+
+    # A finer cell is needed only if the cell around it, which is its block, sticks out of the span.
+    grain = F.col("grain")
+    needed = inside("cell", grain) & (
+        (grain == coarse) | ~inside("block", F.when(grain == fine, coarse).otherwise(fine))
     )
     return (
-        cells(points, coarse)
-        .unionByName(cells(near_ends, fine, 1))
-        .join(probes, [*scope, "grain", "block"])
-        .where(inside("cell", "grain") & ((F.col("grain") == coarse) | ~inside("block", "block_us")))
+        shuffle_join(cells, spans.select("*", F.inline(grid.blocks_between(first, last))), [*scope, "grain", "block"])
+        .where(needed)
         .groupBy(*names, *series, bucket(F.timestamp_micros("cell"), F.col("bucket_seconds")).alias("bucket_start"))
         .agg(*merged_totals())
     )
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """The blocks by which cells and spans find each other. All figures are microseconds.
+
+    An instant's block is its fine cell, and a fine cell's its coarse cell. Coarse cells come in long blocks, and
+    those far from any span's limits share one, so that even a span without limits has few blocks.
+    """
+
+    coarse: int
+    fine: int
+    earliest_end: int
+    latest_start: int
+
+    def block_of(self, grain: Column, micros: Column) -> Column:
+        return (
+            F.when(grain == self.coarse, self._long_block(micros))
+            .when(grain == self.fine, floor_to(micros, self.coarse))
+            .otherwise(floor_to(micros, self.fine))
+        )
+
+    def blocks_between(self, first: Column, last: Column) -> Column:
+        def named(grain: int, block: Column) -> Column:
+            return F.struct(F.lit(grain).cast("bigint").alias("grain"), block.alias("block"))
+
+        long_blocks = F.sequence(self._long_block(first), self._long_block(last), F.lit(self._length))
+        at_ends = [
+            named(grain, floor_to(limit, around))
+            for grain, around in ((self.fine, self.coarse), (1, self.fine))
+            for limit in (first, last)
+        ]
+        return F.concat(
+            F.transform(long_blocks, lambda block: named(self.coarse, block)), F.array_distinct(F.array(at_ends))
+        )
+
+    @property
+    def _length(self) -> int:
+        return self.coarse * _CELLS_PER_BLOCK
+
+    def _long_block(self, micros: Column) -> Column:
+        low, high = F.lit(self.earliest_end - _NEARBY_MICROS), F.lit(self.latest_start + _NEARBY_MICROS)
+        clamped = F.least(F.greatest(micros, low), high)
+        return floor_to(clamped, self._length)
+
+
 def join_valid_at(probes: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Pair each probe with the intervals of its key that hold its `time`.
 
@@ -92,10 +132,9 @@ def join_valid_at(probes: DataFrame, intervals: DataFrame, keys: Sequence[str],
     filed = intervals.withColumn("bits", length_class).withColumn(
         "block", F.explode(F.array_distinct(F.array(block(start), block(end))))
     )
+    looks = probes.withColumn("bits", F.explode(F.lit([_UNBOUNDED, *_LENGTH_BITS]))).withColumn("block", block(at))
     return (
-        probes.withColumn("bits", F.explode(F.lit([_UNBOUNDED, *_LENGTH_BITS])))
-        .withColumn("block", block(at))
-        .join(filed, [*keys, "bits", "block"])
+        shuffle_join(looks, filed, [*keys, "bits", "block"])
         .where((start.isNull() | (start <= at)) & (end.isNull() | (at < end)))
         .drop("bits", "block", "valid_from", "valid_to")
     )

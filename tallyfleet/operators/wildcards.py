@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.text import all_of
+from tallyfleet.operators.joins import shuffle_join
 from tallyfleet.session import shuffle_partitions
 
 ALL = "all"
@@ -58,4 +59,4 @@ def wildcard_join(asks: DataFrame, entries: DataFrame, names: Sequence[str], on:
     )
     salted = with_scopes(entries, names).withColumn("lane", F.pmod(F.hash(*names), lanes))
     visits = asks.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return visits.join(salted, [*on, *scope_columns(names), "lane"]).drop("lane", *scope_columns(names))
+    return shuffle_join(visits, salted, [*on, *scope_columns(names), "lane"]).drop("lane", *scope_columns(names))

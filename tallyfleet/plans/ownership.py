@@ -27,12 +27,12 @@ def view_counter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def counters_by_historic_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counter totals per module, service and project, by who owned the instance when each point was written."""
     entries, commands, points = read_tables(spark, data_dir, "view_entries", "admin_commands", "points")
-    spells, timed = run_together(
+    stretches, timed = run_together(
         spark,
-        lambda: materialize(replay(entries, commands).memberships()),
+        lambda: materialize(replay(entries, commands).ownerships()),
         lambda: history.with_effect_times(commands),
     )
-    return ownership.historic_rollup(history.in_time(spells, timed), points)
+    return ownership.historic_rollup(history.in_time(stretches, timed), points)
 
 
 def module_host_load(spark: SparkSession, data_dir: str, now: Moment = AS_OF) -> DataFrame:

@@ -57,17 +57,19 @@ PACKED_CHART_REPLIES = f"""
 WITH {_CHECKED},
 filled AS (
     FROM ({ANSWER_NODE_METRIC_REQUESTS})
-    UNION SELECT request_id, instance, '', '', '', bucket_start, sum_value FROM ({ANSWER_APPLICATION_REQUESTS})
+    UNION ALL SELECT request_id, instance, '', '', '', bucket_start, sum_value FROM ({ANSWER_APPLICATION_REQUESTS})
 ),
-grid AS (
-    SELECT series.*, method, bucket_seconds, unnest(generate_series(
-        {bucket("requested_at - to_seconds(range_seconds)", "bucket_seconds")}, requested_at, to_seconds(bucket_seconds)
-    )) AS bucket_start
-    FROM (SELECT DISTINCT * EXCLUDE (bucket_start, bucket_value) FROM filled) series JOIN chart_calls USING (request_id)
+series AS (
+    SELECT * EXCLUDE (bucket_start, bucket_value), map_from_entries(list((bucket_start, bucket_value))) AS found
+    FROM filled GROUP BY ALL
 )
-SELECT request_id, method, instance, mount_point, device_name, interface, bucket_seconds,
-       max(bucket_start) AS newest_bucket, list(bucket_value ORDER BY bucket_start DESC) AS bucket_values
-FROM grid NATURAL LEFT JOIN filled GROUP BY ALL
+SELECT request_id, method, series.instance, mount_point, device_name, interface, bucket_seconds,
+       {bucket("requested_at", "bucket_seconds")} AS newest_bucket,
+       list_reverse([found[start] FOR start IN generate_series(
+           {bucket("requested_at - to_seconds(range_seconds)", "bucket_seconds")},
+           requested_at, to_seconds(bucket_seconds)
+       )]) AS bucket_values
+FROM series JOIN chart_calls USING (request_id)
 """
 
 ANSWER_NODE_LIST_REQUESTS = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyfleet.sources.folders import any_match, folder_names, is_file
+from tallyfleet.sources.folders import is_file, matching_names
 
 # The batch number of the rows that a table starts from, before the first batch of its stream.
 SEED = -1
@@ -60,8 +60,8 @@ class _Folders:
     def _current(self) -> list[Commit]:
         return self.commits()
 
-    def _attempts(self) -> list[Commit]:
-        matches = filter(None, map(_COMMIT.fullmatch, folder_names(self.spark, self.path)))
+    def _attempts(self, batches: str = "*") -> list[Commit]:
+        matches = filter(None, map(_COMMIT.fullmatch, matching_names(self.spark, f"{self.path}/commit={batches}_*")))
         return [Commit(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches]
 
     def _finished(self, commit: Commit) -> bool:
@@ -92,18 +92,22 @@ class _Folders:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(commit.path)
         return commit
 
-    def _has_hashed_folders(self, name: str) -> bool:
-        above = "*/" * (1 + self.partition_by.index(name))
-        return any_match(self.spark, f"{self.path}/{above}{name}={_HASHED}*")
+    def _has_hashed_folders(self, commit: Commit, name: str) -> bool:
+        above = "*/" * self.partition_by.index(name)
+        return bool(matching_names(self.spark, f"{commit.path}/{above}{name}={_HASHED}*"))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if self.format == "text":
             # Without a partition folder to look at, the text reader would take that column for a second text.
-            commits = [commit for commit in commits if any_match(self.spark, f"{commit.path}/*=*")]
+            commits = [commit for commit in commits if matching_names(self.spark, f"{commit.path}/*=*")]
         if not commits:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._columns]
             return self.spark.range(1).select(nulls).where(F.lit(False))
-        restored = [name for name in self._text_partitions if self.format != "text" and self._has_hashed_folders(name)]
+        restored = [
+            name
+            for name in self._text_partitions
+            if self.format != "text" and any(self._has_hashed_folders(commit, name) for commit in commits)
+        ]
         stored = StructType(list(self._columns))
         for name in restored:
             stored.add(f"exact_{name}", StringType())
@@ -146,15 +150,14 @@ class AppendTable(_Folders):
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches."""
-        return self._scan([commit for commit in self.commits() if commit.first in batch_ids])
+        return self._scan(list(filter(None, map(self._commit_of, batch_ids))))
 
     def batch_ids(self) -> list[int]:
         """The numbers of the stored batches."""
         return [commit.first for commit in self.commits()]
 
     def _commit_of(self, batch_id: int) -> Commit | None:
-        attempts = sorted(attempt for attempt in self._attempts() if attempt.first == batch_id == attempt.last)
-        return next(filter(self._finished, attempts), None)
+        return next(filter(self._finished, sorted(self._attempts(f"{batch_id}_{batch_id}"))), None)
 
 
 @dataclass(kw_only=True)

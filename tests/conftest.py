@@ -38,7 +38,7 @@ def awkward(spark, tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request) -> Path:
     """In turn the sample tables and the awkward ones."""
     if request.param == "sample":

@@ -17,11 +17,14 @@ from tests.made_up import at, frame
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keep small shuffles in several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+def at_scale(spark):
+    """Plan as for large tables: shuffles stay in several partitions and nothing is broadcast unasked."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield spark
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture
@@ -72,19 +75,19 @@ def test_runs_are_numbered_across_slices(spark, lines, sliced):
     assert_rows(pieces.groupBy("key", "run_no").sum("size"), expected)
 
 
-def test_whole_table_numbering_and_running_maximum(uncoalesced):
+def test_whole_table_numbering_and_running_maximum(at_scale):
     values = Random(2).sample(range(-(2**62), 2**62 - 1), 300)
-    rows = frame(uncoalesced, "place INT, value BIGINT", Random(3).sample(list(enumerate(values)), 300))
+    rows = frame(at_scale, "place INT, value BIGINT", Random(3).sample(list(enumerate(values)), 300))
     assert_rows(ordered.number_rows(rows, ["place"]).drop("value"), [(place, place, 300) for place in range(300)])
     highest = ordered.running_max(rows, ["place"], F.col("value"), "highest")
     assert_rows(highest.drop("value"), enumerate(accumulate(values, max)))
 
 
-def test_medians_are_exact_when_a_group_spans_many_slices(uncoalesced):
+def test_medians_are_exact_when_a_group_spans_many_slices(at_scale):
     chance = Random(4)
     groups = {size: [round(chance.gauss(0, 30)) / 2 for _ in range(size)] for size in (1, 2, 3, 10, 501, 2000)}
     weights = [(size, value, weight) for size in groups for value, weight in Counter(groups[size]).items()]
-    sliced = ordered.range_slices(frame(uncoalesced, "key INT, value DOUBLE, weight BIGINT", weights), ["key", "value"])
+    sliced = ordered.range_slices(frame(at_scale, "key INT, value DOUBLE, weight BIGINT", weights), ["key", "value"])
     assert sliced.where("key = 2000").select(ordered.SLICE).distinct().count() > 2
     assert_rows(quantiles.medians(sliced, ["key"], "value"), [(n, n, statistics.median(groups[n])) for n in groups])
 
@@ -174,8 +177,8 @@ def test_the_prefilter_broadcasts_only_up_to_its_limit(spark):
     assert prefiltered(rows, wanted, ["id"], limit=2) is rows
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(uncoalesced):
-    many = uncoalesced.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS key").hint("merge")
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(at_scale):
+    many = at_scale.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS key").hint("merge")
     few = many.where("key < 2950").groupBy("key").count()
     joined = salted_join(many, few, ["key"], by=["id"], how="left")
     assert_same(joined, many.join(few, "key", "left"))

@@ -51,7 +51,8 @@ class LoopedTree:
         return "ok"
 
     def note_members(self, seq):
-        members = {(*path, name) for path, names in self.rows.items() if len(path) == 3 for name in names}
+        listed = [(path, name) for path, names in self.rows.items() if len(path) == 3 for name in names]
+        members = {(path[:depth], name) for path, name in listed for depth in DEPTH.values()}
         for member in members - self.members:
             self.spells[member].append([seq, None])
         for member in self.members - members:
@@ -59,13 +60,18 @@ class LoopedTree:
         self.members = members
 
     def entries(self):
-        return [
-            (list(DEPTH)[len(path) - 1], *(*path, "", "")[:3], names if len(path) == 3 else None)
-            for path, names in self.rows.items()
-        ]
+        return [(*entry(path), names if len(path) == 3 else None) for path, names in self.rows.items()]
 
     def memberships(self):
-        return [(*member, no, *spell) for member, spells in self.spells.items() for no, spell in enumerate(spells, 1)]
+        of_modules = {(*path, name): spells for (path, name), spells in self.spells.items() if len(path) == 3}
+        return [(*member, no, *spell) for member, spells in of_modules.items() for no, spell in enumerate(spells, 1)]
+
+    def ownerships(self):
+        return [(*entry(path), name, *spell) for (path, name), spells in self.spells.items() for spell in spells]
+
+
+def entry(path):
+    return list(DEPTH)[len(path) - 1], *(*path, "", "")[:3]
 
 
 @pytest.mark.parametrize(("seed", "rows_per_slice"), [(1, ROWS_PER_SLICE), (2, ROWS_PER_SLICE), (3, 7), (4, 200)])
@@ -74,10 +80,11 @@ def test_replay_agrees_with_the_loop(spark, seed, rows_per_slice):
     entries, commands = awkward_fleet.tree(chance), awkward_fleet.commands(chance, 1500)
     looped = LoopedTree(entries, commands)
     replayed = replay(frame(spark, "view_entries", entries), frame(spark, "admin_commands", commands), rows_per_slice)
-    assert replayed.sliced == (rows_per_slice < ROWS_PER_SLICE)
+    assert bool(replayed.slicing.cuts) == (rows_per_slice < ROWS_PER_SLICE)
     assert_rows(replayed.outcomes().select("seq", "outcome"), looped.outcomes)
     assert_rows(replayed.final_entries(), looped.entries())
     assert_rows(replayed.memberships(), looped.memberships())
+    assert_rows(replayed.ownerships(), looped.ownerships())
 
 
 def test_edits_keep_repeats_and_order_and_deletes_do_not_cascade(spark):
