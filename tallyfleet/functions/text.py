@@ -1,7 +1,7 @@
 """Names, include lists and regular expressions that come from the data."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def all_of(*conditions: Column) -> Column:
     return reduce(and_, conditions) if conditions else F.lit(True)
 
 
+def any_of(*conditions: Column) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(or_, conditions)
+
+
 def present(*names: str) -> Column:
     """None of these columns is null."""
     return all_of(*[F.isnotnull(name) for name in names])

@@ -6,7 +6,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import Moment, bucket, from_epoch_micros, whole_seconds_between
+from tallyfleet.functions.clock import Moment, bucket, from_epoch_micros, instant, whole_seconds_between
 from tallyfleet.functions.maps import constant
 from tallyfleet.functions.ranges import TimeRange
 from tallyfleet.functions.text import present
@@ -18,6 +18,8 @@ from tallyfleet.operators.points import (
     chart_value,
     chartable,
     device_tags,
+    in_buckets,
+    merged_totals,
     of_measurement,
     point_totals,
     recent,
@@ -115,6 +117,36 @@ def host_chart(
     return chart(selected, series, charted.method, time_range, now, fill, clock).drop("point_count")
 
 
+def host_chart_from_tiers(
+    tiers: DataFrame, points: DataFrame, measurement: str, time_range: str, now: Moment, node: str | None = None
+) -> DataFrame:
+    """The same chart as `host_chart`, from downsampled `tiers` that reach at least to the bucket holding `now`.
+
+    Raw points are read only for the two buckets that the range cuts through.
+    """
+    charted, window = host_chart_measurement(measurement), TimeRange.parse(time_range)
+    series, value = ["node_ip", "instance", *charted.chart_tags], f"{charted.method}_value"
+    starts, width = window.bucket_starts(now), window.bucket_seconds
+    oldest, newest = from_epoch_micros(starts[0]), from_epoch_micros(starts[-1])
+
+    def own(rows: DataFrame) -> DataFrame:
+        return _of_node(of_measurement(rows, measurement), node)
+
+    whole = (F.col("bucket_start") > instant(oldest)) & (F.col("bucket_start") < instant(newest))
+    cut = bucket_totals(
+        in_buckets(recent(own(points), window.seconds, now), [oldest, newest], width), width, "ingest_time"
+    )
+    buckets = (
+        own(tiers)
+        .where((F.col("bucket_seconds") == width) & whole)
+        .unionByName(cut, allowMissingColumns=True)
+        .groupBy("measurement", *series, "bucket_start")
+        .agg(*merged_totals())
+        .withColumn(value, chart_value())
+    )
+    return fill_gaps(buckets, series, value, window, now).drop("point_count")
+
+
 def counter_chart(
     points: DataFrame,
     time_range: str,

@@ -1,10 +1,13 @@
 """The selections and partial aggregates that most jobs on the points table start from."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import Moment, as_utc, earlier, instant
-from tallyfleet.functions.text import non_empty, or_empty, present
+from tallyfleet.functions.clock import Moment, as_utc, earlier, instant, shifted
+from tallyfleet.functions.text import any_of, non_empty, or_empty, present
 from tallyfleet.measurements import DEVICE_TAGS, MEASUREMENTS, charts_using
 
 SERIES = ("measurement", "node_ip", "instance", *DEVICE_TAGS)
@@ -49,6 +52,15 @@ def recent(points: DataFrame, seconds: int, now: Moment, clock: str = "ingest_ti
     return up_to(points, now, clock).where(F.col(clock) > instant(start))
 
 
+def in_buckets(points: DataFrame, starts: Sequence[datetime], seconds: int) -> DataFrame:
+    """The points written in a few buckets, none of which crosses midnight. Other day folders are skipped."""
+    if "ingest_date" in points.columns:
+        points = points.where(F.col("ingest_date").isin([start.date() for start in starts]))
+    time = F.col("ingest_time")
+    inside = [(time >= instant(start)) & (time < shifted(instant(start), seconds)) for start in starts]
+    return points.where(any_of(*inside))
+
+
 def tag(name: str) -> Column:
     """One of a point's further tags, null if it is missing."""
     return F.col("tags")[name].alias(name)

@@ -1,12 +1,11 @@
 """Exact order statistics of groups of any size."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfleet.functions.text import any_of
 from tallyfleet.operators.ordered import SLICE
 
 
@@ -25,9 +24,7 @@ def values_at(histogram: DataFrame, keys: Sequence[str], value: str, **places: C
         F.sum("weight").alias("slice_weight"),
     )
     before = F.col("slice_end") - F.col("slice_weight")
-    needed = slices.where(
-        reduce(or_, [place(total).between(before + 1, F.col("slice_end")) for place in places.values()])
-    )
+    needed = slices.where(any_of(*[place(total).between(before + 1, F.col("slice_end")) for place in places.values()]))
     reached = before + F.sum("weight").over(Window.partitionBy(*group).orderBy(value))
     picks = [
         F.min(F.when(F.col("reached") >= place(total), F.col(value))).alias(name) for name, place in places.items()

@@ -1,6 +1,6 @@
 """The results of the envelope jobs in DuckDB SQL."""
 
-from tallyfleet.plans.shared_sql import CHART_TAGS, CHART_VALUE, CHARTABLE, ENVELOPES, HOST_CHARTS, bucket, envelopes_in
+from tallyfleet.plans.shared_sql import CHART_TAGS, CHART_VALUE, CHARTABLE, ENVELOPES, HOST_CHARTS, bucket
 
 STREAM_TIMESERIES_SINK = f"""
 WITH {ENVELOPES}
@@ -57,24 +57,3 @@ found AS (
 )
 SELECT message_id, issue, sum(hits)::BIGINT AS hits FROM found WHERE found.hits > 0 GROUP BY ALL
 """
-
-SCAN_STORED_DOCUMENTS = f"""
-WITH {ENVELOPES}
-SELECT measurement AS collection_name, coalesce(node_ip, '') AS ip, count(*) AS document_count,
-       min(sample_time) AS first_time, max(sample_time) AS last_time,
-       list_sort(list_distinct(flatten(list([field.key FOR field IN field_members])))) AS field_names
-FROM records GROUP BY ALL
-"""
-
-REPLAY_CONSOLE_LOGS = f"""
-WITH {envelopes_in("SELECT * REPLACE (replace(body, chr(13), '') AS body) FROM envelopes WHERE envelopes.body <> ''")},
-counted(measurement, entries, records, numbers) AS (
-    SELECT '', 1, 0, 0 FROM bodies
-    UNION ALL SELECT '', -1, 0, 0 FROM messages
-    UNION ALL SELECT measurement, 1, record_count, 0 FROM messages
-    UNION ALL SELECT measurement, 0, 0, 1 FROM fields
-)
-SELECT measurement, sum(entries)::BIGINT AS envelope_count, sum(records)::BIGINT AS record_count,
-       sum(numbers)::BIGINT AS point_count
-FROM counted GROUP BY ALL HAVING envelope_count > 0
-"""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPT_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_marking_for_cache = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one; without `master`, spark-submit decides where it runs."""
@@ -46,7 +50,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Their lineage stays, so parts lost with an executor are recomputed."""
+    # By default Spark neither merges small nor splits skewed partitions of a cached result, which would leave
+    # every write with a file per shuffle partition. It reads the setting when the rows are marked for caching.
+    conf = rows.sparkSession.conf
+    with _marking_for_cache:
+        before = conf.get(_ADAPT_CACHED)
+        conf.set(_ADAPT_CACHED, True)
+        try:
+            rows.persist()
+        finally:
+            conf.set(_ADAPT_CACHED, before)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.sources.folders import is_file
 from tallyfleet.sources.schemas import TABLES
+from tallyfleet.sources.stores import POINT_FOLDERS
+from tallyfleet.sources.tables import SnapshotTable
 
 _BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -37,7 +39,11 @@ CATCH_UP = Intake()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
+    """An input table with its declared schema. The folder may also be the `out_dir` of a job that rewrote the table."""
+    schema, folders = (f"{TABLES[name]}, ingest_date DATE", POINT_FOLDERS) if name == "points" else (TABLES[name], ())
+    rewritten = SnapshotTable(spark, f"{data_dir}/{name}", schema, folders)
+    if rewritten.commits():
+        return rewritten.read()
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,7 +1,6 @@
 """The layouts in which points, documents, messages and queued envelopes are stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import utc_date
 from tallyfleet.sources.schemas import DOCUMENT_JSON, TABLES
@@ -51,11 +50,6 @@ def message_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schema, ["destination"], format="text", options={"lineSep": ENTRY_END})
 
 
-def log_entries(messages: DataFrame) -> DataFrame:
-    """Messages ready for a `message_log`: no empty bodies, and no carriage returns that could end an entry."""
-    return messages.where(F.col("body") != "").withColumn("body", F.replace("body", F.lit("\r")))
-
-
 def envelope_queue(spark: SparkSession, path: str, further_columns: str = "") -> AppendTable:
     """Messages with their bodies unchanged, in the shape that the envelope streams read."""
     return AppendTable(spark, path, ", ".join(filter(None, [TABLES["envelopes"], further_columns])))

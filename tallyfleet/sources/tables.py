@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from tallyfleet.sources.folders import is_file, matching_names
 # The batch number of the rows that a table starts from, before the first batch of its stream.
 SEED = -1
 
-_COMMIT = re.compile(r"commit=(-?\d+)_(-?\d+)_[0-9a-f]+")
+_COMMIT = re.compile(r"\w+=(-?\d+)_(-?\d+)_[0-9a-f]+")
 _SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 _HASHED = "~"
 
@@ -36,6 +36,8 @@ class Commit(NamedTuple):
 
 @dataclass
 class _Folders:
+    """A table's sub-folders, and how its rows are laid out in each."""
+
     spark: SparkSession
     path: str
     schema: StructType | str
@@ -44,6 +46,8 @@ class _Folders:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    _label: ClassVar[str] = "batch_ids"
+
     def commits(self, before: int | None = None) -> list[Commit]:
         """The finished writes that hold each batch once, oldest first; optionally only those before a batch."""
         chosen: list[Commit] = []
@@ -61,7 +65,9 @@ class _Folders:
         return self.commits()
 
     def _attempts(self, batches: str = "*") -> list[Commit]:
-        matches = filter(None, map(_COMMIT.fullmatch, matching_names(self.spark, f"{self.path}/commit={batches}_*")))
+        matches = filter(
+            None, map(_COMMIT.fullmatch, matching_names(self.spark, f"{self.path}/{self._label}={batches}_*"))
+        )
         return [Commit(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches]
 
     def _finished(self, commit: Commit) -> bool:
@@ -76,8 +82,8 @@ class _Folders:
         return [name for name in self.partition_by if isinstance(self._columns[name].dataType, StringType)]
 
     def _write(self, rows: DataFrame, first: int, last: int) -> Commit:
-        commit = Commit(first, last, f"{self.path}/commit={first}_{last}_{uuid.uuid4().hex[:12]}")
-        rows = rows.select(self._columns.names)
+        commit = Commit(first, last, f"{self.path}/{self._label}={first}_{last}_{uuid.uuid4().hex[:12]}")
+        rows = rows.to(self._columns)
         for name in self._text_partitions:
             # Folder names come from the data. One that a file system might refuse or alter is replaced by
             # its hash, and its exact text travels in the rows.
@@ -123,6 +129,8 @@ class _Folders:
 class SnapshotTable(_Folders):
     """A table that each run of a job replaces as a whole."""
 
+    _label = "snapshot_id"
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store a new version, which may be computed from the current one, and return it read back."""
         version = 1 + max((attempt.last for attempt in self._attempts()), default=-1)

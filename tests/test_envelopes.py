@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyfleet.operators import envelopes
 from tallyfleet.plans.agent import publish_json_messages
 from tallyfleet.plans.agent_sql import PUBLISHED_BODIES
-from tallyfleet.plans.ingest import audit_envelope_schemas, replay_console_logs
+from tallyfleet.plans.ingest import audit_envelope_schemas, recover_console_logs
 from tallyfleet.sources.stores import message_log
 from tallyfleet.sources.tables import load
 from tests.compare import assert_rows, assert_same, records, run_sql
@@ -81,10 +81,13 @@ def test_the_audit_adds_up_issues_and_quarantines_bodies_unchanged(spark, tmp_pa
 
 
 def test_a_broken_log_entry_does_not_spoil_its_neighbours(spark, tmp_path):
-    indented = json.dumps(json.loads(body("page", PAGE)), indent=4).replace("\n", "\r\n")
-    add_file(tmp_path, "envelopes", messages(indented[:60], indented, "", None, "\r", body("page", PAGE, PAGE)))
-    for _ in range(2):
-        assert_rows(replay_console_logs(spark, str(tmp_path), f"{tmp_path}/out"), [("", 2, 0, 0), ("page", 2, 3, 6)])
+    indented = json.dumps(json.loads(body("page", PAGE)), indent=4)
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.log").write_bytes(f"{indented[:60]}\r\n{indented}\r\n\r\n".encode())
+    (logs / "b.log").write_bytes(f"{body('page', PAGE, PAGE)}\r\n".encode())
+    assert_rows(recover_console_logs(spark, str(logs), f"{tmp_path}/out"), [("", 2, 0, 0), ("page", 2, 3, 6)])
+    assert_rows(load(spark, f"{tmp_path}/out/recovered").where("record_count = 1").select("body"), [(indented,)])
 
 
 def assert_published_form(message: str, source: str):

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tallyfleet.functions.ranges import TimeRange
-from tallyfleet.operators import catalog, charts, requests, tree
+from tallyfleet.operators import catalog, charts, maintenance, requests, tree
 from tallyfleet.plans import AS_OF
 from tallyfleet.plans.charts import packed_chart_series
 from tallyfleet.plans.requests import answer_instance_requests
@@ -75,6 +75,17 @@ def test_counter_charts_take_wildcards_and_either_clock(spark):
     assert_rows(sums(instance="x", clock="sample_time"), [("x", 1.0)])
 
 
+@pytest.mark.parametrize(
+    ("measurement", "time_range"), [("cpu", "1h"), ("net", "30d"), ("filesystem", "7d"), ("memory", "90s")]
+)
+def test_a_chart_from_tiers_equals_the_chart_from_points(spark, awkward, measurement, time_range):
+    (stored,) = read_tables(spark, str(awkward), "points")
+    assert_same(
+        charts.host_chart_from_tiers(maintenance.tiers(stored), stored, measurement, time_range, AS_OF),
+        charts.host_chart(stored, measurement, time_range, AS_OF),
+    )
+
+
 def test_a_dashboard_reply_holds_its_series_newest_first(spark, tmp_path):
     add_file(
         tmp_path, "points", points({"measurement": "interfaces", "instance": "speed", "tags": {"interface": "lo"}})

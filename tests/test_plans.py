@@ -2,10 +2,8 @@
 
 import pytest
 
-from tallyfleet.operators.charts import host_chart
-from tallyfleet.plans import AS_OF, charts, health
-from tallyfleet.sources.inputs import read_table
-from tallyfleet.sources.stores import save_points
+from tallyfleet.plans import charts, health, maintenance
+from tests.compare import assert_same
 
 
 @pytest.fixture
@@ -26,10 +24,10 @@ def test_a_chart_pushes_its_filters_down_and_reads_only_its_columns(spark, sampl
 
 
 def test_a_chart_on_a_store_opens_only_its_folders(spark, samples, tmp_path, plan_of):
-    store = save_points(
-        read_table(spark, str(samples / "sf0.001"), "points").where("measurement = 'cpu'"), str(tmp_path)
-    )
-    scans = [line for line in plan_of(host_chart(store, "cpu", "1h", AS_OF)).splitlines() if "PartitionFilters" in line]
+    maintenance.expire_old_points(spark, str(samples / "sf0.001"), str(tmp_path), days=2)
+    chart = charts.node_cpu_series(spark, str(tmp_path))
+    assert_same(chart, charts.node_cpu_series(spark, str(samples / "sf0.001")))
+    scans = [line for line in plan_of(chart).splitlines() if "PartitionFilters" in line]
     assert scans and all("= cpu" in scan and ">= 2025-06-30" in scan for scan in scans)
 
 
