@@ -75,7 +75,7 @@ class _Folders:
 
     @cached_property
     def _columns(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable()
 
     @cached_property
     def _text_partitions(self) -> list[str]:
