@@ -1,6 +1,7 @@
 """The catalogues and the tree as they were at any moment, for answering each read call as of its own time."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyfleet.operators.tree import ENTRY
 from tallyfleet.operators.wildcards import ALL
 from tallyfleet.sources.folders import materialize
 
+# When the stored rows count as seen: before any point or call.
 _BEGINNING = "TIMESTAMP '0001-01-02 00:00:00Z'"
 
 
@@ -68,13 +70,13 @@ class CatalogHistory:
         return cls(name, changes, deletes.where(F.col(name) == ALL))
 
     def names(self) -> DataFrame:
-        """Every name that the catalogue has ever held."""
-        return self.changes.where("NOT event.deleted").select(self.name).distinct()
+        """Every name that the catalogue has ever held or been asked to delete."""
+        return self._last_changes.select(self.name)
 
     def final(self) -> DataFrame:
         """The catalogue after all sightings and deletes."""
-        last = self.changes.groupBy(self.name).agg(F.max("event").alias("event"))
-        return self._existing(last.withColumn("wiped_at", self.wipes.agg(F.max("at")).scalar())).select("event.row.*")
+        last_wipe = self.wipes.agg(F.max("at")).scalar()
+        return self._existing(self._last_changes.withColumn("wiped_at", last_wipe)).select("event.row.*")
 
     def at_request_time(self, candidates: DataFrame, requests: DataFrame) -> DataFrame:
         """Of pairs of request_id and name, those whose row existed when the call came, with the row as it was then."""
@@ -85,6 +87,10 @@ class CatalogHistory:
         found = self._existing(as_of(probes, self.changes, [self.name], "at"))
         return found.select("request_id", "event.row.*", *candidates.drop("request_id", self.name).columns)
 
+    @cached_property
+    def _last_changes(self) -> DataFrame:
+        return materialize(self.changes.groupBy(self.name).agg(F.max("event").alias("event")))
+
     @staticmethod
     def _existing(rows: DataFrame) -> DataFrame:
         return rows.where("NOT event.deleted AND (wiped_at IS NULL OR event.at > wiped_at)")

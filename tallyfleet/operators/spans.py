@@ -35,39 +35,14 @@ def aggregate_spans(
     cells near its two ends, and from single instants only at the very ends. A thousand overlapping spans
     on one busy scope therefore do not read its points a thousand times.
     """
-    coarse, fine = coarse_seconds * MICROS, fine_seconds * MICROS
     names = [name for name in spans.columns if name not in ("first_us", "end_us", "bucket_seconds")]
     spans = materialize(spans.where("first_us < end_us"))
-    grid = _Grid(coarse, fine, *spans.agg(F.zeroifnull(F.min("end_us")), F.zeroifnull(F.max("first_us"))).first())
-    first, last, at = F.col("first_us"), F.col("end_us") - 1, F.unix_micros("ingest_time")
-
-    ends = spans.select(
-        *scope, F.explode(F.array(floor_to(first, coarse), floor_to(last, coarse))).alias("coarse_cell")
-    )
-    grains = F.when(F.col("has_end"), F.lit([coarse, fine, 1])).otherwise(F.lit([coarse]))
-    cells = (
-        prefiltered(points, spans, scope)
-        .select(
-            *dict.fromkeys([*scope, *series]), "ingest_time", "point_value", floor_to(at, coarse).alias("coarse_cell")
-        )
-        .join(ends.distinct().withColumn("has_end", F.lit(True)), [*scope, "coarse_cell"], "left")
-        .withColumn("grain", F.explode(grains.cast("ARRAY<BIGINT>")))
-        .groupBy(*scope, *series, "coarse_cell", "grain", floor_to(at, F.col("grain")).alias("cell"))
-        .agg(*point_totals())
-        .withColumn("block", grid.block_of(F.col("grain"), F.col("cell")))
-    )
-
-    def inside(start: str, length: Column) -> Column:
-        return (F.col(start) >= first) & (F.col(start) + length - 1 <= last)
-
-    # A finer cell is needed only if the cell around it, which is its block, sticks out of the span.
-    grain = F.col("grain")
-    needed = inside("cell", grain) & (
-        (grain == coarse) | ~inside("block", F.when(grain == fine, coarse).otherwise(fine))
-    )
+    earliest_end, latest_start = spans.agg(F.min("end_us"), F.max("first_us")).first()
+    grid = _Grid(coarse_seconds * MICROS, fine_seconds * MICROS, earliest_end or 0, latest_start or 0)
+    cells = grid.cells(prefiltered(points, spans, scope), spans, scope, series)
     return (
-        shuffle_join(cells, spans.select("*", F.inline(grid.blocks_between(first, last))), [*scope, "grain", "block"])
-        .where(needed)
+        shuffle_join(cells, grid.blocks(spans), [*scope, "grain", "block"])
+        .where(grid.is_piece_of_span())
         .groupBy(*names, *series, bucket(F.timestamp_micros("cell"), F.col("bucket_seconds")).alias("bucket_start"))
         .agg(*merged_totals())
     )
@@ -75,7 +50,7 @@ def aggregate_spans(
 
 @dataclass(frozen=True)
 class _Grid:
-    """The blocks by which cells and spans find each other. All figures are microseconds.
+    """Cells of three grains, and the blocks by which cells and spans find each other. Figures are microseconds.
 
     An instant's block is its fine cell, and a fine cell's its coarse cell. Coarse cells come in long blocks, and
     those far from any span's limits share one, so that even a span without limits has few blocks.
@@ -86,35 +61,58 @@ class _Grid:
     earliest_end: int
     latest_start: int
 
-    def block_of(self, grain: Column, micros: Column) -> Column:
+    def cells(self, points: DataFrame, spans: DataFrame, scope: Sequence[str], series: Sequence[str]) -> DataFrame:
+        """The totals of every coarse cell and, where a span of the scope ends in it, of its finer cells too."""
+        at, grain, cell = F.unix_micros("ingest_time"), F.col("grain"), F.col("cell")
+        end_cells = F.array([floor_to(limit, self.coarse) for limit in _limits()])
+        ends = spans.select(*scope, F.explode(end_cells).alias("coarse_cell"), F.lit(True).alias("has_end")).distinct()
+        grains = F.when(F.col("has_end"), F.lit([self.coarse, self.fine, 1])).otherwise(F.lit([self.coarse]))
+        block = F.when(grain == self.coarse, self._long_block(cell)).otherwise(floor_to(cell, self._next_grain()))
         return (
-            F.when(grain == self.coarse, self._long_block(micros))
-            .when(grain == self.fine, floor_to(micros, self.coarse))
-            .otherwise(floor_to(micros, self.fine))
+            points.withColumn("coarse_cell", floor_to(at, self.coarse))
+            .select(*dict.fromkeys([*scope, *series]), "coarse_cell", "ingest_time", "point_value")
+            .join(ends, [*scope, "coarse_cell"], "left")
+            .withColumn("grain", F.explode(grains.cast("ARRAY<BIGINT>")))
+            .groupBy(*scope, *series, "coarse_cell", "grain", floor_to(at, grain).alias("cell"))
+            .agg(*point_totals())
+            .withColumn("block", block)
         )
 
-    def blocks_between(self, first: Column, last: Column) -> Column:
+    def blocks(self, spans: DataFrame) -> DataFrame:
+        """Each span once for every `grain` and `block` in which it may have a piece."""
+
         def named(grain: int, block: Column) -> Column:
             return F.struct(F.lit(grain).cast("bigint").alias("grain"), block.alias("block"))
 
-        long_blocks = F.sequence(self._long_block(first), self._long_block(last), F.lit(self._length))
+        long_blocks = F.sequence(*map(self._long_block, _limits()), F.lit(self.coarse * _CELLS_PER_BLOCK))
+        along = F.transform(long_blocks, lambda block: named(self.coarse, block))
         at_ends = [
-            named(grain, floor_to(limit, around))
-            for grain, around in ((self.fine, self.coarse), (1, self.fine))
-            for limit in (first, last)
+            named(grain, floor_to(limit, next_grain))
+            for grain, next_grain in ((self.fine, self.coarse), (1, self.fine))
+            for limit in _limits()
         ]
-        return F.concat(
-            F.transform(long_blocks, lambda block: named(self.coarse, block)), F.array_distinct(F.array(at_ends))
-        )
+        return spans.select("*", F.inline(F.concat(along, F.array_distinct(F.array(at_ends)))))
+
+    def is_piece_of_span(self) -> Column:
+        """A span is made of the largest cells that lie wholly inside it."""
+
+        def inside(start: str, length: Column) -> Column:
+            return (F.col(start) >= F.col("first_us")) & (F.col(start) + length <= F.col("end_us"))
 
-    @property
-    def _length(self) -> int:
-        return self.coarse * _CELLS_PER_BLOCK
+        grain = F.col("grain")
+        return inside("cell", grain) & ((grain == self.coarse) | ~inside("block", self._next_grain()))
+
+    def _next_grain(self) -> Column:
+        return F.when(F.col("grain") == self.fine, self.coarse).otherwise(self.fine)
 
     def _long_block(self, micros: Column) -> Column:
         low, high = F.lit(self.earliest_end - _NEARBY_MICROS), F.lit(self.latest_start + _NEARBY_MICROS)
-        clamped = F.least(F.greatest(micros, low), high)
-        return floor_to(clamped, self._length)
+        return floor_to(F.least(F.greatest(micros, low), high), self.coarse * _CELLS_PER_BLOCK)
+
+
+def _limits() -> tuple[Column, Column]:
+    """A span's first and last microsecond."""
+    return F.col("first_us"), F.col("end_us") - 1
 
 
 def join_valid_at(probes: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -65,9 +65,8 @@ class _Folders:
         return self.commits()
 
     def _attempts(self, batches: str = "*") -> list[Commit]:
-        matches = filter(
-            None, map(_COMMIT.fullmatch, matching_names(self.spark, f"{self.path}/{self._label}={batches}_*"))
-        )
+        names = matching_names(self.spark, f"{self.path}/{self._label}={batches}_*")
+        matches = filter(None, map(_COMMIT.fullmatch, names))
         return [Commit(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches]
 
     def _finished(self, commit: Commit) -> bool:

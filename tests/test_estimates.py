@@ -14,7 +14,7 @@ from tallyfleet.operators.tree import holdings
 from tallyfleet.plans import analytics, analytics_sql
 from tallyfleet.sources.inputs import read_table, read_tables
 from tests.compare import assert_rows, assert_same, records, run_sql, tuples
-from tests.made_up import frame, points
+from tests.made_up import at, frame, points
 
 
 def test_series_cardinality(spark, data_dir):
@@ -146,6 +146,24 @@ def test_the_forecast_beats_the_previous_minute_and_the_mean(spark, samples, siz
     assert model < min(naive)
 
 
+def test_the_forecast_learns_that_made_up_loads_return_to_their_hosts_level(spark):
+    chance = Random(2)
+    rows = [
+        {"node_name": f"h{host}", "sample_time": at(-60 * minute), "point_value": 20.0 + 6 * host + chance.gauss(0, 4)}
+        for host in range(10)
+        for minute in range(130)
+    ]
+    ignored = [
+        {"point_value": 101.0}, {"point_value": None}, {"sample_time": None}, {"node_name": ""}, {"node_ip": None}
+    ]
+    loads = frame(spark, "points", points(*rows, *[{**row, **odd} for row in rows[:5] for odd in ignored]))
+    actual, previous, predicted = np.array([row[3:] for row in tuples(models.load_forecast(loads, at(-3600)))]).T
+    assert len(actual) == 600
+    assert np.std(actual - predicted) < 0.8 * np.std(actual - previous)
+    untrained = models.load_forecast(loads, at(-86400))
+    assert untrained.count() == untrained.where("predicted_busy = previous_busy").count() == 1290
+
+
 def test_the_forecast_does_not_look_ahead(spark, samples):
     known, limit = read_table(spark, str(samples / "sf0.01"), "points"), as_utc("2025-06-30T12:00:00")
     altered = known.withColumn(
