@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.session import will_be_broadcast
+
 # A power of two.
 SALTS = 8
 
@@ -21,7 +23,7 @@ def salted_join(
     is split eight ways outright. The salt also gives both sides a shuffle of their own, without which adaptive
     execution cannot split the key further: it leaves a join alone if a side was aggregated by the join key.
     """
-    if _will_be_broadcast(few):
+    if will_be_broadcast(few):
         return many.join(few, list(keys), how)
     salted = many.withColumn("salt", F.hash(*by).bitwiseAND(SALTS - 1))
     repeated = few.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
@@ -49,8 +51,3 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
-
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.maps import constant
-from tallyfleet.functions.text import present
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.functions.text import any_of, or_empty, present
+from tallyfleet.operators.joins import prefiltered, salted_join
 from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.ordered import SLICE, Timeline, slice_by_cuts
 from tallyfleet.operators.tree import ENTRY, PATH, at_every_level, modules, path_of_entity
@@ -86,11 +86,12 @@ class Replay:
         """The tree after the last call; each module's instances are in the order that the calls leave them in."""
         lasting = self._accepted().where(F.col("alive_until") == FOREVER)
         entries = lasting.where(F.col("op").isin(*_RESETS)).groupBy(*ENTRY).agg(F.max("seq").alias("reset_seq"))
-        since_reset = salted_join(modules(lasting), entries, ENTRY, by=["seq"]).where("seq >= reset_seq")
-        instances = F.when(F.col("entity") == "module", F.coalesce("instances", F.array()))
-        return entries.join(_instance_lists(since_reset), list(ENTRY), "left").select(
-            *ENTRY, instances.alias("instances")
-        )
+        resets = modules(entries)
+        since_reset = salted_join(modules(lasting), resets, ENTRY, by=["seq"]).where("seq >= reset_seq")
+        filled = resets.join(_instance_lists(since_reset), list(ENTRY), "left")
+        # With the entity as a constant, a reader of only the projects or services skips all work on the modules.
+        module_rows = filled.selectExpr("'module' AS entity", *PATH, "coalesce(instances, array()) AS instances")
+        return _both(module_rows, entries.where("entity != 'module'").select(*ENTRY))
 
     def lifetimes(self) -> DataFrame:
         """Each unbroken existence of an entry: `from_seq` is null if it was stored, `to_seq` if it lasts."""
@@ -150,48 +151,56 @@ def replay(entries: DataFrame, commands: DataFrame, rows_per_slice: int = ROWS_P
         .withColumns(path_of_entity())
         .select("seq", "op", *ENTRY, "instances", _outcome_on_its_face().alias("outcome"))
     )
-    log = stored.unionByName(calls.where(F.isnull("outcome")), allowMissingColumns=True)
+    slicing = Slicing.for_log(stored.select("seq").union(commands.select("seq")), rows_per_slice)
+    undecided = slicing.pinned(slicing.cut(_both(stored, calls.where(F.isnull("outcome")))))
+    others = undecided.where("op != 'upsert'")
+
+    # Most calls edit a module. They need no parent, so they join in only for the last level.
+    log = _both(_upserts_with_ends(undecided, slicing), others.where("entity != 'module'"))
+    log = _settle_level(slicing.pinned(log), "project", slicing)
+    log = _settle_level(slicing.pinned(log), "service", slicing)
+    log = _settle_level(_both(slicing.pinned(log), modules(others)), "module", slicing)
+    return Replay(materialize(_both(log.fillna({"outcome": "ok"}), calls.where(present("outcome")))), slicing)
+
 
-    slicing = Slicing.for_log(log, rows_per_slice)
-    log = _with_next_delete(slicing.cut(log), slicing)
-    for depth in range(len(PATH)):
-        log = _settle_level(slicing.pinned(log), depth, slicing)
-    settled = log.fillna({"outcome": "ok"}).unionByName(calls.where(present("outcome")), allowMissingColumns=True)
-    return Replay(materialize(settled), slicing)
+def _both(some: DataFrame, others: DataFrame) -> DataFrame:
+    return some.unionByName(others, allowMissingColumns=True)
 
 
 def _outcome_on_its_face() -> Column:
     """The outcome of a call that cannot act whatever the tree holds; null for the others."""
     op, entity = F.col("op"), F.col("entity")
     known = op.isin("upsert", "set", "delete") | (op.isin(*_EDITS) & (entity == "module"))
-    names = F.slice(F.array(*PATH), 1, F.array_position(F.lit(list(PATH)), entity).cast("int"))
+    misnamed = [entity.isin(*PATH[depth:]) & or_empty(name).isin("", ALL) for depth, name in enumerate(PATH)]
     return (
         F.when(~known.eqNullSafe(True), "unknown_op")
         .when((op == "delete") & ~present(*PATH), F.when(entity == "project", "not_found").otherwise("ok"))
-        .when((op != "delete") & F.exists(names, lambda name: name.isNull() | name.isin("", ALL)), "invalid_name")
+        .when((op != "delete") & any_of(*misnamed), "invalid_name")
         .when(op.isin(*_EDITS) & (F.zeroifnull(F.array_size("instances")) == 0), "empty_list")
     )
 
 
-def _with_next_delete(log: DataFrame, slicing: Slicing) -> DataFrame:
-    """Add `alive_until` to upserts. Each looks ahead in the at most eight scopes that can cover its entry."""
-    scope = ["entity", *scope_columns(PATH)]
+def _upserts_with_ends(log: DataFrame, slicing: Slicing) -> DataFrame:
+    """The upserts with `alive_until`. Each looks ahead in the at most eight scopes that can cover its entry."""
+    scope, upserts = ["entity", *scope_columns(PATH)], log.where("op = 'upsert'")
     deletes = log.where("op = 'delete'").select("entity", *as_scopes(PATH), "seq", SLICE, F.col("seq").alias("deletes"))
-    upserts = with_scopes(log.where("op = 'upsert'").select(*ENTRY, "seq", SLICE), PATH)
+    looks = with_scopes(upserts.select(*ENTRY, "seq", SLICE), PATH)
+    looks = prefiltered(looks, deletes, scope) if slicing.cuts else looks
     ends = (
         slicing.timeline(scope)
-        .following(upserts.unionByName(deletes, allowMissingColumns=True), next_delete=F.col("deletes"))
+        .following(looks.unionByName(deletes, allowMissingColumns=True), next_delete=F.col("deletes"))
         .where("deletes IS NULL AND next_delete IS NOT NULL")
         .groupBy(*ENTRY, "seq")
         .agg(F.min("next_delete").alias("alive_until"))
     )
-    return log.join(ends, [*ENTRY, "seq"], "left").withColumn("alive_until", F.coalesce("alive_until", F.lit(FOREVER)))
+    joined = upserts.join(ends, [*ENTRY, "seq"], "left")
+    return joined.withColumn("alive_until", F.coalesce("alive_until", F.lit(FOREVER)))
 
 
-def _settle_level(log: DataFrame, depth: int, slicing: Slicing) -> DataFrame:
+def _settle_level(log: DataFrame, level: str, slicing: Slicing) -> DataFrame:
     """Refuse the calls that need an entry of this level which does not exist at their moment."""
-    op, entity, seq = F.col("op"), F.col("entity"), F.col("seq")
-    own, child = entity == PATH[depth], entity.isin(*PATH[depth + 1 : depth + 2])
+    op, entity, seq, depth = F.col("op"), F.col("entity"), F.col("seq"), PATH.index(level)
+    own, child = entity == level, entity.isin(*PATH[depth + 1 : depth + 2])
     creates = own & (op == "upsert") & F.isnull("outcome")
     needs_parent = child & (op == "upsert") & (seq != ORIGIN)
     deletes_one_project = (op == "delete") & (entity == "project") & (F.col("project") != ALL)

@@ -74,7 +74,7 @@ def agent_run_end_to_end(
         partial(sampling.host_envelopes, spread(read_table(spark, data_dir, "host_samples"))),
         partial(counter_envelopes, parsed),
     ]
-    agent_configs = read_table(spark, config_dir or data_dir, "agent_configs")
+    agent_configs = spread(read_table(spark, config_dir or data_dir, "agent_configs"))
     quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
     delivered, _ = run_together(
         spark,
@@ -94,7 +94,7 @@ def custom_plugin_run(
     """
     agent_configs, messages = read_tables(spark, data_dir, "agent_configs", "envelopes")
     registry = registry or Registry(relay_source("spool", messages), digest_output("digest", inputs=["spool"]))
-    return run_fleet(agent_configs, [], out_dir or new_folder(spark, "plugins"), registry, run_no)
+    return run_fleet(spread(agent_configs), [], out_dir or new_folder(spark, "plugins"), registry, run_no)
 
 
 def publish_json_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,4 +128,4 @@ def stream_route_envelopes(
 
 
 def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return configs.parse_configs(read_table(spark, data_dir, "agent_configs"))
+    return configs.parse_configs(spread(read_table(spark, data_dir, "agent_configs")))

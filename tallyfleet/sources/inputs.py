@@ -4,12 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfleet.session import estimated_bytes
 from tallyfleet.sources.folders import is_file
 from tallyfleet.sources.schemas import TABLES
 from tallyfleet.sources.stores import POINT_FOLDERS
 from tallyfleet.sources.tables import SnapshotTable
 
-_BYTES_PER_CORE = 128 * 1024 * 1024
+# Sizes of compressed files, in bytes.
+_BYTES_PER_CORE = 128 * 2**20
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_TASK = 2**17
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Ahead of costly work on each row, deal a table that has fewer splits than there are cores to all of them."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    """Ahead of costly work on each row, deal out a table that is too small for Spark to split among all cores."""
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    parts = min(cores, size // _WORTH_A_TASK)
+    return table.repartition(parts) if parts > 1 and size < cores * _SMALLEST_SPLIT else table
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, intake: Intake = CATCH_UP) -> DataFrame:
