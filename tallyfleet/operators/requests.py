@@ -96,7 +96,7 @@ def packed_chart_answers(requests: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def answer_node_lists(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The catalogue rows for every node listing call, with the server's clock so that callers can judge staleness."""
+    """The catalogue rows for every node listing call, with the server's clock so that callers can spot stale rows."""
     asks = _of_route(requests, "nodes").where(non_empty("ip")).select(
         "request_id", F.col("ip").alias("node_ip_scope"), iso_text("requested_at", 9).alias("server_time")
     )

@@ -32,7 +32,9 @@ winners AS (
 ),
 stored AS (
     SELECT {_IDENTITY} AS identity, max(point_id) AS stored_point_id, arg_max_null(point_value, point_id) AS old_value
-    FROM points GROUP BY ALL
+    FROM (SELECT * REPLACE (map_from_entries([tag FOR tag IN map_entries(tags) IF tag.value IS NOT NULL]) AS tags)
+          FROM points)
+    GROUP BY ALL
 )
 SELECT message_id, record_no, instance, measurement, sample_time, point_value AS new_value, stored_point_id, old_value,
        CASE WHEN stored_point_id IS NULL THEN 'inserted' WHEN old_value = point_value THEN 'unchanged'

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from tallyfleet.operators import envelopes
 from tallyfleet.plans.agent import publish_json_messages
 from tallyfleet.plans.agent_sql import PUBLISHED_BODIES
-from tallyfleet.plans.ingest import audit_envelope_schemas, recover_console_logs
+from tallyfleet.plans.ingest import (
+    audit_envelope_schemas,
+    recover_console_logs,
+    stream_document_sink,
+    summarise_document_archive,
+)
 from tallyfleet.sources.stores import message_log
 from tallyfleet.sources.tables import load
 from tests.compare import assert_rows, assert_same, records, run_sql
@@ -90,6 +95,20 @@ def test_a_broken_log_entry_does_not_spoil_its_neighbours(spark, tmp_path):
     assert_rows(load(spark, f"{tmp_path}/out/recovered").where("record_count = 1").select("body"), [(indented,)])
 
 
+def test_a_streamed_archive_is_summarised_from_its_files(spark, tmp_path):
+    nameless = [{"time": "soon", "field": {"b": "text", "a": None}}, {}]
+    add_file(tmp_path, "envelopes", messages(body("page", PAGE, PAGE, *nameless), body("a/b", {})))
+    stream_document_sink(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(
+        summarise_document_archive(spark, f"{tmp_path}/out/documents"),
+        [
+            ("page", "a", 2, at(0), at(0), ["page_in", "page_out"]),
+            ("page", "", 2, None, None, ["a", "b"]),
+            ("a/b", "", 1, None, None, []),
+        ],
+    )
+
+
 def assert_published_form(message: str, source: str):
     """The message is the source's value, laid out as the standard library would with the members in order."""
     value = json.loads(message)

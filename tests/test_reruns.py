@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from tallyfleet.operators import envelopes
 from tallyfleet.operators.maintenance import apply_backfill, backfill_changes, compact, rollup
-from tallyfleet.plans import catalog, maintenance
+from tallyfleet.plans import agent, catalog, maintenance, tree
 from tallyfleet.plans.maintenance_sql import REFRESH_ROLLUP_INCREMENTALLY
 from tallyfleet.sources.inputs import read_table
+from tallyfleet.sources.stores import envelope_queue
 from tallyfleet.sources.tables import load
 from tallyfleet.streaming.rollup import StoredRollup
 from tests.compare import assert_rows, assert_same, run_sql
@@ -112,3 +113,25 @@ def test_catalogue_deletes_write_what_remains_and_what_missed(spark, tmp_path):
     assert_rows(load(spark, f"{tmp_path}/out/instance_catalog"), [])
     assert_rows(load(spark, f"{tmp_path}/out/missed_deletes/node"), [(1, "node", "a"), (2, "node", "z")])
     assert_rows(load(spark, f"{tmp_path}/out/missed_deletes/instance"), [(4, "instance", "x")])
+
+
+def test_the_tree_is_written_as_three_tables_with_the_rejected_calls(spark, tmp_path):
+    levels = enumerate(["module", "project", "service", "module"])
+    add_file(
+        tmp_path, "admin_commands", [(seq, at(0), "upsert", entity, "p", "s", "m", ["x"]) for seq, entity in levels]
+    )
+    add_file(tmp_path, "view_entries", [])
+    for _ in range(2):
+        tree.apply_view_commands(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(load(spark, f"{tmp_path}/out/projects"), [("project", "p", "", "", None)])
+    assert_rows(load(spark, f"{tmp_path}/out/services"), [("service", "p", "s", "", None)])
+    assert_rows(load(spark, f"{tmp_path}/out/modules"), [("module", "p", "s", "m", ["x"])])
+    assert_rows(load(spark, f"{tmp_path}/out/rejected_commands").select("seq", "reason"), [(0, "parent_missing")])
+
+
+def test_collected_records_are_queued_once_and_read_back_alike(spark, awkward, tmp_path):
+    for _ in range(2):
+        collected = agent.agent_collect_records(spark, str(awkward), str(tmp_path))
+    queued = envelopes.to_documents(envelopes.parse_envelopes(envelope_queue(spark, f"{tmp_path}/queue").read()))
+    members = ["record_time", "tags", "fields"]
+    assert_same(envelopes.flatten_documents(queued).select(members), collected.select(members))
