@@ -11,7 +11,7 @@ from tallyfleet.functions.ranges import bucket_seconds, range_seconds
 from tallyfleet.functions.text import non_empty, or_empty, present, valid_pattern
 from tallyfleet.measurements import APPLICATION, CHARTS, DEVICE_TAGS, HOST_CHARTS, MEASUREMENTS
 from tallyfleet.operators.charts import pack
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import salted_join, shuffle_join
 from tallyfleet.operators.points import chart_tags, chart_value, chartable, of_measurement
 from tallyfleet.operators.spans import aggregate_spans
 from tallyfleet.operators.tree import PATH, path_of_entity
@@ -133,7 +133,7 @@ def answer_instance_lookups(
     asks = _of_route(requests, "instances").select("request_id", *as_scopes(["instance"]))
     lookups = wildcard_join(asks, instances, ["instance"]).select("request_id", "instance")
     searches = _searches(requests)
-    found = searches.join(_matches(searches, instances, inline_limit), "search_text").select(
+    found = shuffle_join(searches, _matches(searches, instances, inline_limit), ["search_text"]).select(
         "request_id", "instance", F.contains("instance", "search_text").alias("literal_match")
     )
     return lookups.unionByName(found, allowMissingColumns=True)
