@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.functions.text import all_of
+
 INDENT = "    "
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
@@ -18,13 +20,16 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
 
     A member of the wrong type is null and leaves the other members alone.
     """
-    # Spark's reader accepts cut-off text and ignores what follows the first value. It reaches the closing
-    # member of this frame only if neither is the case.
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(framed, f"value STRUCT<{schema}>, whole BOOLEAN, doubtful STRING", _STRICT)
-    frame = F.col(name)
-    well_formed = frame["doubtful"].isNull() | F.try_parse_json(frame["doubtful"]).isNotNull()
-    return evaluated_once(rows, name, parsed).withColumn(name, F.when(frame["whole"] & well_formed, frame["value"]))
+    # Spark's reader accepts cut-off text and ignores what follows the first value. So the text is read between two
+    # seals, which it cannot forge because they are its own hash: only a single whole value leaves both beside it.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"values":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
+    parsed = F.from_json(framed, f"values ARRAY<STRUCT<{schema}, seal VARIANT>>, doubtful STRING", _STRICT)
+    values, doubtful = F.col(name)["values"], F.col(name)["doubtful"]
+    intact = [F.get(values, place)["seal"].try_cast("bigint") == seal for place in (0, 2)]
+    whole = all_of(F.size(values) == 3, *intact, doubtful.isNull() | F.try_parse_json(doubtful).isNotNull())
+    return evaluated_once(rows, name, parsed).withColumn(name, F.when(whole, F.get(values, 1)))
 
 
 def evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -35,6 +35,7 @@ def test_only_well_formed_objects_with_a_name_and_data_are_readable(spark):
     good = '{"name": "cpu", "data": []}'
     broken = [
         *(None, "", "null", "[]", f"[{good}]", good[:-1], good + "}", good + " x", good + good, good.replace('"', "'")),
+        *(good + ',"version":1', f"{good},{good}", good + ',{"seal":0}]}', '{}],"values":[{"seal":0},' + good),
         '{"name": "cpu", "data": [],}',
         '{"name": "cpu", "data": [{},]}',
         '{"name": "cpu", "data": [{"tag": {"a": 1,}}]}',
