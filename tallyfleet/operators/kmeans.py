@@ -5,6 +5,7 @@ and many k-means++ starts advance together in each pass over the data. Only cent
 """
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,6 @@ Centres = list[list[float]]
 # Sums of doubles vary in their last digits with the order of the rows; rounding keeps reruns equal.
 _DIGITS = 10
 _SETTLED_SHARE = 0.005
-_MAX_PASSES = 200
 
 
 class _Start(NamedTuple):
@@ -36,18 +36,18 @@ class _Fit(NamedTuple):
 def fit_centres(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, starts: int = 24) -> Centres:
     """Up to `k` centres in ascending order: fewer only if fewer rows differ. Rows are identified by `keys`.
 
-    It stops when the best start is settled: at most 0.5 percent of the rows changed cluster in its last pass.
+    It runs until the best start is settled: at most 0.5 percent of the rows changed cluster in its last pass.
+    Every pass that moves a row lowers the cost, so that point is always reached.
     """
     running = [_Start(centres, centres) for centres in _seeds(rows, keys, features, k, starts) if centres]
     if not running:
         return []
-    for pass_no in range(_MAX_PASSES):
+    for pass_no in count():
         fits = _assign(rows, features, running)
         best = min(fits)
         if pass_no and best.moved_share <= _SETTLED_SHARE:
-            break
+            return sorted(running[fits.index(best)].previous)
         running = [_Start(fit.means, fit.centres) for fit in fits]
-    return sorted(running[fits.index(best)].previous)
 
 
 def cluster_of(features: Sequence[str], centres: Centres) -> Column:
@@ -67,11 +67,11 @@ def cluster_of(features: Sequence[str], centres: Centres) -> Column:
 def _seeds(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, starts: int) -> list[Centres]:
     """k-means++: each further centre is a row drawn with a chance proportional to its squared distance."""
     seeds: list[Centres] = [[] for _ in range(starts)]
-    for count in range(k):
-        uniform = (F.shiftrightunsigned(F.xxhash64(*keys, "start_no", F.lit(count)), 12) + 0.5) / 2**52
+    for found in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*keys, "start_no", F.lit(found)), 12) + 0.5) / 2**52
         drawn = (
             _beside_starts(rows, [_Start(centres, []) for centres in seeds])
-            .withColumn("weight", _nearest(features, "centres", count)["distance"] if count else F.lit(1.0))
+            .withColumn("weight", _nearest(features, "centres", found)["distance"] if found else F.lit(1.0))
             .where("weight > 0")
             .groupBy("start_no")
             .agg(*[F.min_by(name, -F.log(uniform) / F.col("weight")) for name in features])
@@ -86,10 +86,10 @@ def _seeds(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int
 
 def _assign(rows: DataFrame, features: Sequence[str], running: Sequence[_Start]) -> list[_Fit]:
     """One Lloyd pass for all starts; it returns starts times k rows."""
-    count = len(running[0].centres)
+    k = len(running[0].centres)
     clusters = (
         _beside_starts(rows, running)
-        .withColumns({"now": _nearest(features, "centres", count), "before": _nearest(features, "previous", count)})
+        .withColumns({"now": _nearest(features, "centres", k), "before": _nearest(features, "previous", k)})
         .groupBy("start_no", "now.number")
         .agg(
             F.count("*").alias("size"),
@@ -104,7 +104,7 @@ def _assign(rows: DataFrame, features: Sequence[str], running: Sequence[_Start])
         own = {cluster.number: cluster for cluster in sorted(clusters) if cluster.start_no == start_no}
         fits.append(
             _Fit(
-                unused_clusters=count - len(own),
+                unused_clusters=k - len(own),
                 cost=float(f"{sum(cluster.cost for cluster in own.values()):.{_DIGITS}g}"),
                 centres=start.centres,
                 means=[own[number].mean if number in own else centre for number, centre in enumerate(start.centres)],
@@ -120,11 +120,11 @@ def _beside_starts(rows: DataFrame, running: Sequence[_Start]) -> DataFrame:
     return rows.select("*", F.inline(constant(table, schema)))
 
 
-def _nearest(features: Sequence[str], centres: str, count: int) -> Column:
+def _nearest(features: Sequence[str], centres: str, k: int) -> Column:
     """Squared distance to, and number of, the nearest centre; unrolled so that it is compiled."""
 
     def scored(number: int) -> str:
         squares = [f"pow(`{name}` - {centres}[{number}][{axis}], 2)" for axis, name in enumerate(features)]
         return f"struct({' + '.join(squares)} AS distance, {number} AS number)"
 
-    return F.expr(f"array_min(array({', '.join(map(scored, range(count)))}))")
+    return F.expr(f"array_min(array({', '.join(map(scored, range(k)))}))")
