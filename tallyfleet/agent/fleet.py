@@ -14,7 +14,7 @@ from tallyfleet.operators.configs import WIRING_FAULTS, parse_configs, with_faul
 from tallyfleet.operators.counters import application_envelopes, flush_sums
 from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.routing import route
-from tallyfleet.session import run_together
+from tallyfleet.session import run_together, shuffle_partitions
 from tallyfleet.sources.folders import materialize
 from tallyfleet.sources.stores import envelope_queue
 from tallyfleet.sources.tables import AppendTable
@@ -22,6 +22,9 @@ from tallyfleet.sources.tables import AppendTable
 # An input turns the configurations of the running agents into their envelopes.
 Input = Callable[[DataFrame], DataFrame]
 
+# What a queued envelope has beside the columns of any message.
+QUEUED = "measurement STRING, record_count INT"
+
 
 def counter_envelopes(parsed_datagrams: DataFrame, configs: DataFrame) -> DataFrame:
     """The application input: each agent's ten-second sums under the identity from its configuration."""
@@ -31,23 +34,40 @@ def counter_envelopes(parsed_datagrams: DataFrame, configs: DataFrame) -> DataFr
     return application_envelopes(sums, ["agent_id"])
 
 
-def enqueue(spark: SparkSession, envelopes: DataFrame, folder: str, run_no: int) -> DataFrame:
-    """Store a run's envelopes, each with a message_id that is unique in the run, and return them read back."""
-    balanced = envelopes.hint("rebalance", "agent_id", "published_at")
-    numbered = balanced.withColumn("message_id", F.monotonically_increasing_id())
-    return envelope_queue(spark, folder, "measurement STRING, record_count INT").append(numbered, run_no)
+def agent_queue(spark: SparkSession, out_dir: str) -> AppendTable:
+    """The envelopes of all runs in a folder. Jobs that read envelopes take that folder as their data folder."""
+    return envelope_queue(spark, f"{out_dir}/queue", QUEUED, followed=True)
+
+
+def enqueue(queue: AppendTable, envelopes: DataFrame, run_no: int) -> DataFrame:
+    """Store a run's envelopes, unless it is stored already, and return them read back.
+
+    Each gets a message_id above those of earlier runs. The tasks' numbers interleave, so no sort is needed.
+    """
+    tasks = shuffle_partitions(envelopes)
+    balanced = envelopes.hint("rebalance", "agent_id", "published_at").coalesce(tasks)
+    number = F.monotonically_increasing_id() % 2**33 * tasks + F.spark_partition_id()
+    return queue.append(balanced.withColumn("message_id", queue.next_id("message_id") + number), run_no)
 
 
 def run_fleet(
-    agent_configs: DataFrame, inputs: Sequence[Input], out_dir: str, registry: Registry | None = None, run_no: int = 0
+    agent_configs: DataFrame,
+    inputs: Sequence[Input],
+    out_dir: str,
+    registry: Registry | None = None,
+    resume: int | None = None,
 ) -> DataFrame:
-    """Run the agents once and return the records delivered so far per agent, output and measurement.
+    """Run the agents once more and return the records delivered so far per agent, output and measurement.
 
-    Agents with wiring faults do not run and are listed in stopped_agents. The envelopes are queued on storage
-    before any is sent, so repeating a `run_no` after a stop finishes that run without delivering anything twice.
-    Give each run over new input its own number. If an output fails, the others are served before the run fails.
+    Agents with wiring faults do not run and are listed in stopped_agents. Runs are numbered from 0. The envelopes
+    are queued on storage before any is sent, so a stopped run can be finished, without delivering anything twice,
+    by passing its number as `resume`. If an output fails, the others are served before the run fails.
     """
     spark, registry = agent_configs.sparkSession, registry or Registry()
+    queue = agent_queue(spark, out_dir)
+    run_no = queue.last_batch() + 1 if resume is None else resume
+    if run_no < queue.last_batch():
+        raise ValueError(f"only the last run can be resumed, and run {run_no} is not the last")
     reasons = F.array_intersect("faults", F.lit(list(WIRING_FAULTS)))
     checked = materialize(with_faults(parse_configs(agent_configs)).withColumn("reasons", reasons))
     running = checked.where("size(reasons) = 0")
@@ -57,7 +77,7 @@ def run_fleet(
     stopped = AppendTable(spark, f"{out_dir}/stopped_agents", "agent_id BIGINT, reasons ARRAY<STRING>")
     queued, _ = run_together(
         spark,
-        lambda: enqueue(spark, reduce(DataFrame.unionByName, flows), f"{out_dir}/queue", run_no),
+        lambda: enqueue(queue, reduce(DataFrame.unionByName, flows), run_no),
         lambda: stopped.append(checked.where("size(reasons) > 0"), run_no),
     )
 
@@ -67,8 +87,14 @@ def run_fleet(
     dispatcher.resend()
     dispatcher.dispatch(route(queued, running), run_no)
     dispatcher.require_delivered()
+    return delivered_records(spark, out_dir, registry)
+
+
+def delivered_records(spark: SparkSession, out_dir: str, registry: Registry | None = None) -> DataFrame:
+    """The records that the runs in a folder have delivered, per agent, output and measurement."""
     return (
-        dispatcher.delivered()
+        Dispatcher(spark, out_dir, (registry or Registry()).senders())
+        .delivered()
         .where("record_count > 0")
         .groupBy("agent_id", "output_name", "measurement")
         .agg(F.sum("record_count").alias("record_count"))

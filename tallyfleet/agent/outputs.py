@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfleet.operators.envelopes import indented_body, parse_envelopes, to_documents, to_points
+from tallyfleet.operators.envelopes import indented_body, parse_envelopes, to_documents
 from tallyfleet.operators.routing import destination
 from tallyfleet.session import cached, run_together
-from tallyfleet.sources.stores import document_store, envelope_queue, message_log, point_store, with_ingest_date
-from tallyfleet.sources.tables import AppendTable
+from tallyfleet.sources.stores import append_points, document_store, envelope_queue, message_log, point_store
+from tallyfleet.sources.tables import FAN_IN, AppendTable
 
 Send = Callable[[DataFrame, str, int], object]
 
@@ -43,14 +43,18 @@ def send_documents(deliveries: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def send_points(deliveries: DataFrame, folder: str, batch_id: int) -> None:
-    """The time-series store: one point per field."""
-    points = with_ingest_date(to_points(parse_envelopes(deliveries)))
-    point_store(deliveries.sparkSession, folder).append(points, batch_id)
+    """The time-series store: one point per field. Its folder is a data folder for the charts."""
+    append_points(point_store(deliveries.sparkSession, f"{folder}/points"), deliveries, batch_id)
 
 
 def forward(deliveries: DataFrame, folder: str, batch_id: int) -> None:
-    """Queue the envelopes unchanged for a job further down the line."""
-    envelope_queue(deliveries.sparkSession, folder, "output_name STRING").append(deliveries, batch_id)
+    """Queue the envelopes unchanged for a job further down the line, in one folder per output."""
+    forwarded(deliveries.sparkSession, folder).append(deliveries, batch_id)
+
+
+def forwarded(spark: SparkSession, folder: str) -> AppendTable:
+    """The table that `forward` keeps in a folder."""
+    return envelope_queue(spark, folder, "output_name STRING", partition_by=["output_name"])
 
 
 BUILT_IN_OUTPUTS: Mapping[str, Send] = {
@@ -71,7 +75,9 @@ class Dispatcher:
     def __init__(self, spark: SparkSession, out_dir: str, outputs: Mapping[str, Send]):
         self.spark, self.out_dir = spark, out_dir
         self.outputs = {**outputs, UNREGISTERED: forward}
-        self.receipts = AppendTable(spark, f"{out_dir}/receipts", f"message_id BIGINT, agent_id BIGINT, {_RECEIPT}")
+        self.receipts = AppendTable(
+            spark, f"{out_dir}/receipts", f"message_id BIGINT, agent_id BIGINT, {_RECEIPT}", fan_in=FAN_IN
+        )
         self.parked = {
             name: envelope_queue(
                 spark, f"{out_dir}/quarantine/failed/{name}", f"{_RECEIPT}, settings MAP<STRING, STRING>, error STRING"

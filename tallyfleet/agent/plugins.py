@@ -14,11 +14,9 @@ from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import HOST, MEASUREMENTS
 from tallyfleet.operators.configs import first_named
 from tallyfleet.operators.envelopes import envelope_body
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import salted_join, spread_join
 from tallyfleet.sources.folders import materialize
 
-RECORDS_PER_ENVELOPE = 1000
-
 
 @dataclass(frozen=True)
 class Source:
@@ -32,6 +30,7 @@ class Source:
     collect: Callable[[DataFrame], DataFrame]
     interval_seconds: int = 10
     settings: Mapping[str, str] = field(default_factory=dict)
+    records_per_envelope: int = 1000
 
     def agents(self, configs: DataFrame) -> DataFrame:
         """The agents that run this source."""
@@ -51,7 +50,7 @@ class Source:
     def envelopes(self, configs: DataFrame) -> DataFrame:
         """The records stamped with their agent's identity and bundled per agent and interval.
 
-        An interval with very many records gives several envelopes instead of one without bound.
+        An interval gives as many envelopes as it takes to keep each near or below `records_per_envelope`.
         """
         agents, interval = self.agents(configs), F.col("interval_seconds")
         identity = literal_map({name: F.col(name) for name in HOST})
@@ -63,7 +62,7 @@ class Source:
             overlaid(without_nulls(F.col("tags")), identity).alias("tag"),
             without_nulls(F.col("fields")).alias("field"),
         )
-        return _bundle(records, self.name)
+        return _bundle(records, self.name, self.records_per_envelope)
 
 
 @dataclass(frozen=True)
@@ -116,8 +115,8 @@ class Registry:
             raise ValueError(f"{plugin.name!r} is not a valid plugin name")
         if plugin.name in own or plugin.name in built_in:
             raise ValueError(f"the name {plugin.name!r} is taken")
-        if is_source and plugin.interval_seconds < 1:
-            raise ValueError("a source's interval is at least one second")
+        if is_source and min(plugin.interval_seconds, plugin.records_per_envelope) < 1:
+            raise ValueError("a source needs an interval of at least one second, and room for a record per envelope")
         own[plugin.name] = plugin
 
     def senders(self) -> dict[str, Send]:
@@ -125,13 +124,13 @@ class Registry:
         return {**BUILT_IN_OUTPUTS, **{name: output.send for name, output in self.outputs.items()}}
 
 
-def _bundle(records: DataFrame, measurement: str) -> DataFrame:
-    """Envelopes of about RECORDS_PER_ENVELOPE records at most. The records are stored first, so their ids stay put."""
+def _bundle(records: DataFrame, measurement: str, records_per_envelope: int) -> DataFrame:
+    """Deal each interval's records over its envelopes. They are stored first, so their ids stay put."""
     interval = ["agent_id", "published_at"]
     numbered = materialize(records.withColumn("record_id", F.monotonically_increasing_id()))
-    parts = numbered.groupBy(*interval).agg(F.ceil(F.count("*") / RECORDS_PER_ENVELOPE).alias("parts"))
+    parts = numbered.groupBy(*interval).agg(F.ceil(F.count("*") / records_per_envelope).alias("parts"))
     return (
-        salted_join(numbered, parts, interval, by=["record_id"])
+        spread_join(numbered, parts, interval, by=["record_id"])
         .groupBy(*interval, F.pmod(F.xxhash64("record_id"), "parts"))
         .agg(F.collect_list(F.struct("time", "tag", "field")).alias("records"))
         .select(

@@ -8,7 +8,7 @@ from tallyfleet.functions.maps import literal_map, overlaid
 from tallyfleet.functions.ranges import TimeRange
 from tallyfleet.functions.text import non_empty, present, valid_pattern
 from tallyfleet.measurements import APPLICATION, HOST
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import spread_join
 from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.ordered import number_rows
 from tallyfleet.operators.points import WRITE_ORDER, counter_sightings, heartbeats, of_measurement, recent, tag, up_to
@@ -93,7 +93,7 @@ def active_pairs(points: DataFrame, look_back: str, now: Moment) -> DataFrame:
 def mark_last_instance(pairs: DataFrame) -> DataFrame:
     """Add `is_last`, true for each node's greatest instance: the one that a one-per-node mapping would keep."""
     greatest = pairs.groupBy("node_ip").agg(F.max("instance").alias("greatest"))
-    joined = salted_join(pairs, greatest, ["node_ip"], by=["instance"])
+    joined = spread_join(pairs, greatest, ["node_ip"], by=["instance"])
     return joined.withColumn("is_last", F.expr("instance = greatest")).drop("greatest")
 
 
@@ -216,5 +216,5 @@ def mapping_drift(mapping: DataFrame, points: DataFrame, nodes: DataFrame, now:
         .agg(F.max("ingest_time").alias("last_reported"), F.bool_or(F.isnull("ingest_time")).alias("mapped"))
         .where(F.col("mapped") | active)
     )
-    joined = salted_join(pairs, nodes.selectExpr("node_ip", "true AS known"), ["node_ip"], by=["instance"], how="left")
+    joined = spread_join(pairs, nodes.selectExpr("node_ip", "true AS known"), ["node_ip"], by=["instance"], how="left")
     return joined.select(*PAIR, "last_reported", status.alias("status"), F.isnotnull("known").alias("node_known"))

@@ -6,8 +6,16 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import Moment, bucket, from_epoch_micros, instant, whole_seconds_between
-from tallyfleet.functions.maps import constant
+from tallyfleet.functions.clock import (
+    Moment,
+    bucket,
+    from_epoch_micros,
+    instant,
+    iso_text,
+    shifted,
+    whole_seconds_between,
+)
+from tallyfleet.functions.json_text import evaluated_once
 from tallyfleet.functions.ranges import TimeRange
 from tallyfleet.functions.text import present
 from tallyfleet.measurements import APPLICATION, CHARTS, DEVICE_TAGS, HOST_CHARTS, host_chart_measurement
@@ -18,7 +26,6 @@ from tallyfleet.operators.points import (
     chart_value,
     chartable,
     device_tags,
-    in_buckets,
     merged_totals,
     of_measurement,
     point_totals,
@@ -28,6 +35,9 @@ from tallyfleet.operators.points import (
 from tallyfleet.operators.wildcards import ALL, matching, require
 from tallyfleet.session import shuffle_partitions
 
+# The longest standard chart has 4,321 buckets.
+CHUNK_LENGTH = 5000
+
 _AGGREGATES = {"mean": F.avg, "max": F.max, "sum": F.sum}
 
 
@@ -117,34 +127,31 @@ def host_chart(
     return chart(selected, series, charted.method, time_range, now, fill, clock).drop("point_count")
 
 
-def host_chart_from_tiers(
-    tiers: DataFrame, points: DataFrame, measurement: str, time_range: str, now: Moment, node: str | None = None
-) -> DataFrame:
-    """The same chart as `host_chart`, from downsampled `tiers` that reach at least to the bucket holding `now`.
+def all_charts(points: DataFrame, time_range: str, now: Moment) -> DataFrame:
+    """The filled buckets of every charted series, each with its measurement's own aggregate as `bucket_value`."""
+    window = TimeRange.parse(time_range)
+    totals = bucket_totals(recent(points, window.seconds, now), window.bucket_seconds, "ingest_time")
+    return totals.select(*SERIES, "bucket_start", chart_value(), "point_count")
 
-    Raw points are read only for the two buckets that the range cuts through.
-    """
-    charted, window = host_chart_measurement(measurement), TimeRange.parse(time_range)
-    series, value = ["node_ip", "instance", *charted.chart_tags], f"{charted.method}_value"
-    starts, width = window.bucket_starts(now), window.bucket_seconds
-    oldest, newest = from_epoch_micros(starts[0]), from_epoch_micros(starts[-1])
 
-    def own(rows: DataFrame) -> DataFrame:
-        return _of_node(of_measurement(rows, measurement), node)
+def tier_charts(
+    tiers: DataFrame, time_range: str, now: Moment, node: str | None = None, fill: Fill = Fill.OMIT
+) -> DataFrame:
+    """The charts of all measurements from the one tier that suits the range, as `bucket_value` and `point_count`.
 
-    whole = (F.col("bucket_start") > instant(oldest)) & (F.col("bucket_start") < instant(newest))
-    cut = bucket_totals(
-        in_buckets(recent(own(points), window.seconds, now), [oldest, newest], width), width, "ingest_time"
-    )
+    No raw point is read, so the two buckets that the range cuts through count whole.
+    """
+    window = TimeRange.parse(time_range)
+    starts = window.bucket_starts(now)
+    in_range = F.col("bucket_start").between(*[instant(from_epoch_micros(starts[place])) for place in (0, -1)])
     buckets = (
-        own(tiers)
-        .where((F.col("bucket_seconds") == width) & whole)
-        .unionByName(cut, allowMissingColumns=True)
-        .groupBy("measurement", *series, "bucket_start")
+        _of_node(of_measurement(tiers, *CHARTS), node)
+        .where((F.col("bucket_seconds") == window.bucket_seconds) & in_range)
+        .groupBy("measurement", "node_ip", "instance", *chart_tags(F.col), "bucket_start")
         .agg(*merged_totals())
-        .withColumn(value, chart_value())
+        .select(*SERIES, "bucket_start", chart_value(), "point_count")
     )
-    return fill_gaps(buckets, series, value, window, now).drop("point_count")
+    return fill_gaps(buckets, SERIES, "bucket_value", window, now, Fill(fill))
 
 
 def counter_chart(
@@ -191,35 +198,50 @@ def bucket_totals(points: DataFrame, seconds: int, clock: str) -> DataFrame:
     )
 
 
-def pack(buckets: DataFrame, series: Sequence[str]) -> DataFrame:
-    """One row per series whose `bucket_values` run from `newest_bucket` back to `oldest_bucket`, null where empty.
+def pack(buckets: DataFrame, series: Sequence[str], chunk_length: int = CHUNK_LENGTH) -> DataFrame:
+    """Each series as `bucket_values` from `newest_bucket` back to `oldest_bucket`, null where empty.
 
     `buckets` has those two limits, `bucket_seconds`, and the `bucket_start` and `bucket_value` of filled buckets.
-    Only those are collected; the runs of nulls between them are generated in place.
+    A row holds at most `chunk_length` values, and has its `chunk_no` and its own newest_bucket. Only filled buckets
+    are collected; the nulls between them, and wholly empty chunks, are generated in place.
     """
+    width, chunk_no, own_no = F.col("bucket_seconds"), F.col("chunk_no"), F.col("own_no")
 
     def place(start: str) -> Column:
-        return (whole_seconds_between(start, "newest_bucket") / F.col("bucket_seconds")).cast("int")
+        return (whole_seconds_between(start, "newest_bucket") / width).cast("int")
+
+    def chunk_of(start: str) -> Column:
+        return (place(start) / chunk_length).cast("int")
 
     def nulls(count: Column) -> Column:
         return F.array_repeat(F.lit(None).cast("double"), count)
 
-    def up_to_next(one: Column, index: Column) -> Column:
-        following = F.coalesce(F.get("filled", index + 1)["place"], place("oldest_bucket") + 1)
-        return F.concat(F.array(one["bucket_value"]), nulls(following - one["place"] - 1))
+    def place_of_filled(index: Column | int) -> Column:
+        end = F.least(place("oldest_bucket") + 1, (chunk_no + 1) * chunk_length)
+        return F.coalesce(F.get("filled", index)["place"], end)
 
-    values = F.concat(nulls(F.col("filled")[0]["place"]), F.flatten(F.transform("filled", up_to_next)))
+    def up_to_next(one: Column, index: Column) -> Column:
+        return F.concat(F.array(one["bucket_value"]), nulls(place_of_filled(index + 1) - one["place"] - 1))
+
+    in_order = Window.partitionBy(*series).orderBy(own_no)
+    first = F.when(F.lag(own_no).over(in_order).isNull(), 0).otherwise(own_no)
+    last = F.coalesce(F.lead(own_no).over(in_order) - 1, chunk_of("oldest_bucket"))
+    filled = F.sort_array(F.collect_list(F.struct(place("bucket_start").alias("place"), "bucket_value")))
+    values = F.concat(nulls(place_of_filled(0) - chunk_no * chunk_length), F.flatten(F.transform("filled", up_to_next)))
+    newest = shifted("newest_bucket", -chunk_no.cast("bigint") * chunk_length * width)
     return (
-        buckets.groupBy(*series, "bucket_seconds", "newest_bucket", "oldest_bucket")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(place("bucket_start").alias("place"), "bucket_value"))).alias("filled")
-        )
-        .select(*series, "bucket_seconds", "newest_bucket", values.alias("bucket_values"))
+        buckets.repartition(*series)
+        .groupBy(*series, width, "newest_bucket", "oldest_bucket", chunk_of("bucket_start").alias("own_no"))
+        .agg(filled.alias("filled"))
+        .withColumn("chunk_no", F.sequence(first, last))
+        .withColumn("chunk_no", F.explode(chunk_no))
+        .withColumn("filled", F.when(chunk_no == own_no, F.col("filled")).otherwise(F.array()))
+        .select(*series, width, chunk_no, newest.alias("newest_bucket"), values.alias("bucket_values"))
     )
 
 
 def packed_charts(points: DataFrame, time_range: str, now: Moment, node: str | None = None) -> DataFrame:
-    """All host charts of every node, or of one, with one row per series and its values newest first."""
+    """All host charts of every node, or of one, with one row per series and chunk, values newest first."""
     window = TimeRange.parse(time_range)
     starts = window.bucket_starts(now)
     selected = _of_node(recent(of_measurement(points, *HOST_CHARTS), window.seconds, now), node)
@@ -230,18 +252,20 @@ def packed_charts(points: DataFrame, time_range: str, now: Moment, node: str | N
         F.timestamp_micros(F.lit(starts[0])).alias("oldest_bucket"),
         F.timestamp_micros(F.lit(starts[-1])).alias("newest_bucket"),
     )
-    return pack(buckets, ["node_ip", "measurement", "instance", *DEVICE_TAGS]).drop("bucket_seconds")
+    return pack(buckets, ["node_ip", "measurement", "instance", *DEVICE_TAGS]).drop("bucket_seconds", "chunk_no")
 
 
-def chart_replies(packed: DataFrame, time_range: str, now: Moment) -> DataFrame:
-    """`packed_charts` as one reply per node and measurement, holding each series with its tags, times and values."""
-    starts = reversed(TimeRange.parse(time_range).bucket_starts(now))
-    times = constant([f"{from_epoch_micros(start):%Y-%m-%dT%H:%M:%SZ}" for start in starts], "ARRAY<STRING>")
+def chart_replies(packed: DataFrame, time_range: str) -> DataFrame:
+    """`packed_charts` as one reply per node, measurement and chunk, holding each series' tags, times and values."""
+    width = TimeRange.parse(time_range).bucket_seconds
     tags = F.struct("instance", *[F.nullif(name, F.lit("")).alias(name) for name in DEVICE_TAGS])
     series = F.sort_array(F.collect_list(F.struct(tags.alias("tags"), F.col("bucket_values").alias("values"))))
-    return packed.groupBy("node_ip", "measurement").agg(
-        F.transform(series, lambda one: one.withField("times", times)).alias("series")
+    replies = packed.groupBy("node_ip", "measurement", "newest_bucket").agg(series.alias("series"))
+    times = F.transform(
+        F.col("series")[0]["values"], lambda _, age: iso_text(shifted("newest_bucket", -age.cast("bigint") * width))
     )
+    timed = F.transform("series", lambda one: one.withField("times", F.col("times")))
+    return evaluated_once(replies, "times", times).select("node_ip", "measurement", timed.alias("series"))
 
 
 def latest_values(points: DataFrame, now: Moment) -> DataFrame:

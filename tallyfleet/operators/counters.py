@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import bucket, record_time_text, shifted
 from tallyfleet.measurements import APPLICATION, HOST
+from tallyfleet.operators.configs import first_named
 from tallyfleet.operators.envelopes import envelope_body
+from tallyfleet.operators.joins import salted_join
 
 MAX_PAYLOAD_BYTES = 4096
 FLUSH_SECONDS = 10
+TRANSPORTS = ("udp", "unix")
 
 # A cast alone would also take blanks and line ends.
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -55,20 +58,20 @@ def exact_total() -> Column:
     return F.sum(F.col("amount").cast("decimal(28, 0)")).alias("total")
 
 
-def flush_sums(parsed: DataFrame, sender: Sequence[str], seconds: int = FLUSH_SECONDS) -> DataFrame:
-    """Each sender's `total` and `datagram_count` per key and window, stamped with the window's end."""
+def flush_sums(parsed: DataFrame, sender: Sequence[str], seconds: int = FLUSH_SECONDS, **more: Column) -> DataFrame:
+    """Each sender's `total`, `datagram_count` and `more` aggregates per key and window, stamped with its end."""
     flush_time = shifted(bucket("received_at", seconds), seconds).alias("flush_time")
     return (
         accepted(parsed)
         .groupBy(*sender, "counter_key", flush_time)
-        .agg(exact_total(), F.count("*").alias("datagram_count"))
+        .agg(exact_total(), F.count("*").alias("datagram_count"), *_named(more))
     )
 
 
-def application_envelopes(sums: DataFrame, sender: Sequence[str]) -> DataFrame:
-    """One envelope per sender and flush, with one record per key. `sums` also has node_ip and node_name."""
+def application_envelopes(sums: DataFrame, sender: Sequence[str], **more: Column) -> DataFrame:
+    """One envelope per sender and flush, with a record per key and `more` aggregates. `sums` also names the host."""
     flushes = sums.groupBy(*dict.fromkeys([*sender, *HOST]), "flush_time").agg(
-        F.sort_array(F.collect_list(F.struct("counter_key", "total"))).alias("counters")
+        F.sort_array(F.collect_list(F.struct("counter_key", "total"))).alias("counters"), *_named(more)
     )
     records = F.transform(
         "counters",
@@ -84,4 +87,34 @@ def application_envelopes(sums: DataFrame, sender: Sequence[str]) -> DataFrame:
         F.lit(APPLICATION.name).alias("measurement"),
         F.size("counters").alias("record_count"),
         envelope_body(F.lit(APPLICATION.name), records).alias("body"),
+        *more,
     )
+
+
+def hear_lines(lines: DataFrame, configs: DataFrame) -> DataFrame:
+    """Parse payloads as their agents would. `status` is the first of no_config, not_listening, rejected and ok."""
+    settings = first_named("active_inputs", APPLICATION.name)["settings"]
+    listening = F.array(*[F.when(settings[f"{name}_address"].isNotNull(), name) for name in TRANSPORTS])
+    agents = configs.where("readable").select("agent_id", F.array_compact(listening).alias("transports"))
+    status = (
+        F.when(F.isnull("transports"), "no_config")
+        .when(~F.array_contains("transports", F.col("transport")), "not_listening")
+        .when(F.col("status") != "ok", "rejected")
+        .otherwise("ok")
+    )
+    joined = salted_join(lines, agents, ["agent_id"], by=["payload"], how="left")
+    return parse_datagrams(joined).withColumn("status", status).drop("transports")
+
+
+def line_account(heard: DataFrame) -> DataFrame:
+    """The lines of each agent and transport by status, and for those that count, by key and with their total."""
+    ok = F.col("status") == "ok"
+    return (
+        heard.withColumn("amount", F.when(ok, F.col("amount")))
+        .groupBy("agent_id", "transport", "status", F.when(ok, F.col("counter_key")).otherwise("").alias("counter_key"))
+        .agg(F.count("*").alias("line_count"), exact_total())
+    )
+
+
+def _named(aggregates: dict[str, Column]) -> list[Column]:
+    return [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -3,18 +3,19 @@
 Both iterate, and both write each pass to the shared folder, so a lost executor costs one pass at most.
 """
 
-from itertools import count
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfleet.operators.joins import salted_join
-from tallyfleet.sources.folders import materialize, new_folder
-from tallyfleet.sources.tables import AppendTable
+from tallyfleet.operators.joins import salted_join, shuffle_join, spread_join
+from tallyfleet.session import run_together
+from tallyfleet.sources.folders import materialize
 
-_STEPS_PER_PASS = 8
-_LANES = 8
-_OWN_LANE = -1
+_STEPS_PER_PASS = 2
+
+# A vertex gets shortcuts of a length only if it needs no more than this many.
+_MOST_SHORTCUTS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("vertex")
         .agg(F.min(ranked("neighbour"))["name"].alias("target"))
     )
-    merges = salted_join(lowest, lowest.toDF("target", "beyond"), ["target"], by=["vertex"]).select(
+    merges = spread_join(lowest, lowest.toDF("target", "beyond"), ["target"], by=["vertex"]).select(
         "vertex", F.least(ranked("target"), ranked("beyond"))["name"].alias("target")
     )
     return _followed(merges, merges)
@@ -59,43 +60,53 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
     """Two vertex-to-target maps applied one after the other."""
-    joined = salted_join(first, second.toDF("target", "beyond"), ["target"], by=["vertex"], how="left")
+    joined = spread_join(first, second.toDF("target", "beyond"), ["target"], by=["vertex"], how="left")
     return joined.selectExpr("vertex", "coalesce(beyond, target) AS target")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `vertex` that a source reaches: its `distance` in edges and the least `source` at that distance.
 
-    `sources` has a column vertex. The search spreads from all of them at once. It carries only its two
-    newest layers from pass to pass, since an undirected edge never leads further back.
+    `sources` has a column vertex. Every vertex whose label has improved offers it along its moves, until none
+    improves. The moves are the edges and, wherever the graph is thin, shortcuts that double in length with every
+    pass. A shortcut stands for a real path, so labels stay exact, and a chain takes a logarithmic number of passes.
     """
-    # A hub's edges are salted over lanes. A loop on every vertex lets one join both keep and spread labels.
-    moves = materialize(
-        edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, next)")
-        .distinct()
-        .withColumn("lane", F.expr(f"if(vertex = next, {_OWN_LANE}, pmod(hash(next), {_LANES}))"))
-    )
-    spark = edges.sparkSession
-    wave = sources.selectExpr("vertex", "0 AS age", "vertex AS source")
-    reached = AppendTable(spark, new_folder(spark, "scratch"), wave.withColumn("distance", F.col("age")).schema)
-    for pass_no in count(1):
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, next)").distinct()
+    moves = longest = materialize(both_ways.withColumn("length", F.lit(1)))
+    labels = sources.selectExpr("vertex", "0 AS distance", "vertex AS source", "true AS improved")
+    while True:
         for _ in range(_STEPS_PER_PASS):
-            wave = _spread(wave, moves)
-        new = wave if pass_no == 1 else wave.where(F.col("age") < _STEPS_PER_PASS)
-        found = reached.append(new.withColumn("distance", pass_no * _STEPS_PER_PASS - F.col("age")), pass_no)
-        if found.where("age = 0").isEmpty():
-            return reached.read().select("vertex", "distance", "source")
-        wave = found.where("age <= 1")
-
-
-def _spread(wave: DataFrame, moves: DataFrame) -> DataFrame:
-    """One step: the vertices of age 0 pass their source on, and all that were reached before grow older."""
-    lanes = f"explode(sequence({_OWN_LANE}, if(age = 0, {_LANES - 1}, {_OWN_LANE}))) AS lane"
-    offer = F.expr(f"struct(if(lane = {_OWN_LANE}, -age - 1, 0) AS youth, source)")
-    return (
-        wave.selectExpr("*", lanes)
-        .join(moves, ["vertex", "lane"])
-        .groupBy("next")
-        .agg(F.min(offer).alias("best"))
-        .selectExpr("next AS vertex", "-best.youth AS age", "best.source")
+            labels = _relaxed(labels, moves)
+        labels, longest = run_together(
+            edges.sparkSession, partial(materialize, labels), partial(_doubled, longest, moves)
+        )
+        if labels.where("improved").isEmpty():
+            return labels.drop("improved")
+        moves = moves if longest is None else moves.unionByName(longest)
+
+
+def _relaxed(labels: DataFrame, moves: DataFrame) -> DataFrame:
+    """One step: each vertex takes the best of its own label and those offered to it."""
+    offers = salted_join(moves, labels.where("improved"), ["vertex"], by=["next"]).selectExpr(
+        "next AS vertex", "distance + length AS distance", "source", "improved"
     )
+    own, best = labels.withColumn("improved", F.lit(False)), F.min(F.struct("distance", "source", "improved"))
+    return own.unionByName(offers).groupBy("vertex").agg(best.alias("best")).select("vertex", "best.*")
+
+
+def _doubled(longest: DataFrame | None, moves: DataFrame) -> DataFrame | None:
+    """Two of the longest moves in a row, where no known move has the same ends; None once there are no more."""
+    if longest is None:
+        return None
+    thin = _of_thin_vertices(longest)
+    joined = shuffle_join(thin.toDF("vertex", "middle", "length"), thin.toDF("middle", "next", "more"), ["middle"])
+    paths = joined.where("vertex != next").selectExpr("vertex", "next", "length + more AS length").distinct()
+    shortcuts = materialize(_of_thin_vertices(shuffle_join(paths, moves, ["vertex", "next"], "left_anti")))
+    return None if shortcuts.isEmpty() else shortcuts
+
+
+def _of_thin_vertices(moves: DataFrame) -> DataFrame:
+    """The moves of the vertices that have few. The limit on the rank trims a hub's moves before they are shuffled."""
+    own = Window.partitionBy("vertex")
+    ranked = moves.withColumn("rank", F.row_number().over(own.orderBy("next"))).where(f"rank <= {_MOST_SHORTCUTS + 1}")
+    return ranked.withColumn("rank", F.max("rank").over(own)).where(f"rank <= {_MOST_SHORTCUTS}").drop("rank")

@@ -15,7 +15,7 @@ from tallyfleet.functions.clock import (
 )
 from tallyfleet.functions.text import non_empty, present
 from tallyfleet.measurements import HOST
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import spread_join
 from tallyfleet.operators.ordered import Timeline, time_slices
 from tallyfleet.operators.points import WRITE_ORDER, heartbeats, idle_shares, tag, up_to
 from tallyfleet.sources.folders import materialize
@@ -109,7 +109,7 @@ def identity_conflicts(points: DataFrame) -> DataFrame:
         )
     )
     contested = hosts.groupBy("node_ip").agg(F.count("*").alias("name_count")).where("name_count > 1")
-    joined = salted_join(hosts, contested, ["node_ip"], by=["node_name"])
+    joined = spread_join(hosts, contested, ["node_ip"], by=["node_name"])
     return joined.select(*HOST, "name_count", "first_seen", "last_seen", "shared_minutes")
 
 

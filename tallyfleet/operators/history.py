@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.catalog import NAME_COLUMNS, PAIR, catalog_deletes, mapping_rows, node_rows
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import prefiltered, spread_join
 from tallyfleet.operators.ordered import as_of, running_max
 from tallyfleet.operators.points import counter_sightings, heartbeats
 from tallyfleet.operators.replay import Replay
@@ -83,10 +83,18 @@ class CatalogHistory:
         moments = requests.select("request_id", F.col("requested_at").alias("at"), F.lit(ALL).alias(self.name))
         wiped = as_of(moments, self.wipes.withColumn("event", F.col("at")), [self.name], "at")
         asked = wiped.selectExpr("request_id", "at", "event AS wiped_at")
-        probes = materialize(salted_join(candidates, asked, ["request_id"], by=[self.name]))
-        found = self._existing(as_of(probes, self.changes, [self.name], "at"))
+        probes = materialize(spread_join(candidates, asked, ["request_id"], by=[self.name]))
+        found = self._existing(as_of(probes, self._changes_seen_by(probes), [self.name], "at"))
         return found.select("request_id", "event.row.*", *candidates.drop("request_id", self.name).columns)
 
+    def _changes_seen_by(self, probes: DataFrame) -> DataFrame:
+        """Of the names asked for, the changes between the first and last probe, and the last change before those."""
+        limits = probes.agg(*[F.unix_micros(limit("at")) for limit in (F.min, F.max)]).first()
+        first, last = (F.timestamp_micros(F.lit(limit).cast("bigint")) for limit in limits)
+        asked = prefiltered(self.changes, probes, [self.name])
+        before = asked.where(F.col("at") < first).groupBy(self.name).agg(F.max("event").alias("event"))
+        return asked.where(F.col("at").between(first, last)).unionByName(before.select("*", "event.at"))
+
     @cached_property
     def _last_changes(self) -> DataFrame:
         return materialize(self.changes.groupBy(self.name).agg(F.max("event").alias("event")))
@@ -110,11 +118,11 @@ def mappings_at_request_time(requests: DataFrame, history: DataFrame) -> DataFra
 
 
 def tree_at_request_time(requests: DataFrame, replayed: Replay, timed_commands: DataFrame) -> DataFrame:
-    """The answers to tree lookups from the tree as it was when each call came; instances are distinct and sorted."""
-    members = replayed.memberships().drop("spell_no").withColumn("entity", F.lit("module"))
-    spells = materialize(replayed.lifetimes().unionByName(members, allowMissingColumns=True))
+    """The answers to tree lookups from the tree as it was when each call came; order and repeats are kept."""
+    spells = materialize(replayed.lifetimes().unionByName(replayed.placements(), allowMissingColumns=True))
     candidates = answer_tree_lookups(requests, spells.select(*ENTRY).distinct(), kept=["requested_at"])
-    instances = F.when(F.col("entity") == "module", F.sort_array(F.collect_list("instance")))
+    placed = F.sort_array(F.collect_list(F.when(F.isnotnull("instance"), F.struct("place", "instance"))))
+    instances = F.when(F.col("entity") == "module", placed["instance"])
     return (
         join_valid_at(candidates, in_time(spells, timed_commands), ENTRY, "requested_at")
         .groupBy("request_id", *ENTRY)

@@ -1,17 +1,24 @@
-"""Equi-joins for keys that may be hot or null."""
+"""Equi-joins for keys that may be hot or null.
 
+None of them broadcasts a side on the strength of the optimizer's estimate, which means nothing once JSON has been
+parsed or arrays exploded. The only broadcast here is a bitmap of fixed size.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.session import will_be_broadcast
+from tallyfleet.session import shuffle_partitions
+
+# 2 MB of bits.
+_BITMAP_WORDS = 2**18
 
-# A power of two.
-SALTS = 8
 
-# 16 MB of 8-byte hashes.
-_BROADCAST_KEYS = 2_000_000
+def lanes(rows: DataFrame) -> int:
+    """Over how many tasks to deal a key whose partner rows must go to them all: 3 of 8 partitions, 100 of 10,000."""
+    return math.isqrt(shuffle_partitions(rows) - 1) + 1
 
 
 def salted_join(
@@ -19,20 +26,30 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of `many`, whose columns `by` vary within a key.
 
-    If `few` is within the session's broadcast threshold, Spark does not shuffle `many` at all. Beyond it, a hot key
-    is split eight ways outright. The salt also gives both sides a shuffle of their own, without which adaptive
-    execution cannot split the key further: it leaves a join alone if a side was aggregated by the join key.
+    Every key is split into lanes, and `few`, which should be far smaller, is copied to each. The salt also gives
+    both sides a shuffle of their own, without which adaptive execution cannot split the key further.
+    """
+    salted = many.withColumn("salt", F.pmod(F.hash(*by), F.lit(lanes(many))))
+    repeated = few.selectExpr("*", f"explode(sequence(0, {lanes(many) - 1})) AS salt")
+    return shuffle_join(salted, repeated, [*keys, "salt"], how).drop("salt")
+
+
+def spread_join(
+    many: DataFrame, other: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `salted_join`, for when `other` is too large to multiply and `many` can be read twice with the same result.
+
+    A key is dealt over all shuffle partitions, and its partner rows are copied only to those where it has rows.
     """
-    if will_be_broadcast(few):
-        return many.join(few, list(keys), how)
-    salted = many.withColumn("salt", F.hash(*by).bitwiseAND(SALTS - 1))
-    repeated = few.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+    salted = many.withColumn("salt", F.pmod(F.hash(*by), F.lit(shuffle_partitions(many))))
+    used = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"))
+    repeated = shuffle_join(other, used, keys).withColumn("salt", F.explode("salt"))
+    return shuffle_join(salted, repeated, [*keys, "salt"], how).drop("salt")
 
 
-def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of exploded rows. Spark sizes those as they were before, so it must not broadcast them."""
-    return left.hint("merge").join(right, list(keys))
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join, for sides whose size Spark cannot tell."""
+    return left.hint("merge").join(right, list(keys), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -42,12 +59,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop("join_key")
 
 
-def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = _BROADCAST_KEYS) -> DataFrame:
-    """Drop, without a shuffle, rows whose key is not in `wanted`; some or all such rows may stay.
+def with_maybe_wanted(rows: DataFrame, wanted: DataFrame, *choices: Sequence[Column | str]) -> DataFrame:
+    """Add, without a shuffle, `maybe_wanted`: true if any choice of values is a row of `wanted`, and seldom otherwise.
 
-    This only spares work ahead of an exact join. It is skipped when `wanted` has over `limit` rows.
+    The rows of `wanted` are hashed into a bitmap, which only gives more false alarms as they grow into millions.
     """
-    if wanted.count() > limit:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+    def word(values: Sequence[Column | str]) -> Column:
+        return F.shiftright(F.xxhash64(*values), 6).bitwiseAND(_BITMAP_WORDS - 1)
+
+    def bit(values: Sequence[Column | str]) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(*values).bitwiseAND(63).cast("int"))
+
+    bitmap = wanted.groupBy(word(wanted.columns).alias("word")).agg(F.bit_or(bit(wanted.columns)).alias("word_bits"))
+    rows = rows.withColumn("maybe_wanted", F.lit(False))
+    for values in choices:
+        is_set = F.zeroifnull("word_bits").bitwiseAND(bit(values)) != 0
+        joined = rows.join(F.broadcast(bitmap), word(values) == F.col("word"), "left")
+        rows = joined.withColumn("maybe_wanted", F.col("maybe_wanted") | is_set).drop("word", "word_bits")
+    return rows
+
+
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows whose key is not in `wanted`. Some may stay, so an exact join must follow."""
+    return with_maybe_wanted(rows, wanted.select(*keys), keys).where("maybe_wanted").drop("maybe_wanted")

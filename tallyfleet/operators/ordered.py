@@ -22,13 +22,11 @@ SLICE = "slice_key"
 class Timeline:
     """The rows of each key in the order of the `order` columns. Key and slice columns must not be null.
 
-    When `sliced`, the rows carry a column `slice_key` that never decreases along that order. Leave it off
-    only where the size of a key is known to be small.
+    The rows carry a column `slice_key` that never decreases along that order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool = True
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the nearest non-null value among the earlier rows of the key."""
@@ -41,8 +39,6 @@ class Timeline:
     def running_total(self, rows: DataFrame, weight: str, name: str) -> DataFrame:
         """Add the sum of column `weight` over this row and the earlier rows of the key."""
         totals = rows.withColumn(name, F.sum(weight).over(_up_to(0, self._group, self.order)))
-        if not self.sliced:
-            return totals
         earlier = F.sum(F.sum(weight)).over(_up_to(-1, self.keys, [SLICE]))
         offsets = rows.groupBy(*self._group).agg(F.zeroifnull(earlier).alias("slice_offset"))
         joined = totals.join(offsets, self._group)
@@ -59,7 +55,7 @@ class Timeline:
         """
         current, earlier = F.col("state"), F.col("earlier_state")
         in_slice = Window.partitionBy(*self._group)
-        begins = earlier.isNotNull() & starts(earlier, current) if self.sliced else starts(earlier, current)
+        begins = earlier.isNotNull() & starts(earlier, current)
         pieces = (
             rows.withColumn("state", state)
             .withColumn("earlier_state", F.lag(current).over(in_slice.orderBy(*self.order)))
@@ -72,18 +68,15 @@ class Timeline:
             )
             .withColumn("next_state", F.lead("first_state").over(in_slice.orderBy("run_no")))
         )
-        pieces = self._stitched(pieces, starts) if self.sliced else pieces
-        return pieces.select(*self.keys, "run_no", "next_state", *partials)
+        return self._stitched(pieces, starts).select(*self.keys, "run_no", "next_state", *partials)
 
     @property
     def _group(self) -> list[str]:
-        return [*self.keys, SLICE] if self.sliced else list(self.keys)
+        return [*self.keys, SLICE]
 
     def _nearest(self, rows: DataFrame, values: dict[str, Column], direction: Callable, pick: Callable) -> DataFrame:
         inside = _up_to(-1, self._group, [direction(name) for name in self.order])
         found = rows.withColumns({name: F.last(value, True).over(inside) for name, value in values.items()})
-        if not self.sliced:
-            return found
         across = _up_to(-1, self.keys, [direction(SLICE)])
         closing = {
             name: pick(value, F.when(value.isNotNull(), F.struct(*self.order))) for name, value in values.items()

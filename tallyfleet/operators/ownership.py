@@ -12,12 +12,12 @@ from tallyfleet.measurements import APPLICATION
 from tallyfleet.operators.catalog import PAIR
 from tallyfleet.operators.charts import Fill, chart
 from tallyfleet.operators.health import SILENCE_SECONDS
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import salted_join, spread_join
 from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.points import idle_shares, of_measurement, recent
 from tallyfleet.operators.reach import summarise_reach
 from tallyfleet.operators.spans import aggregate_spans
-from tallyfleet.operators.tree import ENTRY, PATH, at_every_level, holdings, modules
+from tallyfleet.operators.tree import ENTRY, PATH, at_every_level, holdings, modules, orphans
 from tallyfleet.sources.folders import materialize
 
 MOVING_WINDOW_MINUTES = 5
@@ -43,8 +43,7 @@ def daily_rollup(entries: DataFrame, points: DataFrame) -> DataFrame:
         .agg(F.sum("point_value").alias("sum_value"))
     )
     totals = (
-        summed(daily.drop("node_ip"), ["instance", "ingest_date"])
-        .join(owned, "instance")
+        spread_join(owned, summed(daily.drop("node_ip"), ["instance", "ingest_date"]), ["instance"], by=ENTRY)
         .groupBy(*ENTRY, "ingest_date")
         .agg(F.sum("sum_value").alias("sum_value"), F.count("*").alias("instance_count"))
     )
@@ -105,9 +104,9 @@ def outage_impact(entries: DataFrame, mapping: DataFrame, points: DataFrame, now
     """For each module, how many of its nodes are silent and how many of its instances have no live node left."""
     beats = recent(of_measurement(points, "node"), SILENCE_SECONDS, now)
     alive = beats.select("node_ip", F.lit(1.0).alias("value")).distinct()
-    judged = salted_join(mapping, alive, ["node_ip"], by=["instance"], how="left")
+    judged = spread_join(mapping, alive, ["node_ip"], by=["instance"], how="left")
     dark = judged.groupBy("instance").agg(F.count("value").alias("live_nodes")).where("live_nodes = 0")
-    held_dark = salted_join(holdings(entries), dark, ["instance"], by=PATH)
+    held_dark = spread_join(holdings(entries), dark, ["instance"], by=PATH)
     dark_counts = held_dark.groupBy(*PATH).agg(F.count("*").alias("dark_instances"))
     status = """
         CASE WHEN node_count IS NULL THEN 'unmapped' WHEN value_count = 0 THEN 'down'
@@ -124,6 +123,22 @@ def outage_impact(entries: DataFrame, mapping: DataFrame, points: DataFrame, now
     )
 
 
+def module_hosts(entries: DataFrame, mapping: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each module's nodes, with how many of its instances they run and what the catalogue knows of them.
+
+    A module without nodes has one row with an empty address. `is_orphan` tells if its project or service is gone.
+    """
+    reached = spread_join(mapping.select(*PAIR), holdings(entries), ["instance"], by=["node_ip"])
+    reached = materialize(reached.groupBy(*PATH, "node_ip").agg(F.count("*").alias("instance_count")))
+    idle = modules(entries).join(reached.select(*PATH).distinct(), list(PATH), "left_anti")
+    rows = reached.unionByName(idle.selectExpr(*PATH, "'' AS node_ip", "0L AS instance_count"))
+    orphaned = modules(orphans(entries)).selectExpr(*PATH, "true AS is_orphan")
+    described = ["node_name", "os", "os_release", "platform", "ncpus", "last_seen"]
+    rows = salted_join(rows, orphaned, PATH, by=["node_ip"], how="left")
+    rows = salted_join(rows, nodes.selectExpr("*", "true AS node_known"), ["node_ip"], by=PATH, how="left")
+    return rows.select(*PATH, "node_ip", "instance_count", "node_known", *described, "is_orphan").fillna(False)
+
+
 def coverage(points: DataFrame, instances: DataFrame, mapping: DataFrame, entries: DataFrame) -> DataFrame:
     """For every counter name known anywhere: what the catalogue, the mapping, the tree and the store say of it."""
     mentions = of_measurement(points, APPLICATION.name).select("instance", "ingest_time")

@@ -1,18 +1,19 @@
 """The selections and partial aggregates that most jobs on the points table start from."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import Moment, as_utc, earlier, instant, shifted
-from tallyfleet.functions.text import any_of, non_empty, or_empty, present
+from tallyfleet.functions.clock import Moment, as_utc, earlier, epoch_micros, from_epoch_micros, instant
+from tallyfleet.functions.text import non_empty, or_empty, present
 from tallyfleet.measurements import DEVICE_TAGS, MEASUREMENTS, charts_using
 
 SERIES = ("measurement", "node_ip", "instance", *DEVICE_TAGS)
 WRITE_ORDER = ("ingest_time", "point_id")
 
+_CALENDAR = epoch_micros("0001-01-01T00:00:00"), epoch_micros("9999-12-31T23:59:59.999999")
+
 
 def of_measurement(points: DataFrame, *names: str) -> DataFrame:
     """The points of these measurements."""
@@ -52,13 +53,12 @@ def recent(points: DataFrame, seconds: int, now: Moment, clock: str = "ingest_ti
     return up_to(points, now, clock).where(F.col(clock) > instant(start))
 
 
-def in_buckets(points: DataFrame, starts: Sequence[datetime], seconds: int) -> DataFrame:
-    """The points written in a few buckets, none of which crosses midnight. Other day folders are skipped."""
-    if "ingest_date" in points.columns:
-        points = points.where(F.col("ingest_date").isin([start.date() for start in starts]))
-    time = F.col("ingest_time")
-    inside = [(time >= instant(start)) & (time < shifted(instant(start), seconds)) for start in starts]
-    return points.where(any_of(*inside))
+def written_between(points: DataFrame, first_us: int, last_us: int) -> Column:
+    """Whether ingest_time is within these microseconds, in a form that skips day folders and parts of files."""
+    first, last = (from_epoch_micros(min(max(limit, _CALENDAR[0]), _CALENDAR[1])) for limit in (first_us, last_us))
+    within = F.col("ingest_time").between(instant(first), instant(last))
+    on_those_days = F.col("ingest_date").between(first.date(), last.date())
+    return within & on_those_days if "ingest_date" in points.columns else within
 
 
 def tag(name: str) -> Column:
@@ -71,12 +71,12 @@ def device_tags() -> list[Column]:
     return [or_empty(tag(name)).alias(name) for name in DEVICE_TAGS]
 
 
-def chart_tags() -> list[Column]:
+def chart_tags(read: Callable[[str], Column] = tag) -> list[Column]:
     """Like `device_tags`, but also empty where the measurement's chart is not split by that tag."""
 
     def where_charted(name: str) -> Column:
         split_by_it = [measurement.name for measurement in MEASUREMENTS.values() if name in measurement.chart_tags]
-        return F.when(F.col("measurement").isin(split_by_it), tag(name))
+        return F.when(F.col("measurement").isin(split_by_it), read(name))
 
     return [or_empty(where_charted(name)).alias(name) for name in DEVICE_TAGS]
 

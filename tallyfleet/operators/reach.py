@@ -1,20 +1,22 @@
 """Counting the distinct nodes that an owner reaches through its instances.
 
-Joining owners to nodes through an instance that very many owners hold and very many nodes report would
-produce all pairs of the two. Such hub instances get one bit each, and the nodes behind a combination of hubs
-are summarised once for all owners that share the combination. The other instances take the plain join.
+Joining owners to nodes through an instance that very many owners hold and very many nodes report would produce all
+pairs of the two. So owners are grouped by their set of such hub instances, and nodes likewise; the nodes of a set
+are summarised once, and only sets meet sets. Every other instance has few rows on one side, and takes the plain join.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.maps import constant
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.functions.text import present
+from tallyfleet.operators.joins import shuffle_join, spread_join
+from tallyfleet.session import run_together
+from tallyfleet.sources.folders import materialize
 
 HUB_DEGREE = 32
-_HUB_BITS = 63
+_ROWS_PER_LANE = 20_000
 
 
 def summarise_reach(
@@ -31,12 +33,27 @@ def summarise_reach(
     node_ip and the `by` columns. `node_values` gives some nodes a `value`. Each node counts once per owner.
     """
     member = ["node_ip", *by]
+    ends = _with_degrees(holdings.select(*owner, "instance"), links.select(*member, "instance"))
+    is_hub = F.least("owners", "members") > hub_degree
+    # Two independent sums of hashes name a set of any size.
+    hub_set = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "instance")) for seed in (1, 2)]).alias("hub_set")
+    sets, pairs = run_together(
+        holdings.sparkSession,
+        lambda: materialize(ends.where(is_hub).groupBy("is_owner", *owner, *member).agg(hub_set)),
+        lambda: materialize(_pairs(ends.where(~is_hub), owner, member)),
+    )
+    owner_sets = sets.where("is_owner").select(*owner, F.col("hub_set").alias("owner_set"))
+    member_sets = sets.where("NOT is_owner").select(*member, F.col("hub_set").alias("member_set"))
+
+    def hubs_of(holders: DataFrame, names: Sequence[str], name: str) -> DataFrame:
+        examples = holders.groupBy(name).agg(F.min(F.struct(*names)).alias("example")).select(name, "example.*")
+        return shuffle_join(ends.where(is_hub), examples, names).select(name, "instance")
 
     def summary(reached: DataFrame, keys: Sequence[str]) -> DataFrame:
         if node_values is None:
             valued = reached.withColumn("value", F.lit(None).cast("double"))
         else:
-            valued = salted_join(reached, node_values, ["node_ip"], by=keys, how="left")
+            valued = spread_join(reached, node_values, ["node_ip"], by=keys, how="left")
         return valued.groupBy(*keys, *by).agg(
             F.count("*").alias("node_count"),
             F.count("value").alias("value_count"),
@@ -44,47 +61,41 @@ def summarise_reach(
             F.max("value").alias("value_max"),
         )
 
-    hubs = _hubs(holdings, links, hub_degree)
-    if not hubs:
-        return summary(holdings.join(links, "instance").select(*owner, *member).distinct(), owner)
-
-    bits = constant({instance: 1 << place for place, instance in enumerate(hubs)}, "MAP<STRING, BIGINT>")
-    bit, is_hub = bits[F.col("instance")], F.col("instance").isin(hubs)
-    owner_hubs = holdings.where(is_hub).groupBy(*owner).agg(F.bit_or(bit).alias("owner_hubs"))
-    member_hubs = links.where(is_hub).groupBy(*member).agg(F.bit_or(bit).alias("member_hubs"))
-    behind_hubs = (
-        owner_hubs.select("owner_hubs")
-        .distinct()
-        .select("owner_hubs", F.explode(bits).alias("instance", "bit"))
-        .where("owner_hubs & bit != 0")
-        .join(links.where(is_hub), "instance")
-        .select("owner_hubs", *member)
-        .distinct()
-    )
-    others = holdings.where(~is_hub).join(links, "instance").select(*owner, *member).distinct()
-    others = salted_join(others, owner_hubs, owner, by=member, how="left")
-    others = salted_join(others, member_hubs, member, by=owner, how="left")
-    beside_hubs = others.where("coalesce(owner_hubs & member_hubs, 0) = 0")
-    shared = owner_hubs.join(summary(behind_hubs, ["owner_hubs"]), "owner_hubs").drop("owner_hubs")
-    return (
-        summary(beside_hubs, owner)
-        .unionByName(shared)
-        .groupBy(*owner, *by)
-        .agg(
-            *[F.sum(name).alias(name) for name in ("node_count", "value_count", "value_sum")],
-            F.max("value_max").alias("value_max"),
-        )
-    )
+    member_hubs, owner_hubs = hubs_of(member_sets, member, "member_set"), hubs_of(owner_sets, owner, "owner_set")
+    meeting = spread_join(member_hubs, owner_hubs, ["instance"], by=["member_set"]).drop("instance").distinct()
+    direct = summary(spread_join(pairs, member_sets, member, by=owner, how="left"), [*owner, "member_set"])
+    meeting, direct = run_together(holdings.sparkSession, lambda: materialize(meeting), lambda: materialize(direct))
 
+    of_sets = spread_join(meeting, summary(member_sets, ["member_set"]), ["member_set"], by=["owner_set"])
+    behind_hubs = spread_join(owner_sets, of_sets.groupBy("owner_set", *by).agg(*_merged()), ["owner_set"], by=owner)
+    direct = spread_join(direct, owner_sets, owner, by=["member_set", *by], how="left")
+    # Pairs without a hub on one side would all share a null key, so they stay out of the join.
+    both = ["owner_set", "member_set"]
+    has_hubs = present(*both)
+    beside_hubs = shuffle_join(direct.where(has_hubs), meeting, both, "left_anti").unionByName(direct.where(~has_hubs))
+    return beside_hubs.drop("member_set").unionByName(behind_hubs).groupBy(*owner, *by).agg(*_merged())
 
-def _hubs(holdings: DataFrame, links: DataFrame, hub_degree: int) -> list[str]:
-    """The instances with over `hub_degree` owners and links that would make the most pairs, one per bit."""
-    sides = holdings.selectExpr("instance", "1 AS owners", "0 AS links").union(links.selectExpr("instance", "0", "1"))
-    busiest = (
-        sides.groupBy("instance")
-        .agg(F.sum("owners").alias("owners"), F.sum("links").alias("links"))
-        .where(F.least("owners", "links") > hub_degree)
-        .orderBy(F.desc(F.col("owners").cast("double") * F.col("links")), "instance")
-        .limit(_HUB_BITS)
+
+def _with_degrees(holdings: DataFrame, links: DataFrame) -> DataFrame:
+    """Both tables as one, told apart by `is_owner`, with the instance's numbers of `owners` and `members`."""
+    ends = holdings.withColumn("is_owner", F.lit(True)).unionByName(
+        links.withColumn("is_owner", F.lit(False)), allowMissingColumns=True
     )
-    return [row.instance for row in busiest.collect()]
+    is_owner = F.col("is_owner")
+    degrees = ends.groupBy("instance").agg(F.count_if(is_owner).alias("owners"), F.count_if(~is_owner).alias("members"))
+    return materialize(spread_join(ends, degrees, ["instance"], by=ends.columns))
+
+
+def _pairs(ends: DataFrame, owner: Sequence[str], member: Sequence[str]) -> DataFrame:
+    """The distinct owners and members that share an instance. Its longer side is dealt over lanes by its length."""
+    n_lanes = F.ceil(F.greatest("owners", "members") / _ROWS_PER_LANE)
+    is_longer = F.col("is_owner") == (F.col("owners") > F.col("members"))
+    own_lane, all_lanes = F.array(F.pmod(F.xxhash64(*owner, *member), n_lanes)), F.sequence(F.lit(0), n_lanes - 1)
+    dealt = ends.withColumn("lane", F.explode(F.when(is_longer, own_lane).otherwise(all_lanes)))
+    owners, members = dealt.where("is_owner").drop(*member), dealt.where("NOT is_owner").drop(*owner)
+    return shuffle_join(owners, members, ["instance", "lane"]).select(*owner, *member).distinct()
+
+
+def _merged() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("node_count", "value_count", "value_sum")]
+    return [*sums, F.max("value_max").alias("value_max")]

@@ -5,10 +5,9 @@ depend on whether the upsert is accepted, so it is found first, for all upserts
 exists at some moment is then a lookup of its latest accepted upsert. Three such lookups settle the projects,
 the services and the modules in turn. A module's instances follow from the accepted calls by aggregation.
 
-A large log is cut into slices of seq, so a busy project or module is spread over many tasks.
+The log is cut into slices of seq, so a busy project or module is spread over many tasks.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.maps import constant
 from tallyfleet.functions.text import any_of, or_empty, present
-from tallyfleet.operators.joins import prefiltered, salted_join
+from tallyfleet.operators.joins import prefiltered, spread_join
 from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.ordered import SLICE, Timeline, slice_by_cuts
 from tallyfleet.operators.tree import ENTRY, PATH, at_every_level, modules, path_of_entity
 from tallyfleet.operators.wildcards import ALL, as_scopes, scope_columns, with_scopes
+from tallyfleet.session import shuffle_partitions
 from tallyfleet.sources.folders import materialize
 
 # Stored entries count as upserts before every call, and what no delete removes lives until after every call.
@@ -29,7 +29,6 @@ ORIGIN = -(2**63)
 FOREVER = 2**63 - 1
 
 ROWS_PER_SLICE = 200_000
-_MAX_SLICES = 8192
 
 _EDITS = ("add_instances", "remove_instances")
 _RESETS = ("upsert", "set")
@@ -37,35 +36,23 @@ _RESETS = ("upsert", "set")
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the log is cut into slices of seq. A log that one task can hold has no cuts."""
+    """Where the log is cut into slices of seq."""
 
     cuts: Sequence[int]
 
     @classmethod
     def for_log(cls, log: DataFrame, rows_per_slice: int) -> "Slicing":
         """Cuts at quantiles of the calls' seq, which may have gaps of any size."""
-        slices = min(math.ceil(log.count() / rows_per_slice), _MAX_SLICES)
-        if slices <= 1:
-            return cls([])
+        slices = shuffle_partitions(log) + 1 + log.count() // rows_per_slice
         shares = constant([part / slices for part in range(1, slices)], "ARRAY<DOUBLE>")
         (cuts,) = log.where(F.col("seq") != ORIGIN).agg(F.percentile_approx("seq", shares, 20 * slices)).first()
         return cls(cuts or range(1, slices))
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice. Stored entries share one seq, so they are dealt to slices ahead of the calls'."""
-        if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
         seq, dealt = F.col("seq"), -1 - F.pmod(F.hash(*PATH), F.lit(len(self.cuts) + 1))
         return rows.withColumn(SLICE, F.when(seq == ORIGIN, dealt).otherwise(slice_by_cuts(seq, self.cuts)))
 
-    def timeline(self, keys: Sequence[str]) -> Timeline:
-        """The rows of each key in seq order."""
-        return Timeline(keys, ["seq"], sliced=bool(self.cuts))
-
-    def pinned(self, rows: DataFrame) -> DataFrame:
-        """Rows for the next lookup. A sliced lookup reads them twice, which would double with every lookup."""
-        return materialize(rows) if self.cuts else rows
-
 
 @dataclass(frozen=True)
 class Replay:
@@ -87,7 +74,7 @@ class Replay:
         lasting = self._accepted().where(F.col("alive_until") == FOREVER)
         entries = lasting.where(F.col("op").isin(*_RESETS)).groupBy(*ENTRY).agg(F.max("seq").alias("reset_seq"))
         resets = modules(entries)
-        since_reset = salted_join(modules(lasting), resets, ENTRY, by=["seq"]).where("seq >= reset_seq")
+        since_reset = spread_join(modules(lasting), resets, ENTRY, by=["seq"]).where("seq >= reset_seq")
         filled = resets.join(_instance_lists(since_reset), list(ENTRY), "left")
         # With the entity as a constant, a reader of only the projects or services skips all work on the modules.
         module_rows = filled.selectExpr("'module' AS entity", *PATH, "coalesce(instances, array()) AS instances")
@@ -106,15 +93,8 @@ class Replay:
             still_member = earlier["holds"] & (earlier["until"] >= current["seq"])
             return current["holds"] & ~still_member.eqNullSafe(True)
 
-        # A call that lists an instance keeps it in the module until the module is next replaced or deleted.
-        mentions = (
-            self.slicing.timeline(PATH)
-            .following(modules(self._accepted()), next_reset=F.when(F.col("op").isin(*_RESETS), seq))
-            .withColumn("until", F.least("next_reset", "alive_until"))
-            .withColumn("instance", F.explode(F.array_distinct("instances")))
-        )
-        pieces = self.slicing.timeline([*PATH, "instance"]).runs(
-            mentions,
+        pieces = _in_order(*PATH, "instance").runs(
+            self._module_calls().withColumn("instance", F.explode(F.array_distinct("instances"))),
             F.struct(seq, holds.alias("holds"), "until"),
             joins,
             began=F.min(seq),
@@ -127,21 +107,42 @@ class Replay:
             .agg(*_limits(F.min("began"), F.least(F.max("kept_until"), F.min("removed_at"))))
         )
 
+    def placements(self) -> DataFrame:
+        """Each `place` that an instance has had in a module's list, limited like `lifetimes`.
+
+        At any moment, the list is the instances of the placements then in force, ordered by place.
+        """
+        op, seq, timeline = F.col("op"), F.col("seq"), _in_order(*PATH, "instance")
+        removes, resets = op == "remove_instances", op.isin(*_RESETS)
+        names = F.when(resets, F.col("instances")).otherwise(F.array_distinct("instances"))
+        mentions = self._module_calls().select("*", F.posexplode(names).alias("position", "instance")).drop("instances")
+        judged = timeline.previous(materialize(mentions), held_until=F.when(removes, seq).otherwise(F.col("until")))
+        # Adding a name that the module holds already changes nothing.
+        effective = materialize(judged.where(removes | resets | ~(F.col("held_until") > seq).eqNullSafe(True)))
+        placed = timeline.following(effective, removed_at=F.when(removes, seq)).where(~removes)
+        place = F.struct(seq, "position").alias("place")
+        return placed.select(*ENTRY, "instance", place, *_limits(seq, F.least("until", "removed_at")))
+
     def ownerships(self) -> DataFrame:
         """Each unbroken stretch in which an entry or a module below it held an instance, limited like `lifetimes`."""
         held = [*ENTRY, "instance"]
         steps = at_every_level(self.memberships()).selectExpr(
             *held, f"stack(2, coalesce(from_seq, {ORIGIN}L), 1, coalesce(to_seq, {FOREVER}L), -1) AS (seq, step)"
         )
-        timeline = self.slicing.timeline(held)
-        changes = self.slicing.pinned(self.slicing.cut(summed(steps, [*held, "seq"])))
+        timeline, changes = _in_order(*held), materialize(self.slicing.cut(summed(steps, [*held, "seq"])))
         turns = timeline.running_total(changes, "step", "holders").where("(holders = 0) != (holders - step = 0)")
-        stretches = timeline.following(self.slicing.pinned(turns), until=F.col("seq")).where("holders > 0")
+        stretches = timeline.following(materialize(turns), until=F.col("seq")).where("holders > 0")
         return stretches.select(*held, *_limits(F.col("seq"), F.col("until")))
 
     def _accepted(self) -> DataFrame:
         return self.log.where("outcome = 'ok' AND op != 'delete'")
 
+    def _module_calls(self) -> DataFrame:
+        """The accepted calls on modules. What one lists stays `until` the module is next replaced or deleted."""
+        resets_at = F.when(F.col("op").isin(*_RESETS), F.col("seq"))
+        calls = _in_order(*PATH).following(modules(self._accepted()), next_reset=resets_at)
+        return calls.withColumn("until", F.least("next_reset", "alive_until"))
+
 
 def replay(entries: DataFrame, commands: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> Replay:
     """Settle the calls on projects, services and modules in seq order, starting from the stored `entries`."""
@@ -151,16 +152,23 @@ def replay(entries: DataFrame, commands: DataFrame, rows_per_slice: int = ROWS_P
         .withColumns(path_of_entity())
         .select("seq", "op", *ENTRY, "instances", _outcome_on_its_face().alias("outcome"))
     )
-    slicing = Slicing.for_log(stored.select("seq").union(commands.select("seq")), rows_per_slice)
-    undecided = slicing.pinned(slicing.cut(_both(stored, calls.where(F.isnull("outcome")))))
-    others = undecided.where("op != 'upsert'")
+    log = materialize(_both(stored, calls))
+    slicing = Slicing.for_log(log, rows_per_slice)
+    undecided = slicing.cut(log.where(F.isnull("outcome")))
+    upserts, others = materialize(_upserts_with_ends(undecided)), undecided.where("op != 'upsert'")
+
+    # A level looks at its own calls and at the upserts of the level below, which it then hands down.
+    entity, settled = F.col("entity"), log.where(present("outcome"))
+    handed_down = upserts.where(entity == PATH[0])
+    for depth, level in enumerate(PATH):
+        below = upserts.where(entity.isin(*PATH[depth + 1 : depth + 2]))
+        judged = materialize(_settle_level(_both(_both(handed_down, below), others.where(entity == level)), level))
+        settled, handed_down = _both(settled, judged.where(entity == level)), judged.where(entity != level)
+    return Replay(settled.fillna({"outcome": "ok"}), slicing)
+
 
-    # Most calls edit a module. They need no parent, so they join in only for the last level.
-    log = _both(_upserts_with_ends(undecided, slicing), others.where("entity != 'module'"))
-    log = _settle_level(slicing.pinned(log), "project", slicing)
-    log = _settle_level(slicing.pinned(log), "service", slicing)
-    log = _settle_level(_both(slicing.pinned(log), modules(others)), "module", slicing)
-    return Replay(materialize(_both(log.fillna({"outcome": "ok"}), calls.where(present("outcome")))), slicing)
+def _in_order(*keys: str) -> Timeline:
+    return Timeline(keys, ["seq"])
 
 
 def _both(some: DataFrame, others: DataFrame) -> DataFrame:
@@ -180,14 +188,13 @@ def _outcome_on_its_face() -> Column:
     )
 
 
-def _upserts_with_ends(log: DataFrame, slicing: Slicing) -> DataFrame:
+def _upserts_with_ends(log: DataFrame) -> DataFrame:
     """The upserts with `alive_until`. Each looks ahead in the at most eight scopes that can cover its entry."""
     scope, upserts = ["entity", *scope_columns(PATH)], log.where("op = 'upsert'")
     deletes = log.where("op = 'delete'").select("entity", *as_scopes(PATH), "seq", SLICE, F.col("seq").alias("deletes"))
-    looks = with_scopes(upserts.select(*ENTRY, "seq", SLICE), PATH)
-    looks = prefiltered(looks, deletes, scope) if slicing.cuts else looks
+    looks = prefiltered(with_scopes(upserts.select(*ENTRY, "seq", SLICE), PATH), deletes, scope)
     ends = (
-        slicing.timeline(scope)
+        _in_order(*scope)
         .following(looks.unionByName(deletes, allowMissingColumns=True), next_delete=F.col("deletes"))
         .where("deletes IS NULL AND next_delete IS NOT NULL")
         .groupBy(*ENTRY, "seq")
@@ -197,7 +204,7 @@ def _upserts_with_ends(log: DataFrame, slicing: Slicing) -> DataFrame:
     return joined.withColumn("alive_until", F.coalesce("alive_until", F.lit(FOREVER)))
 
 
-def _settle_level(log: DataFrame, level: str, slicing: Slicing) -> DataFrame:
+def _settle_level(log: DataFrame, level: str) -> DataFrame:
     """Refuse the calls that need an entry of this level which does not exist at their moment."""
     op, entity, seq, depth = F.col("op"), F.col("entity"), F.col("seq"), PATH.index(level)
     own, child = entity == level, entity.isin(*PATH[depth + 1 : depth + 2])
@@ -208,7 +215,7 @@ def _settle_level(log: DataFrame, level: str, slicing: Slicing) -> DataFrame:
     absent = F.isnull("found_until") | (F.col("found_until") < seq)
     refusal = F.when(absent & needs_parent, "parent_missing").when(absent & needs_itself, "not_found")
     return (
-        slicing.timeline(PATH[: depth + 1])
+        _in_order(*PATH[: depth + 1])
         .previous(log, found_until=F.when(creates, F.col("alive_until")))
         .withColumns(
             {
@@ -230,7 +237,7 @@ def _instance_lists(calls: DataFrame) -> DataFrame:
     mentions = calls.select(*ENTRY, "seq", "op", "reset_seq", F.posexplode("instances").alias("position", "instance"))
     removals = mentions.where("op = 'remove_instances'").groupBy(*name).agg(F.max("seq").alias("removed_at"))
     return (
-        salted_join(mentions, removals, name, by=["seq"], how="left")
+        spread_join(mentions, removals, name, by=["seq"], how="left")
         .where("removed_at IS NULL OR seq > removed_at")
         .groupBy(*name)
         .agg(F.collect_list(F.when(F.expr("seq = reset_seq"), place)).alias("given"), F.min(place).alias("added"))

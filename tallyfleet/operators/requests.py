@@ -11,11 +11,12 @@ from tallyfleet.functions.ranges import bucket_seconds, range_seconds
 from tallyfleet.functions.text import non_empty, or_empty, present, valid_pattern
 from tallyfleet.measurements import APPLICATION, CHARTS, DEVICE_TAGS, HOST_CHARTS, MEASUREMENTS
 from tallyfleet.operators.charts import pack
-from tallyfleet.operators.joins import salted_join, shuffle_join
+from tallyfleet.operators.joins import salted_join, shuffle_join, spread_join
 from tallyfleet.operators.points import chart_tags, chart_value, chartable, of_measurement
 from tallyfleet.operators.spans import aggregate_spans
 from tallyfleet.operators.tree import PATH, path_of_entity
-from tallyfleet.operators.wildcards import ALL, as_scopes, scope_columns, wildcard_join, with_scopes
+from tallyfleet.operators.wildcards import ALL, as_scopes, wildcard_join
+from tallyfleet.session import run_together
 
 # The routes, and the parameters that must not be empty.
 REQUIRED_PARAMETERS = {
@@ -32,8 +33,6 @@ REQUIRED_PARAMETERS = {
 }
 TREE_ROUTES = {"projects": "project", "services": "service", "modules": "module"}
 
-_INLINE_PATTERNS = 256
-
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each call's `status` and, for chart calls that are ok, `range_seconds`, `bucket_seconds` and `method`."""
@@ -66,23 +65,29 @@ def answer_host_charts(requests: DataFrame, points: DataFrame) -> DataFrame:
     spans = _chart_spans(_of_route(requests, *HOST_CHARTS), measurement="route", node_ip="ip")
     charted = chartable(of_measurement(points, *HOST_CHARTS)).select("*", *chart_tags())
     series = ["instance", *DEVICE_TAGS]
-    totals = aggregate_spans(charted, spans, ["measurement", "node_ip"], series)
+    totals = aggregate_spans(charted, spans, ["measurement", "node_ip"], series, prune_by=["measurement"])
     return totals.select("request_id", *series, "bucket_start", chart_value())
 
 
 def answer_counter_charts(requests: DataFrame, points: DataFrame) -> DataFrame:
     """The non-empty buckets of every counter chart call; its node and its instance may each be "all"."""
-    names = ["node_ip", "instance"]
     spans = _chart_spans(_of_route(requests, APPLICATION.name), node_ip_scope="ip", instance_scope="instance")
     counters = of_measurement(points, APPLICATION.name).where(present("instance", "point_value"))
-    totals = aggregate_spans(with_scopes(counters, names), spans, scope_columns(names), ["instance"])
+    totals = aggregate_spans(counters, spans, [], ["instance"], wild=["node_ip", "instance"])
     return totals.select("request_id", "instance", "bucket_start", "sum_value")
 
 
 def packed_chart_answers(requests: DataFrame, points: DataFrame) -> DataFrame:
-    """Every chart call's full reply: per series all buckets of the range, newest first, with gaps as null."""
-    counters = answer_counter_charts(requests, points).withColumnRenamed("sum_value", "bucket_value")
-    buckets = answer_host_charts(requests, points).unionByName(counters, allowMissingColumns=True)
+    """Every chart call's full reply: per series all buckets of the range, newest first, with gaps as null.
+
+    A range of more buckets than any standard chart has comes in several rows, numbered by `chunk_no`.
+    """
+    hosts, counters = run_together(
+        requests.sparkSession,
+        lambda: answer_host_charts(requests, points),
+        lambda: answer_counter_charts(requests, points).withColumnRenamed("sum_value", "bucket_value"),
+    )
+    buckets = hosts.unionByName(counters, allowMissingColumns=True)
     width = F.col("bucket_seconds")
     grids = check_requests(requests).select(
         "request_id",
@@ -92,7 +97,7 @@ def packed_chart_answers(requests: DataFrame, points: DataFrame) -> DataFrame:
         bucket(shifted("requested_at", -F.col("range_seconds")), width).alias("oldest_bucket"),
     )
     series = ["request_id", "method", "instance", *DEVICE_TAGS]
-    return pack(buckets.fillna("", DEVICE_TAGS).join(grids, "request_id"), series)
+    return pack(salted_join(buckets.fillna("", DEVICE_TAGS), grids, ["request_id"], by=["instance"]), series)
 
 
 def answer_node_lists(requests: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def answer_mappings(requests: DataFrame, mapping: DataFrame, kept: Sequence[str]
 
     def by(route: str, parameter: str, column: str) -> DataFrame:
         asks = _of_route(requests, route).select("request_id", F.col(parameter).alias(column), *kept)
-        joined = salted_join(mapping, asks.where(non_empty(column)), [column], by=["mapping_key"])
+        joined = spread_join(mapping, asks.where(non_empty(column)), [column], by=["mapping_key"])
         return joined.select("request_id", *mapping.columns, *kept)
 
     return by("node_instances", "ip", "node_ip").unionByName(by("instance_nodes", "instance", "instance"))
@@ -126,14 +131,12 @@ def answer_tree_lookups(requests: DataFrame, entries: DataFrame, kept: Sequence[
     return wildcard_join(asks, entries, PATH, on=["entity"]).select("request_id", *entries.columns, *kept)
 
 
-def answer_instance_lookups(
-    requests: DataFrame, instances: DataFrame, inline_limit: int = _INLINE_PATTERNS
-) -> DataFrame:
+def answer_instance_lookups(requests: DataFrame, instances: DataFrame) -> DataFrame:
     """The names for every instance lookup and search; `literal_match` tells if a search also matches as plain text."""
     asks = _of_route(requests, "instances").select("request_id", *as_scopes(["instance"]))
     lookups = wildcard_join(asks, instances, ["instance"]).select("request_id", "instance")
     searches = _searches(requests)
-    found = shuffle_join(searches, _matches(searches, instances, inline_limit), ["search_text"]).select(
+    found = shuffle_join(searches, _matches(searches, instances), ["search_text"]).select(
         "request_id", "instance", F.contains("instance", "search_text").alias("literal_match")
     )
     return lookups.unionByName(found, allowMissingColumns=True)
@@ -164,21 +167,13 @@ def _searches(requests: DataFrame) -> DataFrame:
     return _of_route(requests, "search").select("request_id", or_empty("search_text").alias("search_text"))
 
 
-def _matches(searches: DataFrame, instances: DataFrame, inline_limit: int) -> DataFrame:
+def _matches(searches: DataFrame, instances: DataFrame) -> DataFrame:
     """Pairs of a distinct search_text and an instance that it matches.
 
-    Any name may match any expression. Up to `inline_limit` expressions are compiled into one scan of the
-    catalogue; more than that are each sent to every part of the catalogue.
+    Any name may match any expression, so each expression is sent to every part of the catalogue.
     """
-    patterns = (
-        searches.select("search_text")
-        .distinct()
-        .withColumn("pattern", valid_pattern(F.col("search_text")))
-        .where(present("pattern"))
-    )
-    few = patterns.limit(inline_limit + 1).collect()
-    if not few or len(few) > inline_limit:
-        visits = wildcard_join(patterns.withColumn("instance_scope", F.lit(ALL)), instances, ["instance"])
-        return visits.where(F.regexp_like("instance", "pattern")).select("search_text", "instance")
-    hits = F.array(*[F.when(F.col("instance").rlike(row.pattern), row.search_text) for row in few])
-    return instances.select(F.explode(hits).alias("search_text"), "instance").where(present("search_text"))
+    texts = searches.select("search_text").distinct()
+    patterns = texts.withColumns({"pattern": valid_pattern(F.col("search_text")), "instance_scope": F.lit(ALL)})
+    visits = wildcard_join(patterns.where(present("pattern")), instances, ["instance"])
+    # Unlike regexp_like, this function compiles a pattern only when it differs from the previous row's.
+    return visits.where(F.regexp_instr("instance", "pattern") > 0).select("search_text", "instance")

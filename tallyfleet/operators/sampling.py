@@ -32,8 +32,11 @@ def collect_records(samples: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def host_envelopes(samples: DataFrame, configs: DataFrame) -> DataFrame:
-    """One envelope per sample and active input that was read, even if none of its devices is included."""
+def host_envelopes(samples: DataFrame, configs: DataFrame, *kept: str) -> DataFrame:
+    """One envelope per sample and active input that was read, even if none of its devices is included.
+
+    `kept` may name sample_id, sampled_at and the input's configured duration.
+    """
 
     def envelope(name: str) -> Column:
         records = F.expr(f"transform({name}, record -> struct(record_time AS time, record.tag, record.field))")
@@ -41,13 +44,13 @@ def host_envelopes(samples: DataFrame, configs: DataFrame) -> DataFrame:
             F.lit(name).alias("measurement"),
             F.size(name).alias("record_count"),
             envelope_body(F.lit(name), records).alias("body"),
+            F.get("durations", F.array_position("input_names", name).cast("int") - 1).alias("duration"),
         )
         return F.when(F.isnotnull(name), members)
 
     envelopes = F.array_compact(F.array(*[envelope(measurement.name) for measurement in HOST_MEASUREMENTS]))
-    return _readings(samples, configs).select(
-        "agent_id", F.col("sampled_at").alias("published_at"), F.inline(envelopes)
-    )
+    sent = _readings(samples, configs).select("agent_id", "sample_id", "sampled_at", F.inline(envelopes))
+    return sent.selectExpr("agent_id", "sampled_at AS published_at", "measurement", "record_count", "body", *kept)
 
 
 def device_report(samples: DataFrame, configs: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def device_report(samples: DataFrame, configs: DataFrame) -> DataFrame:
         .where(device.isNotNull())
         .groupBy("agent_id", "measurement", "device")
         .agg(F.count("*").alias("reading_count"))
-        .join(_sampling_settings(configs), "agent_id")
+        .join(_sampling_settings(configs).hint("merge"), "agent_id")
         .where(F.array_contains("input_names", measurement))
         .select("agent_id", "measurement", "device", "reading_count", included.alias("included"))
     )
@@ -80,6 +83,7 @@ def _sampling_settings(configs: DataFrame) -> DataFrame:
         "node_name",
         or_empty("node_ip").alias("node_ip"),
         F.col("active_inputs.name").alias("input_names"),
+        F.col("active_inputs.duration").alias("durations"),
         F.transform(include("filesystem"), lambda entry: valid_pattern(entry)).alias("disk_patterns"),
         include("interfaces").alias("interface_names"),
     )
@@ -110,6 +114,8 @@ def _readings(samples: DataFrame, configs: DataFrame) -> DataFrame:
         "sample_id",
         "agent_id",
         "sampled_at",
+        "input_names",
+        "durations",
         record_time_text("sampled_at").alias("record_time"),
         *map(records, HOST_MEASUREMENTS),
     )

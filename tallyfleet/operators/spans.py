@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import DAY, MICROS, MINUTE, bucket, floor_to
-from tallyfleet.operators.joins import prefiltered, shuffle_join
-from tallyfleet.operators.points import merged_totals, point_totals
+from tallyfleet.functions.text import all_of, any_of
+from tallyfleet.operators.joins import prefiltered, shuffle_join, with_maybe_wanted
+from tallyfleet.operators.points import merged_totals, point_totals, written_between
+from tallyfleet.operators.wildcards import ALL, scope_columns, with_scopes
 from tallyfleet.sources.folders import materialize
 
 _CELLS_PER_BLOCK = 1440
@@ -26,6 +29,8 @@ def aggregate_spans(
     series: Sequence[str],
     coarse_seconds: int = MINUTE,
     fine_seconds: int = 1,
+    wild: Sequence[str] = (),
+    prune_by: Sequence[str] = (),
 ) -> DataFrame:
     """For each span, series and bucket, the `point_totals` of the points of the span's scope inside the span.
 
@@ -34,14 +39,24 @@ def aggregate_spans(
     Spans with equal names add up. A span is pieced together from pre-aggregated coarse cells, from fine
     cells near its two ends, and from single instants only at the very ends. A thousand overlapping spans
     on one busy scope therefore do not read its points a thousand times.
+
+    For each `wild` column, a span has a scope column that holds a name or "all". Only the times that some span
+    covers are read, for each value of the `prune_by` columns apart; those must have few values.
     """
     names = [name for name in spans.columns if name not in ("first_us", "end_us", "bucket_seconds")]
     spans = materialize(spans.where("first_us < end_us"))
-    earliest_end, latest_start = spans.agg(F.min("end_us"), F.max("first_us")).first()
-    grid = _Grid(coarse_seconds * MICROS, fine_seconds * MICROS, earliest_end or 0, latest_start or 0)
-    cells = grid.cells(prefiltered(points, spans, scope), spans, scope, series)
+    limits = [limit(name) for name in ("first_us", "end_us") for limit in (F.min, F.max)]
+    covered, latest_starts, earliest_ends = [F.lit(False)], [], []
+    for *values, first, latest_start, earliest_end, end in spans.groupBy(*prune_by).agg(*limits).dropna().collect():
+        equal = [F.col(name) == value for name, value in zip(prune_by, values)]
+        covered.append(all_of(*equal, written_between(points, first, end - 1)))
+        latest_starts.append(latest_start)
+        earliest_ends.append(earliest_end)
+    coarse, fine = coarse_seconds * MICROS, fine_seconds * MICROS
+    grid = _Grid(coarse, fine, min(earliest_ends, default=0), max(latest_starts, default=0))
+    cells = grid.cells(points.where(any_of(*covered)), spans, scope, wild, series)
     return (
-        shuffle_join(cells, grid.blocks(spans), [*scope, "grain", "block"])
+        shuffle_join(cells, grid.blocks(spans), [*scope, *scope_columns(wild), "grain", "block"])
         .where(grid.is_piece_of_span())
         .groupBy(*names, *series, bucket(F.timestamp_micros("cell"), F.col("bucket_seconds")).alias("bucket_start"))
         .agg(*merged_totals())
@@ -61,20 +76,32 @@ class _Grid:
     earliest_end: int
     latest_start: int
 
-    def cells(self, points: DataFrame, spans: DataFrame, scope: Sequence[str], series: Sequence[str]) -> DataFrame:
-        """The totals of every coarse cell and, where a span of the scope ends in it, of its finer cells too."""
-        at, grain, cell = F.unix_micros("ingest_time"), F.col("grain"), F.col("cell")
-        end_cells = F.array([floor_to(limit, self.coarse) for limit in _limits()])
-        ends = spans.select(*scope, F.explode(end_cells).alias("coarse_cell"), F.lit(True).alias("has_end")).distinct()
-        grains = F.when(F.col("has_end"), F.lit([self.coarse, self.fine, 1])).otherwise(F.lit([self.coarse]))
+    def cells(
+        self, points: DataFrame, spans: DataFrame, scope: Sequence[str], wild: Sequence[str], series: Sequence[str]
+    ) -> DataFrame:
+        """The totals of the coarse cells that spans may cover and, where one may end, of the finer cells too.
+
+        Both conditions are looked up in bitmaps, so no point is shuffled before it is aggregated.
+        """
+        keys, grain, cell = [*scope, *scope_columns(wild)], F.col("grain"), F.col("cell")
+        ends = spans.select(*keys, F.explode(F.array([floor_to(limit, self.coarse) for limit in _limits()])))
+        scopes = product(*[(name, F.lit(ALL)) for name in wild])
+        rows = points.withColumn("coarse_cell", floor_to(F.unix_micros("ingest_time"), self.coarse))
+        rows = with_maybe_wanted(rows, ends, *[[*scope, *names, "coarse_cell"] for names in scopes])
+        rows = rows.withColumn("at", F.when(F.col("maybe_wanted"), F.unix_micros("ingest_time")))
+        totals = point_totals()
+        if wild:
+            own = rows.groupBy(*dict.fromkeys([*scope, *wild, *series]), "coarse_cell", "at").agg(*totals)
+            rows, totals = with_scopes(own, wild), merged_totals()
+
+        reached = spans.select(*keys, F.explode(self._long_blocks()).alias("long_block"))
+        grains = F.when(F.isnull("at"), F.lit([self.coarse])).otherwise(F.lit([self.coarse, self.fine, 1]))
         block = F.when(grain == self.coarse, self._long_block(cell)).otherwise(floor_to(cell, self._next_grain()))
         return (
-            points.withColumn("coarse_cell", floor_to(at, self.coarse))
-            .select(*dict.fromkeys([*scope, *series]), "coarse_cell", "ingest_time", "point_value")
-            .join(ends, [*scope, "coarse_cell"], "left")
+            prefiltered(rows.withColumn("long_block", self._long_block(F.col("coarse_cell"))), reached, reached.columns)
             .withColumn("grain", F.explode(grains.cast("ARRAY<BIGINT>")))
-            .groupBy(*scope, *series, "coarse_cell", "grain", floor_to(at, grain).alias("cell"))
-            .agg(*point_totals())
+            .groupBy(*keys, *series, "grain", floor_to(F.coalesce("at", "coarse_cell"), grain).alias("cell"))
+            .agg(*totals)
             .withColumn("block", block)
         )
 
@@ -84,8 +111,7 @@ class _Grid:
         def named(grain: int, block: Column) -> Column:
             return F.struct(F.lit(grain).cast("bigint").alias("grain"), block.alias("block"))
 
-        long_blocks = F.sequence(*map(self._long_block, _limits()), F.lit(self.coarse * _CELLS_PER_BLOCK))
-        along = F.transform(long_blocks, lambda block: named(self.coarse, block))
+        along = F.transform(self._long_blocks(), lambda block: named(self.coarse, block))
         at_ends = [
             named(grain, floor_to(limit, next_grain))
             for grain, next_grain in ((self.fine, self.coarse), (1, self.fine))
@@ -105,6 +131,9 @@ class _Grid:
     def _next_grain(self) -> Column:
         return F.when(F.col("grain") == self.fine, self.coarse).otherwise(self.fine)
 
+    def _long_blocks(self) -> Column:
+        return F.sequence(*map(self._long_block, _limits()), F.lit(self.coarse * _CELLS_PER_BLOCK))
+
     def _long_block(self, micros: Column) -> Column:
         low, high = F.lit(self.earliest_end - _NEARBY_MICROS), F.lit(self.latest_start + _NEARBY_MICROS)
         return floor_to(F.least(F.greatest(micros, low), high), self.coarse * _CELLS_PER_BLOCK)

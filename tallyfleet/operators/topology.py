@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.clock import DAY, Moment
 from tallyfleet.operators.graph import connected_components, nearest_sources
 from tallyfleet.operators.health import SILENCE_SECONDS, last_heartbeats
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import spread_join
 from tallyfleet.sources.folders import materialize
 
 
@@ -17,7 +17,7 @@ def deployments(mapping: DataFrame) -> DataFrame:
     """Each node's group of directly or indirectly linked nodes, named after its least address."""
     anchors = mapping.groupBy("instance").agg(F.min("node_ip").alias("anchor"))
     links = materialize(
-        salted_join(mapping, anchors, ["instance"], by=["node_ip"]).groupBy("node_ip", "anchor").count()
+        spread_join(mapping, anchors, ["instance"], by=["node_ip"]).groupBy("node_ip", "anchor").count()
     )
     components = connected_components(links.selectExpr("node_ip AS a", "anchor AS b"))
     nodes = materialize(
@@ -29,7 +29,7 @@ def deployments(mapping: DataFrame) -> DataFrame:
     groups = nodes.groupBy("component").agg(
         F.min("node_ip").alias("group_ip"), F.count("*").alias("node_count"), F.sum("anchored").alias("instance_count")
     )
-    joined = salted_join(nodes, groups, ["component"], by=["node_ip"])
+    joined = spread_join(nodes, groups, ["component"], by=["node_ip"])
     return joined.select("node_ip", "group_ip", "node_count", "instance_count")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import spread_join
 from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.wildcards import ALL, as_scopes, matching, scope_columns, with_scopes
 
@@ -51,9 +51,9 @@ def orphans(entries: DataFrame) -> DataFrame:
     projects = find_entries(entries, "project").select("project", F.lit(True).alias("has_project"))
     services = find_entries(entries, "service").select("project", "service", F.lit(True).alias("has_service"))
     children = entries.where(F.col("entity").isin("service", "module"))
-    children = salted_join(children, projects, ["project"], by=["service", "module"], how="left")
+    children = spread_join(children, projects, ["project"], by=["service", "module"], how="left")
     return (
-        salted_join(children, services, ["project", "service"], by=["module"], how="left")
+        spread_join(children, services, ["project", "service"], by=["module"], how="left")
         .selectExpr(
             *ENTRY,
             "has_project IS NULL AS project_missing",

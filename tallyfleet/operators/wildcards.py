@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.text import all_of
-from tallyfleet.operators.joins import shuffle_join
+from tallyfleet.operators.joins import lanes, shuffle_join
 from tallyfleet.session import shuffle_partitions
 
 ALL = "all"
 
-_LANES_OF_A_BRANCH = 16
-
 
 def require(**parameters: str | None) -> None:
     """Refuse a lookup whose parameters are null or empty."""
@@ -51,12 +49,11 @@ def wildcard_join(asks: DataFrame, entries: DataFrame, names: Sequence[str], on:
     A wildcard can cover a whole table, so its entries are salted over lanes and the question visits each lane.
     """
     scopes = [F.col(scope) for scope in scope_columns(names)]
-    partitions = shuffle_partitions(entries)
-    lanes = (
+    n_lanes = (
         F.when(~F.array_contains(F.array(*scopes), ALL), 1)
-        .when(all_of(*[scope.isin(ALL, "") for scope in scopes]), partitions)
-        .otherwise(min(partitions, _LANES_OF_A_BRANCH))
+        .when(all_of(*[scope.isin(ALL, "") for scope in scopes]), shuffle_partitions(entries))
+        .otherwise(lanes(entries))
     )
-    salted = with_scopes(entries, names).withColumn("lane", F.pmod(F.hash(*names), lanes))
-    visits = asks.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    salted = with_scopes(entries, names).withColumn("lane", F.pmod(F.hash(*names), n_lanes))
+    visits = asks.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return shuffle_join(visits, salted, [*on, *scope_columns(names), "lane"]).drop("lane", *scope_columns(names))

@@ -5,15 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.agent.extras import digest_output, relay_source
-from tallyfleet.agent.fleet import counter_envelopes, enqueue, run_fleet
+from tallyfleet.agent.fleet import agent_queue, counter_envelopes, delivered_records, enqueue, run_fleet
 from tallyfleet.agent.plugins import Registry
 from tallyfleet.agent.publisher import publish
+from tallyfleet.agent.runs import pending_runs
+from tallyfleet.functions.clock import MINUTE
 from tallyfleet.operators import configs, counters, sampling
-from tallyfleet.session import run_together
-from tallyfleet.sources.folders import new_folder
-from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table, read_tables, spread
+from tallyfleet.session import cached, run_together
+from tallyfleet.sources import feeds
+from tallyfleet.sources.folders import materialize, new_folder
+from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table
 from tallyfleet.sources.stores import datagram_quarantine
 from tallyfleet.sources.tables import save
+from tallyfleet.streaming.agent import AgentRun
+from tallyfleet.streaming.closing import ClosedFlushes
 from tallyfleet.streaming.counters import CounterChart, CounterFlush
 from tallyfleet.streaming.envelopes import Router
 
@@ -38,12 +43,12 @@ def device_include_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.device_report(read_table(spark, data_dir, "host_samples"), _configs(spark, data_dir))
 
 
-def agent_collect_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_no: int = 0) -> DataFrame:
-    """Raw host readings as identity-stamped records; it also queues them as JSON envelopes."""
-    out_dir = out_dir or new_folder(spark, "collect")
-    samples, parsed = spread(read_table(spark, data_dir, "host_samples")), _configs(spark, data_dir)
-    enqueue(spark, sampling.host_envelopes(samples, parsed), f"{out_dir}/queue", run_no)
-    return sampling.collect_records(samples, parsed)
+def agent_collect_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw host readings as identity-stamped records; it also queues those of new files as JSON envelopes."""
+    out_dir, parsed = out_dir or new_folder(spark, "collect"), _configs(spark, data_dir)
+    for run_no, (samples,) in pending_runs(spark, data_dir, out_dir, "host_samples"):
+        enqueue(agent_queue(spark, out_dir), sampling.host_envelopes(samples, parsed), run_no)
+    return sampling.collect_records(read_table(spark, data_dir, "host_samples"), parsed)
 
 
 def parse_counter_datagrams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,36 +70,38 @@ def agent_run_end_to_end(
     out_dir: str | None = None,
     config_dir: str | None = None,
     registry: Registry | None = None,
-    run_no: int = 0,
 ) -> DataFrame:
-    """The whole agent for the fleet, from configurations and raw input to every routed output; counts the records."""
+    """The whole agent for the fleet, from configurations and raw input to every routed output; counts the records.
+
+    On a used `out_dir`, it finishes a stopped run and then takes only the input files that are new.
+    """
     out_dir = out_dir or new_folder(spark, "agents")
-    parsed = counters.parse_datagrams(read_table(spark, data_dir, "datagrams"))
-    inputs = [
-        partial(sampling.host_envelopes, spread(read_table(spark, data_dir, "host_samples"))),
-        partial(counter_envelopes, parsed),
-    ]
-    agent_configs = spread(read_table(spark, config_dir or data_dir, "agent_configs"))
+    agent_configs = read_table(spark, config_dir or data_dir, "agent_configs")
     quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
-    delivered, _ = run_together(
-        spark,
-        partial(run_fleet, agent_configs, inputs, out_dir, registry, run_no),
-        partial(quarantine.append, counters.rejected(parsed), run_no),
-    )
-    return delivered
+    for run_no, (samples, datagrams) in pending_runs(spark, data_dir, out_dir, "host_samples", "datagrams"):
+        parsed = counters.parse_datagrams(datagrams)
+        inputs = [partial(sampling.host_envelopes, samples), partial(counter_envelopes, parsed)]
+        run_together(
+            spark,
+            partial(run_fleet, agent_configs, inputs, out_dir, registry, run_no),
+            partial(quarantine.append, counters.rejected(parsed), run_no),
+        )
+    return delivered_records(spark, out_dir, registry)
 
 
 def custom_plugin_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry: Registry | None = None, run_no: int = 0
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry: Registry | None = None
 ) -> DataFrame:
     """Registered sources and outputs, run through the agents' routing; counts the records delivered.
 
-    Without a registry, the custom measurement spool is relayed from the queue to the outputs that the agents
-    configure for it and to an hourly digest.
+    Every call collects from the registry's sources anew. Without a registry, the custom measurement spool is relayed
+    from the queue's new files to the outputs that the agents configure for it and to an hourly digest.
     """
-    agent_configs, messages = read_tables(spark, data_dir, "agent_configs", "envelopes")
-    registry = registry or Registry(relay_source("spool", messages), digest_output("digest", inputs=["spool"]))
-    return run_fleet(spread(agent_configs), [], out_dir or new_folder(spark, "plugins"), registry, run_no)
+    out_dir, agent_configs = out_dir or new_folder(spark, "plugins"), read_table(spark, data_dir, "agent_configs")
+    for run_no, queued in pending_runs(spark, data_dir, out_dir, *([] if registry else ["envelopes"])):
+        plugins = registry or Registry(relay_source("spool", *queued), digest_output("digest", inputs=["spool"]))
+        run_fleet(agent_configs, [], out_dir, plugins, run_no)
+    return delivered_records(spark, out_dir, registry)
 
 
 def publish_json_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,10 +129,52 @@ def stream_counters_to_chart(
 def stream_route_envelopes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
-    """The deliveries of the envelope stream to the folder of every output that the sender routes to."""
+    """The deliveries of the envelope stream to the folder of every output that the sender routes to.
+
+    If an output fails, the others are served, its deliveries are parked for the next run, and the job fails at its end.
+    """
     job = Router(spark, out_dir or new_folder(spark, "router"), _configs(spark, data_dir))
-    return job.run(read_stream(spark, data_dir, "envelopes", intake), intake)
+    delivered = job.run(read_stream(spark, data_dir, "envelopes", intake), intake)
+    job.dispatcher.require_delivered()
+    return delivered
+
+
+def stream_agent_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
+    """The running agents: every input collected at its own interval, and the outputs that each envelope went to."""
+    job = AgentRun(spark, out_dir or new_folder(spark, "agent-stream"), _configs(spark, data_dir))
+    streams = [read_stream(spark, data_dir, name, intake) for name in ("host_samples", "datagrams")]
+    collected = job.run(job.inputs(*streams), intake)
+    job.dispatcher.require_delivered()
+    return collected
+
+
+def stream_closed_counter_flushes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    intake: Intake = CATCH_UP,
+    lateness_seconds: int = MINUTE,
+) -> DataFrame:
+    """Each ten-second counter sum, emitted once when a watermark closes its window, and the rows that came too late."""
+    job = ClosedFlushes(spark, out_dir or new_folder(spark, "closed-flushes"), lateness_seconds)
+    return job.run(read_stream(spark, data_dir, "datagram_arrivals", intake), intake)
+
+
+def account_agent_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each agent hears, drops and sums; here `data_dir` holds raw files, in the folders configs and payloads."""
+    out_dir = out_dir or new_folder(spark, "agent-files")
+    parsed = materialize(configs.parse_configs(feeds.config_files(spark, f"{data_dir}/configs")))
+    with cached(counters.hear_lines(feeds.payload_lines(spark, f"{data_dir}/payloads"), parsed)) as heard:
+        account, *_ = run_together(
+            spark,
+            partial(save, counters.line_account(heard), f"{out_dir}/account"),
+            partial(save, counters.rejected(heard), f"{out_dir}/quarantine/lines"),
+            partial(save, parsed.where("NOT readable").select("agent_id"), f"{out_dir}/unreadable_configs"),
+        )
+    return account
 
 
 def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return configs.parse_configs(spread(read_table(spark, data_dir, "agent_configs")))
+    return configs.parse_configs(read_table(spark, data_dir, "agent_configs"))

@@ -170,3 +170,53 @@ SELECT message_id, name AS output_name, destination, measurement, record_count,
 FROM messages JOIN marks USING (agent_id) JOIN publishers USING (agent_id, place)
 WHERE marked AND input_name = measurement AND destination IS NOT NULL
 """
+
+_INTERVAL_END = f"if(duration > 0, {bucket('taken_at', 'greatest(duration, 1)')} + to_seconds(duration), taken_at)"
+
+STREAM_AGENT_RUN = f"""
+WITH {CONFIGS}, {_FAULTS}, {_READINGS}, {PARSED_DATAGRAMS},
+started AS (
+    SELECT agent_id, name AS measurement, (plugin ->> 'duration')::INTEGER AS duration
+    FROM inputs ANTI JOIN faults USING (agent_id) WHERE active
+),
+taken AS (
+    SELECT agent_id, measurement, {_INTERVAL_END} AS collected_at,
+           arg_max(sample_id, (taken_at, sample_id)) AS sample_id
+    FROM (SELECT sample_id, agent_id, sampled_at AS taken_at, reading.key AS measurement
+          FROM host_samples,
+               unnest({members("to_json(struct_pack(node, cpu, memory, page, process, filesystem, net, interfaces))")})
+                   listed(reading)
+          WHERE json_type(reading.value) IN ('OBJECT', 'ARRAY'))
+    JOIN started USING (agent_id, measurement) GROUP BY ALL
+),
+collected AS (
+    SELECT taken.*, count(record_no) AS record_count, NULL::DECIMAL(38, 0) AS counter_total
+    FROM taken LEFT JOIN (FROM judged_readings WHERE included) USING (sample_id, measurement) GROUP BY ALL
+    UNION ALL
+    SELECT agent_id, measurement, {_INTERVAL_END}, NULL, count(DISTINCT counter_key), sum(amount)::DECIMAL(38, 0)
+    FROM (SELECT *, received_at AS taken_at FROM parsed WHERE status = 'ok') JOIN started USING (agent_id)
+    WHERE measurement = 'application' GROUP BY ALL
+),
+routes AS (
+    SELECT agent_id, input_name AS measurement, list(DISTINCT name ORDER BY name) AS names FROM marks
+    WHERE active AND marked AND name IS NOT NULL GROUP BY ALL
+)
+SELECT collected.*, coalesce(names, []) AS outputs FROM collected LEFT JOIN routes USING (agent_id, measurement)
+"""
+
+STREAM_CLOSED_COUNTER_FLUSHES = f"""
+WITH datagrams AS (FROM datagram_arrivals), {PARSED_DATAGRAMS},
+timed AS (
+    SELECT *, {_FLUSH_TIME} AS flush_time, flush_time + INTERVAL 60 SECOND AS closes_at,
+           max(received_at) OVER () AS seen_at_last,
+           max(received_at) OVER (
+               ORDER BY epoch_us(arrived_at) // 60000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS seen_before
+    FROM parsed WHERE status = 'ok'
+)
+SELECT coalesce(node_ip, '') AS node_ip, coalesce(node_name, '') AS node_name, counter_key, flush_time,
+       sum(if(closes_at <= seen_before, 0, amount))::DECIMAL(38, 0) AS total,
+       count(*) FILTER ((closes_at <= seen_before) IS NOT TRUE) AS datagram_count,
+       count(*) FILTER (closes_at <= seen_before) AS late_count
+FROM timed WHERE closes_at <= seen_at_last GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.functions.clock import Moment
-from tallyfleet.operators import models, sketches, topology
+from tallyfleet.operators import correlation, models, sketches, topology
 from tallyfleet.operators.counters import parse_datagrams
 from tallyfleet.plans import AS_OF
 from tallyfleet.sources.inputs import read_table, read_tables
@@ -46,6 +46,11 @@ def counter_anomaly_scores(spark: SparkSession, data_dir: str, now: Moment = AS_
     return models.anomaly_scores(read_table(spark, data_dir, "points"), now)
 
 
+def counter_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters that move with each host's processor load, and how much load one unit of each goes with."""
+    return correlation.load_correlations(read_table(spark, data_dir, "points"))
+
+
 def cpu_load_forecast(spark: SparkSession, data_dir: str, train_before: Moment = TRAIN_BEFORE) -> DataFrame:
     """Each host's processor load for the next minute, from one fleet-wide model trained on earlier minutes."""
     return models.load_forecast(read_table(spark, data_dir, "points"), train_before)

@@ -98,3 +98,28 @@ SELECT node_ip, node_name, this.minute_start, this.busy AS actual_busy, previous
 FROM minutes this JOIN minutes previous USING (node_ip, node_name)
 WHERE previous.minute_start + INTERVAL 1 MINUTE = this.minute_start
 """
+
+COUNTER_LOAD_CORRELATION = f"""
+WITH samples AS (
+    SELECT node_ip, node_name, measurement, instance, sample_time, {bucket("sample_time", 60)} AS minute,
+           arg_max(point_value, point_id) AS value
+    FROM points WHERE {CHARTABLE} AND node_name <> '' AND sample_time IS NOT NULL GROUP BY ALL
+),
+minutes AS (
+    SELECT node_ip, node_name, minute, avg(100 - value) AS busy FROM samples
+    WHERE measurement = 'cpu' AND instance = 'idle' GROUP BY ALL
+),
+amounts AS (
+    SELECT node_ip, node_name, instance, minute, sum(value) AS amount
+    FROM samples SEMI JOIN minutes USING (node_ip, node_name, minute) WHERE measurement = 'application' GROUP BY ALL
+),
+grid AS (
+    SELECT node_ip, node_name, instance, busy, coalesce(amount, 0) AS amount
+    FROM (SELECT DISTINCT node_ip, node_name, instance FROM amounts) JOIN minutes USING (node_ip, node_name)
+    LEFT JOIN amounts USING (node_ip, node_name, instance, minute)
+)
+SELECT node_ip, node_name, instance, count(*) AS minute_count,
+       if(least(stddev_pop(amount), stddev_pop(busy)) >= 1e-6, corr(busy, amount), NULL) AS correlation,
+       if(least(stddev_pop(amount), stddev_pop(busy)) >= 1e-6, regr_slope(busy, amount), NULL) AS busy_per_unit
+FROM grid GROUP BY ALL HAVING count(*) >= 10
+"""

@@ -1,16 +1,23 @@
 """The charts of every node and counter. The range decides the bucket width; a malformed one is refused."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import Moment
 from tallyfleet.operators import charts
 from tallyfleet.operators.wildcards import ALL
 from tallyfleet.plans import AS_OF
+from tallyfleet.plans.maintenance import downsample_tiers
 from tallyfleet.sources.folders import new_folder
 from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table
+from tallyfleet.sources.stores import tier_store
 from tallyfleet.sources.tables import save
 from tallyfleet.streaming.charts import LatePointSplit, MetricBuckets
 
+LONG_RANGES = ("7d", "30d", "90d")
+
 
 def node_cpu_series(
     spark: SparkSession, data_dir: str, time_range: str = "1h", now: Moment = AS_OF, node: str | None = None
@@ -93,10 +100,32 @@ def packed_chart_series(
     """Every node's seven host charts with one row per series, newest value first; also written as JSON replies."""
     out_dir = out_dir or new_folder(spark, "dashboards")
     packed = save(charts.packed_charts(read_table(spark, data_dir, "points"), time_range, now), f"{out_dir}/series")
-    save(charts.chart_replies(packed, time_range, now), f"{out_dir}/replies", format="json")
+    save(charts.chart_replies(packed, time_range), f"{out_dir}/replies", format="json")
     return packed
 
 
+def long_range_charts_from_tiers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_range: str | None = None,
+    now: Moment = AS_OF,
+    node: str | None = None,
+    fill: str = charts.Fill.OMIT,
+) -> DataFrame:
+    """The week, month and quarter charts, or those of one range, from tiers alone; `fill` "null" shows the gaps.
+
+    It takes the tiers stored in `data_dir`, or else first writes them to `out_dir`.
+    """
+    stored = tier_store(spark, data_dir)
+    tiers = stored.read() if stored.commits() else downsample_tiers(spark, data_dir, out_dir)
+    drawn = [
+        charts.tier_charts(tiers, text, now, node, fill).select(F.lit(text).alias("time_range"), "*")
+        for text in (LONG_RANGES if time_range is None else [time_range])
+    ]
+    return reduce(DataFrame.union, drawn)
+
+
 def latest_series_values(spark: SparkSession, data_dir: str, now: Moment = AS_OF) -> DataFrame:
     """The current-value board: the latest point of every series."""
     return charts.latest_values(read_table(spark, data_dir, "points"), now)

@@ -91,3 +91,12 @@ SELECT instance, {bucket("sample_time", 60)} AS bucket_start,
        count(*) FILTER (timing = 'late') AS late_count, count(*) FILTER (timing = 'ahead') AS ahead_count
 FROM judged GROUP BY ALL
 """
+
+LONG_RANGE_CHARTS_FROM_TIERS = f"""
+SELECT time_range, measurement, node_ip, instance, {CHART_TAGS}, {bucket("ingest_time", "width")} AS bucket_start,
+       {CHART_VALUE} AS bucket_value, count(*) AS point_count
+FROM points, (VALUES ('7d', 7, 300), ('30d', 30, 600), ('90d', 90, 1800)) ranges(time_range, length, width)
+WHERE {CHARTABLE} AND measurement IN ({HOST_CHARTS}, 'application')
+  AND bucket_start BETWEEN {bucket(f"{NOW} - to_days(length)", "width")} AND {NOW}
+GROUP BY ALL
+"""

@@ -1,6 +1,16 @@
 """The results of the jobs on the points store in DuckDB SQL."""
 
-from tallyfleet.plans.shared_sql import CHARTABLE, DEVICE_TAGS, ENVELOPES, NOW, bucket, utc_date
+from tallyfleet.plans.shared_sql import (
+    CHART_TAGS,
+    CHART_VALUE,
+    CHARTABLE,
+    DEVICE_TAGS,
+    ENVELOPES,
+    HOST_CHARTS,
+    NOW,
+    bucket,
+    utc_date,
+)
 
 _IDENTITY = """
     struct_pack(measurement, node_ip, node_name, instance, sample_time,
@@ -65,3 +75,20 @@ SELECT measurement, node_ip, instance, {bucket("sample_time", 300)} AS bucket_st
 FROM (SELECT *, ingest_time <= {NOW} - INTERVAL 1 HOUR AS in_first_load FROM points)
 WHERE {CHARTABLE} AND sample_time IS NOT NULL GROUP BY ALL
 """
+
+STORE_RUN_END_TO_END = f"""
+WITH {ENVELOPES},
+survivors AS (
+    FROM fields
+    QUALIFY sample_time IS NULL OR 1 = row_number() OVER (
+        PARTITION BY measurement, instance, node_ip, node_name, list_sort(map_entries(tags)), sample_time
+        ORDER BY message_id DESC, record_no DESC
+    )
+)
+SELECT measurement, node_ip, instance, {CHART_TAGS}, {bucket("published_at", 60)} AS bucket_start,
+       {CHART_VALUE} AS bucket_value, count(*) AS point_count
+FROM survivors
+WHERE {CHARTABLE} AND measurement IN ({HOST_CHARTS}, 'application')
+  AND published_at > {NOW} - INTERVAL 24 HOUR AND published_at <= {NOW}
+GROUP BY ALL
+"""

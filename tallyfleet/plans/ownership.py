@@ -6,9 +6,13 @@ from tallyfleet.functions.clock import Moment
 from tallyfleet.operators import history, ownership
 from tallyfleet.operators.replay import replay
 from tallyfleet.plans import AS_OF
+from tallyfleet.plans.catalog import fleet_inventory
+from tallyfleet.plans.tree import apply_view_commands, orphan_view_entries
 from tallyfleet.session import run_together
 from tallyfleet.sources.folders import materialize, new_folder
 from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table, read_tables
+from tallyfleet.sources.tables import save
+from tallyfleet.streaming.catalog import CatalogSync
 from tallyfleet.streaming.charts import ModuleCounters
 
 
@@ -45,6 +49,28 @@ def module_outage_impact(spark: SparkSession, data_dir: str, now: Moment = AS_OF
     return ownership.outage_impact(*_tree_mapping_and_points(spark, data_dir), now)
 
 
+def module_hosts_after_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
+    """Runs both syncs and the tree edits, and lists the hosts behind every module from the tables that they wrote.
+
+    It also writes the inventory of the synced nodes and the orphans of the edited tree.
+    """
+    out_dir = out_dir or new_folder(spark, "module-hosts")
+
+    def sync() -> None:
+        stored = read_tables(spark, data_dir, "node_catalog", "instance_mapping", "instance_catalog")
+        CatalogSync(spark, out_dir, *stored).run(read_stream(spark, data_dir, "points", intake), intake)
+        save(fleet_inventory(spark, out_dir), f"{out_dir}/inventory")
+
+    def edit_tree() -> None:
+        apply_view_commands(spark, data_dir, out_dir)
+        save(orphan_view_entries(spark, out_dir), f"{out_dir}/orphans")
+
+    run_together(spark, sync, edit_tree)
+    return ownership.module_hosts(*read_tables(spark, out_dir, "view_entries", "instance_mapping", "node_catalog"))
+
+
 def instance_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter names across store, catalogue, mapping and tree: those nobody owns and those that never report."""
     tables = read_tables(spark, data_dir, "points", "instance_catalog", "instance_mapping", "view_entries")

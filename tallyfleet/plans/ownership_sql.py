@@ -1,7 +1,8 @@
 """The reports by module, service and project in DuckDB SQL."""
 
+from tallyfleet.plans.catalog_sql import STREAM_SYNC_MAPPING, STREAM_SYNC_NODES
 from tallyfleet.plans.shared_sql import HOLDINGS, NOW, bucket, utc_date
-from tallyfleet.plans.tree_sql import REPLAY
+from tallyfleet.plans.tree_sql import APPLY_VIEW_COMMANDS, REPLAY
 
 _COUNTERS = "counters AS (SELECT * FROM points WHERE measurement = 'application' AND point_value IS NOT NULL)"
 
@@ -86,3 +87,20 @@ SELECT project, service, module, {bucket("sample_time", 60)} - to_minutes(back)
        sum(point_value) AS sum_value, count(*) AS point_count
 FROM counters JOIN holdings USING (instance), unnest(range(5)) windows(back) WHERE sample_time IS NOT NULL GROUP BY ALL
 """
+
+MODULE_HOSTS_AFTER_SYNC = f"""
+WITH edited AS ({APPLY_VIEW_COMMANDS}),
+reached AS (
+    SELECT project, service, module, node_ip, count(DISTINCT instance) AS found
+    FROM (SELECT *, unnest(instances) AS instance FROM edited) JOIN ({STREAM_SYNC_MAPPING}) USING (instance)
+    GROUP BY ALL
+)
+SELECT project, service, module, coalesce(reached.node_ip, '') AS node_ip, coalesce(found, 0) AS instance_count,
+       synced.node_ip IS NOT NULL AS node_known, node_name, os, os_release, platform, ncpus, last_seen,
+       2 > (SELECT count(*) FROM edited above
+            WHERE above.entity <> 'module' AND above.project = m.project AND above.service IN ('', m.service))
+           AS is_orphan
+FROM edited m LEFT JOIN reached USING (project, service, module)
+LEFT JOIN ({STREAM_SYNC_NODES}) synced ON synced.node_ip = reached.node_ip
+WHERE entity = 'module'
+"""

@@ -25,7 +25,7 @@ def answer_application_requests(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def packed_chart_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replies to all chart calls in full: one row per series, with every bucket newest first and gaps as null."""
+    """The replies to all chart calls in full: every bucket of each series in numbered chunks, gaps as null."""
     return requests.packed_chart_answers(*read_tables(spark, data_dir, "api_requests", "points"))
 
 

@@ -63,13 +63,16 @@ series AS (
     SELECT * EXCLUDE (bucket_start, bucket_value), map_from_entries(list((bucket_start, bucket_value))) AS found
     FROM filled GROUP BY ALL
 )
-SELECT request_id, method, series.instance, mount_point, device_name, interface, bucket_seconds,
-       {bucket("requested_at", "bucket_seconds")} AS newest_bucket,
-       list_reverse([found[start] FOR start IN generate_series(
-           {bucket("requested_at - to_seconds(range_seconds)", "bucket_seconds")},
-           requested_at, to_seconds(bucket_seconds)
-       )]) AS bucket_values
-FROM series JOIN chart_calls USING (request_id)
+SELECT request_id, method, instance, mount_point, device_name, interface, bucket_seconds, chunk_no::INTEGER AS chunk_no,
+       starts[chunk_no * 5000 + 1] AS newest_bucket,
+       [found[start] FOR start IN starts[chunk_no * 5000 + 1 : chunk_no * 5000 + 5000]] AS bucket_values
+FROM (
+    SELECT series.*, method, bucket_seconds, list_reverse(generate_series(
+               {bucket("requested_at - to_seconds(range_seconds)", "bucket_seconds")},
+               requested_at, to_seconds(bucket_seconds)
+           )) AS starts
+    FROM series JOIN chart_calls USING (request_id)
+), unnest(range((len(starts) + 4999) // 5000)) chunks(chunk_no)
 """
 
 ANSWER_NODE_LIST_REQUESTS = f"""

@@ -19,7 +19,8 @@ def server_run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Runs both syncs, applies the write calls and answers every read call as of its own moment; counts the replies.
 
     A call sees the points written and the write calls in effect by then, and nothing later. The final
-    catalogues and tree go to `out_dir`, and the replies to one table per kind under replies.
+    catalogues and tree go to `out_dir`, and the replies to one table per kind under replies. A chart's reply has
+    every bucket of each series, gaps included, and searches that are no valid pattern go to invalid_searches.
     """
     out_dir = out_dir or new_folder(spark, "server")
     points, commands, calls = read_tables(spark, data_dir, "points", "admin_commands", "api_requests")
@@ -33,6 +34,7 @@ def server_run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | Non
     def instances() -> DataFrame:
         catalog = CatalogHistory.of_instances(read_table(spark, data_dir, "instance_catalog"), points, timed)
         save(catalog.final(), f"{out_dir}/instance_catalog")
+        save(requests.invalid_searches(calls), f"{out_dir}/invalid_searches")
         return catalog.at_request_time(requests.answer_instance_lookups(calls, catalog.names()), calls)
 
     def mappings() -> DataFrame:
@@ -45,8 +47,7 @@ def server_run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | Non
         return history.tree_at_request_time(calls, replayed, timed)
 
     answers = {
-        "host_charts": partial(requests.answer_host_charts, calls, points),
-        "counter_charts": partial(requests.answer_counter_charts, calls, points),
+        "charts": partial(requests.packed_chart_answers, calls, points),
         "nodes": nodes,
         "instances": instances,
         "mappings": mappings,

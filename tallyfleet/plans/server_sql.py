@@ -34,8 +34,7 @@ listings AS (
     )
 ),
 replies AS (
-    SELECT request_id FROM ({requests_sql.ANSWER_NODE_METRIC_REQUESTS})
-    UNION ALL SELECT request_id FROM ({requests_sql.ANSWER_APPLICATION_REQUESTS})
+    SELECT request_id FROM ({requests_sql.PACKED_CHART_REPLIES})
     UNION ALL SELECT request_id
               FROM (WITH instance_mapping AS (FROM pairs) FROM ({requests_sql.ANSWER_MAPPING_REQUESTS}))
               JOIN moments USING (request_id) WHERE first_seen <= requested_at

@@ -38,17 +38,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of these rows; no data is read."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether these rows are within their session's threshold for broadcasting a side of a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

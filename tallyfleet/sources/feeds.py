@@ -1,68 +1,39 @@
-"""Raw files and Kafka topics in the shape of the input tables, for feeding the jobs without a Parquet landing zone.
+"""The agents' raw files as tables: configuration files, payload lines and console logs."""
 
-Arrival times come from the files and the topic, not from the wall clock, so a replayed batch is stamped alike.
-The Kafka functions need Spark's Kafka connector on the class path.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfleet.sources.inputs import CATCH_UP, Intake
 from tallyfleet.sources.stores import ENTRY_END
 
-_MESSAGES_PER_CORE = 100_000
-_OFFSET_BITS = 48
 
+def config_files(spark: SparkSession, folder: str) -> DataFrame:
+    """agent_configs from files named AGENT_ID.json. What a machine says of itself is not in them, and is null."""
 
-def config_files(spark: SparkSession, folder: str, agents: DataFrame) -> DataFrame:
-    """agent_configs from files named AGENT_ID.json; `agents` has agent_id, host_name and local_ip."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
-        F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint").alias("agent_id"),
-        F.col("value").alias("config_json"),
-    )
-    return agents.select("agent_id", "host_name", "local_ip").join(files, "agent_id", "left")
+    def agent_id(path: str) -> Column:
+        return F.regexp_extract(path, r"/(-?[0-9]+)\.json$", 1).try_cast("bigint").alias("agent_id")
 
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    texts = files.select(agent_id("_metadata.file_path"), "value")
+    # An empty file is listed but gives no row.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    return (
+        listed.select(agent_id("path"))
+        .dropna()
+        .join(texts.hint("merge"), "agent_id", "left")
+        .selectExpr("agent_id", "string(NULL) host_name", "string(NULL) local_ip", "coalesce(value, '') config_json")
+    )
 
-def datagram_files(spark: SparkSession, folder: str, configs: DataFrame, intake: Intake = CATCH_UP) -> DataFrame:
-    """A stream of datagrams from text files with one payload per line, under agent_id=ID/transport=NAME.
 
-    All transports make one stream. Each row gets its agent's identity from the parsed `configs`, and its file's
-    time as received_at.
-    """
-    reader = spark.readStream.schema("value STRING, agent_id BIGINT, transport STRING").options(**intake.limit(spark))
-    lines = reader.text(folder, lineSep="\n").selectExpr(
-        "agent_id", "transport", "_metadata.file_modification_time AS received_at", "value AS payload"
-    )
-    stamped = lines.join(configs.select("agent_id", "node_ip", "node_name"), "agent_id", "left")
-    return stamped.select("agent_id", "node_ip", "node_name", "transport", "received_at", "payload")
+def payload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """agent_id, transport and payload from text files with one payload per line, under agent_id=ID/transport=NAME."""
+    lines = spark.read.schema("value STRING, agent_id BIGINT, transport STRING").text(folder, lineSep="\n")
+    if not lines.inputFiles():
+        # Without a partition folder to look at, the text reader would take those columns for further texts.
+        lines = spark.createDataFrame([], lines.schema)
+    return lines.selectExpr("agent_id", "coalesce(transport, '') AS transport", "value AS payload")
 
 
 def envelope_files(spark: SparkSession, folder: str, entry_end: str = ENTRY_END) -> DataFrame:
     """The `body` of every entry in console logs or, with a line feed as `entry_end`, in JSON Lines files."""
     return spark.read.text(folder, lineSep=entry_end, recursiveFileLookup=True).toDF("body")
-
-
-def topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """A stream of envelopes from a Kafka topic."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism,
-    }
-    return from_topic_records(spark.readStream.format("kafka").options(**options).load())
-
-
-def from_topic_records(records: DataFrame) -> DataFrame:
-    """Kafka records as envelopes: the key is the sender's agent_id, and the position is the message_id."""
-    return records.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
-        F.col("key").cast("string").try_cast("bigint").alias("agent_id"),
-        F.col("timestamp").alias("published_at"),
-        F.col("value").cast("string").alias("body"),
-    )
-
-
-def to_topic_records(messages: DataFrame) -> DataFrame:
-    """Rows of agent_id, body and destination as the records that Spark's Kafka writer takes."""
-    return messages.selectExpr("string(agent_id) AS key", "body AS value", "destination AS topic")

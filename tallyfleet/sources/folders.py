@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that the threads of `run_together` inherit it.
+_SCRATCH_FOLDER = "tallyfleet.scratch.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in spark.checkpoint.dir. Only a session on one machine may do without the setting."""
@@ -26,11 +31,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder, where losing an executor cannot lose them."""
-    path = new_folder(rows.sparkSession, "scratch")
+    scope = rows.sparkSession.sparkContext.getLocalProperty(_SCRATCH_FOLDER)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized inside the block in a new folder, and remove that folder at its end."""
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_FOLDER)
+    context.setLocalProperty(_SCRATCH_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_FOLDER, outer)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file, unless it exists. It appears under its name only when it is whole."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        _, unfinished = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        out = file_system.create(unfinished)
+        out.writeBytes(text)
+        out.close()
+        file_system.rename(unfinished, location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last name of every path that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -1,19 +1,32 @@
-"""Reading the input tables, at once or as streams. Each is NAME.parquet in a data folder: a file or a folder."""
+"""Reading the tables of a data folder, at once or as streams.
+
+A table is NAME.parquet, a file or a folder. The `out_dir` of a job is a data folder too, for the tables it wrote.
+"""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyfleet.session import estimated_bytes
-from tallyfleet.sources.folders import is_file
+from tallyfleet.operators.tree import PATH
+from tallyfleet.sources import stores
+from tallyfleet.sources.folders import is_file, matching_names
 from tallyfleet.sources.schemas import TABLES
-from tallyfleet.sources.stores import POINT_FOLDERS
-from tallyfleet.sources.tables import SnapshotTable
+from tallyfleet.sources.tables import AppendTable, SnapshotTable
 
-# Sizes of compressed files, in bytes.
+# Of compressed files.
 _BYTES_PER_CORE = 128 * 2**20
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_TASK = 2**17
+
+# Where and how jobs keep a table that they write in batches.
+_KEPT = {
+    "points": ("points", stores.point_store),
+    "envelopes": ("queue", stores.envelope_queue),
+    "node_catalog": ("node_catalog", stores.synced_nodes),
+    "instance_catalog": ("instance_catalog", stores.synced_instances),
+    "instance_mapping": ("instance_mapping", stores.synced_mapping),
+    "view_entries": ("view_entries", stores.synced_tree),
+}
 
 
 @dataclass(frozen=True)
@@ -42,12 +55,33 @@ class Intake:
 CATCH_UP = Intake()
 
 
+@dataclass(frozen=True)
+class Following:
+    """A table that another job appends to, as a stream of its tickets. Its files alone would include failed writes."""
+
+    table: AppendTable
+    tickets: DataFrame
+
+    def rows_of(self, tickets: DataFrame) -> DataFrame:
+        """The rows that a batch of tickets stands for."""
+        batch_ids = [int(ticket.value) for ticket in tickets.collect()]
+        if not all(map(self.table.holds, batch_ids)):
+            raise FileNotFoundError(f"folders of {self.table.path} were removed before this stream had read them")
+        return self.table.read_batches(batch_ids)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema. The folder may also be the `out_dir` of a job that rewrote the table."""
-    schema, folders = (f"{TABLES[name]}, ingest_date DATE", POINT_FOLDERS) if name == "points" else (TABLES[name], ())
-    rewritten = SnapshotTable(spark, f"{data_dir}/{name}", schema, folders)
+    """A table with its declared schema. Stored points also have their folder column, ingest_date."""
+    dated = name == "points"
+    schema = StructType.fromDDL(TABLES[name] + ", ingest_date DATE" * dated)
+    rewritten = SnapshotTable(spark, f"{data_dir}/{name}", schema, stores.POINT_FOLDERS if dated else ())
     if rewritten.commits():
         return rewritten.read()
+    if kept := _kept(spark, data_dir, name):
+        return kept.read().select(schema.names)
+    levels = [SnapshotTable(spark, f"{data_dir}/{entity}s", schema) for entity in PATH]
+    if name == "view_entries" and all(level.commits() for level in levels):
+        return reduce(DataFrame.union, [level.read() for level in levels])
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -56,17 +90,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Ahead of costly work on each row, deal out a table that is too small for Spark to split among all cores."""
-    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
-    parts = min(cores, size // _WORTH_A_TASK)
-    return table.repartition(parts) if parts > 1 and size < cores * _SMALLEST_SPLIT else table
-
-
-def read_stream(spark: SparkSession, data_dir: str, name: str, intake: Intake = CATCH_UP) -> DataFrame:
-    """An input table as a stream of its files, with its declared schema."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, intake: Intake = CATCH_UP) -> DataFrame | Following:
+    """A table as a stream of its files or, if a job appends to it, of its batches: `max_files` at a time, or one."""
+    if isinstance(kept := _kept(spark, data_dir, name), AppendTable):
+        return Following(kept, spark.readStream.option("maxFilesPerTrigger", intake.max_files or 1).text(kept.tickets))
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLES[name]).options(**intake.limit(spark)).parquet(path)
+
+
+def _kept(spark: SparkSession, data_dir: str, name: str):
+    """The table of that name which a job writes in batches, if the folder has one."""
+    folder, layout = _KEPT.get(name, (None, None))
+    if folder and matching_names(spark, f"{data_dir}/{folder}/batch_ids=*"):
+        return layout(spark, f"{data_dir}/{folder}")
+    return None

@@ -20,6 +20,10 @@ TABLES = {
     "datagrams": """
         agent_id BIGINT, node_ip STRING, node_name STRING, transport STRING, received_at TIMESTAMP, payload STRING
     """,
+    "datagram_arrivals": """
+        arrival_id BIGINT, arrived_at TIMESTAMP,
+        agent_id BIGINT, node_ip STRING, node_name STRING, transport STRING, received_at TIMESTAMP, payload STRING
+    """,
     "envelopes": "message_id BIGINT, agent_id BIGINT, published_at TIMESTAMP, body STRING",
     "points": """
         point_id BIGINT, measurement STRING, sample_time TIMESTAMP, ingest_time TIMESTAMP,

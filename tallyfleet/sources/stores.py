@@ -1,10 +1,15 @@
-"""The layouts in which points, documents, messages and queued envelopes are stored."""
+"""The layouts in which points, documents, messages, queued envelopes, catalogues and the tree are stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import utc_date
+from tallyfleet.operators.envelopes import parse_envelopes, to_points
+from tallyfleet.operators.keyed import latest
+from tallyfleet.operators.points import SERIES
+from tallyfleet.operators.tree import ENTRY
 from tallyfleet.sources.schemas import DOCUMENT_JSON, TABLES
-from tallyfleet.sources.tables import AppendTable, SnapshotTable
+from tallyfleet.sources.tables import FAN_IN, AppendTable, KeyedTable, RevisedTable, SnapshotTable
 
 # Charts read one measurement over a range of days.
 POINT_FOLDERS = ("measurement", "ingest_date")
@@ -12,12 +17,6 @@ POINT_FOLDERS = ("measurement", "ingest_date")
 # What ends an entry in a message log. An entry itself may span many lines.
 ENTRY_END = "\r\n"
 
-_ENVELOPE_POINTS = """
-    message_id BIGINT, record_no INT, instance STRING, measurement STRING, sample_time TIMESTAMP,
-    ingest_time TIMESTAMP, node_ip STRING, node_name STRING, tags MAP<STRING, STRING>, point_value DOUBLE,
-    ingest_date DATE
-"""
-
 
 def with_ingest_date(points: DataFrame) -> DataFrame:
     """Add the UTC day that names a point's folder."""
@@ -34,14 +33,37 @@ def save_points(points: DataFrame, path: str, by_node: bool = False) -> DataFram
 
 
 def point_store(spark: SparkSession, path: str) -> AppendTable:
-    """Points made from envelopes, laid out by measurement and day."""
-    return AppendTable(spark, path, _ENVELOPE_POINTS, POINT_FOLDERS)
+    """Points made from envelopes, laid out by measurement and day. Each also names its message and record."""
+    schema = f"{TABLES['points']}, ingest_date DATE, message_id BIGINT, record_no INT"
+    return AppendTable(spark, path, schema, POINT_FOLDERS, fan_in=FAN_IN, followed=True)
+
+
+def append_points(store: AppendTable, messages: DataFrame, batch_id: int, zone: str = "Z") -> DataFrame:
+    """Append the points of a batch of messages, parsed or not, and return them. The messages are read thrice.
+
+    point_id ascends with the batch, then message_id and record_no. It has gaps: every range of messages gets room
+    for all points of the batch, of which there are at most a quarter as many as bytes.
+    """
+    room = messages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    in_order = messages.repartitionByRange("message_id").sortWithinPartitions("message_id")
+    points = to_points(in_order if "records" in messages.columns else parse_envelopes(in_order), zone)
+    in_range = F.monotonically_increasing_id() % 2**33
+    point_id = store.next_id("point_id") + F.spark_partition_id().cast("bigint") * (room // 4) + in_range
+    return store.append(with_ingest_date(points).withColumn("point_id", point_id), batch_id)
+
+
+def tier_store(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The downsampled tiers of a data folder, laid out by width and measurement."""
+    series = ", ".join(f"{name} STRING" for name in SERIES)
+    totals = "point_count BIGINT, sum_value DOUBLE, max_value DOUBLE"
+    schema = f"bucket_seconds INT, {series}, bucket_start TIMESTAMP, {totals}"
+    return SnapshotTable(spark, f"{folder}/tiers", schema, ["bucket_seconds", "measurement"], ["bucket_start"])
 
 
 def document_store(spark: SparkSession, path: str) -> AppendTable:
     """Nested JSON documents, one folder per collection."""
     schema = f"message_id BIGINT, record_no INT, collection_name STRING, {DOCUMENT_JSON}"
-    return AppendTable(spark, path, schema, ["collection_name"], format="json")
+    return AppendTable(spark, path, schema, ["collection_name"], format="json", fan_in=FAN_IN)
 
 
 def message_log(spark: SparkSession, path: str) -> AppendTable:
@@ -50,11 +72,32 @@ def message_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schema, ["destination"], format="text", options={"lineSep": ENTRY_END})
 
 
-def envelope_queue(spark: SparkSession, path: str, further_columns: str = "") -> AppendTable:
+def envelope_queue(spark: SparkSession, path: str, further_columns: str = "", **layout) -> AppendTable:
     """Messages with their bodies unchanged, in the shape that the envelope streams read."""
-    return AppendTable(spark, path, ", ".join(filter(None, [TABLES["envelopes"], further_columns])))
+    return AppendTable(spark, path, ", ".join(filter(None, [TABLES["envelopes"], further_columns])), **layout)
 
 
-def datagram_quarantine(spark: SparkSession, path: str) -> AppendTable:
+def datagram_quarantine(spark: SparkSession, path: str, table: str = "datagrams") -> AppendTable:
     """Rejected datagrams with the reason."""
-    return AppendTable(spark, path, f"{TABLES['datagrams']}, status STRING")
+    return AppendTable(spark, path, f"{TABLES[table]}, status STRING", fan_in=FAN_IN)
+
+
+def synced_nodes(spark: SparkSession, path: str) -> KeyedTable:
+    """The node catalogue that a stream keeps; of a node's rows, the one of greatest `rank` counts."""
+    schema = f"{TABLES['node_catalog']}, rank ARRAY<BIGINT>"
+    return KeyedTable(spark, path, schema, merge=lambda rows: latest(rows, ["node_ip"], ["rank"]))
+
+
+def synced_instances(spark: SparkSession, path: str) -> KeyedTable:
+    """The instance catalogue that a stream keeps."""
+    return KeyedTable(spark, path, TABLES["instance_catalog"])
+
+
+def synced_mapping(spark: SparkSession, path: str) -> KeyedTable:
+    """The mapping that a stream keeps; `is_new` marks the pairs that it added."""
+    return KeyedTable(spark, path, f"{TABLES['instance_mapping']}, is_new BOOLEAN")
+
+
+def synced_tree(spark: SparkSession, path: str) -> RevisedTable:
+    """The tree that a stream keeps."""
+    return RevisedTable(spark, path, TABLES["view_entries"], keys=ENTRY)

@@ -1,7 +1,7 @@
 """Output tables that survive stops and reruns on plain files.
 
 Every write is an ordinary Spark write into a new sub-folder, and counts only once Spark has put its
-_SUCCESS marker there. Nothing is renamed, overwritten or deleted, so a stopped job never harms what readers
+_SUCCESS marker there. No data is renamed, overwritten or deleted, so a stopped job never harms what readers
 see, on object stores too. Folders that no longer count are listed by `obsolete_folders` for housekeeping.
 """
 
@@ -12,15 +12,18 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyfleet.sources.folders import is_file, matching_names
+from tallyfleet.sources.folders import is_file, matching_names, put_text
 
 # The batch number of the rows that a table starts from, before the first batch of its stream.
 SEED = -1
 
+# How many writes are folded into one.
+FAN_IN = 16
+
 _COMMIT = re.compile(r"\w+=(-?\d+)_(-?\d+)_[0-9a-f]+")
 _SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 _HASHED = "~"
@@ -57,6 +60,11 @@ class _Folders:
                 chosen.append(commit)
         return chosen
 
+    def last_batch(self) -> int:
+        """The greatest number of a stored batch, or -1."""
+        newest_first = sorted(self._attempts(), key=lambda attempt: -attempt.last)
+        return next((commit.last for commit in newest_first if self._finished(commit)), -1)
+
     def obsolete_folders(self) -> list[str]:
         """Sub-folders that new readers do not use. They can go once no job is reading or writing the table."""
         return sorted({attempt.path for attempt in self._attempts()} - {commit.path for commit in self._current()})
@@ -85,18 +93,25 @@ class _Folders:
         rows = rows.to(self._columns)
         for name in self._text_partitions:
             # Folder names come from the data. One that a file system might refuse or alter is replaced by
-            # its hash, and its exact text travels in the rows.
+            # its hash. Its exact text travels in the rows or, for text files, in a table beside them.
             unsafe = ~F.col(name).rlike(_SAFE_FOLDER_NAME)
-            if self.format != "text":
-                rows = rows.withColumn(f"exact_{name}", F.when(unsafe, F.col(name)))
+            rows = rows.withColumn(f"exact_{name}", F.when(unsafe, F.col(name)))
             rows = rows.withColumn(name, F.when(unsafe, F.concat(F.lit(_HASHED), F.sha1(name))).otherwise(F.col(name)))
+            if self.format == "text":
+                rows.select(name, f"exact_{name}").dropna().distinct().write.parquet(self._exact_names(commit, name))
+                rows = rows.drop(f"exact_{name}")
         if self.partition_by:
             # One task per folder avoids small files; Spark splits the folders that are too big for one task.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by or self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.format).options(**self.options).partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(commit.path)
         return commit
 
+    def _exact_names(self, commit: Commit, name: str) -> str:
+        return f"{self.path}/_exact_{name}/{commit.path.rpartition('=')[2]}"
+
     def _has_hashed_folders(self, commit: Commit, name: str) -> bool:
         above = "*/" * self.partition_by.index(name)
         return bool(matching_names(self.spark, f"{commit.path}/{above}{name}={_HASHED}*"))
@@ -109,19 +124,21 @@ class _Folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._columns]
             return self.spark.range(1).select(nulls).where(F.lit(False))
         restored = [
-            name
-            for name in self._text_partitions
-            if self.format != "text" and any(self._has_hashed_folders(commit, name) for commit in commits)
+            name for name in self._text_partitions if any(self._has_hashed_folders(commit, name) for commit in commits)
         ]
         stored = StructType(list(self._columns))
-        for name in restored:
+        for name in restored if self.format != "text" else ():
             stored.add(f"exact_{name}", StringType())
         reader = self.spark.read.format(self.format).options(basePath=self.path, **self.options).schema(stored)
         rows = reader.load([commit.path for commit in commits])
         for name in restored:
             # Two branches instead of a coalesce, so that a filter on the column still prunes folders.
             hashed = F.col(name).startswith(_HASHED).eqNullSafe(True)
-            rows = rows.where(~hashed).unionByName(rows.where(hashed).withColumn(name, F.col(f"exact_{name}")))
+            renamed = rows.where(hashed)
+            if self.format == "text":
+                names = self.spark.read.parquet(*[self._exact_names(commit, name) for commit in commits])
+                renamed = renamed.join(names.distinct(), name)
+            rows = rows.where(~hashed).union(renamed.withColumn(name, F.col(f"exact_{name}")).select(rows.columns))
         return rows.select(self._columns.names)
 
 
@@ -144,49 +161,95 @@ class SnapshotTable(_Folders):
         return self.commits()[-1:]
 
 
-class AppendTable(_Folders):
-    """A table that grows by numbered batches, each stored once however often it is replayed."""
+@dataclass(kw_only=True)
+class _Batches(_Folders):
+    """A table that is written in numbered batches.
+
+    With a `fan_in`, that many writes are folded into one by `merge`, and those again in the same way. So a read
+    opens few folders, and a row is rewritten only a logarithmic number of times.
+    """
+
+    merge: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
+    fan_in: int | None = None
+
+    def newest_writes(self) -> Iterator[DataFrame]:
+        """The rows of each write by itself, the newest write first."""
+        before = None
+        for commit in sorted(self._attempts(), key=lambda attempt: (-attempt.last, attempt.first)):
+            if (before is None or commit.last < before) and self._finished(commit):
+                before = commit.first
+                yield self._scan([commit])
+
+    def _add(self, rows: DataFrame, batch_id: int) -> Commit:
+        span = 1
+        while self.fan_in and batch_id > 0 and batch_id % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        parts = [commit for commit in self.commits(batch_id) if commit.first >= batch_id - span] if span > 1 else []
+        if len(parts) > 1:
+            self._write(self.merge(self._scan(parts)), batch_id - span, batch_id - 1)
+        return self._write(rows, batch_id, batch_id)
+
+
+@dataclass(kw_only=True)
+class AppendTable(_Batches):
+    """A table that grows by batches, each stored once however often it is replayed.
+
+    If it is `followed`, each finished batch leaves a ticket with its number, for streams to watch.
+    """
+
+    followed: bool = False
+
+    @property
+    def tickets(self) -> str:
+        """The folder of the tickets."""
+        return f"{self.path}/_tickets"
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
-        return self._scan([self._commit_of(batch_id) or self._write(rows, batch_id, batch_id)])
+        commit = self._commit_of(batch_id) or self._add(rows, batch_id)
+        if self.followed:
+            put_text(self.spark, f"{self.tickets}/{batch_id}", str(batch_id))
+        return self._scan([commit])
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch is stored."""
+        return self._commit_of(batch_id) is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before one."""
         return self._scan(self.commits(before))
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some batches."""
+        """The rows of some batches, from their own folders."""
         return self._scan(list(filter(None, map(self._commit_of, batch_ids))))
 
     def batch_ids(self) -> list[int]:
         """The numbers of the stored batches."""
-        return [commit.first for commit in self.commits()]
+        return [batch_id for commit in self.commits() for batch_id in range(commit.first, commit.last + 1)]
+
+    def next_id(self, column: str) -> int:
+        """The number after the greatest in a column that grows from batch to batch; 0 at first."""
+        greatest = (rows.agg(F.max(column)).first()[0] for rows in self.newest_writes())
+        return next((number + 1 for number in greatest if number is not None), 0)
 
     def _commit_of(self, batch_id: int) -> Commit | None:
         return next(filter(self._finished, sorted(self._attempts(f"{batch_id}_{batch_id}"))), None)
 
 
 @dataclass(kw_only=True)
-class KeyedTable(_Folders):
+class KeyedTable(_Batches):
     """A table kept current by upserts whose cost follows the batch, not the table.
 
     A batch stores only its own rows. Readers get them combined by `merge`, an associative reduction to one
-    row per key, such as a sum or "latest wins"; a table that only ever gets new keys needs none. Every `fan_in`
-    writes are folded into one, and those again in the same way, so a read opens few folders and a row is
-    rewritten only a logarithmic number of times.
+    row per key, such as a sum or "latest wins"; a table that only ever gets new keys needs none.
     """
 
-    merge: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
-    fan_in: int = 16
+    fan_in: int | None = FAN_IN
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, one row per key, unless it is stored already; return the rows stored for it."""
         stored = [commit for commit in self.commits() if commit.first <= batch_id <= commit.last]
-        if stored:
-            return self._scan(stored)
-        self._fold(before=batch_id)
-        return self._scan([self._write(rows, batch_id, batch_id)])
+        return self._scan(stored or [self._add(rows, batch_id)])
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key, optionally as of before a batch. `only` narrows the keys ahead of the merge."""
@@ -195,50 +258,52 @@ class KeyedTable(_Folders):
         rows = only(rows) if only and commits else rows
         return self.merge(rows).select(self._columns.names) if len(commits) > 1 else rows
 
-    def newest_writes(self) -> Iterator[DataFrame]:
-        """The rows of each write by itself, the newest write first."""
-        return (self._scan([commit]) for commit in reversed(self.commits()))
-
-    def _fold(self, before: int) -> None:
-        span = 1
-        while before > 0 and before % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        parts = [commit for commit in self.commits(before) if commit.first >= before - span] if span > 1 else []
-        if len(parts) > 1:
-            self._write(self.merge(self._scan(parts)), before - span, before - 1)
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows as they are stored, in which a key may come once per write."""
+        return self._scan(self.commits(before))
 
 
 class RevisedTable:
-    """A keyed table whose rows a later batch can replace or take back."""
+    """A keyed table whose rows a later batch can replace or take back.
+
+    If rows are stretches of time, `end` names the column of their end, and `ending_from` finds the recent ones.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], end: str | None = None, **layout
     ):
-        self.keys = list(keys)
+        self.keys, self.end = list(keys), end
         self.values = [name for name in StructType.fromDDL(schema).names if name not in keys]
-        self.revisions = KeyedTable(
-            spark, path, f"{schema}, revision BIGINT, retracted BOOLEAN", partition_by, merge=self._newest
-        )
+        stored = f"{schema}, revision BIGINT, retracted BOOLEAN, matters_until BIGINT"
+        layout = {"sort_by": ["matters_until"], **layout} if end else layout
+        self.revisions = KeyedTable(spark, path, stored, merge=self._newest, **layout)
 
     def revise(self, rows: DataFrame, batch_id: int, replaced: DataFrame | None = None) -> None:
         """Store `rows`. If they take the place of the stored rows `replaced`, only the differences are written."""
-        changes = rows.withColumn("retracted", F.lit(False))
-        if replaced is not None:
-            new, old = (
-                side.select(*self.keys, F.struct(*self.values).alias(name))
-                for name, side in (("new", rows), ("old", replaced))
-            )
-            differences = new.join(old, self.keys, "full").where("NOT (new <=> old)")
-            changes = differences.selectExpr(*self.keys, "new.*", "new IS NULL AS retracted")
-        self.revisions.upsert(changes.withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)
+        new = rows.select(*self.keys, F.struct(*self.values).alias("new"))
+        if replaced is None:
+            changes = new.withColumn("old", F.col("new"))
+        else:
+            old = replaced.select(*self.keys, F.struct(*self.values).alias("old"))
+            changes = new.join(old, self.keys, "full").where("NOT (new <=> old)")
+        # A revision must be read wherever the row that it replaces would be.
+        until = f"unix_micros(greatest(new.{self.end}, old.{self.end}))" if self.end else "bigint(NULL)"
+        marks = f"{batch_id}L AS revision", "new IS NULL AS retracted", f"{until} AS matters_until"
+        self.revisions.upsert(changes.selectExpr(*self.keys, "new.*", *marks), batch_id)
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows in force, with the options of `KeyedTable.read`."""
-        return self.revisions.read(before, only).where("NOT retracted").drop("revision", "retracted")
+        return self.revisions.read(before, only).where("NOT retracted").drop("revision", "retracted", "matters_until")
+
+    def ending_from(self, micros: Column, before: int, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like `read`, the rows that end at a constant moment or later. Parts of files that are older are skipped."""
+        recent = self.read(before, lambda rows: only(rows.where(F.col("matters_until") >= micros)))
+        return recent.where(F.unix_micros(self.end) >= micros)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*self.values, "revision", "retracted"), "revision")
-        return rows.groupBy(*self.keys).agg(row.alias("row")).select(*self.keys, "row.*")
+        row = F.max_by(F.struct(*self.values, "revision", "retracted"), "revision").alias("row")
+        newest = rows.groupBy(*self.keys).agg(row, F.max("matters_until").alias("matters_until"))
+        return newest.select(*self.keys, "row.*", "matters_until")
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), format: str = "parquet") -> DataFrame:

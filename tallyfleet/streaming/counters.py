@@ -10,9 +10,10 @@ from tallyfleet.operators.keyed import summed
 from tallyfleet.session import run_together
 from tallyfleet.sources.stores import datagram_quarantine
 from tallyfleet.sources.tables import KeyedTable, RevisedTable
-from tallyfleet.streaming.job import StreamJob, sharing, with_day
+from tallyfleet.streaming.job import FILED, FILED_LAYOUT, FILED_SCHEMA, StreamJob, filed, filed_table, sharing
 
-_SUMS = "counter_key STRING, flush_time TIMESTAMP, total DECIMAL(38, 0), datagram_count BIGINT, day DATE"
+_HOST = "node_ip STRING, node_name STRING"
+_SUMS = "counter_key STRING, flush_time TIMESTAMP, total DECIMAL(38, 0), datagram_count BIGINT"
 
 
 class CounterFlush(StreamJob):
@@ -24,34 +25,32 @@ class CounterFlush(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         self.quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
-        self.sums = KeyedTable(
-            spark, f"{out_dir}/sums", f"node_ip STRING, node_name STRING, {_SUMS}", ["day"], merge=self._merge
-        )
+        self.sums = filed_table(spark, f"{out_dir}/sums", f"{_HOST}, {_SUMS}", merge=self._merge)
         self.envelopes = RevisedTable(
             spark,
             f"{out_dir}/envelopes",
-            "node_ip STRING, node_name STRING, published_at TIMESTAMP, record_count INT, body STRING, day DATE",
-            keys=[*HOST, "published_at", "day"],
-            partition_by=["day"],
+            f"{_HOST}, published_at TIMESTAMP, record_count INT, body STRING, {FILED_SCHEMA}",
+            keys=[*HOST, "published_at", *FILED],
+            **FILED_LAYOUT,
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_datagrams(batch)
-        sums = with_day(flush_sums(parsed.fillna("", HOST), HOST), "flush_time")
+        sums = filed(flush_sums(parsed.fillna("", HOST), HOST), "flush_time")
         added, _ = run_together(
             self.spark,
             lambda: self.sums.upsert(sums, batch_id),
             lambda: self.quarantine.append(rejected(parsed), batch_id),
         )
         flushes = self.sums.read(batch_id + 1, only=sharing(added, [*HOST, "flush_time"])) if batch_id else added
-        self.envelopes.revise(with_day(application_envelopes(flushes, HOST), "published_at"), batch_id)
+        self.envelopes.revise(filed(application_envelopes(flushes, HOST), "published_at"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sums.read().drop("day")
+        return self.sums.read().drop(*FILED)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return summed(rows, [*HOST, "counter_key", "flush_time", "day"])
+        return summed(rows, [*HOST, "counter_key", "flush_time", *FILED])
 
 
 class CounterChart(StreamJob):
@@ -63,14 +62,13 @@ class CounterChart(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         self.quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
-        self.points = KeyedTable(
+        self.points = filed_table(
             spark,
-            f"{out_dir}/points",
+            f"{out_dir}/counter_points",
             """
             measurement STRING, agent_id BIGINT, node_ip STRING, node_name STRING, instance STRING,
-            ingest_time TIMESTAMP, point_value DECIMAL(38, 0), datagram_count BIGINT, day DATE
+            ingest_time TIMESTAMP, point_value DECIMAL(38, 0), datagram_count BIGINT
             """,
-            ["day"],
             merge=self._merge_points,
         )
         self.chart = KeyedTable(
@@ -87,7 +85,7 @@ class CounterChart(StreamJob):
         )
         added, _ = run_together(
             self.spark,
-            lambda: self.points.upsert(self._merge_points(with_day(sums, "ingest_time")), batch_id),
+            lambda: self.points.upsert(self._merge_points(filed(sums, "ingest_time")), batch_id),
             lambda: self.quarantine.append(rejected(parsed), batch_id),
         )
         # Late datagrams raise a point that is stored already, which must not count as another point.
@@ -105,7 +103,7 @@ class CounterChart(StreamJob):
         return self.chart.read()
 
     def _merge_points(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*self._POINT, "day").agg(
+        merged = rows.groupBy(*self._POINT, *FILED).agg(
             F.max(F.struct(*HOST)).alias("host"),
             F.sum("point_value").alias("point_value"),
             F.sum("datagram_count").alias("datagram_count"),

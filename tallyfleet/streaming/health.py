@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import shifted, utc_date
+from tallyfleet.functions.clock import shifted
 from tallyfleet.measurements import HOST
 from tallyfleet.operators import health
-from tallyfleet.sources.tables import KeyedTable, RevisedTable
-from tallyfleet.streaming.job import Ledger, StreamJob, with_day
+from tallyfleet.sources.tables import RevisedTable
+from tallyfleet.streaming.job import FILED, Ledger, StreamJob, covering, filed, filed_table
 
 _HOST = "node_ip STRING, node_name STRING"
 
@@ -23,13 +23,14 @@ class UptimeSessions(StreamJob):
             f"{out_dir}/sessions",
             f"{_HOST}, session_start TIMESTAMP, session_end TIMESTAMP, heartbeat_count BIGINT",
             keys=[*HOST, "session_start"],
+            end="session_end",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        times = with_day(health.heartbeat_times(batch), "sample_time")
+        times = filed(health.heartbeat_times(batch), "sample_time")
         fresh = self.beats.record(self.beats.unseen(times, batch_id), batch_id)
         spans = _spans(fresh, health.SILENCE_SECONDS)
-        nearby = _overlapping(self.sessions, batch_id, spans, "session_start", "session_end")
+        nearby = _overlapping(self.sessions, batch_id, spans, "session_start")
         self.sessions.revise(health.sessions(fresh, nearby), batch_id, replaced=nearby)
 
     def result(self) -> DataFrame:
@@ -44,11 +45,10 @@ class CpuAlarms(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.samples = KeyedTable(
+        self.samples = filed_table(
             spark,
             f"{out_dir}/idle_samples",
-            f"{_HOST}, sample_time TIMESTAMP, point_id BIGINT, point_value DOUBLE, day DATE",
-            ["day"],
+            f"{_HOST}, sample_time TIMESTAMP, point_id BIGINT, point_value DOUBLE",
             merge=self._last_writes,
         )
         self.alarms = RevisedTable(
@@ -59,12 +59,13 @@ class CpuAlarms(StreamJob):
             point_count BIGINT, min_idle DOUBLE
             """,
             keys=[*HOST, "started_at"],
+            end="last_hot_at",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.samples.upsert(self._last_writes(with_day(health.idle_samples(batch), "sample_time")), batch_id)
+        added = self.samples.upsert(self._last_writes(filed(health.idle_samples(batch), "sample_time")), batch_id)
         spans = _spans(added, self._REACH_SECONDS)
-        nearby = _overlapping(self.alarms, batch_id, spans, "started_at", "last_hot_at")
+        nearby = _overlapping(self.alarms, batch_id, spans, "started_at")
         widened = (
             spans.union(nearby.select(*HOST, "started_at", "last_hot_at"))
             .groupBy(*HOST)
@@ -72,8 +73,8 @@ class CpuAlarms(StreamJob):
         )
 
         def within_spans(stored: DataFrame) -> DataFrame:
-            days = widened.agg(utc_date(F.min("first")), utc_date(F.max("last"))).first()
-            joined = stored.where(F.col("day").between(*map(F.lit, days))).join(widened, list(HOST))
+            nearby_times = covering(widened, F.unix_micros("first"), F.unix_micros("last"))
+            joined = stored.where(nearby_times).join(widened, list(HOST))
             return joined.where("sample_time BETWEEN first AND last").select(stored.columns)
 
         samples = self._last_writes(added.unionByName(self.samples.read(batch_id, only=within_spans)))
@@ -84,7 +85,7 @@ class CpuAlarms(StreamJob):
 
     @staticmethod
     def _last_writes(samples: DataFrame) -> DataFrame:
-        return samples.groupBy(*HOST, "sample_time", "day").agg(
+        return samples.groupBy(*HOST, "sample_time", *FILED).agg(
             F.max("point_id").alias("point_id"), F.max_by("point_value", "point_id").alias("point_value")
         )
 
@@ -97,7 +98,8 @@ def _spans(samples: DataFrame, margin_seconds: int) -> DataFrame:
     )
 
 
-def _overlapping(table: RevisedTable, batch_id: int, spans: DataFrame, start: str, end: str) -> DataFrame:
+def _overlapping(table: RevisedTable, batch_id: int, spans: DataFrame, start: str) -> DataFrame:
     """The rows stored before this batch that overlap their host's span."""
-    stored = table.read(batch_id, only=lambda rows: rows.join(spans, list(HOST), "left_semi"))
-    return stored.join(spans, list(HOST)).where(f"{start} <= last AND {end} >= first").select(stored.columns)
+    earliest = F.lit(spans.agg(F.unix_micros(F.min("first"))).first()[0])
+    stored = table.ending_from(earliest, batch_id, only=lambda rows: rows.join(spans, list(HOST), "left_semi"))
+    return stored.join(spans, list(HOST)).where(f"{start} <= last AND {table.end} >= first").select(stored.columns)

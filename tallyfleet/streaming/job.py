@@ -2,22 +2,32 @@
 
 They must count a row however late it comes, so no watermark could ever release their state. They therefore
 keep it in their output tables instead of in executors: each batch is reduced by itself, looks up only the
-stored keys it touches, and is committed under its batch number. A batch that is replayed after a stop reads the
-tables as they were before it and skips the commits it has already made.
+stored rows of the times it touches, and is committed under its batch number. A batch that is replayed after a stop
+reads the tables as they were before it and skips the commits it has already made.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfleet.functions.clock import utc_date
+from tallyfleet.functions.clock import MICROS, MINUTE, utc_date
+from tallyfleet.functions.text import any_of
 from tallyfleet.operators.joins import join_null_safe
-from tallyfleet.sources.inputs import CATCH_UP, Intake
+from tallyfleet.sources.folders import scratch_scope
+from tallyfleet.sources.inputs import CATCH_UP, Following, Intake
 from tallyfleet.sources.tables import KeyedTable
 
+# Rows that later batches look up are filed in day folders and sorted by their time in microseconds.
+FILED = ("day", "at_us")
+FILED_SCHEMA = "day DATE, at_us BIGINT"
+FILED_LAYOUT = {"partition_by": ["day"], "sort_by": ["at_us"]}
+
+_MOST_RANGES = 16
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in one folder. Run it on that folder again to resume it."""
@@ -33,27 +43,40 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
-    def start(self, stream: DataFrame, intake: Intake = CATCH_UP) -> StreamingQuery:
+    def settle(self, caught_up: bool) -> None:
+        """Emit what cannot be taken back. A running stream does so after each batch, and any other once, at its end."""
+
+    def start(self, stream: DataFrame | Following, intake: Intake = CATCH_UP) -> StreamingQuery:
         """Start in the background. The stream may come from any source that Spark can replay."""
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**intake.trigger())
+        follows = isinstance(stream, Following)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(stream.rows_of(batch) if follows else batch, batch_id)
+                if intake.interval:
+                    self.settle(caught_up=False)
+
+        writer = (stream.tickets if follows else stream).writeStream.foreachBatch(handle).trigger(**intake.trigger())
         return writer.option("checkpointLocation", f"{self.out_dir}/checkpoint").start()
 
-    def run(self, stream: DataFrame, intake: Intake = CATCH_UP) -> DataFrame:
+    def run(self, stream: DataFrame | Following, intake: Intake = CATCH_UP) -> DataFrame:
         """Run until the stream ends and return the result."""
         query = self.start(stream, intake)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        with scratch_scope(self.spark):
+            self.settle(caught_up=True)
         return self.result()
 
 
 class Ledger:
-    """The keys that a stream has seen, filed by day, for counting each only the first time."""
+    """The keys that a stream has seen, filed by time, for counting each only the first time."""
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str, keys: Sequence[str]):
         self.keys = keys
-        self.table = KeyedTable(spark, path, f"{key_schema}, day DATE", ["day"])
+        self.table = filed_table(spark, path, key_schema)
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The rows whose key no earlier batch has recorded."""
@@ -65,16 +88,43 @@ class Ledger:
         return self.table.upsert(unseen, batch_id)
 
 
-def with_day(rows: DataFrame, time: str) -> DataFrame:
-    """Add the `day` folder of a row. `time` must follow from the row's key, so that a key has one folder."""
-    return rows.withColumn("day", utc_date(time))
+def filed(rows: DataFrame, time: str) -> DataFrame:
+    """Add the columns that a row is filed by. `time` must follow from the row's key, so that a key has one place."""
+    return rows.withColumns({"day": utc_date(time), "at_us": F.unix_micros(time)})
+
+
+def filed_table(spark: SparkSession, path: str, schema: str, **options) -> KeyedTable:
+    """A table of `filed` rows."""
+    return KeyedTable(spark, path, f"{schema}, {FILED_SCHEMA}", **FILED_LAYOUT, **options)
 
 
 def sharing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the stored rows that share `keys` with the batch. It opens only the batch's day folders."""
+    """A filter for the filed rows that share `keys` with a filed batch. It reads only the batch's times."""
 
     def only(stored: DataFrame) -> DataFrame:
-        days = [row.day for row in batch.select("day").distinct().collect()]
-        return join_null_safe(stored.where(F.col("day").isin(days)), batch.select(*keys), keys, "left_semi")
+        nearby = stored.where(covering(batch, F.col("at_us"), F.col("at_us")))
+        return join_null_safe(nearby, batch.select(*keys), keys, "left_semi")
 
     return only
+
+
+def covering(spans: DataFrame, first_us: Column, last_us: Column) -> Column:
+    """A condition that holds for all filed rows within any of the spans, and that skips folders and parts of files.
+
+    It is a few ranges, which leave out the widest gaps between the spans; so a straggler from yesterday does not
+    open all that lies in between. One row is collected per ten minutes in which a span starts.
+    """
+    cells = spans.groupBy(F.floor(first_us / (10 * MINUTE * MICROS))).agg(F.min(first_us), F.max(last_us)).collect()
+    if not cells:
+        return F.lit(False)
+    _, firsts, lasts = zip(*sorted(cells))
+    reached = list(accumulate(lasts, max))
+    gaps = sorted(range(1, len(firsts)), key=lambda cell: reached[cell - 1] - firsts[cell])
+    borders = sorted(gaps[: _MOST_RANGES - 1])
+    ranges = [(firsts[start], reached[end - 1]) for start, end in zip([0, *borders], [*borders, len(firsts)])]
+
+    def within(*limits: int) -> Column:
+        days = [utc_date(F.timestamp_micros(F.lit(limit))) for limit in limits]
+        return F.col("day").between(*days) & F.col("at_us").between(*limits)
+
+    return any_of(*[within(*limits) for limits in ranges])

@@ -3,37 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.clock import utc_date
 from tallyfleet.operators.maintenance import merge_rollups, rollup
+from tallyfleet.sources.folders import materialize, scratch_scope
 from tallyfleet.sources.tables import KeyedTable
 
 _SCHEMA = """
     measurement STRING, node_ip STRING, instance STRING, bucket_start TIMESTAMP,
-    point_count BIGINT, sum_value DOUBLE, max_value DOUBLE, first_written TIMESTAMP, last_written TIMESTAMP
+    point_count BIGINT, sum_value DOUBLE, max_value DOUBLE, first_written TIMESTAMP, last_written TIMESTAMP,
+    word BIGINT, bits BIGINT, part STRING
 """
+_WORD, _BIT = "shiftright(point_id, 6)", "shiftleft(1L, int(point_id & 63))"
 
 
 class StoredRollup:
-    """Five-minute totals by sample_time that take in only the points written after those they hold.
+    """Five-minute totals by sample_time that take in every point once, whatever its clocks and whenever it comes.
 
-    How far the rollup reaches is stored in its rows, as last_written. It is thus committed together with the
-    totals, and a refresh that is repeated after a stop counts nothing twice.
+    How far the rollup reaches is the set of positions in the write log that it holds, kept as one bit per point_id
+    in words of 64. A load commits its bits together with its totals, so repeating it counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, merge=merge_rollups)
+        self.table = KeyedTable(spark, path, _SCHEMA, ["part"], ["word"], merge=self._merge)
 
-    def reach(self) -> int | None:
-        """The ingest_time of the last point taken in, in microseconds since the epoch; None before the first."""
-        reaches = (load.agg(F.unix_micros(F.max("last_written"))).first()[0] for load in self.table.newest_writes())
-        return next((reach for reach in reaches if reach is not None), None)
+    def read(self) -> DataFrame:
+        """The totals of all loads."""
+        return self._totals(self.table.unmerged())
 
     def refresh(self, points: DataFrame) -> None:
-        """Upsert the totals of the points beyond the reach. Earlier points are not used, and need not be there."""
-        loads, reach = self.table.commits(), self.reach()
-        if reach is not None:
-            reached = F.timestamp_micros(F.lit(reach))
-            points = points.where(F.col("ingest_time") > reached)
-            if "ingest_date" in points.columns:
-                points = points.where(F.col("ingest_date") >= utc_date(reached))
-        self.table.upsert(rollup(points), batch_id=loads[-1].last + 1 if loads else 0)
+        """Add those of the points that are new. Pass any selection that holds them, such as the latest day folders."""
+        with scratch_scope(points.sparkSession):
+            offered = materialize(points.groupBy(F.expr(_WORD).alias("word")).agg(F.expr(f"bit_or({_BIT}) AS offered")))
+            first, last = offered.agg(F.min("word"), F.max("word")).first()
+            held = self._words(self.table.unmerged().where(F.col("word").between(first, last)))
+            words = offered.join(held, "word", "left").selectExpr("*", "offered & ~coalesce(bits, 0) AS new_bits")
+            words = materialize(words.where("new_bits != 0"))
+            first, last = words.agg(F.min("word"), F.max("word")).first()
+            if first is None:
+                return
+            # With loads in log order, at most one word in this range was begun earlier.
+            begun = materialize(held.where(F.col("word").between(first, last)))
+            in_range = points.where(F.col("point_id").between(64 * first, 64 * last + 63))
+            new = in_range.join(begun, F.expr(f"{_WORD} = word AND {_BIT} & bits != 0"), "left_anti")
+            load = self._together(rollup(new), words.selectExpr("word", "new_bits AS bits"))
+            self.table.upsert(load, batch_id=self.table.last_batch() + 1)
+
+    @classmethod
+    def _merge(cls, rows: DataFrame) -> DataFrame:
+        return cls._together(cls._totals(rows), cls._words(rows))
+
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
+        return merge_rollups(rows.where("part = 'totals'"))
+
+    @staticmethod
+    def _words(rows: DataFrame) -> DataFrame:
+        return rows.where("part = 'reach'").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+    @staticmethod
+    def _together(totals: DataFrame, words: DataFrame) -> DataFrame:
+        reach = words.withColumn("part", F.lit("reach"))
+        return totals.withColumn("part", F.lit("totals")).unionByName(reach, allowMissingColumns=True)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.replay import replay
-from tallyfleet.operators.tree import ENTRY, PATH, holdings
+from tallyfleet.operators.tree import PATH, holdings
 from tallyfleet.operators.wildcards import ALL
 from tallyfleet.session import run_together
 from tallyfleet.sources.schemas import TABLES
+from tallyfleet.sources.stores import synced_tree
 from tallyfleet.sources.tables import SEED, KeyedTable, RevisedTable
 from tallyfleet.streaming.job import StreamJob
 
@@ -22,8 +23,8 @@ class TreeSync(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, stored: DataFrame):
         super().__init__(spark, out_dir)
-        self.log = KeyedTable(spark, f"{out_dir}/commands", TABLES["admin_commands"])
-        self.tree = RevisedTable(spark, f"{out_dir}/view_entries", TABLES["view_entries"], keys=ENTRY)
+        self.log = KeyedTable(spark, f"{out_dir}/commands", TABLES["admin_commands"], sort_by=["seq"])
+        self.tree = synced_tree(spark, f"{out_dir}/view_entries")
         self.rejected = RevisedTable(
             spark,
             f"{out_dir}/rejected_commands",
@@ -35,8 +36,9 @@ class TreeSync(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         calls, earlier = self.log.upsert(batch.where(F.col("entity").isin(*PATH)), batch_id), self.log.read(batch_id)
         sweeping = (F.col("op") == "delete").eqNullSafe(True) & F.col("project").eqNullSafe(ALL)
-        applied_through = earlier.agg(F.max("seq")).scalar()
-        reaches_back, sweeps = calls.agg(F.bool_or(F.col("seq") < applied_through), F.bool_or(sweeping)).first()
+        first_seq, sweeps = calls.agg(F.min("seq"), F.bool_or(sweeping)).first()
+        # The files' own statistics answer this, so no row of the log is read for a batch that continues it.
+        reaches_back = not earlier.where(F.col("seq") > first_seq).isEmpty()
 
         def touched(rows: DataFrame) -> DataFrame:
             return rows if sweeps else rows.join(calls.select("project").distinct(), "project", "left_semi")

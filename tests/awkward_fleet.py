@@ -20,6 +20,7 @@ _KEYS = ["hits", "Hits", "hits ", "all", "instance", "a@b", "café", "café", "
 _ODD_MEASUREMENTS = ["spool", "CPU", "a/b=c%", "温度", "x" * 300, "007", "__HIVE_DEFAULT_PARTITION__", "~x"]
 _DEVICES = ["/dev/vda", "/dev/vdb", "tmpfs", "eth0", "lo", ""]
 _LIMITS = [0, -60, -HOUR, -3 * HOUR, -6 * HOUR, -12 * HOUR, -DAY, -7 * DAY, -30 * DAY, -90 * DAY]
+_DURATIONS = [30, 7, HOUR, 0, None, -5, DAY]
 _NAMES = ["p", "q", "All"]
 
 
@@ -40,6 +41,7 @@ def write(data_dir: Path, seed: int) -> None:
         "admin_commands": commands(chance, 500),
         "api_requests": [_request(chance, request_id) for request_id in range(400)],
     }
+    tables["datagram_arrivals"] = [_arrival(Random(arrival_id), arrival_id) for arrival_id in range(900)]
     for name, rows in tables.items():
         chance.shuffle(rows)
         for part in range(FILES_PER_TABLE):
@@ -124,7 +126,10 @@ def _agent(chance: Random, agent_id: int) -> tuple:
     }
     config = {
         "node": _thinned(chance, node),
-        "input_plugin": [plugin(name, settings(), duration=30) for name in _mostly(chance, [names], names * 2, [])],
+        "input_plugin": [
+            plugin(name, settings(), duration=_DURATIONS[(agent_id + place) % len(_DURATIONS)])
+            for place, name in enumerate(_mostly(chance, [names], names * 2, []))
+        ],
         "output_plugin": [output(name) for name in _mostly(chance, [outputs], outputs * 2, [])],
     }
     return agent_id, f"host-{agent_id}", _mostly(chance, _ADDRESSES, None), _json(chance, _thinned(chance, config))
@@ -158,6 +163,12 @@ def _datagram(chance: Random) -> tuple:
     return *sender, chance.choice(["udp", "unix"]), received_at, _mostly(chance, [payload], None, "", "hits")
 
 
+def _arrival(chance: Random, arrival_id: int) -> tuple:
+    *sender, _, payload = _datagram(chance)
+    arrived = 5 * chance.randrange(-90, 0)
+    return arrival_id, at(arrived), *sender, at(arrived - chance.choice([0, 0, 1e-6, 60, 70, 95, 130, DAY])), payload
+
+
 def _series(chance: Random) -> tuple[str, tuple[str, ...], list[str]]:
     name = _mostly(chance, [*MEASUREMENTS, "cpu", "node", "application", "application", "spool"], *_ODD_MEASUREMENTS)
     known = MEASUREMENTS.get(name, MEASUREMENTS["net"])

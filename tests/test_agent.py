@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyfleet.agent.extras import digest_table
 from tallyfleet.agent.fleet import run_fleet
-from tallyfleet.agent.outputs import DeliveryError, forward
-from tallyfleet.agent.plugins import RECORDS_PER_ENVELOPE, Output, Registry, Source
+from tallyfleet.agent.outputs import DeliveryError, forward, forwarded
+from tallyfleet.agent.plugins import Output, Registry, Source
 from tallyfleet.operators import configs, envelopes, routing, sampling
-from tallyfleet.plans import agent
+from tallyfleet.plans import agent, ingest
 from tallyfleet.plans.agent_sql import AGENT_RUN_END_TO_END
 from tallyfleet.sources.inputs import read_stream
 from tallyfleet.sources.stores import document_store, envelope_queue, message_log, point_store
@@ -46,6 +46,7 @@ def test_identity_and_faults(spark):
         config([{**cpu, "active": "true"}], [console, {**plugin("own"), "inputs": {"cpu": False}}]),
         "{}",
         config([cpu], [console])[:-1],
+        '{"node":{"name":"n"}},"input_plugin":[]',
     ]
     assert_rows(
         configs.startup_check(parsed(spark, *files)),
@@ -55,6 +56,7 @@ def test_identity_and_faults(spark):
             (3, "unknown", "local", 1000, ["dangling_route", "dead_output", "no_input"], False),
             (4, "unknown", "local", 1000, ["no_input", "no_output"], False),
             (5, None, None, None, ["unreadable"], False),
+            (6, None, None, None, ["unreadable"], False),
         ],
     )
 
@@ -96,11 +98,11 @@ def test_a_run_that_keeps_being_stopped_delivers_each_record_once(spark, awkward
     assert_same(counts, run_sql(AGENT_RUN_END_TO_END, awkward))
     totals = dict(counts.groupBy("output_name").sum("record_count").collect())
     stored = {name: message_log(spark, f"{tmp_path}/outputs/{name}").read() for name in ("console", "topic")}
-    stored["archive"] = envelope_queue(spark, f"{tmp_path}/outputs/unregistered").read()
+    stored["archive"] = forwarded(spark, f"{tmp_path}/outputs/unregistered").read()
     for name, bodies in stored.items():
         assert envelopes.parse_envelopes(bodies).agg(F.sum("record_count")).first()[0] == totals[name]
     assert document_store(spark, f"{tmp_path}/outputs/docstore").read().count() == totals["docstore"]
-    points = point_store(spark, f"{tmp_path}/outputs/tsdb").read().select("message_id", "record_no", "instance")
+    points = point_store(spark, f"{tmp_path}/outputs/tsdb/points").read().select("message_id", "record_no", "instance")
     assert points.count() == points.distinct().count() > totals["tsdb"]
     stopped = spark.read.parquet(f"{tmp_path}/stopped_agents")
     assert not stopped.isEmpty() and stopped.join(counts, "agent_id").isEmpty()
@@ -124,7 +126,7 @@ def test_a_failing_output_is_parked_and_caught_up_later(spark, tmp_path):
     for _ in range(2):
         assert_rows(run(forward)[1], [(0, "good", "cpu", 1), (0, "flaky", "cpu", 1)])
     for name in ("good", "flaky"):
-        assert envelope_queue(spark, f"{tmp_path}/out/outputs/{name}").read().count() == 1
+        assert forwarded(spark, f"{tmp_path}/out/outputs/{name}").read().count() == 1
 
 
 def test_registered_plugins_get_their_settings_interval_and_routes(spark, tmp_path):
@@ -158,7 +160,7 @@ def test_registered_plugins_get_their_settings_interval_and_routes(spark, tmp_pa
 
 
 def test_a_flood_of_custom_records_is_split_over_envelopes_and_digested_whole(spark, tmp_path):
-    count = 3 * RECORDS_PER_ENVELOPE
+    count = 3 * Source.records_per_envelope
     flood = json.dumps({"name": "spool", "data": [{"field": {"depth": 2}}] * count})
     add_file(tmp_path, "agent_configs", agent_rows(config([plugin("spool")], [])))
     add_file(tmp_path, "envelopes", messages(flood) * 2)
@@ -186,9 +188,37 @@ def test_a_run_fails_after_serving_the_outputs_that_work(spark, tmp_path):
 
     def run(send):
         registry = Registry(Output("own", send, inputs=["cpu"]))
-        return run_fleet(fleet, [partial(sampling.host_envelopes, samples)], str(tmp_path), registry)
+        return run_fleet(fleet, [partial(sampling.host_envelopes, samples)], str(tmp_path), registry, resume=0)
 
     with pytest.raises(DeliveryError, match="made-up outage"):
         run(refuse)
-    assert point_store(spark, f"{tmp_path}/outputs/tsdb").read().count() == 1
+    assert point_store(spark, f"{tmp_path}/outputs/tsdb/points").read().count() == 1
     assert_rows(run(forward), [(1, "own", "cpu", 1), (1, "tsdb", "cpu", 1)])
+
+
+def cpu_sample(sample_id):
+    return {"sample_id": sample_id, "agent_id": 1, "sampled_at": at(sample_id), "cpu": {"idle": float(sample_id)}}
+
+
+def test_runs_on_new_files_or_another_folder_store_every_point_once(spark, tmp_path):
+    for folder in ("first", "second"):
+        add_file(tmp_path / folder, "agent_configs", agent_rows(config([plugin("cpu")], [])))
+    for folder, sample_ids in [("first", [0, 1]), ("first", []), ("first", [2]), ("second", [3, 4, 5])]:
+        if sample_ids:
+            add_file(tmp_path / folder, "host_samples", list(map(cpu_sample, sample_ids)))
+        agent.agent_collect_records(spark, f"{tmp_path}/{folder}", f"{tmp_path}/agents")
+    stored = ingest.stream_timeseries_sink(spark, f"{tmp_path}/agents", f"{tmp_path}/store")
+    assert_rows(stored.select("point_value"), [(float(number),) for number in range(6)])
+
+
+def test_each_call_of_the_fleet_is_a_new_run_and_unknown_outputs_get_a_folder_each(spark, tmp_path):
+    outputs = [plugin("archive", "cpu"), plugin("pager", "cpu")]
+    fleet = frame(spark, "agent_configs", agent_rows(config([plugin("cpu")], outputs)))
+    for sample_id in (0, 1):
+        inputs = [partial(sampling.host_envelopes, frame(spark, "host_samples", [cpu_sample(sample_id)]))]
+        counts = run_fleet(fleet, inputs, str(tmp_path))
+    assert_rows(counts, [(1, "archive", "cpu", 2), (1, "pager", "cpu", 2)])
+    folders = {path.name for path in tmp_path.glob("outputs/unregistered/*/output_name=*")}
+    assert folders == {"output_name=archive", "output_name=pager"}
+    with pytest.raises(ValueError, match="last run"):
+        run_fleet(fleet, inputs, str(tmp_path), resume=0)

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import MICROS, epoch_micros, from_epoch_micros
-from tallyfleet.operators import ordered, quantiles, spans
-from tallyfleet.operators.joins import SALTS, prefiltered, salted_join
+from tallyfleet.operators import ordered, quantiles, reach, spans
+from tallyfleet.operators.joins import lanes, prefiltered, salted_join, spread_join
 from tallyfleet.operators.reach import summarise_reach
 from tests.compare import assert_rows, assert_same
 from tests.made_up import at, frame
@@ -44,9 +44,8 @@ def timeline_rows(spark, lines):
     return frame(spark, f"key STRING, place INT, {ordered.SLICE} INT, value BIGINT", rows)
 
 
-@pytest.mark.parametrize("sliced", [True, False])
-def test_nearest_values_and_running_totals(spark, lines, sliced):
-    timeline, value = ordered.Timeline(["key"], ["place"], sliced), F.col("value")
+def test_nearest_values_and_running_totals(spark, lines):
+    timeline, value = ordered.Timeline(["key"], ["place"]), F.col("value")
     rows = timeline.following(timeline.previous(timeline_rows(spark, lines), before=value), after=value)
     rows = timeline.running_total(rows.fillna(0, "value"), "value", "total")
     expected = [
@@ -63,9 +62,8 @@ def test_nearest_values_and_running_totals(spark, lines, sliced):
     assert_rows(rows.select("key", "place", "before", "after", "total"), expected)
 
 
-@pytest.mark.parametrize("sliced", [True, False])
-def test_runs_are_numbered_across_slices(spark, lines, sliced):
-    pieces = ordered.Timeline(["key"], ["place"], sliced).runs(
+def test_runs_are_numbered_across_slices(spark, lines):
+    pieces = ordered.Timeline(["key"], ["place"]).runs(
         timeline_rows(spark, lines),
         F.struct("value"),
         lambda earlier, current: ~earlier.eqNullSafe(current),
@@ -140,7 +138,7 @@ def test_probes_meet_the_intervals_that_hold_them_whatever_their_length(spark):
     assert_rows(joined.select("at", "number"), expected)
 
 
-@pytest.mark.parametrize("hub_degree", [0, 5, 1000], ids=["more hubs than bits", "a few hubs", "no hub"])
+@pytest.mark.parametrize("hub_degree", [0, 5, 1000], ids=["only hubs", "a few hubs", "no hub"])
 def test_each_reached_node_counts_once(spark, hub_degree):
     chance = Random(6)
 
@@ -171,15 +169,29 @@ def test_each_reached_node_counts_once(spark, hub_degree):
     assert_rows(summary, expected)
 
 
-def test_the_prefilter_broadcasts_only_up_to_its_limit(spark):
-    rows, wanted = spark.range(10), spark.range(3)
-    assert_rows(prefiltered(rows, wanted, ["id"], limit=3), [(0,), (1,), (2,)])
-    assert prefiltered(rows, wanted, ["id"], limit=2) is rows
+def test_two_hundred_hubs_never_pair_owners_with_nodes(spark, monkeypatch):
+    holdings = spark.range(200 * 40).selectExpr("id AS owner", "explode(array(id % 200, (id + 1) % 200)) AS instance")
+    links = spark.range(200 * 50).selectExpr("id AS node_ip", "explode(array(id % 200, (id + 1) % 200)) AS instance")
+    stored, materialize = [], reach.materialize
+    monkeypatch.setattr(reach, "materialize", lambda rows: stored.append(kept := materialize(rows)) or kept)
+    summary = summarise_reach(holdings, links, ["owner"])
+    assert_rows(summary.groupBy("node_count").count(), [(3 * 50, 200 * 40)])
+    assert sum(rows.count() for rows in stored) < 2 * (holdings.count() + links.count())
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(at_scale):
-    many = at_scale.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS key").hint("merge")
+def test_the_prefilter_keeps_all_wanted_rows_and_few_others(spark):
+    kept = prefiltered(spark.range(200_000), spark.range(100_000), ["id"])
+    assert kept.where("id < 100000").count() == 100_000 and kept.count() < 102_000
+
+
+@pytest.mark.parametrize("join", [salted_join, spread_join])
+def test_a_hot_key_is_spread_by_the_sessions_size_and_keeps_every_row_once(at_scale, join):
+    larger = at_scale.newSession()
+    for name, value in {"shuffle.partitions": 64, "adaptive.coalescePartitions.enabled": False}.items():
+        larger.conf.set(f"spark.sql.{name}", value)
+    many = larger.range(3000).selectExpr("id", "if(id < 2900, 0, nullif(id, 2999)) AS key")
     few = many.where("key < 2950").groupBy("key").count()
-    joined = salted_join(many, few, ["key"], by=["id"], how="left")
+    joined = join(many, few, ["key"], by=["id"], how="left")
     assert_same(joined, many.join(few, "key", "left"))
-    assert joined.where("key % 3000 = 0").select(F.spark_partition_id()).distinct().count() >= SALTS / 2
+    assert (lanes(at_scale.range(1)), lanes(many)) == (3, 8)
+    assert joined.where("key % 3000 = 0").select(F.spark_partition_id()).distinct().count() >= 6

@@ -1,74 +1,49 @@
-"""Raw feeds, and the operators that bound their state with a watermark."""
+"""The agents' raw files. Their contents, the broken ones too, are made up for the tests."""
 
-import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from tallyfleet.operators.configs import parse_configs
+from tallyfleet.plans.agent import account_agent_files
 from tallyfleet.sources import feeds
-from tallyfleet.sources.inputs import read_stream
-from tallyfleet.streaming import watermarked
-from tallyfleet.streaming.counters import CounterFlush
+from tallyfleet.sources.tables import load
 from tests.compare import assert_rows
-from tests.made_up import add_file, at, frame, points
-
+from tests.test_agent import config, plugin
 
-def catch_up(stream, folder):
-    """Append what is available to a Parquet sink; return the query and everything in the sink."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    query = writer.start(f"{folder}/sink")
-    query.awaitTermination()
-    return query, stream.sparkSession.read.parquet(f"{folder}/sink")
 
-
-def test_payload_files_of_both_transports_feed_one_sum_under_the_configured_identity(spark, tmp_path):
+def test_lines_are_accounted_for_by_what_their_agent_would_do_with_them(spark, tmp_path):
+    listeners = [plugin("application", unix_address="a", active=False), plugin("application", udp_address="")]
     files = {
-        "configs/1.json": json.dumps({"node": {"name": "web"}}, indent=4),
-        "payloads/agent_id=1/transport=udp/a": "hits|1\nhits|2\n",
-        "payloads/agent_id=1/transport=unix/a": "hits|4\nhits|8\r\n",
+        "configs/1.json": config([*listeners, plugin("application", unix_address="a")], []),
+        "configs/2.json": config(listeners, []) + "{}",
+        "configs/3.json": "",
+        "payloads/agent_id=1/transport=udp/a": f"hits|{2**63 - 1}\nhits|+2\nhits|8\r\n|1\n",
+        "payloads/agent_id=1/transport=unix/a": "hits|4\njunk\n",
+        "payloads/agent_id=2/transport=udp/a": "hits|4\n",
+        "payloads/agent_id=4/transport=udp/a": "junk\n",
     }
     for name, text in files.items():
-        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    agents = frame(spark, "agent_configs", [(1, "host", "10.0.0.1"), (2, "host", "10.0.0.2")])
-    configs = parse_configs(feeds.config_files(spark, f"{tmp_path}/configs", agents))
-    assert_rows(configs.select("agent_id", "readable"), [(1, True), (2, False)])
-    stream = watermarked.by_processing_time(feeds.datagram_files(spark, f"{tmp_path}/payloads", configs))
-    sums = CounterFlush(spark, f"{tmp_path}/out").run(stream)
-    assert_rows(sums.drop("flush_time"), [("10.0.0.1", "web", "hits", Decimal(7), 3)])
+    assert_rows(
+        account_agent_files(spark, str(tmp_path), f"{tmp_path}/out"),
+        [
+            (1, "udp", "ok", "hits", 2, Decimal(2**63 + 1)),
+            (1, "udp", "ok", "", 1, Decimal(1)),
+            (1, "udp", "rejected", "", 1, None),
+            (1, "unix", "not_listening", "", 2, None),
+            (2, "udp", "no_config", "", 1, None),
+            (4, "udp", "no_config", "", 1, None),
+        ],
+    )
+    assert_rows(load(spark, f"{tmp_path}/out/unreadable_configs"), [(2,), (3,)])
+    assert load(spark, f"{tmp_path}/out/quarantine/lines").count() == 5
+
+
+def test_empty_folders_give_an_empty_account(spark, tmp_path):
+    for name in ("configs", "payloads"):
+        (tmp_path / name).mkdir()
+    assert account_agent_files(spark, str(tmp_path)).isEmpty()
 
 
 def test_log_entries_may_span_lines(spark, tmp_path):
     (tmp_path / "console.log").write_bytes(b'{\n"a": 1\n}\r\n{}\r\n')
     assert_rows(feeds.envelope_files(spark, str(tmp_path)), [('{\n"a": 1\n}',), ("{}",)])
-
-
-def test_topic_records_round_trip(spark):
-    sent = feeds.to_topic_records(frame(spark, "agent_id BIGINT, body STRING, destination STRING", [(7, "{é}", "t")]))
-    received = sent.selectExpr("binary(key) AS key", "binary(value) AS value", "2 AS partition", "5L AS offset")
-    envelopes = feeds.from_topic_records(received.withColumn("timestamp", F.lit(at(0))))
-    assert_rows(envelopes, [((2 << 48) + 5, 7, at(0), "{é}")])
-
-
-def test_closed_windows_are_emitted_once_and_late_rows_are_counted(spark, tmp_path):
-    def send(*timed_payloads):
-        add_file(tmp_path, "datagrams", [(1, "a", "h", "udp", at(second), text) for second, text in timed_payloads])
-        query, sums = catch_up(watermarked.closed_flushes(read_stream(spark, str(tmp_path), "datagrams")), tmp_path)
-        return query, sums.select("counter_key", "flush_time", "total")
-
-    assert_rows(send((0, "a|1"), (9, "a|2"), (100, "b|1"))[1], [("a", at(10), Decimal(3))])
-    query, sums = send((5, "a|50"), (101, "b|1"), (500, "c|1"))
-    assert_rows(sums, [("a", at(10), Decimal(3)), ("b", at(110), Decimal(2))])
-    assert watermarked.dropped_as_late(query) == 1
-
-
-def test_a_sample_written_again_passes_once(spark, tmp_path):
-    untimed = {"sample_time": None}
-    rows = points(
-        {"tags": {"a": "1", "b": "2"}}, untimed, {"tags": {"b": "2", "a": "1"}}, untimed, {"tags": {"a": "1"}}
-    )
-    for part in (rows[:2], rows[2:]):
-        add_file(tmp_path, "points", part)
-        _, passed = catch_up(watermarked.first_writes(read_stream(spark, str(tmp_path), "points")), tmp_path)
-    assert_rows(passed.select("point_id"), [(0,), (1,), (3,), (4,)])

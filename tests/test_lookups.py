@@ -5,13 +5,13 @@ import json
 import pytest
 
 from tallyfleet.functions.ranges import TimeRange
-from tallyfleet.operators import catalog, charts, maintenance, requests, tree
+from tallyfleet.operators import catalog, charts, requests, tree
 from tallyfleet.plans import AS_OF
-from tallyfleet.plans.charts import packed_chart_series
+from tallyfleet.plans.charts import long_range_charts_from_tiers, packed_chart_series
+from tallyfleet.plans.maintenance import downsample_tiers
 from tallyfleet.plans.requests import answer_instance_requests
-from tallyfleet.sources.inputs import read_tables
 from tallyfleet.sources.tables import load
-from tests.compare import assert_rows, assert_same, records
+from tests.compare import assert_rows, records
 from tests.made_up import add_file, at, frame, points
 
 
@@ -75,15 +75,23 @@ def test_counter_charts_take_wildcards_and_either_clock(spark):
     assert_rows(sums(instance="x", clock="sample_time"), [("x", 1.0)])
 
 
-@pytest.mark.parametrize(
-    ("measurement", "time_range"), [("cpu", "1h"), ("net", "30d"), ("filesystem", "7d"), ("memory", "90s")]
-)
-def test_a_chart_from_tiers_equals_the_chart_from_points(spark, awkward, measurement, time_range):
-    (stored,) = read_tables(spark, str(awkward), "points")
-    assert_same(
-        charts.host_chart_from_tiers(maintenance.tiers(stored), stored, measurement, time_range, AS_OF),
-        charts.host_chart(stored, measurement, time_range, AS_OF),
-    )
+def test_stored_tiers_alone_give_a_nodes_chart_with_whole_edge_buckets_and_gaps(spark, tmp_path):
+    times = {-751: 100.0, -750: 1.0, -500: 3.0, 149: 8.0, 150: 100.0}
+    rows = [{"ingest_time": at(second), "point_value": value} for second, value in times.items()]
+    add_file(tmp_path, "points", points(*rows, {"node_ip": "other"}))
+    downsample_tiers(spark, str(tmp_path), f"{tmp_path}/out")
+    chart = long_range_charts_from_tiers(spark, f"{tmp_path}/out", time_range="10m", node="a", fill="null")
+    expected = [(at(-750), 2.0, 2), (at(-450), None, 0), (at(-150), 8.0, 1)]
+    assert_rows(chart.select("bucket_start", "bucket_value", "point_count"), expected)
+
+
+def test_the_longest_range_comes_whole_in_rows_of_bounded_size(spark):
+    calls = frame(spark, "api_requests", [(1, at(0), "cpu", "a", "9999w")])
+    stored = frame(spark, "points", points({"ingest_time": at(-300 * 10_001), "point_value": 7.0}))
+    replies = requests.packed_chart_answers(calls, stored)
+    sizes = replies.selectExpr("chunk_no", "size(bucket_values)", "array_position(bucket_values, 7D)")
+    assert_rows(sizes, [(number, 5000 if number < 4031 else 2985, 2 * (number == 2)) for number in range(4032)])
+    assert_rows(replies.where("chunk_no = 2").select("newest_bucket"), [(at(-150 - 300 * 10_000),)])
 
 
 def test_a_dashboard_reply_holds_its_series_newest_first(spark, tmp_path):
@@ -118,8 +126,13 @@ def test_a_named_module_is_found_under_any_service(spark):
     assert_rows(tree.find_entries(frame(spark, "view_entries", entries), "module", "p", "all", "m"), entries[:2])
 
 
-def test_many_searches_are_answered_like_few_and_invalid_ones_are_reported(spark, awkward, tmp_path):
-    few = answer_instance_requests(spark, str(awkward), str(tmp_path))
-    tables = read_tables(spark, str(awkward), "api_requests", "instance_catalog")
-    assert_same(requests.answer_instance_lookups(*tables, inline_limit=2), few)
+def test_hundreds_of_different_searches_are_all_answered(spark):
+    calls = [{"request_id": number, "route": "search", "search_text": f"^n{number}$"} for number in range(400)]
+    names = frame(spark, "instance_catalog", [(f"n{number}",) for number in range(0, 400, 2)])
+    found = requests.answer_instance_lookups(frame(spark, "api_requests", calls), names)
+    assert_rows(found, [(number, f"n{number}", False) for number in range(0, 400, 2)])
+
+
+def test_invalid_searches_are_reported(spark, awkward, tmp_path):
+    answer_instance_requests(spark, str(awkward), str(tmp_path))
     assert_rows(load(spark, f"{tmp_path}/invalid_searches").select("search_text").distinct(), [("a(",), ("[a-",)])

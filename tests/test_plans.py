@@ -1,9 +1,15 @@
 """Properties of the physical plans that decide whether a job survives on a large fleet."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfleet.operators import configs, requests, routing, sampling
 from tallyfleet.plans import charts, health, maintenance
+from tallyfleet.sources.folders import materialize
+from tallyfleet.sources.stores import save_points
 from tests.compare import assert_same
+from tests.made_up import at, frame, messages, points
+from tests.test_agent import config, cpu_sample, plugin
 
 
 @pytest.fixture
@@ -33,3 +39,25 @@ def test_a_chart_on_a_store_opens_only_its_folders(spark, samples, tmp_path, pla
 
 def test_the_ranking_keeps_only_leaders_before_its_shuffle(spark, samples, plan_of):
     assert "10, Partial" in plan_of(health.top_cpu_nodes(spark, str(samples / "sf0.001")))
+
+
+@pytest.mark.parametrize("answer", [requests.answer_host_charts, requests.answer_counter_charts])
+def test_chart_calls_read_only_their_own_days_and_times(spark, tmp_path, plan_of, answer):
+    rows = [{"measurement": name, "ingest_time": at(age)} for name in ("cpu", "application") for age in (0, -(10**6))]
+    stored = save_points(frame(spark, "points", points(*rows)), str(tmp_path))
+    calls = [(number, at(0), route, "a", "1h", "all") for number, route in enumerate(["cpu", "application"])]
+    answers = answer(frame(spark, "api_requests", calls), stored)
+    lines = plan_of(answers).splitlines()
+    assert any("PartitionFilters" in line and ">= 2025-06-30" in line and "<= 2025-06-30" in line for line in lines)
+    assert any("GreaterThanOrEqual(ingest_time" in line and "LessThanOrEqual(ingest_time" in line for line in lines)
+    assert answers.count() == 1
+
+
+def test_the_configurations_of_a_large_fleet_are_never_broadcast(spark, plan_of):
+    text = F.lit(config([plugin("cpu")], [plugin("tsdb", "cpu")]))
+    agents = spark.range(80_000).selectExpr("id AS agent_id", "'h' AS host_name", "'a' AS local_ip")
+    fleet = configs.parse_configs(materialize(agents.withColumn("config_json", text)))
+    samples = frame(spark, "host_samples", [cpu_sample(0)])
+    sent = frame(spark, "envelopes", messages("{}")).withColumn("measurement", F.lit("cpu"))
+    for join, rows in [(routing.route, sent), (sampling.host_envelopes, samples), (sampling.device_report, samples)]:
+        assert "Broadcast" not in plan_of(join(rows, fleet))

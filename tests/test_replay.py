@@ -19,11 +19,13 @@ class LoopedTree:
     def __init__(self, entries, commands):
         self.rows = {tuple(path[: DEPTH[entity]]): list(names or []) for entity, *path, names in entries}
         self.outcomes, self.spells, self.members = [], defaultdict(list), set()
+        self.lists = {}
         self.note_members(None)
         for seq, _, op, entity, *path, names, _ in sorted(commands):
             if entity in DEPTH:
                 self.outcomes.append((seq, self.apply(op, tuple(path[: DEPTH[entity]]), names or [])))
                 self.note_members(seq)
+                self.lists[seq] = {path: names for path, names in self.rows.items() if len(path) == 3 and names}
 
     def apply(self, op, path, names):
         edit = op in ("add_instances", "remove_instances") and len(path) == 3
@@ -80,11 +82,18 @@ def test_replay_agrees_with_the_loop(spark, seed, rows_per_slice):
     entries, commands = awkward_fleet.tree(chance), awkward_fleet.commands(chance, 1500)
     looped = LoopedTree(entries, commands)
     replayed = replay(frame(spark, "view_entries", entries), frame(spark, "admin_commands", commands), rows_per_slice)
-    assert bool(replayed.slicing.cuts) == (rows_per_slice < ROWS_PER_SLICE)
+    assert len(replayed.slicing.cuts) > len(commands) // rows_per_slice
     assert_rows(replayed.outcomes().select("seq", "outcome"), looped.outcomes)
     assert_rows(replayed.final_entries(), looped.entries())
     assert_rows(replayed.memberships(), looped.memberships())
     assert_rows(replayed.ownerships(), looped.ownerships())
+    placements = sorted(replayed.placements().collect(), key=lambda placed: placed.place)
+    for seq, lists in looped.lists.items():
+        listed = defaultdict(list)
+        for _, *path, name, _, from_seq, to_seq in placements:
+            if (from_seq is None or from_seq <= seq) and (to_seq is None or seq < to_seq):
+                listed[tuple(path)].append(name)
+        assert listed == lists
 
 
 def test_edits_keep_repeats_and_order_and_deletes_do_not_cascade(spark):

@@ -76,7 +76,17 @@ def test_a_rollup_is_refreshed_without_the_first_loads_points(spark, tmp_path):
     stored = StoredRollup(spark, str(tmp_path))
     for part in (rows[:1], [], rows[1:], rows[1:], rows):
         stored.refresh(frame(spark, "points", part))
-    assert_same(stored.table.read(), rollup(frame(spark, "points", rows)))
+    assert_same(stored.read(), rollup(frame(spark, "points", rows)))
+
+
+def test_tied_future_dated_and_out_of_order_loads_equal_one_rollup(spark, tmp_path):
+    written = {64: 0, 65: 0, 200: 10**6, 201: 5, -3: -9000, 63: 0, 2**62: 1}
+    rows = points(*[{"point_id": no, "sample_time": at(0), "ingest_time": at(lag)} for no, lag in written.items()])
+    stored = StoredRollup(spark, str(tmp_path))
+    stored.table.fan_in = 2
+    for part in (rows[:1], rows[1:3], rows[3:4], rows[4:] + rows[:2]):
+        stored.refresh(frame(spark, "points", part))
+    assert_same(stored.read(), rollup(frame(spark, "points", rows)))
 
 
 def test_a_stopped_refresh_counts_nothing_twice(spark, awkward, tmp_path, monkeypatch):

@@ -32,12 +32,14 @@ def story(tmp_path):
         for number, route in enumerate(routes)
         for second in (0, 10, 20, 30)
     ]
+    asked.append((900, at(10), "application", "all", "5m", "x"))
+    asked.append({"request_id": 901, "requested_at": at(0), "route": "search", "search_text": "("})
     tables = {
         "points": points(*beats, *counts),
         "node_catalog": [{"node_ip": "a", "os": "v1"}],
         "instance_catalog": [("old",)],
         "instance_mapping": [],
-        "view_entries": [("service", "p", "s", "", None), ("module", "p", "s", "m", ["y", "x"])],
+        "view_entries": [("service", "p", "s", "", None), ("module", "p", "s", "m", ["y", "x", "y"])],
         "admin_commands": [(seq, at(second), *call) for seq, (second, *call) in enumerate(calls)],
         "api_requests": asked,
     }
@@ -55,7 +57,9 @@ def test_each_call_is_answered_as_of_its_own_moment(spark, story):
     assert_rows(replies("nodes", "os"), [(0, "v1"), (10, "v2"), (30, "v3")])
     assert_rows(replies("instances", "instance"), [(0, "old"), (10, "old"), (10, "x"), (30, "x")])
     assert_rows(replies("mappings", "mapping_key"), [(10, "x@a"), (20, "x@a"), (30, "x@a")])
-    in_m, in_n = ("m", ["x", "y"]), ("n", ["x"])
+    assert_rows(replies("charts", "bucket_values"), [(0, [19.0, None])])
+    assert_rows(load(spark, f"{story}/out/invalid_searches"), [(901, "(")])
+    in_m, in_n = ("m", ["y", "x", "y"]), ("n", ["x"])
     assert_rows(
         replies("entries", "module", "instances"), [(0, *in_m), (10, *in_m), (10, *in_n), (20, *in_n), (30, *in_n)]
     )

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.keyed import summed
+from tallyfleet.session import run_together
 from tallyfleet.sources import folders
+from tallyfleet.sources.stores import message_log
 from tallyfleet.sources.tables import SEED, AppendTable, KeyedTable, RevisedTable, SnapshotTable, load, save
 from tests.compare import assert_rows
 from tests.made_up import frame
@@ -45,6 +47,22 @@ def test_folding_keeps_the_totals_and_few_folders(spark, tmp_path):
     assert_rows(table.read(before=7), [("a", 11_111_111)])
 
 
+def test_an_append_table_is_folded_and_keeps_counting_its_ids(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=2)
+    for batch_id in [*range(5), 4]:
+        table.append(frame(spark, SCHEMA, [("a", table.next_id("value"))] * (batch_id != 2)), batch_id)
+    assert [commit[:2] for commit in table.commits()] == [(0, 3), (4, 4)]
+    assert_rows(table.read(), [("a", number) for number in range(4)])
+
+
+def test_a_stretch_that_was_shortened_does_not_come_back_as_recent(spark, tmp_path):
+    schema = "key STRING, until TIMESTAMP"
+    table = RevisedTable(spark, str(tmp_path), schema, keys=["key"], end="until")
+    table.revise(frame(spark, schema, [("shortened", 90), ("gone", 90), ("stays", 90), ("old", 10)]), 0)
+    table.revise(frame(spark, schema, [("shortened", 20), ("stays", 90), ("old", 10)]), 1, replaced=table.read())
+    assert_rows(table.ending_from(F.lit(50), before=2, only=lambda rows: rows).select("key"), [("stays",)])
+
+
 def test_a_revision_writes_only_what_changed(spark, tmp_path):
     table = RevisedTable(spark, str(tmp_path), SCHEMA, keys=["key"])
     table.revise(frame(spark, SCHEMA, [("same", None), ("changed", 1), ("gone", 1)]), 0)
@@ -62,6 +80,21 @@ def test_any_text_can_name_a_folder(spark, tmp_path):
     assert len(list(tmp_path.glob("*/key=*"))) == len(names)
 
 
+def test_a_message_log_keeps_odd_destinations(spark, tmp_path):
+    log, batches = message_log(spark, str(tmp_path)), [[("1", "plain")], [("2", "a/b"), ("3", "t" * 300), ("4", "a/b")]]
+    for batch_id, rows in enumerate(batches):
+        log.append(frame(spark, "body STRING, destination STRING", rows), batch_id)
+    assert_rows(log.read(), batches[0] + batches[1])
+
+
+def test_scratch_tables_go_with_their_scope_and_others_stay(spark):
+    outside = folders.materialize(spark.range(1).coalesce(1))
+    with folders.scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: folders.materialize(outside))
+        (written,) = inside.inputFiles()
+    assert not folders.is_file(spark, written) and outside.count() == 1
+
+
 def test_loading_a_table_that_was_never_finished_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load(spark, str(tmp_path))

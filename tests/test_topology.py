@@ -1,8 +1,9 @@
 """Deployments and outage spread on long chains and large hubs."""
 
+from collections import defaultdict
 from random import Random
 
-from tallyfleet.operators import topology
+from tallyfleet.operators import graph, topology
 from tallyfleet.plans import AS_OF
 from tests.compare import assert_rows
 from tests.made_up import at, frame, points
@@ -34,3 +35,27 @@ def test_hops_have_no_limit_and_ties_go_to_the_least_source(spark):
     )
     expected = [(f"n{n:02}", min(n, 30 - n), "n00" if n <= 15 else "n30") for n in range(31)]
     assert_rows(spread, [*expected, ("lone", None, None)])
+
+
+def breadth_first(edges, sources):
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    found, layer = {}, {source: (0, source) for source in sources}
+    while layer:
+        found |= layer
+        offers = [(source, hops, far) for near, (hops, source) in layer.items() for far in neighbours[near]]
+        layer = {far: (hops + 1, source) for source, hops, far in sorted(offers, reverse=True) if far not in found}
+    return [(vertex, *label) for vertex, label in found.items()]
+
+
+def test_thousands_of_hops_beside_a_hub_take_few_passes(spark, monkeypatch):
+    chance = Random(2)
+    edges = [(vertex, vertex + 1) for vertex in range(4000)] + [(0, -spoke) for spoke in range(1, 500)]
+    edges += [(vertex, vertex + step) for vertex in range(10_000, 11_000) for step in (1, chance.randint(2, 3))]
+    sources, steps, relaxed = [-7, -3, 10_200, 10_600], [], graph._relaxed
+    monkeypatch.setattr(graph, "_relaxed", lambda *tables: steps.append(1) or relaxed(*tables))
+    starts = frame(spark, "vertex INT", [(source,) for source in sources])
+    assert_rows(graph.nearest_sources(frame(spark, "a INT, b INT", edges), starts), breadth_first(edges, sources))
+    assert len(steps) <= 32
