@@ -23,7 +23,7 @@ from tallyfleet.llm.prefix_tree import PrefixTree
 from tallyfleet.llm.shingles import ShingleOrder
 from tallyfleet.llm.totals import with_group_totals
 from tallyfleet.operators.graph import connected_components
-from tallyfleet.operators.joins import prefiltered, salted_join
+from tallyfleet.operators.joins import prefiltered, spread_join
 from tallyfleet.session import shuffle_partitions
 from tallyfleet.sources.folders import materialize
 
@@ -61,7 +61,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     labelled = _relabel(corpus.vertices.withColumn("label", F.col("vertex")), corpus.components())
     firsts = with_group_totals(labelled, ["label"], "vertex", keeper=(F.min, "first")).select("digest", "keeper")
     keeper = F.when(F.col("size") > 0, F.col("keeper.row_key")).otherwise(F.col("row_key"))
-    return salted_join(corpus.documents, firsts, ["digest"], by=["row_key"]).select(
+    return spread_join(corpus.documents, firsts, ["digest"], by=["row_key"]).select(
         "row_key.doc_id",
         F.col("size").cast("long").alias("n_shingles"),
         keeper["doc_id"].alias("component_id"),
@@ -86,8 +86,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     classes = corpus.vertices.where("size > 0").selectExpr("vertex", "digest", "first.row_key.doc_id AS class_id")
     pairs = corpus.pairs()
     for side, other in ("ab", "ba"):
-        pairs = salted_join(pairs, classes.selectExpr(f"vertex AS {side}", f"class_id AS {side}_id"), [side], [other])
-    membership = salted_join(corpus.documents, classes, ["digest"], by=["row_key"], how="left")
+        pairs = spread_join(pairs, classes.selectExpr(f"vertex AS {side}", f"class_id AS {side}_id"), [side], [other])
+    membership = spread_join(corpus.documents, classes, ["digest"], by=["row_key"], how="left")
     return (
         membership.selectExpr("row_key.doc_id", "class_id", "bigint(size) AS n_shingles"),
         pairs.selectExpr("least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id", "n_shared", "n_united"),
@@ -129,8 +129,9 @@ class _Corpus:
         within_parts = self._connect(alone)
 
         split = _relabel(self._members.where(n_parts > 1), [within_parts])
-        main = split.groupBy("block", "label").count().groupBy("block").agg(F.max(F.struct("count", "label")).alias("main"))
-        split = salted_join(split, main, ["block"], by=["vertex"])
+        counts = split.groupBy("block", "label").count()
+        main = counts.groupBy("block").agg(F.max(F.struct("count", "label")).alias("main"))
+        split = spread_join(split, main, ["block"], by=["vertex"])
         paired = materialize(self._paired_parts(split.withColumn("settled", F.col("label") == F.col("main.label"))))
         return [within_parts] if paired.isEmpty() else [within_parts, self._connect(paired)]
 
@@ -149,7 +150,7 @@ class _Corpus:
         return F.ceil(F.col(weight) / self._similarity.part_weight)
 
     def _paired_parts(self, members: DataFrame) -> DataFrame:
-        """Deal members to a tile for each pair of their block's parts, except pairs of parts that are both `settled`."""
+        """Deal members to a tile for each pair of their block's parts, except where both are `settled`."""
         weight, settled = F.col("weight"), F.col("settled")
         members = with_group_totals(members, ["block"], "vertex", open_weight=(F.sum, F.when(~settled, weight)))
         members = members.where("open_weight > 0").withColumn("settled_weight", F.expr("block_weight - open_weight"))
@@ -190,7 +191,8 @@ class _Corpus:
                 yield np.hstack(pending)
 
         filled = tiles.select("tile", "vertex", "label").join(self._texts.hint("merge"), "vertex").drop("vertex")
-        return map_batches(filled.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile"), join, schema)
+        by_tile = filled.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
+        return map_batches(by_tile, join, schema)
 
 
 def _part_among(n_parts: Column) -> Column:
@@ -199,6 +201,6 @@ def _part_among(n_parts: Column) -> Column:
 
 def _relabel(rows: DataFrame, maps: list[DataFrame]) -> DataFrame:
     for united in maps:
-        joined = salted_join(rows, united.toDF("label", "united"), ["label"], by=["vertex"], how="left")
+        joined = spread_join(rows, united.toDF("label", "united"), ["label"], by=["vertex"], how="left")
         rows = joined.withColumn("label", F.coalesce("united", "label")).drop("united")
     return rows

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfleet.llm.documents import row_key, text_or_empty
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import spread_join
 from tallyfleet.sources.folders import materialize
 
 
@@ -90,7 +90,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     if seeds is not None:
         given = given.unionByName(seeds.select("value", "kind").dropna())
     known = bootstrap(mentions.select(F.explode("patterns").alias("pattern"), "value"), given, settings)
-    found = salted_join(others.drop("kind"), known, ["value"], by=["row_key"])
+    found = spread_join(others.drop("kind"), known, ["value"], by=["row_key"])
     spans = strict.withColumn("confidence", F.lit(1.0)).unionByName(found.withColumn("kind", F.expr("kind || '_like'")))
     return spans.select("row_key", "row_key.doc_id", "kind", "confidence", *_PLACE)
 
@@ -100,10 +100,10 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap = Bootstra
     edges = materialize(edges.distinct())
     known = materialize(seeds.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")))
     for _ in range(settings.steps):
-        labelled = salted_join(edges, known, ["value"], by=["pattern"], how="left")
+        labelled = spread_join(edges, known, ["value"], by=["pattern"], how="left")
         trusted = materialize(_trusted_patterns(labelled, settings))
         found = materialize(
-            salted_join(edges, trusted, ["pattern"], by=["value"])
+            spread_join(edges, trusted, ["pattern"], by=["value"])
             .groupBy("value")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
             .join(known, "value", "left_anti")
@@ -123,7 +123,9 @@ def spans_per_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return joined.select("row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def redact(docs: DataFrame, spans: DataFrame, derived: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+def redact(
+    docs: DataFrame, spans: DataFrame, derived: Mapping[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
     """All rows and columns of `docs`, with each span of the text replaced by a tag such as <EMAIL>.
 
     Overlapping spans become one tag, that of the first. Texts without spans, null ones too, stay as they are.
@@ -166,9 +168,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
     """Every valid match and every candidate clear of them, with its place, value and patterns."""
     of_kind = Window.partitionBy("row_key", "kind").orderBy("place")
     so_far = of_kind.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_valid = F.coalesce(*(F.when(F.col("kind") == kind, test(F.col("value"))) for kind, (_, test) in _FORMATS.items()))
+    verdicts = [F.when(F.col("kind") == kind, test(F.col("value"))) for kind, (_, test) in _FORMATS.items()]
     placed = (
         _matches(docs)
+        .distinct()
         .repartition("row_key")
         .withColumns(
             {
@@ -177,7 +180,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
                 "after": F.lead("gap_head").over(of_kind),
             }
         )
-        .where(is_valid)
+        .where(F.coalesce(*verdicts))
         .withColumns({"start": F.expr("end - length(value)"), "start_byte": F.expr("end_byte - octet_length(value)")})
     )
 
