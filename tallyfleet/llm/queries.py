@@ -114,7 +114,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the very same text and which of them stays."""
-    return exact_dedup.find_exact_duplicates(read(spark, data_dir)).drop("row_key")
+    return exact_dedup.find_exact_duplicates(read(spark, data_dir)).drop("row_key", "n_chunks")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

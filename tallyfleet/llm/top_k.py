@@ -120,7 +120,7 @@ def _search_tile(asking: pa.Table, offered: pa.Table, phase: _Phase, k: int, sca
 
 
 def _vectors(ids: pa.ChunkedArray, vectors: pa.ChunkedArray, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors as whole numbers. Of several vectors for one id, the least counts."""
+    """The distinct ids in order, and their vectors as whole numbers. Of several for one id, the least counts."""
     components = Ragged.of_lists(vectors.combine_chunks())
     matrix = np.zeros((len(ids), components.lengths().max()))
     matrix[components.owners(), counting(components.lengths())] = np.floor(scale * components.values.astype(float))
