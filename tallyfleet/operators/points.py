@@ -1,18 +1,20 @@
 """The selections and partial aggregates that most jobs on the points table start from."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.clock import Moment, as_utc, earlier, epoch_micros, from_epoch_micros, instant
-from tallyfleet.functions.text import non_empty, or_empty, present
+from tallyfleet.functions.text import all_of, non_empty, or_empty, present
 from tallyfleet.measurements import DEVICE_TAGS, MEASUREMENTS, charts_using
 
 SERIES = ("measurement", "node_ip", "instance", *DEVICE_TAGS)
 WRITE_ORDER = ("ingest_time", "point_id")
 
-_CALENDAR = epoch_micros("0001-01-01T00:00:00"), epoch_micros("9999-12-31T23:59:59.999999")
+# A limit outside these years stands for an open end.
+_CALENDAR = range(epoch_micros("1900-01-01"), epoch_micros("9000-01-01"))
 
 
 def of_measurement(points: DataFrame, *names: str) -> DataFrame:
@@ -55,10 +57,14 @@ def recent(points: DataFrame, seconds: int, now: Moment, clock: str = "ingest_ti
 
 def written_between(points: DataFrame, first_us: int, last_us: int) -> Column:
     """Whether ingest_time is within these microseconds, in a form that skips day folders and parts of files."""
-    first, last = (from_epoch_micros(min(max(limit, _CALENDAR[0]), _CALENDAR[1])) for limit in (first_us, last_us))
-    within = F.col("ingest_time").between(instant(first), instant(last))
-    on_those_days = F.col("ingest_date").between(first.date(), last.date())
-    return within & on_those_days if "ingest_date" in points.columns else within
+    conditions = []
+    for compare, limit in ((operator.ge, first_us), (operator.le, last_us)):
+        if limit in _CALENDAR:
+            moment = from_epoch_micros(limit)
+            conditions.append(compare(F.col("ingest_time"), instant(moment)))
+            if "ingest_date" in points.columns:
+                conditions.append(compare(F.col("ingest_date"), moment.date()))
+    return all_of(*conditions)
 
 
 def tag(name: str) -> Column:

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfleet.sources.folders import matching_names
 from tallyfleet.sources.stores import ENTRY_END
 
 
@@ -27,10 +28,12 @@ def config_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_lines(spark: SparkSession, folder: str) -> DataFrame:
     """agent_id, transport and payload from text files with one payload per line, under agent_id=ID/transport=NAME."""
-    lines = spark.read.schema("value STRING, agent_id BIGINT, transport STRING").text(folder, lineSep="\n")
-    if not lines.inputFiles():
+    schema = "value STRING, agent_id BIGINT, transport STRING"
+    if matching_names(spark, f"{folder}/agent_id=*"):
+        lines = spark.read.schema(schema).text(folder, lineSep="\n")
+    else:
         # Without a partition folder to look at, the text reader would take those columns for further texts.
-        lines = spark.createDataFrame([], lines.schema)
+        lines = spark.createDataFrame([], schema)
     return lines.selectExpr("agent_id", "coalesce(transport, '') AS transport", "value AS payload")
 
 

@@ -82,7 +82,7 @@ def test_replay_agrees_with_the_loop(spark, seed, rows_per_slice):
     entries, commands = awkward_fleet.tree(chance), awkward_fleet.commands(chance, 1500)
     looped = LoopedTree(entries, commands)
     replayed = replay(frame(spark, "view_entries", entries), frame(spark, "admin_commands", commands), rows_per_slice)
-    assert len(replayed.slicing.cuts) > len(commands) // rows_per_slice
+    assert len(replayed.slicing.cuts) > len(looped.outcomes) // rows_per_slice
     assert_rows(replayed.outcomes().select("seq", "outcome"), looped.outcomes)
     assert_rows(replayed.final_entries(), looped.entries())
     assert_rows(replayed.memberships(), looped.memberships())

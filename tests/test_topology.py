@@ -1,5 +1,6 @@
 """Deployments and outage spread on long chains and large hubs."""
 
+import math
 from collections import defaultdict
 from random import Random
 
@@ -58,4 +59,5 @@ def test_thousands_of_hops_beside_a_hub_take_few_passes(spark, monkeypatch):
     monkeypatch.setattr(graph, "_relaxed", lambda *tables: steps.append(1) or relaxed(*tables))
     starts = frame(spark, "vertex INT", [(source,) for source in sources])
     assert_rows(graph.nearest_sources(frame(spark, "a INT, b INT", edges), starts), breadth_first(edges, sources))
-    assert len(steps) <= 32
+    # Two steps for each doubling on the way out, and one for each to fill in what the shortcuts skipped.
+    assert len(steps) <= 3 * math.log2(4000)
