@@ -10,7 +10,7 @@ from tallyfleet.agent.outputs import Dispatcher
 from tallyfleet.agent.plugins import Registry
 from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import APPLICATION, HOST
-from tallyfleet.operators.configs import WIRING_FAULTS, parse_configs, with_faults
+from tallyfleet.operators.configs import IDLE_FAULTS, parse_configs, with_faults
 from tallyfleet.operators.counters import application_envelopes, flush_sums
 from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.routing import route
@@ -59,16 +59,16 @@ def run_fleet(
 ) -> DataFrame:
     """Run the agents once more and return the records delivered so far per agent, output and measurement.
 
-    Agents with wiring faults do not run and are listed in stopped_agents. Runs are numbered from 0. The envelopes
-    are queued on storage before any is sent, so a stopped run can be finished, without delivering anything twice,
-    by passing its number as `resume`. If an output fails, the others are served before the run fails.
+    Agents with faulty configurations do not run and are listed in stopped_agents. Runs are numbered from 0. The
+    envelopes are queued on storage before any is sent, so a stopped run can be finished, without delivering anything
+    twice, by passing its number as `resume`. If an output fails, the others are served before the run fails.
     """
     spark, registry = agent_configs.sparkSession, registry or Registry()
     queue = agent_queue(spark, out_dir)
     run_no = queue.last_batch() + 1 if resume is None else resume
     if run_no < queue.last_batch():
         raise ValueError(f"only the last run can be resumed, and run {run_no} is not the last")
-    reasons = F.array_intersect("faults", F.lit(list(WIRING_FAULTS)))
+    reasons = F.array_except("faults", F.lit(list(IDLE_FAULTS)))
     checked = materialize(with_faults(parse_configs(agent_configs)).withColumn("reasons", reasons))
     running = checked.where("size(reasons) = 0")
     flows = [collect(running) for collect in (*inputs, *[source.envelopes for source in registry.sources.values()])]

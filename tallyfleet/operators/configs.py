@@ -13,8 +13,8 @@ DEFAULT_BUFFER_SIZE = 1000
 
 CONSOLE_TYPES = ("stdout", "stderr")
 
-# Faults in how inputs and outputs are wired together. With the other faults some records can still be delivered.
-WIRING_FAULTS = ("unreadable", "duplicate_input", "duplicate_output", "dangling_route")
+# Faults that only leave an agent with nothing to do, unless a registered plugin gives it something.
+IDLE_FAULTS = ("no_input", "no_output")
 
 _FAULTS = {
     "no_input": "size(active_inputs) = 0",

@@ -22,7 +22,7 @@ faults AS (
 ),
 running AS (
     SELECT agent_id FROM agents EXCEPT
-    SELECT agent_id FROM faults WHERE fault IN ('duplicate_input', 'duplicate_output', 'dangling_route')
+    SELECT agent_id FROM faults WHERE fault NOT IN ('no_input', 'no_output')
 )"""
 
 _READINGS = f"""
