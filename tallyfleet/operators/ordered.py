@@ -75,19 +75,21 @@ class Timeline:
         return [*self.keys, SLICE]
 
     def _nearest(self, rows: DataFrame, values: dict[str, Column], direction: Callable, pick: Callable) -> DataFrame:
-        inside = _up_to(-1, self._group, [direction(name) for name in self.order])
-        found = rows.withColumns({name: F.last(value, True).over(inside) for name, value in values.items()})
+        """Each slice is led by one extra row, which carries in the nearest values from the slices before it."""
         across = _up_to(-1, self.keys, [direction(SLICE)])
         closing = {
             name: pick(value, F.when(value.isNotNull(), F.struct(*self.order))) for name, value in values.items()
         }
         carried = rows.groupBy(*self._group).agg(
-            *[F.last(value, True).over(across).alias(f"carried_{name}") for name, value in closing.items()]
+            *[F.last(value, True).over(across).alias(name) for name, value in closing.items()]
         )
+        inside = _up_to(-1, self._group, [F.asc_nulls_first("is_own"), *map(direction, self.order)])
         return (
-            found.join(carried, self._group)
-            .withColumns({name: F.coalesce(name, f"carried_{name}") for name in values})
-            .select(found.columns)
+            rows.withColumns({**values, "is_own": F.lit(True)})
+            .unionByName(carried, allowMissingColumns=True)
+            .withColumns({name: F.last(name, True).over(inside) for name in values})
+            .where("is_own")
+            .drop("is_own")
         )
 
     def _stitched(self, pieces: DataFrame, starts: Callable[[Column, Column], Column]) -> DataFrame:

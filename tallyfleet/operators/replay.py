@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.maps import constant
 from tallyfleet.functions.text import any_of, or_empty, present
-from tallyfleet.operators.joins import prefiltered, spread_join
+from tallyfleet.operators.joins import salted_join, with_maybe_wanted
 from tallyfleet.operators.keyed import summed
 from tallyfleet.operators.ordered import SLICE, Timeline, slice_by_cuts
 from tallyfleet.operators.tree import ENTRY, PATH, at_every_level, modules, path_of_entity
@@ -74,7 +74,7 @@ class Replay:
         lasting = self._accepted().where(F.col("alive_until") == FOREVER)
         entries = lasting.where(F.col("op").isin(*_RESETS)).groupBy(*ENTRY).agg(F.max("seq").alias("reset_seq"))
         resets = modules(entries)
-        since_reset = spread_join(modules(lasting), resets, ENTRY, by=["seq"]).where("seq >= reset_seq")
+        since_reset = salted_join(modules(lasting), resets, ENTRY, by=["seq"]).where("seq >= reset_seq")
         filled = resets.join(_instance_lists(since_reset), list(ENTRY), "left")
         # With the entity as a constant, a reader of only the projects or services skips all work on the modules.
         module_rows = filled.selectExpr("'module' AS entity", *PATH, "coalesce(instances, array()) AS instances")
@@ -163,7 +163,9 @@ def replay(entries: DataFrame, commands: DataFrame, rows_per_slice: int = ROWS_P
     for depth, level in enumerate(PATH):
         below = upserts.where(entity.isin(*PATH[depth + 1 : depth + 2]))
         judged = materialize(_settle_level(_both(_both(handed_down, below), others.where(entity == level)), level))
-        settled, handed_down = _both(settled, judged.where(entity == level)), judged.where(entity != level)
+        # With the entity as a constant, a reader of one level opens only that level's table.
+        settled = _both(settled, judged.where(entity == level).withColumn("entity", F.lit(level)))
+        handed_down = judged.where(entity != level)
     return Replay(settled.fillna({"outcome": "ok"}), slicing)
 
 
@@ -190,18 +192,17 @@ def _outcome_on_its_face() -> Column:
 
 def _upserts_with_ends(log: DataFrame) -> DataFrame:
     """The upserts with `alive_until`. Each looks ahead in the at most eight scopes that can cover its entry."""
-    scope, upserts = ["entity", *scope_columns(PATH)], log.where("op = 'upsert'")
+    scope = ["entity", *scope_columns(PATH)]
     deletes = log.where("op = 'delete'").select("entity", *as_scopes(PATH), "seq", SLICE, F.col("seq").alias("deletes"))
-    looks = prefiltered(with_scopes(upserts.select(*ENTRY, "seq", SLICE), PATH), deletes, scope)
-    ends = (
+    looks = with_maybe_wanted(with_scopes(log.where("op = 'upsert'"), PATH), deletes.select(*scope), scope)
+    in_own_scope = F.array(*PATH) == F.array(*scope_columns(PATH))
+    return (
         _in_order(*scope)
-        .following(looks.unionByName(deletes, allowMissingColumns=True), next_delete=F.col("deletes"))
-        .where("deletes IS NULL AND next_delete IS NOT NULL")
-        .groupBy(*ENTRY, "seq")
-        .agg(F.min("next_delete").alias("alive_until"))
+        .following(_both(looks.where(F.col("maybe_wanted") | in_own_scope), deletes), next_delete=F.col("deletes"))
+        .where("deletes IS NULL")
+        .groupBy(*log.columns)
+        .agg(F.coalesce(F.min("next_delete"), F.lit(FOREVER)).alias("alive_until"))
     )
-    joined = upserts.join(ends, [*ENTRY, "seq"], "left")
-    return joined.withColumn("alive_until", F.coalesce("alive_until", F.lit(FOREVER)))
 
 
 def _settle_level(log: DataFrame, level: str) -> DataFrame:
@@ -237,7 +238,7 @@ def _instance_lists(calls: DataFrame) -> DataFrame:
     mentions = calls.select(*ENTRY, "seq", "op", "reset_seq", F.posexplode("instances").alias("position", "instance"))
     removals = mentions.where("op = 'remove_instances'").groupBy(*name).agg(F.max("seq").alias("removed_at"))
     return (
-        spread_join(mentions, removals, name, by=["seq"], how="left")
+        salted_join(mentions, removals, name, by=["seq"], how="left")
         .where("removed_at IS NULL OR seq > removed_at")
         .groupBy(*name)
         .agg(F.collect_list(F.when(F.expr("seq = reset_seq"), place)).alias("given"), F.min(place).alias("added"))
