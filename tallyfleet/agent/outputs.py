@@ -48,12 +48,17 @@ def send_points(deliveries: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def forward(deliveries: DataFrame, folder: str, batch_id: int) -> None:
-    """Queue the envelopes unchanged for a job further down the line, in one folder per output."""
-    forwarded(deliveries.sparkSession, folder).append(deliveries, batch_id)
+    """Queue the envelopes unchanged for a job further down the line."""
+    envelope_queue(deliveries.sparkSession, folder, "output_name STRING").append(deliveries, batch_id)
 
 
-def forwarded(spark: SparkSession, folder: str) -> AppendTable:
-    """The table that `forward` keeps in a folder."""
+def forward_by_name(deliveries: DataFrame, folder: str, batch_id: int) -> None:
+    """Like `forward`, for the deliveries of several outputs."""
+    queues_by_name(deliveries.sparkSession, folder).append(deliveries, batch_id)
+
+
+def queues_by_name(spark: SparkSession, folder: str) -> AppendTable:
+    """The table that `forward_by_name` keeps, with one folder per output."""
     return envelope_queue(spark, folder, "output_name STRING", partition_by=["output_name"])
 
 
@@ -74,7 +79,7 @@ class Dispatcher:
 
     def __init__(self, spark: SparkSession, out_dir: str, outputs: Mapping[str, Send]):
         self.spark, self.out_dir = spark, out_dir
-        self.outputs = {**outputs, UNREGISTERED: forward}
+        self.outputs = {**outputs, UNREGISTERED: forward_by_name}
         self.receipts = AppendTable(
             spark, f"{out_dir}/receipts", f"message_id BIGINT, agent_id BIGINT, {_RECEIPT}", fan_in=FAN_IN
         )

@@ -1,16 +1,17 @@
 """Numbering the runs of a batch job, so that each input file is taken by exactly one of them."""
 
+import json
 from collections.abc import Iterator
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallyfleet.sources.folders import matching_names, put_text
+from tallyfleet.sources.folders import is_file, matching_names, put_text
 from tallyfleet.sources.schemas import TABLES
-from tallyfleet.sources.tables import AppendTable
 
 Run = tuple[int, list[DataFrame]]
 
+_FILE = "name STRING, path STRING, length BIGINT, modified BIGINT"
+
 
 def pending_runs(spark: SparkSession, data_dir: str, out_dir: str, *names: str) -> Iterator[Run]:
     """The runs still to do, each as its number and its rows of the named tables.
@@ -18,24 +19,22 @@ def pending_runs(spark: SparkSession, data_dir: str, out_dir: str, *names: str)
     First comes a run that was stopped, with the files it had; then one over the files that are new or changed since,
     if there are any. A job that names no table has a new run every time. A run is finished when the next is asked for.
     """
-    taken = AppendTable(spark, f"{out_dir}/runs/files", "name STRING, path STRING, length BIGINT, modified TIMESTAMP")
+    started, finished = f"{out_dir}/runs/started", f"{out_dir}/runs/finished"
 
-    def run(run_no: int) -> Iterator[Run]:
-        files = taken.read_batches([run_no]).select("name", "path").collect()
+    def run(run_no: int, files: list[Row]) -> Iterator[Run]:
         paths = {name: [file.path for file in files if file.name == name] for name in names}
         yield run_no, [spark.read.schema(TABLES[name]).parquet(*paths[name]) for name in names]
-        put_text(spark, f"{out_dir}/runs/finished/{run_no}", "")
-
-    last = taken.last_batch()
-    if last >= 0 and not matching_names(spark, f"{out_dir}/runs/finished/{last}"):
-        yield from run(last)
-    listed = reduce(DataFrame.union, [_files(spark, data_dir, name) for name in names], taken.read(before=0))
-    new = listed.subtract(taken.read())
-    if not names or not new.isEmpty():
-        taken.append(new, last + 1)
-        yield from run(last + 1)
-
-
-def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
-    return files.selectExpr(f"'{name}' AS name", "path", "length", "modificationTime AS modified")
+        put_text(spark, f"{finished}/{run_no}", "")
+
+    def new_files(name: str) -> list[Row]:
+        files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+        listed = files.selectExpr(f"'{name}' AS name", "path", "length", "unix_micros(modificationTime) AS modified")
+        return (listed.subtract(spark.read.json(started, _FILE)) if last >= 0 else listed).collect()
+
+    last = max(map(int, matching_names(spark, f"{started}/[0-9]*")), default=-1)
+    if last >= 0 and not is_file(spark, f"{finished}/{last}"):
+        yield from run(last, spark.read.json(f"{started}/{last}", _FILE).collect())
+    new = [file for name in names for file in new_files(name)]
+    if new or not names:
+        put_text(spark, f"{started}/{last + 1}", "".join(f"{json.dumps(file.asDict())}\n" for file in new))
+        yield from run(last + 1, new)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.agent.extras import digest_table
 from tallyfleet.agent.fleet import run_fleet
-from tallyfleet.agent.outputs import DeliveryError, forward, forwarded
+from tallyfleet.agent.outputs import DeliveryError, forward, queues_by_name
 from tallyfleet.agent.plugins import Output, Registry, Source
 from tallyfleet.operators import configs, envelopes, routing, sampling
 from tallyfleet.plans import agent, ingest
@@ -98,7 +98,7 @@ def test_a_run_that_keeps_being_stopped_delivers_each_record_once(spark, awkward
     assert_same(counts, run_sql(AGENT_RUN_END_TO_END, awkward))
     totals = dict(counts.groupBy("output_name").sum("record_count").collect())
     stored = {name: message_log(spark, f"{tmp_path}/outputs/{name}").read() for name in ("console", "topic")}
-    stored["archive"] = forwarded(spark, f"{tmp_path}/outputs/unregistered").read()
+    stored["archive"] = queues_by_name(spark, f"{tmp_path}/outputs/unregistered").read()
     for name, bodies in stored.items():
         assert envelopes.parse_envelopes(bodies).agg(F.sum("record_count")).first()[0] == totals[name]
     assert document_store(spark, f"{tmp_path}/outputs/docstore").read().count() == totals["docstore"]
@@ -126,7 +126,7 @@ def test_a_failing_output_is_parked_and_caught_up_later(spark, tmp_path):
     for _ in range(2):
         assert_rows(run(forward)[1], [(0, "good", "cpu", 1), (0, "flaky", "cpu", 1)])
     for name in ("good", "flaky"):
-        assert forwarded(spark, f"{tmp_path}/out/outputs/{name}").read().count() == 1
+        assert envelope_queue(spark, f"{tmp_path}/out/outputs/{name}").read().count() == 1
 
 
 def test_registered_plugins_get_their_settings_interval_and_routes(spark, tmp_path):
