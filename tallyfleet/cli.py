@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from tallyfleet.functions.clock import Moment, as_utc
@@ -11,9 +11,9 @@ from tallyfleet.session import build_session
 from tallyfleet.sources.inputs import Intake
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job, and show its result or write it as Parquet."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the jobs, by default the telemetry jobs, and show its result or write it as Parquet."""
+    parser = _parser(jobs or all_jobs())
     options = vars(parser.parse_args(arguments))
     job, data_dir, master, result, rows = map(options.pop, ("job", "data_dir", "master", "result", "rows"))
     if "interval" in options:
@@ -28,10 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         table.show(rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyfleet", description="Host and application telemetry jobs on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyfleet", description="Run a Spark job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

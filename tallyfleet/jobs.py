@@ -3,6 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,8 +23,12 @@ AREAS = (
 
 
 def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:
-    """The jobs in one module of `plans`: its public functions of (spark, data_dir)."""
-    module = importlib.import_module(f"tallyfleet.plans.{area}")
+    """The jobs in one module of `plans`."""
+    return jobs_in(importlib.import_module(f"tallyfleet.plans.{area}"))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions of (spark, data_dir)."""
     return {
         name: member
         for name, member in vars(module).items()
