@@ -21,9 +21,9 @@ WORD_END_ID = 1
 PACKED_LENGTH = 4096
 
 
-def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A table of the data folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """A table of a data folder."""
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def is_held_out() -> Column:

@@ -9,9 +9,9 @@ EXACT_DUPLICATES = """
 
 NEAREST_VECTORS = """
     WITH whole AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS components
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS components
         FROM embeddings
-        WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
     ), scored AS (
         SELECT asking.vec_id AS query_id, offered.vec_id,
                list_inner_product(asking.components, offered.components)::BIGINT AS score

@@ -50,8 +50,8 @@ class Ring:
             for node in range(self.virtual_nodes)
         )
 
-    def cell(self, position: Column) -> Column:
-        """The cell of a position: its wave, then the first node at or after it, found by binary search."""
+    def cell(self, position: Column, identity: Column) -> Column:
+        """A row's cell: the wave of its identity, then the first node at or after its position, by binary search."""
         nodes = self.nodes()
         positions = long_array(node_position for node_position, _ in nodes)
         strides = F.array(*(F.lit(2**power) for power in reversed(range(len(nodes).bit_length()))))
@@ -59,7 +59,7 @@ class Ring:
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.get(positions, passed + stride - 1) < position, passed + stride).otherwise(passed)
 
-        wave = F.pmod(F.hash(position), F.lit(self.waves))
+        wave = F.pmod(F.hash(identity), F.lit(self.waves))
         return wave * len(nodes) + F.aggregate(strides, F.lit(0), advance) % len(nodes)
 
     def insert(self, counts: Iterable[tuple[int, int]]) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
@@ -83,20 +83,21 @@ class Ring:
             yield cell, stretches
 
 
-def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
     """The rows with their `shard` and their `slot` in it, gapless from 0. Columns of those names are replaced.
 
-    The result depends on the keys alone. Every row gets a slot of its own: null is a key like any other, and rows
-    with equal keys take neighbouring ranks. The keys are read twice, and the rows are shuffled once.
+    Rows with one `key` share a shard as far as it has room. `row_id` deals them over the waves, so a hot key is
+    ranked by many tasks. The result depends on these two columns alone, which are read twice; the rows are shuffled
+    once. Null is a value like any other, and repeated rows each get a slot.
     """
-    position = F.xxhash64(key)
-    placed = rows.drop("shard", "slot").select(F.struct("*").alias("row"), position.alias("position"))
-    placed = placed.withColumn("cell", ring.cell(F.col("position")))
+    hashes = F.xxhash64(key).alias("position"), F.xxhash64(row_id).alias("identity")
+    placed = rows.drop("shard", "slot").select(F.struct("*").alias("row"), *hashes)
+    placed = placed.withColumn("cell", ring.cell(F.col("position"), F.col("identity")))
     plan = dict(ring.insert(placed.groupBy("cell").count().collect()))
 
     stretch_type = pa.struct([("rank", pa.int64()), ("shard", pa.int32()), ("slot", pa.int64())])
     columns = {"cell": pa.array(plan, pa.int32()), "stretches": pa.array(plan.values(), pa.list_(stretch_type))}
-    in_cell = Window.partitionBy("cell").orderBy("position", F.col("row")[key])
+    in_cell = Window.partitionBy("cell").orderBy("position", "identity")
     stretch = F.element_at(F.filter("stretches", lambda stretch: stretch["rank"] <= F.col("rank")), -1)
     return (
         placed.withColumn("rank", F.row_number().over(in_cell) - 1)

@@ -9,7 +9,7 @@ and a candidate's score is the sum of its m entries.
 3. The missing entries of the others are looked up, and the exact scores decide.
 
 Queries and candidates meet in tiles of bounded size. Only a few rows per query leave a tile, and the cutoffs travel
-with the queries, so nothing passes through the driver.
+with the queries, so nothing is collected.
 """
 
 import math

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyfleet.cli import main
+from tallyfleet.jobs import jobs_in
 from tallyfleet.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.corpus import bag
@@ -106,3 +108,9 @@ def test_document_shards(spark, folder, rows):
 def test_near_duplicates(spark, folder, rows):
     found = bag(queries.near_duplicates(spark, folder), "doc_id", "n_shingles", "component_id")
     assert found == Counter(brute_force.near_duplicates(rows))
+
+
+def test_the_command_line_offers_the_ten_jobs(spark, folder, tmp_path):
+    assert len(jobs_in(queries)) == 10
+    main(["nearest_vectors", folder, "--k", "1", "--result", f"{tmp_path}/out"], jobs_in(queries))
+    assert set(bag(spark.read.parquet(f"{tmp_path}/out"), "rank")) == {(1,)}

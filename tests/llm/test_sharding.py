@@ -60,6 +60,14 @@ def test_odd_rows_keep_their_columns_and_each_get_a_slot(spark):
     assert assign_shards(table(spark, []), Ring(4)).count() == 0
 
 
+def test_a_hot_key_overflows_and_most_others_stay_together(spark):
+    rows = keys(spark, 3000).withColumn("source", F.expr("if(doc_id < 1000, 0, doc_id div 2)"))
+    placed = assign_shards(rows, Ring(16), key="source").collect()
+    assert_balanced_and_gapless(placed, 16)
+    shards_of_source = Counter(source for source, _ in {(row.source, row.shard) for row in placed})
+    assert shards_of_source[0] >= 6 and Counter(shards_of_source.values())[1] > 500
+
+
 def test_written_shards_hold_their_rows(spark, tmp_path):
     write_shards(keys(spark, 100), Ring(3), str(tmp_path / "out"), rows_per_file=10)
     written = spark.read.parquet(str(tmp_path / "out"))
