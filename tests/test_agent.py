@@ -144,13 +144,18 @@ def test_registered_plugins_get_their_settings_interval_and_routes(spark, tmp_pa
     files = [
         config([plugin("queue")], []),
         config(
-            [plugin("queue", duration=30, unit="mails")], [plugin("pager", "queue", to="dev"), plugin("tsdb", "queue")]
+            [plugin("queue", duration=30, unit="mails")],
+            [plugin("pager", "queue", to="dev"), plugin("tsdb", "queue", address="a", db_name="d")],
         ),
         config([plugin("queue")], [plugin("pager", "queue", active=False)]),
         config([plugin("queue", active=False)], []),
+        config([plugin("queue")], [plugin("tsdb", "queue", address="no database named")]),
+        config([plugin("queue")], [{**plugin("archive"), "inputs": {"queue": False}}]),
     ]
     counts = run_fleet(frame(spark, "agent_configs", agent_rows(*files)), [], str(tmp_path), registry)
     assert_rows(counts, [(1, "pager", "queue", 3), (2, "pager", "queue", 3), (2, "tsdb", "queue", 3)])
+    stopped = spark.read.parquet(f"{tmp_path}/stopped_agents").select("agent_id", "reasons")
+    assert_rows(stopped, [(5, ["bad_setting"]), (6, ["dead_output"])])
     seen = [
         (r["agent_id"], r["published_at"], r["settings"]["to"], json.loads(r["body"])["data"][0]["tag"])
         for r in received
@@ -183,7 +188,8 @@ def test_a_run_fails_after_serving_the_outputs_that_work(spark, tmp_path):
     def refuse(deliveries, folder, batch_id):
         raise ConnectionError("made-up outage")
 
-    fleet = frame(spark, "agent_configs", agent_rows(config([plugin("cpu")], [plugin("tsdb", "cpu")])))
+    store = plugin("tsdb", "cpu", address="a", db_name="d")
+    fleet = frame(spark, "agent_configs", agent_rows(config([plugin("cpu")], [store])))
     samples = frame(spark, "host_samples", [{"sample_id": 1, "agent_id": 1, "sampled_at": at(0), "cpu": {"idle": 1.0}}])
 
     def run(send):
