@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfleet.llm.arrays import Ragged, counting
-from tallyfleet.llm.documents import Columns, map_texts
+from tallyfleet.llm.documents import ROW_KEY_TYPE, Columns, map_texts
 from tallyfleet.llm.shingles import ShingleOrder
 from tallyfleet.sources.folders import materialize
 
-_SLICES = """
-    documents array<struct<row_key struct<doc_id long, text_hash long>, digest binary, set_key long, size int>>,
+_SLICES = f"""
+    documents array<struct<row_key {ROW_KEY_TYPE}, digest binary, set_key long, size int>>,
     postings array<struct<shingle long, bundle long, leader long, size int, reach int>>,
     bundles array<struct<bundle long, set_key long>>
 """

@@ -16,6 +16,8 @@ from tallyfleet.llm.arrays import Ragged
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
+ROW_KEY_TYPE = "struct<doc_id long, text_hash long>"
+
 # The vectorised code needs some tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 2**22
 
@@ -33,7 +35,8 @@ def texts_of(docs: DataFrame, repair: bool = False) -> DataFrame:
 
 def row_key() -> Column:
     """Identifies a document even where doc_id is null or used for several texts. Repeated rows share their key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    # With the very type that it has once stored, a join on it needs no cast, and so no second shuffle.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(ROW_KEY_TYPE)
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:

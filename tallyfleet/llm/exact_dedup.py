@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.llm.arrays import Ragged
 from tallyfleet.llm.chunking import Chunker
-from tallyfleet.llm.documents import Columns, keep_rows, map_texts, row_key, text_or_empty
+from tallyfleet.llm.documents import ROW_KEY_TYPE, Columns, keep_rows, map_texts, row_key, text_or_empty
 from tallyfleet.llm.totals import with_group_totals
 from tallyfleet.sources.folders import materialize
 
@@ -74,7 +74,7 @@ def recipes(docs: DataFrame, chunker: Chunker, id_bytes: int) -> DataFrame:
         return batch["row_key"], lists, [hashlib.sha256(text).digest() for text in texts.rows()]
 
     rows = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
-    return map_texts(rows, describe, "row_key struct<doc_id long, text_hash long>, recipe binary, sha256 binary")
+    return map_texts(rows, describe, f"row_key {ROW_KEY_TYPE}, recipe binary, sha256 binary")
 
 
 def _identifier(chunk: bytes, id_bytes: int) -> bytes:

@@ -116,9 +116,7 @@ class _Corpus:
         self._members = materialize(weighed).withColumn("label", F.col("vertex"))
 
         # Texts are smaller than their shingles, so they are what travels to the trees.
-        wanted = self._members.select("row_key", "vertex").distinct()
-        texts = prefiltered(rows, wanted, ["row_key"]).dropDuplicates(["row_key"]).join(wanted.hint("merge"), "row_key")
-        self._texts = materialize(texts.select("vertex", "text"))
+        self._texts = materialize(prefiltered(rows, self._members, ["row_key"]))
 
     def components(self) -> list[DataFrame]:
         """Maps from labels to united labels, to be applied in turn to the vertices."""
@@ -158,7 +156,7 @@ class _Corpus:
         own = F.when(settled, n_open + _part_among(n_settled)).otherwise(_part_among(n_open))
         others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
         tile = F.xxhash64("block", F.least(own, "other"), F.greatest(own, "other"))
-        return members.withColumn("other", F.explode(others)).select(tile.alias("tile"), "vertex", "label")
+        return members.withColumn("other", F.explode(others)).select(tile.alias("tile"), "row_key", "label")
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
         """Join the tiles, each giving one edge per label that it unites with another, and merge those edges."""
@@ -190,7 +188,8 @@ class _Corpus:
             if pending:
                 yield np.hstack(pending)
 
-        filled = tiles.select("tile", "vertex", "label").join(self._texts.hint("merge"), "vertex").drop("vertex")
+        texts = prefiltered(self._texts, tiles, ["row_key"]).dropDuplicates(["row_key"])
+        filled = tiles.join(texts.hint("merge"), "row_key").select("tile", "label", "text")
         by_tile = filled.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
         return map_batches(by_tile, join, schema)
 
