@@ -23,7 +23,7 @@ from tallyfleet.llm.prefix_tree import PrefixTree
 from tallyfleet.llm.shingles import ShingleOrder
 from tallyfleet.llm.totals import with_group_totals
 from tallyfleet.operators.graph import connected_components
-from tallyfleet.operators.joins import prefiltered, spread_join
+from tallyfleet.operators.joins import prefiltered, shuffle_join, spread_join
 from tallyfleet.session import shuffle_partitions
 from tallyfleet.sources.folders import materialize
 
@@ -58,8 +58,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     whole, repeated rows get the same answer, and a null id names a component only if it has no other.
     """
     corpus = _Corpus(docs, similarity)
-    labelled = _relabel(corpus.vertices.withColumn("label", F.col("vertex")), corpus.components())
-    firsts = with_group_totals(labelled, ["label"], "vertex", keeper=(F.min, "first")).select("digest", "keeper")
+    linked = shuffle_join(corpus.components(), corpus.vertices.select("vertex", "first"), ["vertex"])
+    keepers = with_group_totals(linked, ["component"], "vertex", keeper=(F.min, "first")).select("vertex", "keeper")
+    firsts = shuffle_join(corpus.vertices, keepers, ["vertex"], "left")
+    firsts = firsts.select("digest", F.coalesce("keeper", "first").alias("keeper"))
     keeper = F.when(F.col("size") > 0, F.col("keeper.row_key")).otherwise(F.col("row_key"))
     return spread_join(corpus.documents, firsts, ["digest"], by=["row_key"]).select(
         "row_key.doc_id",
@@ -118,20 +120,24 @@ class _Corpus:
         # Texts are smaller than their shingles, so they are what travels to the trees.
         self._texts = materialize(prefiltered(rows, self._members, ["row_key"]))
 
-    def components(self) -> list[DataFrame]:
-        """Maps from labels to united labels, to be applied in turn to the vertices."""
+    def components(self) -> DataFrame:
+        """The `component` of every `vertex` that has a link."""
         n_parts = self._n_parts("block_weight")
         # The leader joins every part, which as a rule ties the parts of a group of near copies together.
         parts = F.when(F.col("leads"), F.sequence(F.lit(0), n_parts - 1)).otherwise(F.array(_part_among(n_parts)))
         alone = self._members.withColumn("part", F.explode(parts)).withColumn("tile", F.xxhash64("block", "part"))
         within_parts = self._connect(alone)
 
-        split = _relabel(self._members.where(n_parts > 1), [within_parts])
+        split = materialize(_relabel(self._members.where(n_parts > 1), within_parts))
         counts = split.groupBy("block", "label").count()
         main = counts.groupBy("block").agg(F.max(F.struct("count", "label")).alias("main"))
-        split = spread_join(split, main, ["block"], by=["vertex"])
-        paired = materialize(self._paired_parts(split.withColumn("settled", F.col("label") == F.col("main.label"))))
-        return [within_parts] if paired.isEmpty() else [within_parts, self._connect(paired)]
+        split = spread_join(split, main, ["block"], by=["vertex"]).withColumn("settled", F.expr("label = main.label"))
+        paired = materialize(self._paired_parts(materialize(split)))
+        if paired.isEmpty():
+            return within_parts
+        across_parts = self._connect(paired)
+        united = _relabel(within_parts.toDF("vertex", "label"), across_parts).selectExpr("vertex", "label AS component")
+        return materialize(united.unionByName(across_parts.join(within_parts, "vertex", "left_anti")))
 
     def pairs(self) -> DataFrame:
         """The distinct similar pairs of vertices: a, b, n_shared and n_united."""
@@ -198,8 +204,7 @@ def _part_among(n_parts: Column) -> Column:
     return F.pmod(F.xxhash64("block", "row_key"), n_parts)
 
 
-def _relabel(rows: DataFrame, maps: list[DataFrame]) -> DataFrame:
-    for united in maps:
-        joined = spread_join(rows, united.toDF("label", "united"), ["label"], by=["vertex"], how="left")
-        rows = joined.withColumn("label", F.coalesce("united", "label")).drop("united")
-    return rows
+def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each `label` by its component, if it has one."""
+    joined = spread_join(rows, components.toDF("label", "united"), ["label"], by=["vertex"], how="left")
+    return joined.withColumn("label", F.coalesce("united", "label")).drop("united")
