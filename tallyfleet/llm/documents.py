@@ -19,7 +19,7 @@ Columns = Sequence[Sequence | np.ndarray | pa.Array]
 ROW_KEY_TYPE = "struct<doc_id long, text_hash long>"
 
 # The vectorised code needs some tens of bytes of working memory for each byte of text.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 
 def text_or_empty() -> Column:
@@ -64,21 +64,25 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers are reused, and would otherwise sit on the memory of their largest batch.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch, Ragged], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch, Ragged], Columns], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Apply `work` to each slice of the rows and the bytes of its texts."""
-    return map_batches(rows, lambda batches: (work(*part) for part in text_slices(batches)), schema)
+    return map_batches(rows, lambda batches: (work(*part) for part in text_slices(batches, size)), schema)
 
 
-def text_slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Cut batches into runs of rows with at most SLICE_BYTES of text. A longer text is a slice of its own."""
+def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    """Cut batches into runs of rows with at most `size` bytes of text. A longer text is a slice of its own."""
     for batch in batches:
         offsets, start = Ragged.of_bytes(batch["text"]).offsets, 0
         while start < len(batch):
-            end = max(start + 1, np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right") - 1)
+            end = max(start + 1, np.searchsorted(offsets, offsets[start] + size, "right") - 1)
             part = batch.slice(start, end - start)
             yield part, Ragged.of_bytes(part["text"])
             start = end

@@ -33,6 +33,9 @@ from tallyfleet.llm.token_cache import cached_tokenizer
 from tallyfleet.llm.totals import running_total
 from tallyfleet.sources.folders import materialize, new_folder
 
+# Tokenising is most of this job, and rare words merge faster in larger slices.
+_SLICE_BYTES = 2**22
+
 _INDEX = "slot long, sequence_no long, shard int, byte_offset long, n_tokens int, crc32 long, doc_ids array<long>"
 
 
@@ -107,7 +110,7 @@ def write_training_order(
 
     def fragments(batches: Batches) -> Iterator[Columns]:
         starts = _Starts(starts_dir)
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, _SLICE_BYTES):
             yield _fragments(batch["doc_id"], encode(texts), starts.take(batch), layout)
 
     in_slot_order = (
@@ -153,7 +156,7 @@ def _write_starts(rows: DataFrame, encode, starts_dir: str) -> int:
     def count(batch: pa.RecordBatch, texts: Ragged) -> Columns:
         return batch["part"], batch["doc_id"], batch["text_hash"], encode(texts).lengths()
 
-    counts = materialize(map_texts(rows, count, "part int, doc_id long, text_hash long, n_tokens long"))
+    counts = materialize(map_texts(rows, count, "part int, doc_id long, text_hash long, n_tokens long", _SLICE_BYTES))
     starts, n_tokens = running_total(counts, ["doc_id", "text_hash", "part"], F.col("n_tokens"), "start")
     starts.drop("n_tokens").repartition("part").write.partitionBy("part").parquet(starts_dir)
     return n_tokens
