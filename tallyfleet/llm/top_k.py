@@ -3,32 +3,48 @@
 The components are split into m slices. Each slice gives a query one list of partial scores over the candidates,
 and a candidate's score is the sum of its m entries.
 
-1. The heads of all local lists are gathered. The k-th best score among them is a safe cutoff.
-2. The cutoff goes back to every list. A candidate that reaches it has an entry of at least cutoff / m, so the
-   entries above that uniform threshold suffice. Those whose best possible sum still falls short are dropped.
+1. The heads of all local lists are gathered. The k-th best score among them is a safe cutoff. The entries just
+   below the heads add up to the most that any other candidate of those lists can score.
+2. The cutoff goes back to the lists where that sum reaches it. A candidate that does has an entry of at least
+   cutoff / m, so the entries from that uniform threshold up suffice. Those whose best sum falls short are dropped.
 3. The missing entries of the others are looked up, and the exact scores decide.
 
-Queries and candidates meet in tiles of bounded size. Only a few rows per query leave a tile, and the cutoffs travel
-with the queries, so nothing is collected.
+Queries and candidates meet in tiles of bounded size, and one row per query leaves a tile. The cutoffs travel with the
+queries, so nothing is collected. They rise with the number of candidates, so that ever fewer lists are visited twice.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfleet.llm.arrays import Ragged, counting
 from tallyfleet.llm.documents import let_workers_import
+from tallyfleet.operators.joins import shuffle_join
 from tallyfleet.session import shuffle_partitions
+from tallyfleet.sources.folders import materialize
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _QUERIES_AT_ONCE = 64
 
-# From a query's m lists, k and its cutoff, to the places of the candidates that the tile reports.
-_Phase = Callable[[np.ndarray, int, int | None], np.ndarray]
+# What a tile tells a query: its best candidates, and the most that one which it has not looked at can score.
+_REPORT = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "tile_column": pa.int32(),
+        "vec_id": pa.list_(pa.int64()),
+        "score": pa.list_(pa.int64()),
+        "best_unseen": pa.int64(),
+    }
+)
+
+# From a query's m lists and its cutoff, to the places of the candidates to resolve and the report's best_unseen.
+_Phase = Callable[[np.ndarray, int | None], tuple[np.ndarray, int | None]]
 
 
 def top_k_by_inner_product(
@@ -37,13 +53,14 @@ def top_k_by_inner_product(
     k: int,
     scale: float = 256,
     n_lists: int = 2,
+    head_length: int = 64,
     tile: tuple[int, int] = (4096, 4096),
 ) -> DataFrame:
     """Each query's `k` best candidates: query_id, rank from 1, vec_id and score. Ties go to the smaller vec_id.
 
     Both inputs have vec_id and `embedding`. A component x counts as floor(scale * x). A query never meets the
-    candidate with its own id, and gets all others if there are fewer than k. `tile` is about how many queries and
-    candidates one task holds at a time.
+    candidate with its own id, and gets all others if there are fewer than k. The other settings change only the cost:
+    longer heads leave less to the second phase, and a task holds about `tile` queries and candidates at a time.
 
     Rows with a null id, a null vector or a null or non-finite component take no part, and repeated rows count once.
     A shorter vector is padded with zeros. Scores beyond 64 bits are cut to the nearest limit.
@@ -51,27 +68,74 @@ def top_k_by_inner_product(
     if k < 1 or n_lists < 1:
         raise ValueError("k and n_lists must be positive")
     let_workers_import(queries.sparkSession)
-    queries, candidates = _usable(queries, scale), _usable(candidates, scale)
-    n_rows, n_columns = (max(1, math.ceil(side.count() / size)) for side, size in zip((queries, candidates), tile))
+    queries = _usable(queries, scale).toDF("query_id", "query")
+    candidates = _usable(candidates, scale).toDF("candidate_id", "candidate")
+    n_columns = _n_blocks(candidates.count(), tile[1])
+    # One more than k, since the query's own row may be in the head.
+    search = _Search(k, scale, n_lists, max(head_length, k + 1))
+
+    def visit(phase: _Phase, visits: DataFrame, most_per_column: int) -> DataFrame:
+        n_rows = _n_blocks(most_per_column, tile[0])
+        asking = visits.withColumn("tile_row", _one_of(n_rows, "query_id"))
+        offered = candidates.withColumn("tile_column", _one_of(n_columns, "candidate_id"))
+        tiles = _by_tile(asking).cogroup(_by_tile(offered.withColumn("tile_row", _each_of(n_rows))))
+        return tiles.applyInArrow(lambda left, right: search.report(phase, left, right), from_arrow_schema(_REPORT))
+
+    everywhere = queries.withColumns({"tile_column": _each_of(n_columns), "cutoff": F.lit(None).cast("long")})
+    heads = materialize(visit(search.list_heads, everywhere, queries.count()))
+    leaders = materialize(_best(_entries(heads), k))
+
+    cutoffs = leaders.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
+    unsettled = shuffle_join(heads, cutoffs, ["query_id"]).where("best_unseen >= cutoff")
+    unsettled = materialize(unsettled.select("query_id", "tile_column", "cutoff"))
+    (busiest,) = unsettled.groupBy("tile_column").count().agg(F.zeroifnull(F.max("count"))).first()
+    rivals = visit(_above_threshold, shuffle_join(unsettled, queries, ["query_id"]), busiest)
+    return _best(leaders.drop("rank").unionByName(_entries(rivals)), k)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The work inside a tile."""
+
+    k: int
+    scale: float
+    n_lists: int
+    head_length: int
+
+    def list_heads(self, lists: np.ndarray, _: None) -> tuple[np.ndarray, int | None]:
+        """Phase one: the candidates with one of the highest entries of any list, and the most that another scores."""
+        below = lists.shape[1] - self.head_length - 1
+        if below < 0:
+            return np.arange(lists.shape[1]), None
+        places = np.argpartition(lists, below, axis=1)
+        best_unseen = int(np.take_along_axis(lists, places[:, [below]], axis=1).sum())
+        return np.unique(places[:, below + 1 :]), min(max(best_unseen, _LOWEST), _HIGHEST)
+
+    def report(self, phase: _Phase, asking: pa.Table, offered: pa.Table) -> pa.Table:
+        """For each query, the best k of the candidates that the phase picks, with their scores resolved exactly."""
+        if not (len(asking) and len(offered)):
+            return _REPORT.empty_table()
+        query_ids, queries = _vectors(asking["query_id"], asking["query"], self.scale)
+        ids, candidates = _vectors(offered["candidate_id"], offered["candidate"], self.scale)
+        cutoffs = dict(zip(asking["query_id"].to_pylist(), asking["cutoff"].to_pylist()))
+        tile_column, reports = offered["tile_column"][0].as_py(), []
+        for query_id, lists in zip(query_ids.tolist(), _partial_scores(queries, candidates, self.n_lists)):
+            picked, best_unseen = phase(lists, cutoffs[query_id])
+            picked = picked[ids[picked] != query_id]
+            scores = lists[:, picked].sum(axis=0).clip(_LOWEST, _HIGHEST).astype(np.int64)
+            top = np.argsort(~scores, kind="stable")[: self.k]
+            reports.append((query_id, tile_column, ids[picked[top]], scores[top], best_unseen))
+        return pa.table(list(map(list, zip(*reports))), schema=_REPORT)
 
-    def dealt(rows: DataFrame, tile_row: Column, tile_column: Column):
-        tiled = rows.select("*", tile_row.alias("tile_row"), tile_column.alias("tile_column"))
-        return tiled.repartition(shuffle_partitions(rows), "tile_row", "tile_column").groupBy("tile_row", "tile_column")
 
-    def best(phase: _Phase, with_cutoffs: DataFrame) -> DataFrame:
-        tiles = dealt(with_cutoffs, _one_of(n_rows), _each_of(n_columns)).cogroup(
-            dealt(candidates.toDF("candidate_id", "candidate"), _each_of(n_rows), _one_of(n_columns, "candidate_id"))
-        )
-        reported = tiles.applyInArrow(
-            lambda asking, offered: _search_tile(asking, offered, phase, k, scale, n_lists),
-            "query_id long, vec_id long, score long",
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return reported.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def _entries(reports: DataFrame) -> DataFrame:
+    return reports.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
 
-    heads = best(_list_heads, queries.withColumn("cutoff", F.lit(None).cast("long")))
-    cutoffs = heads.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
-    return best(_above_threshold, queries.join(cutoffs.hint("merge"), "vec_id", "left"))
+
+def _best(entries: DataFrame, k: int) -> DataFrame:
+    """The first k distinct entries of each query. The limit on the rank trims them before they are shuffled."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return entries.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
 def _usable(vectors: DataFrame, scale: float) -> DataFrame:
@@ -79,7 +143,15 @@ def _usable(vectors: DataFrame, scale: float) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite)
 
 
-def _one_of(n_blocks: int, id_column: str = "vec_id") -> Column:
+def _by_tile(rows: DataFrame):
+    return rows.repartition(shuffle_partitions(rows), "tile_row", "tile_column").groupBy("tile_row", "tile_column")
+
+
+def _n_blocks(n_rows: int, rows_per_block: int) -> int:
+    return max(1, math.ceil(n_rows / rows_per_block))
+
+
+def _one_of(n_blocks: int, id_column: str) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(n_blocks)).cast("int")
 
 
@@ -87,36 +159,14 @@ def _each_of(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
-def _list_heads(lists: np.ndarray, k: int, _: int | None) -> np.ndarray:
-    """Phase one: the k highest entries of each list."""
-    first = max(lists.shape[1] - k, 0)
-    return np.unique(np.argpartition(lists, first, axis=1)[:, first:])
-
-
-def _above_threshold(lists: np.ndarray, _: int, cutoff: int | None) -> np.ndarray:
-    """Phase two: the candidates that may reach the cutoff, judging by their entries at the threshold or above."""
-    if cutoff in (None, _LOWEST):
-        return np.arange(lists.shape[1])
+def _above_threshold(lists: np.ndarray, cutoff: int) -> tuple[np.ndarray, None]:
+    """Phase two: all candidates that may reach the cutoff, judging by their entries at the threshold or above."""
+    if cutoff == _LOWEST:
+        return np.arange(lists.shape[1]), None
     threshold = -(-cutoff // len(lists))
     seen = np.flatnonzero((lists >= threshold).any(axis=0))
-    return seen[(np.maximum(lists[:, seen], threshold - 1) - threshold).sum(axis=0) >= cutoff - threshold * len(lists)]
-
-
-def _search_tile(asking: pa.Table, offered: pa.Table, phase: _Phase, k: int, scale: float, n_lists: int) -> pa.Table:
-    """For each query, the best k of the candidates that the phase picks, with their scores resolved exactly."""
-    found = [np.empty((3, 0), np.int64)]
-    if len(asking) and len(offered):
-        query_ids, queries = _vectors(asking["vec_id"], asking["embedding"], scale)
-        ids, candidates = _vectors(offered["candidate_id"], offered["candidate"], scale)
-        cutoffs = dict(zip(asking["vec_id"].to_pylist(), asking["cutoff"].to_pylist()))
-        for query_id, lists in zip(query_ids.tolist(), _partial_scores(queries, candidates, n_lists)):
-            # One more, since the query's own row may be among them.
-            picked = phase(lists, k + 1, cutoffs[query_id])
-            picked = picked[ids[picked] != query_id]
-            scores = lists[:, picked].sum(axis=0).clip(_LOWEST, _HIGHEST).astype(np.int64)
-            top = np.argsort(~scores, kind="stable")[:k]
-            found.append(np.stack([np.full(len(top), query_id), ids[picked[top]], scores[top]]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+    surplus = (np.maximum(lists[:, seen], threshold - 1) - threshold).sum(axis=0)
+    return seen[surplus >= cutoff - threshold * len(lists)], None
 
 
 def _vectors(ids: pa.ChunkedArray, vectors: pa.ChunkedArray, scale: float) -> tuple[np.ndarray, np.ndarray]:

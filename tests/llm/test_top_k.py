@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from tallyfleet.llm.top_k import top_k_by_inner_product
+from tallyfleet.llm import top_k
+from tallyfleet.sources.folders import materialize
 from tests.llm.corpus import bag
 
 
@@ -27,16 +28,32 @@ def brute_force(rows, k) -> Counter:
 
 def search(spark, rows, k, **options) -> Counter:
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS cutoff")
-    return bag(top_k_by_inner_product(vectors.where("vec_id % 5 = 0"), vectors, k, **options))
+    return bag(top_k.top_k_by_inner_product(vectors.where("vec_id % 5 = 0"), vectors, k, **options))
 
 
-@pytest.mark.parametrize("n_lists, tile", [(2, (4096, 4096)), (3, (20, 50)), (9, (30, 3))])
-def test_random_vectors_with_many_ties(spark, n_lists, tile):
+@pytest.mark.parametrize("n_lists, head_length, tile", [(2, 64, (4096, 4096)), (3, 1, (20, 50)), (9, 64, (30, 3))])
+def test_random_vectors_with_many_ties(spark, n_lists, head_length, tile):
     choose = random.Random(n_lists)
     rows = [(vec_id, [choose.gauss(0, 0.3) for _ in range(8)]) for vec_id in range(-20, 150)]
     rows += [(vec_id, [choose.choice([-0.5, 0.0, 0.5]) for _ in range(8)]) for vec_id in range(150, 220)]
     rows += [(vec_id, rows[0][1]) for vec_id in range(220, 330)]
-    assert search(spark, rows, 5, n_lists=n_lists, tile=tile) == brute_force(rows, 5)
+    assert search(spark, rows, 5, n_lists=n_lists, head_length=head_length, tile=tile) == brute_force(rows, 5)
+
+
+def test_a_winner_that_leads_no_list_is_found_by_the_threshold(spark):
+    lopsided = [(5 * n + 1, [1.0, 0.0]) for n in range(80)] + [(5 * n + 2, [0.0, 1.0]) for n in range(80)]
+    rows = [(0, [1.0, 1.0]), (999, [0.75, 0.75]), *lopsided]
+    assert search(spark, rows, 2) == Counter([(0, 1, 999, 256 * 384), (0, 2, 1, 256 * 256)])
+
+
+def test_few_lists_are_visited_twice(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(top_k, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    choose = random.Random(1)
+    rows = [(vec_id, [choose.gauss(0, 0.3) for _ in range(8)]) for vec_id in range(1500)]
+    assert search(spark, rows, 5, tile=(200, 300)) == brute_force(rows, 5)
+    first_visits, _, second_visits = (table.count() for table in stored)
+    assert first_visits == 300 * 5 and second_visits < first_visits / 10
 
 
 def test_odd_vectors_negative_scores_and_fewer_candidates_than_asked_for(spark):
@@ -50,7 +67,8 @@ def test_odd_vectors_negative_scores_and_fewer_candidates_than_asked_for(spark):
 def test_large_components_stay_exact_up_to_64_bits(spark, size):
     choose = random.Random(0)
     rows = [(vec_id, [choose.uniform(-1, 1) * (size if vec_id % 2 else 1) for _ in range(4)]) for vec_id in range(30)]
-    assert search(spark, rows, 25) == brute_force(rows, 25)
+    for k in (3, 25):
+        assert search(spark, rows, k, head_length=1) == brute_force(rows, k)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
