@@ -4,11 +4,13 @@ The documents, each followed by an end id, form one stream in order of doc_id, w
 length. A keyed Feistel permutation gives each sequence its slot, and each range of slots is one binary file of
 fixed stride. A trainer reads the files front to back, and resumes at any slot with one seek.
 
+    OUT/_started/              an empty file named after the layout, which a repeated run must match
     OUT/shard-000000.bin ...   little-endian ids without a header
     OUT/index/                 Parquet, one row per sequence
     OUT/layout.json            written last: the folder is complete once it exists
 """
 
+import hashlib
 import json
 import uuid
 import zlib
@@ -22,7 +24,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def write_training_order(
 
     The files depend on the documents and the parameters alone. A null or empty text adds just its end id, a long
     one spans sequences, repeated rows are all written, null ids come first, and no documents give no shards.
-    A stopped run can be repeated on its folder; a completed folder is refused.
+    A stopped run can be repeated on its folder. A completed folder is refused, and so is one begun with another layout.
 
     Texts are tokenised twice, to count and to write, so that only ids are shuffled, and only once. `docs` must
     split into the same partitions both times, as a stored table does; otherwise the job fails.
@@ -118,7 +120,7 @@ def write_training_order(
         .repartitionById(max(layout.n_shards, 1), F.expr(f"int(slot div {sequences_per_shard})"))
         .sortWithinPartitions("slot", "position")
     )
-    files.create_dir(folder)
+    _claim(files, folder, layout)
     index = materialize(map_batches(in_slot_order, lambda batches: _write_shards(batches, out_dir, layout), _INDEX))
     if (index.agg(F.sum("n_tokens")).first()[0] or 0) != n_tokens:
         raise RuntimeError("the documents changed between two readings; store them as a table first")
@@ -146,6 +148,15 @@ def read_sequences(out_dir: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(source.read_at(layout.stride, byte_offset), layout.id_type)
 
 
+def _claim(files: FileSystem, folder: str, layout: Layout) -> None:
+    """Tie the folder to a layout, so that the shards or the index of a stopped run never mix with those of another."""
+    claims, own = f"{folder}/_started", hashlib.sha256(json.dumps(asdict(layout)).encode()).hexdigest()
+    files.create_dir(claims)
+    if any(claim.base_name != own for claim in files.get_file_info(FileSelector(claims))):
+        raise ValueError(f"{folder} was begun with other documents or parameters")
+    files.open_output_stream(f"{claims}/{own}").close()
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 

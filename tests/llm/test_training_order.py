@@ -79,6 +79,17 @@ def test_large_ids_get_four_bytes_and_a_finished_folder_is_refused(spark, tmp_pa
         write(table(spark, [(1, None)]), tmp_path)
 
 
+def test_a_run_stopped_at_its_last_step_can_be_repeated_but_not_changed(spark, tmp_path):
+    docs = table(spark, [(doc_id, prose(doc_id, 50)) for doc_id in range(9)])
+    n_sequences, shards = write(docs, tmp_path).count(), shard_bytes(tmp_path)
+    (tmp_path / "layout.json").unlink()
+    with pytest.raises(ValueError, match="begun with other"):
+        write(docs, tmp_path, key="b")
+    write(docs, tmp_path)
+    assert shard_bytes(tmp_path) == shards
+    assert spark.read.parquet(f"{tmp_path}/index").count() == read_layout(str(tmp_path)).n_sequences == n_sequences
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert write(table(spark, []), tmp_path).count() == 0
     assert list(read_sequences(str(tmp_path))) == []
