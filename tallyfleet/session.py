@@ -49,19 +49,24 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in running]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Their lineage stays, so parts lost with an executor are recomputed."""
     # By default Spark neither merges small nor splits skewed partitions of a cached result, which would leave
     # every write with a file per shuffle partition. It reads the setting when the rows are marked for caching.
-    conf = rows.sparkSession.conf
-    with _marking_for_cache:
-        before = conf.get(_ADAPT_CACHED)
-        conf.set(_ADAPT_CACHED, True)
-        try:
-            rows.persist()
-        finally:
-            conf.set(_ADAPT_CACHED, before)
+    with _marking_for_cache, setting(rows.sparkSession, _ADAPT_CACHED, True):
+        rows.persist()
     try:
         yield rows
     finally:

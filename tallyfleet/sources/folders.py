@@ -29,11 +29,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyfleet-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, inside the current `scratch_scope` if there is one."""
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_FOLDER)
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder, where losing an executor cannot lose them."""
-    scope = rows.sparkSession.sparkContext.getLocalProperty(_SCRATCH_FOLDER)
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
