@@ -48,6 +48,20 @@ class Ragged(NamedTuple):
         """A view of each row in turn."""
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 
+    def blocks(self, n_rows: int) -> Iterator["Ragged"]:
+        """Views of `n_rows` rows at a time. The last has fewer, perhaps none."""
+        for first in range(0, len(self.offsets), n_rows):
+            offsets = self.offsets[first : first + n_rows + 1]
+            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """A copy of the given rows. Arrow copies them whole, without an index for each value."""
+        return Ragged.of_bytes(self.to_binary().take(rows)).view(self.values.dtype)
+
+    def view(self, dtype: np.dtype | str) -> "Ragged":
+        """Rows of bytes as the numbers that are packed in them, without a copy."""
+        return Ragged(self.values.view(dtype), self.offsets // np.dtype(dtype).itemsize)
+
     def to_binary(self) -> pa.Array:
         """The memory of each row as one binary value, without copying it."""
         offsets = self.offsets.astype(np.int64, copy=False) * self.values.itemsize

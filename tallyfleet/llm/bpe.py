@@ -45,8 +45,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Batches):
         for batch in batches:
-            packed = Ragged.of_bytes(batch["ids"])
-            ids = Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
+            ids = Ragged.of_bytes(batch["ids"]).view(ID_TYPE)
             yield batch["doc_id"], _codec(ranks.value).decode(ids).to_binary()
 
     rows = encoded.selectExpr("CAST(doc_id AS long)", "coalesce(ids, X'') AS ids")

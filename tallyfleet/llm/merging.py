@@ -24,6 +24,9 @@ class PairMerger:
     # Pieces up to this length are merged side by side, in quadratic time. Longer ones each use a heap.
     _WIDEST = 64
 
+    # Pieces start as the few ids of single bytes. Pairs of ids below this bound have their ranks in a dense table.
+    _SMALL_IDS = 512
+
     def __init__(self, pair_ranks: Mapping[tuple[int, int], int], merged_ids: Sequence[int]):
         """`merged_ids` has, for each rank, the id that a pair of that rank becomes."""
         self._pair_ranks = pair_ranks
@@ -31,6 +34,7 @@ class PairMerger:
         self._no_rank = len(merged_ids)
         self._pairs = pd.Index(self._pair_keys(*np.array(list(pair_ranks), ID_TYPE).reshape(-1, 2).T))
         self._ranks = np.array([*pair_ranks.values(), self._no_rank], np.int32)
+        self._small_ranks = self._rank(*np.indices((self._SMALL_IDS, self._SMALL_IDS), ID_TYPE))
 
     def merge(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """The final ids of the pieces at the given ranges of `symbols`, which is overwritten."""
@@ -49,6 +53,12 @@ class PairMerger:
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._ranks[self._pairs.get_indexer(self._pair_keys(left, right).ravel())].reshape(left.shape)
 
+    def _first_ranks(self, ids: np.ndarray) -> np.ndarray:
+        """The rank of each id with the one below it."""
+        if ids.max(initial=0) < self._SMALL_IDS:
+            return self._small_ranks.take(ids[:-1] * self._SMALL_IDS + ids[1:])
+        return self._rank(ids[:-1], ids[1:])
+
     def _merge_side_by_side(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Pieces are the columns of a matrix. Each merge shortens it by a row, and pieces of that length join in."""
         widest = int(lengths.max(initial=1, where=lengths <= self._WIDEST))
@@ -56,18 +66,17 @@ class PairMerger:
         for width in range(widest, 1, -1):
             places = np.arange(width, dtype=np.int32)[:, None]
             joining = np.flatnonzero(lengths == width)
-            new = symbols[starts[joining] + places]
+            new = symbols.take(starts[joining] + places)
             pieces, ids = np.append(pieces, joining), np.hstack([ids, new])
-            ranks = np.hstack([ranks, self._rank(new[:-1], new[1:])])
+            ranks = np.hstack([ranks, self._first_ranks(new)])
 
             rank, at = np.divmod((ranks * self._WIDEST + places[:-1]).min(axis=0), self._WIDEST)
             done, going = np.flatnonzero(rank == self._no_rank), np.flatnonzero(rank != self._no_rank)
             symbols[starts[pieces[done]] + places], lengths[pieces[done]] = ids[:, done], width
             pieces, ids, ranks, at = pieces[going], ids.take(going, axis=1), ranks.take(going, axis=1), at[going]
 
-            ids = np.where(places[:-1] < at, ids[:-1], ids[1:])
+            ids, ranks = _without_cells(ids, at), _without_cells(ranks, at)
             ids[at, np.arange(len(at))] = self._merged_ids[rank[going]]
-            ranks = np.where(places[:-2] < at, ranks[:-1], ranks[1:])
             for pair in (at - 1, at):
                 columns = np.flatnonzero((pair >= 0) & (pair < width - 2))
                 cells = pair[columns] * np.intp(len(at)) + columns
@@ -93,40 +102,68 @@ class PairMerger:
         return [symbol for symbol in ids if symbol is not None]
 
 
+def _without_cells(matrix: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each column without its cell in row `at`. Arithmetic, which has no branches, is faster here than `np.where`."""
+    shorter = matrix[:-1] - matrix[1:]
+    shorter *= np.arange(len(shorter), dtype=at.dtype)[:, None] < at
+    shorter += matrix[1:]
+    return shorter
+
+
 class PieceCache:
     """Remembers the ids of pieces of up to 15 bytes in a direct-mapped table of fixed size.
 
-    A slot holds a piece's own bytes and length, so a hit is never a mere equality of hashes, and points into a store
-    of ids. When the store is full, the cache starts afresh.
+    A slot holds a piece's own bytes and length, so a hit is never a mere equality of hashes, and names a row in a
+    store of ids. When the store is full, the cache starts afresh.
     """
 
     _LONGEST = 15
 
-    def __init__(self, encode_new: Callable[[Ragged], Ragged], slot_bits: int = 19, stored_ids: int = 2**23):
+    # So many pieces are looked up at once, which keeps the working arrays in the processor's cache.
+    _BLOCK = 2**14
+
+    def __init__(self, encode_new: Callable[[Ragged], Ragged], slot_bits: int = 20, stored_ids: int = 2**23):
         self._encode_new = encode_new
         self._shift = np.uint64(64 - slot_bits)
-        self._slots = np.zeros(2**slot_bits, [("head", "u8"), ("tail", "u8"), ("start", "i8"), ("count", "i8")])
-        self._store, self._used = np.empty(stored_ids, ID_TYPE), 0
+        self._keys, self._rows = np.zeros((2**slot_bits, 2), np.uint64), np.zeros(2**slot_bits, np.int32)
+        self._store, self._n_rows = Ragged(np.empty(stored_ids, ID_TYPE), np.zeros(stored_ids // 4, np.int64)), 0
 
     def encode(self, pieces: Ragged) -> Ragged:
         """The ids of each piece; none may be empty."""
-        starts, lengths, read = pieces.offsets[:-1], pieces.lengths(), block_reader(pieces.values.tobytes())
-        capped = np.minimum(lengths, self._LONGEST + 1)
-        heads = read(starts, capped)
-        tails = (read(starts + 8, capped - 8) << np.uint64(8)) | capped.view(np.uint64)
-        slots = (mix(heads * GOLDEN + tails) >> self._shift).view(np.int64)
-        entries = self._slots.take(slots)
-        missed = np.flatnonzero((entries["head"] != heads) | (entries["tail"] != tails))
-
+        rows = np.concatenate([self._find(block) for block in pieces.blocks(self._BLOCK)])
+        missed = np.flatnonzero(rows < 0)
         distinct = pieces.to_binary().take(missed).dictionary_encode()
-        new, which = self._encode_new(Ragged.of_bytes(distinct.dictionary)), distinct.indices.to_numpy()
-        fields = heads[missed], tails[missed], self._used + new.offsets[which], new.lengths()[which]
-        entries[missed] = np.rec.fromarrays(fields, dtype=entries.dtype)
-        store, end = self._store, self._used + len(new.values)
-        if end <= len(store):
-            short = missed[lengths[missed] <= self._LONGEST]
-            store[self._used : end], self._slots[slots[short]], self._used = new.values, entries[short], end
-        else:
-            store = np.concatenate([store[: self._used], new.values])
-            self._slots[:], self._used = 0, 0
-        return Ragged.of_ranges(store, entries["start"], entries["count"])
+        rows[missed] = self._n_rows + distinct.indices.to_numpy()
+        return self._add(Ragged.of_bytes(distinct.dictionary)).take(rows)
+
+    def _locate(self, pieces: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each piece's slot, and the two halves of its key."""
+        starts, read = pieces.offsets[:-1], block_reader(pieces.values.tobytes())
+        lengths = np.minimum(pieces.lengths(), self._LONGEST + 1)
+        heads = read(starts, lengths)
+        tails = (read(starts + 8, lengths - 8) << np.uint64(8)) | lengths.view(np.uint64)
+        return (mix(heads * GOLDEN + tails) >> self._shift).view(np.int64), heads, tails
+
+    def _find(self, pieces: Ragged) -> np.ndarray:
+        """Each piece's row in the store, or -1."""
+        slots, heads, tails = self._locate(pieces)
+        keys = self._keys.take(slots, axis=0)
+        return np.where((keys[:, 0] == heads) & (keys[:, 1] == tails), self._rows.take(slots), -1)
+
+    def _add(self, pieces: Ragged) -> Ragged:
+        """Encode distinct pieces and remember them. Returns the rows stored so far, followed by theirs."""
+        new, (values, offsets), first = self._encode_new(pieces), self._store, self._n_rows
+        used, end = offsets[first], first + len(new.offsets)
+        if end > len(offsets) or used + len(new.values) > len(values):
+            self._keys[:], self._n_rows = 0, 0
+            return Ragged(np.append(values[:used], new.values), np.append(offsets[:first], used + new.offsets))
+        values[used : used + len(new.values)], offsets[first:end] = new.values, used + new.offsets
+        self._n_rows = end - 1
+
+        short, (slots, heads, tails) = np.flatnonzero(pieces.lengths() <= self._LONGEST), self._locate(pieces)
+        slots = slots[short]
+        self._rows[slots] = first + short
+        # Of several new pieces for one slot, the one whose row stayed there also gives it its key.
+        stayed = self._rows[slots] - first
+        self._keys[slots, 0], self._keys[slots, 1] = heads[stayed], tails[stayed]
+        return Ragged(values, offsets[:end])

@@ -86,6 +86,20 @@ def test_a_tiny_cache_stays_exact_through_collisions_and_resets():
         assert listed(cache_of_bytes.encode(ragged(words))) == [list(word.encode()) for word in words]
 
 
+@pytest.mark.parametrize("n_words", [0, 2**14 - 1, 2**14, 2**15 + 1])
+def test_the_cache_answers_across_its_blocks_and_encodes_a_known_piece_no_more(n_words):
+    encoded = []
+
+    def as_bytes(pieces: Ragged) -> Ragged:
+        encoded.extend(piece.tobytes().decode() for piece in pieces.rows())
+        return Ragged(pieces.values.astype(ID_TYPE), pieces.offsets)
+
+    cache_of_bytes, words = PieceCache(as_bytes), [f"w{number % 97}" for number in range(n_words)]
+    for _ in range(2):
+        assert listed(cache_of_bytes.encode(ragged(words))) == [list(word.encode()) for word in words]
+    assert sorted(encoded) == sorted(set(words))
+
+
 def test_documents_round_trip_with_their_offsets(spark):
     encoded = bpe.encode_documents(table(spark, odd_rows()), tokenizer_file(RANKS), decode=True)
     encoding = brute_force.rank_encoding()
