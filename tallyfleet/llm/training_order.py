@@ -14,9 +14,9 @@ import hashlib
 import json
 import uuid
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -29,15 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.llm.arrays import Ragged, counting, offsets_of
-from tallyfleet.llm.documents import Batches, Columns, map_batches, map_texts, text_slices, texts_of
+from tallyfleet.llm.documents import Batches, Columns, map_batches, map_texts, texts_of
 from tallyfleet.llm.feistel import FeistelPermutation
 from tallyfleet.llm.token_cache import cached_tokenizer
 from tallyfleet.llm.totals import running_total
-from tallyfleet.sources.folders import materialize, new_folder
+from tallyfleet.session import setting
+from tallyfleet.sources.folders import materialize, scratch_path, scratch_scope
 
 # Tokenising is most of this job, and rare words merge faster in larger slices.
 _SLICE_BYTES = 2**22
 
+_FREE_SHUFFLES_EARLY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _INDEX = "slot long, sequence_no long, shard int, byte_offset long, n_tokens int, crc32 long, doc_ids array<long>"
 
 
@@ -82,6 +85,7 @@ def write_training_order(
     key: str,
     sequence_length: int = 2048,
     sequences_per_shard: int = 4096,
+    waves: int = 2,
 ) -> DataFrame:
     """Write the shards into `out_dir`, a URI or absolute path that all executors share, and return the index.
 
@@ -92,43 +96,30 @@ def write_training_order(
     one spans sequences, repeated rows are all written, null ids come first, and no documents give no shards.
     A stopped run can be repeated on its folder. A completed folder is refused, and so is one begun with another layout.
 
-    Texts are tokenised twice, to count and to write, so that only ids are shuffled, and only once. `docs` must
-    split into the same partitions both times, as a stored table does; otherwise the job fails.
+    `docs` is read and tokenised once, into a compressed table that is removed at the end. Each id is then shuffled
+    once. That happens in `waves` of shards, each of which reads the table again but needs only its share of the disk.
     """
+    if min(sequence_length, sequences_per_shard, waves) < 1:
+        raise ValueError("sequence_length, sequences_per_shard and waves must be positive")
     spark = docs.sparkSession
     files, folder = FileSystem.from_uri(out_dir)
     if files.get_file_info(f"{folder}/layout.json").type != FileType.NotFound:
         raise ValueError(f"{out_dir} already holds a corpus")
-    vocabulary = spark.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
-    id_type = "<u2" if max(end_id, cached_tokenizer(vocabulary.value).greatest_id) < 2**16 else "<u4"
-
-    def encode(texts: Ragged) -> Ragged:
-        return cached_tokenizer(vocabulary.value).encode(texts, end_id)
-
-    rows = texts_of(docs, repair=True).withColumns({"text_hash": F.xxhash64("text"), "part": F.spark_partition_id()})
-    starts_dir = new_folder(spark, "scratch")
-    n_tokens = _write_starts(rows, encode, starts_dir)
-    layout = Layout(n_tokens, sequence_length, sequences_per_shard, id_type, end_id, key)
-
-    def fragments(batches: Batches) -> Iterator[Columns]:
-        starts = _Starts(starts_dir)
-        for batch, texts in text_slices(batches, _SLICE_BYTES):
-            yield _fragments(batch["doc_id"], encode(texts), starts.take(batch), layout)
-
-    in_slot_order = (
-        map_batches(rows, fragments, "slot long, position int, doc_id long, ids binary")
-        .repartitionById(max(layout.n_shards, 1), F.expr(f"int(slot div {sequences_per_shard})"))
-        .sortWithinPartitions("slot", "position")
-    )
-    _claim(files, folder, layout)
-    index = materialize(map_batches(in_slot_order, lambda batches: _write_shards(batches, out_dir, layout), _INDEX))
-    if (index.agg(F.sum("n_tokens")).first()[0] or 0) != n_tokens:
-        raise RuntimeError("the documents changed between two readings; store them as a table first")
-    if files.get_file_info(f"{folder}/index/_SUCCESS").type == FileType.NotFound:
-        index.write.mode("append").parquet(f"{out_dir}/index")
+    vocabulary = Path(tokenizer_path).read_bytes()
+    id_type = "<u2" if max(end_id, cached_tokenizer(vocabulary).greatest_id) < 2**16 else "<u4"
+
+    with scratch_scope(spark):
+        encoded, starts_dir = _store_ids(docs, vocabulary, end_id, id_type), scratch_path(spark)
+        layout = Layout(_write_starts(encoded, starts_dir), sequence_length, sequences_per_shard, id_type, end_id, key)
+        _claim(files, folder, layout)
+        shards = range(max(layout.n_shards, 1))
+        size = -(-len(shards) // waves)
+        entries = [_write_wave(encoded, starts_dir, out_dir, layout, shards[first:][:size]) for first in shards[::size]]
+        if files.get_file_info(f"{folder}/index/_SUCCESS").type == FileType.NotFound:
+            reduce(DataFrame.unionByName, entries).write.mode("append").parquet(f"{out_dir}/index")
     with files.open_output_stream(f"{folder}/layout.json") as out:
         out.write(json.dumps(asdict(layout), indent=2).encode())
-    return index
+    return spark.read.schema(_INDEX).parquet(f"{out_dir}/index")
 
 
 def read_layout(out_dir: str) -> Layout:
@@ -161,58 +152,85 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
 
-def _write_starts(rows: DataFrame, encode, starts_dir: str) -> int:
-    """File each document's start in the stream under its input partition, and return the length of the stream."""
+def _store_ids(docs: DataFrame, vocabulary: bytes, end_id: int, id_type: str) -> DataFrame:
+    """Each document's `ids` and their number, with the `part` of the table that holds it and a unique `row_no`."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode(batch: pa.RecordBatch, texts: Ragged) -> Columns:
+        ids = cached_tokenizer(shared.value).encode(texts, end_id)
+        packed = Ragged(ids.values.astype(id_type), ids.offsets).to_binary()
+        return batch["doc_id"], batch["text_hash"], ids.lengths(), packed
+
+    rows = texts_of(docs, repair=True).withColumn("text_hash", F.xxhash64("text"))
+    encoded = map_texts(rows, encode, "doc_id long, text_hash long, n_tokens long, ids binary", _SLICE_BYTES)
+    numbered = encoded.withColumns({"part": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
+    return materialize(numbered, compression="zstd")
 
-    def count(batch: pa.RecordBatch, texts: Ragged) -> Columns:
-        return batch["part"], batch["doc_id"], batch["text_hash"], encode(texts).lengths()
 
-    counts = materialize(map_texts(rows, count, "part int, doc_id long, text_hash long, n_tokens long", _SLICE_BYTES))
-    starts, n_tokens = running_total(counts, ["doc_id", "text_hash", "part"], F.col("n_tokens"), "start")
-    starts.drop("n_tokens").repartition("part").write.partitionBy("part").parquet(starts_dir)
+def _write_starts(encoded: DataFrame, starts_dir: str) -> int:
+    """File each document's start in the stream under its part, and return the length of the stream."""
+    order = ["doc_id", "text_hash", "row_no"]
+    starts, n_tokens = running_total(encoded.drop("ids"), order, F.col("n_tokens"), "start")
+    starts.select("part", "row_no", "start").repartition("part").write.partitionBy("part").parquet(starts_dir)
     return n_tokens
 
 
 class _Starts:
-    """A task's lookup of its own documents' starts. Joining them on would shuffle the whole corpus once more."""
+    """A task's lookup of its own documents' starts. Joining them on would shuffle all ids once more."""
 
     def __init__(self, starts_dir: str):
         self._files, self._folder = FileSystem.from_uri(starts_dir)
-        self._unused: dict[int, dict[tuple, list[int]]] = {}
-
-    def take(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The start of each row. Repeated rows get one each."""
-        starts = []
-        for part, *document in _tuples(batch, "part", "doc_id", "text_hash"):
-            if part not in self._unused:
-                self._unused[part] = self._read(part)
-            if not (unused := self._unused[part][tuple(document)]):
-                raise RuntimeError("the documents were partitioned anew; store them as a table first")
-            starts.append(unused.pop())
-        return np.array(starts, np.int64)
-
-    def _read(self, part: int) -> dict[tuple, list[int]]:
+        self._of_part = lru_cache(maxsize=1)(self._read)
+
+    def of(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The start of each row."""
+        parts, wanted, found = batch["part"].to_numpy(), batch["row_no"].to_numpy(), np.empty(len(batch), np.int64)
+        for part in batch["part"].unique().to_pylist():
+            (row_nos, starts), own = self._of_part(part), parts == part
+            found[own] = starts[np.searchsorted(row_nos, wanted[own])]
+        return found
+
+    def _read(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         table = pq.read_table(f"{self._folder}/part={part}", filesystem=self._files, use_threads=False)
-        starts = defaultdict(list)
-        for doc_id, text_hash, start in _tuples(table, "doc_id", "text_hash", "start"):
-            starts[doc_id, text_hash].append(start)
-        return starts
+        table = table.sort_by("row_no")
+        return table["row_no"].to_numpy(), table["start"].to_numpy()
+
+
+def _write_wave(encoded: DataFrame, starts_dir: str, out_dir: str, layout: Layout, shards: range) -> DataFrame:
+    """Shuffle the ids of these shards into slot order, one shard to a partition. Returns their part of the index."""
+
+    def fragments(batches: Batches) -> Iterator[Columns]:
+        starts = _Starts(starts_dir)
+        for batch in batches:
+            ids = Ragged.of_bytes(batch["ids"]).view(layout.id_type)
+            yield _fragments(batch["doc_id"], ids, starts.of(batch), layout, shards)
+
+    in_slot_order = (
+        map_batches(encoded, fragments, "slot long, position int, doc_id long, ids binary")
+        .repartitionById(len(shards), F.expr(f"int(slot div {layout.sequences_per_shard}) - {shards.start}"))
+        .sortWithinPartitions("slot", "position")
+    )
+    with setting(encoded.sparkSession, _FREE_SHUFFLES_EARLY, True):
+        return materialize(map_batches(in_slot_order, lambda batches: _write_shards(batches, out_dir, layout), _INDEX))
 
 
 def _tuples(table: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
     return zip(*(table[name].to_pylist() for name in names))
 
 
-def _fragments(doc_ids: pa.Array, ids: Ragged, starts: np.ndarray, layout: Layout) -> Columns:
-    """Cut documents at the borders of sequences: (slot, position in the sequence, doc_id, ids) for each part."""
+def _fragments(doc_ids: pa.Array, ids: Ragged, starts: np.ndarray, layout: Layout, shards: range) -> Columns:
+    """Cut documents at the borders of sequences: (slot, position, doc_id, ids) for each part in these shards."""
     length, ends = layout.sequence_length, starts + ids.lengths()
     spanned = (ends - 1) // length - starts // length + 1
     owners = np.repeat(np.arange(len(starts)), spanned)
     sequences = starts[owners] // length + counting(spanned)
     first = np.maximum(starts[owners], sequences * length)
     last = np.minimum(ends[owners], (sequences + 1) * length)
-    parts = Ragged(ids.values.astype(layout.id_type), offsets_of(last - first))
-    return layout.permutation().forward(sequences), first % length, doc_ids.take(owners), parts.to_binary()
+    parts = Ragged(ids.values, offsets_of(last - first))
+    slots = layout.permutation().forward(sequences)
+    shard_of = slots // layout.sequences_per_shard
+    own = np.flatnonzero((shard_of >= shards.start) & (shard_of < shards.stop))
+    return slots[own], first[own] % length, doc_ids.take(owners[own]), parts.to_binary().take(own)
 
 
 def _write_shards(batches: Batches, out_dir: str, layout: Layout) -> Iterator[Columns]:

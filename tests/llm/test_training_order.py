@@ -4,18 +4,20 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfleet.llm.feistel import FeistelPermutation
 from tallyfleet.llm.token_cache import tokenizer_file
 from tallyfleet.llm.training_order import read_layout, read_sequences, write_training_order
+from tallyfleet.sources.folders import matching_names, shared_folder
 from tests.llm.brute_force import library_ids
 from tests.llm.corpus import odd_rows, prose, table
 
 RANKS, END = "byte_bpe_50k.tiktoken", 50256
 
 
-def write(docs, folder, key="a", end_id=END):
-    return write_training_order(docs, str(folder), tokenizer_file(RANKS), end_id, key, 64, sequences_per_shard=300)
+def write(docs, folder, key="a", end_id=END, waves=2):
+    return write_training_order(docs, str(folder), tokenizer_file(RANKS), end_id, key, 64, 300, waves)
 
 
 def stream_of(folder) -> list[int]:
@@ -72,6 +74,22 @@ def test_odd_rows_are_all_written_and_the_files_depend_on_the_key_alone(spark, t
     assert sorted(documents) == sorted(library_ids(text or "", RANKS) for _, text in odd_rows())
 
 
+def test_the_number_of_waves_changes_nothing_and_no_scratch_table_stays(spark, tmp_path):
+    docs, scratch = table(spark, [(doc_id, prose(doc_id, 900)) for doc_id in range(70)]), f"{shared_folder(spark)}/*/*"
+    before = set(matching_names(spark, scratch))
+    one, three = (write(docs, tmp_path / str(waves), waves=waves).orderBy("slot").collect() for waves in (1, 3))
+    assert one == three and one[-1].shard >= 3
+    assert shard_bytes(tmp_path / "1") == shard_bytes(tmp_path / "3")
+    assert set(matching_names(spark, scratch)) == before
+
+
+def test_the_documents_are_read_once(spark, tmp_path):
+    readings = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: readings.add(1) or text).asNondeterministic()
+    write(table(spark, [(doc_id, "a text") for doc_id in range(9)]).withColumn("text", counted("text")), tmp_path)
+    assert readings.value == 9
+
+
 def test_large_ids_get_four_bytes_and_a_finished_folder_is_refused(spark, tmp_path):
     write(table(spark, [(1, None)]), tmp_path, end_id=70_000)
     assert stream_of(tmp_path) == [70_000]
