@@ -33,7 +33,7 @@ from tallyfleet.llm.documents import Batches, Columns, map_batches, map_texts, t
 from tallyfleet.llm.feistel import FeistelPermutation
 from tallyfleet.llm.token_cache import cached_tokenizer
 from tallyfleet.llm.totals import running_total
-from tallyfleet.session import setting
+from tallyfleet.session import setting, shuffle_partitions
 from tallyfleet.sources.folders import materialize, scratch_path, scratch_scope
 
 # Tokenising is most of this job, and rare words merge faster in larger slices.
@@ -197,7 +197,9 @@ class _Starts:
 
 
 def _write_wave(encoded: DataFrame, starts_dir: str, out_dir: str, layout: Layout, shards: range) -> DataFrame:
-    """Shuffle the ids of these shards into slot order, one shard to a partition. Returns their part of the index."""
+    """Shuffle these shards' ids into slot order, a range of whole shards to a partition. Returns their index."""
+    n_ranges = min(len(shards), shuffle_partitions(encoded))
+    range_no = f"int((slot div {layout.sequences_per_shard} - {shards.start}) * {n_ranges} div {len(shards)})"
 
     def fragments(batches: Batches) -> Iterator[Columns]:
         starts = _Starts(starts_dir)
@@ -207,7 +209,7 @@ def _write_wave(encoded: DataFrame, starts_dir: str, out_dir: str, layout: Layou
 
     in_slot_order = (
         map_batches(encoded, fragments, "slot long, position int, doc_id long, ids binary")
-        .repartitionById(len(shards), F.expr(f"int(slot div {layout.sequences_per_shard}) - {shards.start}"))
+        .repartitionById(n_ranges, F.expr(range_no))
         .sortWithinPartitions("slot", "position")
     )
     with setting(encoded.sparkSession, _FREE_SHUFFLES_EARLY, True):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyfleet.llm.feistel import FeistelPermutation
 from tallyfleet.llm.token_cache import tokenizer_file
 from tallyfleet.llm.training_order import read_layout, read_sequences, write_training_order
+from tallyfleet.session import setting
 from tallyfleet.sources.folders import matching_names, shared_folder
 from tests.llm.brute_force import library_ids
 from tests.llm.corpus import odd_rows, prose, table
@@ -74,10 +75,12 @@ def test_odd_rows_are_all_written_and_the_files_depend_on_the_key_alone(spark, t
     assert sorted(documents) == sorted(library_ids(text or "", RANKS) for _, text in odd_rows())
 
 
-def test_the_number_of_waves_changes_nothing_and_no_scratch_table_stays(spark, tmp_path):
+def test_waves_and_partitions_change_nothing_and_no_scratch_table_stays(spark, tmp_path):
     docs, scratch = table(spark, [(doc_id, prose(doc_id, 900)) for doc_id in range(70)]), f"{shared_folder(spark)}/*/*"
     before = set(matching_names(spark, scratch))
-    one, three = (write(docs, tmp_path / str(waves), waves=waves).orderBy("slot").collect() for waves in (1, 3))
+    three = write(docs, tmp_path / "3", waves=3).orderBy("slot").collect()
+    with setting(spark, "spark.sql.shuffle.partitions", 2):
+        one = write(docs, tmp_path / "1", waves=1).orderBy("slot").collect()
     assert one == three and one[-1].shard >= 3
     assert shard_bytes(tmp_path / "1") == shard_bytes(tmp_path / "3")
     assert set(matching_names(spark, scratch)) == before
