@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.keyed import summed
-from tallyfleet.session import run_together
+from tallyfleet.session import run_together, setting
 from tallyfleet.sources import folders
 from tallyfleet.sources.stores import message_log
 from tallyfleet.sources.tables import SEED, AppendTable, KeyedTable, RevisedTable, SnapshotTable, load, save
@@ -95,6 +95,15 @@ def test_scratch_tables_go_with_their_scope_and_others_stay(spark):
     assert not folders.is_file(spark, written) and outside.count() == 1
 
 
+def test_a_setting_is_restored_even_after_a_failure(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with pytest.raises(OSError), setting(spark, name, 3):
+        assert spark.conf.get(name) == "3"
+        raise OSError("a failure made up for the test")
+    assert spark.conf.get(name) == before
+
+
 def test_loading_a_table_that_was_never_finished_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load(spark, str(tmp_path))
