@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfleet.llm import bpe, exact_dedup, jaccard, packing, pii, quality, secret_scan, sharding, top_k
+from tallyfleet.llm import bpe, exact_dedup, jaccard, packing, pii, quality, secret_scan, sharding, top_k, toxicity
+from tallyfleet.llm.burst_trie import Trie, build_trie, ending_digests
 from tallyfleet.llm.documents import text_or_empty
+from tallyfleet.llm.lexical_index import build_index
+from tallyfleet.llm.lexical_search import search
 from tallyfleet.llm.token_cache import tokenizer_file
 from tallyfleet.llm.training_order import write_training_order
+from tallyfleet.operators.joins import shuffle_join
 from tallyfleet.sources.folders import new_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -122,6 +126,32 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.find_near_duplicates(read(spark, data_dir)).drop("row_key")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+    docs = read(spark, data_dir)
+    model = toxicity.train_toxicity_model(docs, read(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations: how many share it, how it branches, and what sharing it saves."""
+    return trie_report(build_trie(read(spark, data_dir, "conversations")))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
+    """The k documents that match each benchmark item best by BM25. The index of all documents is kept in `out_dir`."""
+    return search(build_index(read(spark, data_dir), out_dir), read(spark, data_dir, "benchmark"), k)
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """A trie's nodes, named by their smallest conversation and depth, with a digest of those that end at each."""
+    nodes = shuffle_join(trie.nodes, ending_digests(trie.endings), ["node_id"], "left")
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))
+    return nodes.withColumn("ends_sha256", digest).drop("node_id", "parent_id", "turn_id")
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """From (doc_id, spans): a count for each of the kinds, a digest of their spans, and all spans as text."""
 

@@ -33,16 +33,18 @@ def sha256(data) -> str:
 
 
 @pytest.mark.parametrize(
-    "job, sql, table",
+    "job, sql",
     [
-        (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES, "documents"),
-        (queries.nearest_vectors, queries_sql.NEAREST_VECTORS, "embeddings"),
+        (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
+        (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
+        (queries.ranked_documents, queries_sql.RANKED_DOCUMENTS),
     ],
-    ids=["exact_duplicates", "nearest_vectors"],
+    ids=["exact_duplicates", "nearest_vectors", "ranked_documents"],
 )
-def test_job_agrees_with_its_sql(spark, folder, job, sql, table):
+def test_job_agrees_with_its_sql(spark, folder, job, sql):
     database = duckdb.connect()
-    database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
+    for table in ("documents", "embeddings", "benchmark"):
+        database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
     found, stated = job(spark, folder), database.sql(sql)
     assert found.columns == stated.columns and bag(found) == Counter(stated.fetchall())
 
@@ -110,7 +112,7 @@ def test_near_duplicates(spark, folder, rows):
     assert found == Counter(brute_force.near_duplicates(rows))
 
 
-def test_the_command_line_offers_the_ten_jobs(spark, folder, tmp_path):
-    assert len(jobs_in(queries)) == 10
+def test_the_command_line_offers_every_job(spark, folder, tmp_path):
+    assert len(jobs_in(queries)) == 13
     main(["nearest_vectors", folder, "--k", "1", "--result", f"{tmp_path}/out"], jobs_in(queries))
     assert set(bag(spark.read.parquet(f"{tmp_path}/out"), "rank")) == {(1,)}
