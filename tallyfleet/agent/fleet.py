@@ -1,7 +1,7 @@
 """One run of all agents: check configurations, collect from every input, and deliver along the routes."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,38 +12,73 @@ from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators.configs import IDLE_FAULTS, parse_configs, with_faults
 from tallyfleet.operators.counters import application_envelopes, flush_sums
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import salted_join, shuffle_join
+from tallyfleet.operators.keyed import latest, summed
 from tallyfleet.operators.routing import route
 from tallyfleet.session import run_together, shuffle_partitions
 from tallyfleet.sources.folders import materialize
-from tallyfleet.sources.stores import envelope_queue
+from tallyfleet.sources.stores import MessageStore, envelope_queue
 from tallyfleet.sources.tables import AppendTable
+from tallyfleet.streaming.job import FILED, filed, filed_table, sharing
 
 # An input turns the configurations of the running agents into their envelopes.
 Input = Callable[[DataFrame], DataFrame]
 
 # What a queued envelope has beside the columns of any message.
-QUEUED = "measurement STRING, record_count INT"
+QUEUED = "measurement STRING, record_count INT, replaces BIGINT"
 
+# What an envelope is about. Of several with the same, only the last is meant to count.
+INTERVAL = ("agent_id", "measurement", "published_at")
 
-def counter_envelopes(parsed_datagrams: DataFrame, configs: DataFrame) -> DataFrame:
-    """The application input: each agent's ten-second sums under the identity from its configuration."""
+
+class Corrections:
+    """The envelope last sent for each interval, so that a later one can name it as the one that it `replaces`."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        schema = "agent_id BIGINT, measurement STRING, published_at TIMESTAMP, replaces BIGINT"
+        merge = partial(latest, keys=INTERVAL, order=["replaces"])
+        self.sent = filed_table(spark, f"{out_dir}/sent", schema, merge=merge)
+
+    def marked(self, envelopes: DataFrame, run_no: int) -> DataFrame:
+        """The envelopes of a run, with `replaces` where an earlier run has noted one for their interval."""
+        if not self.sent.commits(run_no):
+            return envelopes
+        stored = materialize(envelopes)
+        earlier = self.sent.read(run_no, only=sharing(filed(stored, "published_at"), INTERVAL))
+        return shuffle_join(stored, earlier.drop(*FILED), INTERVAL, "left")
+
+    def note(self, queued: DataFrame, run_no: int) -> None:
+        """Note the queued envelopes that a later run may replace."""
+        self.sent.upsert(filed(queued.withColumn("replaces", F.col("message_id")), "published_at"), run_no)
+
+
+def counter_envelopes(parsed_datagrams: DataFrame, out_dir: str, run_no: int, configs: DataFrame) -> DataFrame:
+    """The application input: each agent's ten-second sums under the identity from its configuration.
+
+    The sums are kept from run to run. A window that gets further datagrams is sent again, whole.
+    """
+    flush, schema = ["agent_id", "flush_time"], "agent_id BIGINT, flush_time TIMESTAMP, counter_key STRING"
+    merge = partial(summed, keys=[*flush, "counter_key", *FILED])
+    kept = filed_table(configs.sparkSession, f"{out_dir}/sums", f"{schema}, total DECIMAL(38, 0)", merge=merge)
+    sums = kept.upsert(filed(flush_sums(parsed_datagrams, ["agent_id"]), "flush_time"), run_no)
+    if kept.commits(run_no):
+        sums = kept.read(run_no + 1, only=sharing(sums, flush))
     counting = configs.where(F.array_contains("active_inputs.name", APPLICATION.name))
     identities = counting.select("agent_id", *[or_empty(name).alias(name) for name in HOST])
-    sums = salted_join(flush_sums(parsed_datagrams, ["agent_id"]), identities, ["agent_id"], by=["flush_time"])
-    return application_envelopes(sums, ["agent_id"])
+    return application_envelopes(salted_join(sums, identities, ["agent_id"], by=["flush_time"]), ["agent_id"])
 
 
-def agent_queue(spark: SparkSession, out_dir: str) -> AppendTable:
+def agent_queue(spark: SparkSession, out_dir: str) -> MessageStore:
     """The envelopes of all runs in a folder. Jobs that read envelopes take that folder as their data folder."""
     return envelope_queue(spark, f"{out_dir}/queue", QUEUED, followed=True)
 
 
-def enqueue(queue: AppendTable, envelopes: DataFrame, run_no: int) -> DataFrame:
+def enqueue(queue: MessageStore, envelopes: DataFrame, run_no: int) -> DataFrame:
     """Store a run's envelopes, unless it is stored already, and return them read back.
 
     Each gets a message_id above those of earlier runs. The tasks' numbers interleave, so no sort is needed.
     """
+    queue.replace_messages(envelopes, run_no)
     tasks = shuffle_partitions(envelopes)
     balanced = envelopes.hint("rebalance", "agent_id", "published_at").coalesce(tasks)
     number = F.monotonically_increasing_id() % 2**33 * tasks + F.spark_partition_id()
@@ -62,6 +97,7 @@ def run_fleet(
     Agents with faulty configurations do not run and are listed in stopped_agents. Runs are numbered from 0. The
     envelopes are queued on storage before any is sent, so a stopped run can be finished, without delivering anything
     twice, by passing its number as `resume`. If an output fails, the others are served before the run fails.
+    An application envelope replaces the one that an earlier run sent for its window.
     """
     spark, registry = agent_configs.sparkSession, registry or Registry()
     queue = agent_queue(spark, out_dir)
@@ -75,9 +111,10 @@ def run_fleet(
     if not flows:
         raise ValueError("there is no input to run")
     stopped = AppendTable(spark, f"{out_dir}/stopped_agents", "agent_id BIGINT, reasons ARRAY<STRING>")
+    corrections = Corrections(spark, out_dir)
     queued, _ = run_together(
         spark,
-        lambda: enqueue(queue, reduce(DataFrame.unionByName, flows), run_no),
+        lambda: enqueue(queue, corrections.marked(reduce(DataFrame.unionByName, flows), run_no), run_no),
         lambda: stopped.append(checked.where("size(reasons) > 0"), run_no),
     )
 
@@ -85,16 +122,21 @@ def run_fleet(
         running = output.wired_into(running)
     dispatcher = Dispatcher(spark, out_dir, registry.senders())
     dispatcher.resend()
-    dispatcher.dispatch(route(queued, running), run_no)
+    run_together(
+        spark,
+        partial(dispatcher.dispatch, route(queued, running), run_no),
+        partial(corrections.note, queued.where(F.col("measurement") == APPLICATION.name), run_no),
+    )
     dispatcher.require_delivered()
     return delivered_records(spark, out_dir, registry)
 
 
 def delivered_records(spark: SparkSession, out_dir: str, registry: Registry | None = None) -> DataFrame:
-    """The records that the runs in a folder have delivered, per agent, output and measurement."""
+    """The records that the runs in a folder have delivered, per agent, output and measurement, less those replaced."""
+    receipts = Dispatcher(spark, out_dir, (registry or Registry()).senders()).delivered()
+    replaced = receipts.selectExpr("replaces AS message_id", "output_name").dropna()
     return (
-        Dispatcher(spark, out_dir, (registry or Registry()).senders())
-        .delivered()
+        receipts.join(replaced, ["message_id", "output_name"], "left_anti")
         .where("record_count > 0")
         .groupBy("agent_id", "output_name", "measurement")
         .agg(F.sum("record_count").alias("record_count"))

@@ -2,7 +2,7 @@
 
 An output is a function of (deliveries, folder, batch_id). Deliveries have message_id, agent_id, published_at,
 body, measurement, record_count, output_name and that output's settings. After a stop an output may get a
-batch again, and must then not store it twice.
+batch again, and must then not store it twice. A delivery that corrects an earlier one has its message_id in `replaces`.
 """
 
 import logging
@@ -24,7 +24,11 @@ Send = Callable[[DataFrame, str, int], object]
 UNREGISTERED = "unregistered"
 UNADDRESSED = "unaddressed"
 
-_RECEIPT = "output_name STRING, measurement STRING, record_count INT"
+# How long a stream that keeps running leaves a failed output alone.
+RETRY_SECONDS = 30
+
+_RECEIPT = "output_name STRING, measurement STRING, record_count INT, replaces BIGINT"
+_FORWARDED = "output_name STRING, replaces BIGINT"
 
 _log = logging.getLogger(__name__)
 
@@ -39,7 +43,9 @@ def send_messages(deliveries: DataFrame, folder: str, batch_id: int) -> None:
 
 def send_documents(deliveries: DataFrame, folder: str, batch_id: int) -> None:
     """The document store: one JSON document per record."""
-    document_store(deliveries.sparkSession, folder).append(to_documents(parse_envelopes(deliveries)), batch_id)
+    store = document_store(deliveries.sparkSession, folder)
+    store.replace_messages(deliveries, batch_id)
+    store.append(to_documents(parse_envelopes(deliveries)), batch_id)
 
 
 def send_points(deliveries: DataFrame, folder: str, batch_id: int) -> None:
@@ -49,7 +55,7 @@ def send_points(deliveries: DataFrame, folder: str, batch_id: int) -> None:
 
 def forward(deliveries: DataFrame, folder: str, batch_id: int) -> None:
     """Queue the envelopes unchanged for a job further down the line."""
-    envelope_queue(deliveries.sparkSession, folder, "output_name STRING").append(deliveries, batch_id)
+    envelope_queue(deliveries.sparkSession, folder, _FORWARDED).append(deliveries, batch_id)
 
 
 def forward_by_name(deliveries: DataFrame, folder: str, batch_id: int) -> None:
@@ -59,7 +65,7 @@ def forward_by_name(deliveries: DataFrame, folder: str, batch_id: int) -> None:
 
 def queues_by_name(spark: SparkSession, folder: str) -> AppendTable:
     """The table that `forward_by_name` keeps, with one folder per output."""
-    return envelope_queue(spark, folder, "output_name STRING", partition_by=["output_name"])
+    return envelope_queue(spark, folder, _FORWARDED, partition_by=["output_name"])
 
 
 BUILT_IN_OUTPUTS: Mapping[str, Send] = {

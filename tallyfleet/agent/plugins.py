@@ -111,8 +111,7 @@ class Registry:
         """Add a plugin. Its name must be free, and plain enough to name a folder."""
         is_source = isinstance(plugin, Source)
         own, built_in = (self.sources, MEASUREMENTS) if is_source else (self.outputs, [*BUILT_IN_OUTPUTS, UNREGISTERED])
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", plugin.name):
-            raise ValueError(f"{plugin.name!r} is not a valid plugin name")
+        require_plain_name(plugin.name)
         if plugin.name in own or plugin.name in built_in:
             raise ValueError(f"the name {plugin.name!r} is taken")
         if is_source and min(plugin.interval_seconds, plugin.records_per_envelope) < 1:
@@ -124,6 +123,12 @@ class Registry:
         return {**BUILT_IN_OUTPUTS, **{name: output.send for name, output in self.outputs.items()}}
 
 
+def require_plain_name(name: str) -> None:
+    """Refuse a plugin name that could not name a folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"{name!r} is not a valid plugin name")
+
+
 def _bundle(records: DataFrame, measurement: str, records_per_envelope: int) -> DataFrame:
     """Deal each interval's records over its envelopes. They are stored first, so their ids stay put."""
     interval = ["agent_id", "published_at"]

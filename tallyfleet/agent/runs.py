@@ -10,14 +10,15 @@ from tallyfleet.sources.schemas import TABLES
 
 Run = tuple[int, list[DataFrame]]
 
-_FILE = "name STRING, path STRING, length BIGINT, modified BIGINT"
+_FILE = "name STRING, path STRING, length BIGINT"
 
 
 def pending_runs(spark: SparkSession, data_dir: str, out_dir: str, *names: str) -> Iterator[Run]:
     """The runs still to do, each as its number and its rows of the named tables.
 
-    First comes a run that was stopped, with the files it had; then one over the files that are new or changed since,
-    if there are any. A job that names no table has a new run every time. A run is finished when the next is asked for.
+    First comes a run that was stopped, with the files it had; then one over the files that are new since, if there
+    are any. A file is known by its path, and one that was taken must keep its length. A job that names no table has a
+    new run every time. A run is finished when the next is asked for.
     """
     started, finished = f"{out_dir}/runs/started", f"{out_dir}/runs/finished"
 
@@ -28,8 +29,13 @@ def pending_runs(spark: SparkSession, data_dir: str, out_dir: str, *names: str)
 
     def new_files(name: str) -> list[Row]:
         files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
-        listed = files.selectExpr(f"'{name}' AS name", "path", "length", "unix_micros(modificationTime) AS modified")
-        return (listed.subtract(spark.read.json(started, _FILE)) if last >= 0 else listed).collect()
+        listed = files.selectExpr(f"'{name}' AS name", "path", "length")
+        if last < 0:
+            return listed.collect()
+        taken = spark.read.json(started, _FILE)
+        if changed := listed.subtract(taken).join(taken, "path", "left_semi").first():
+            raise ValueError(f"{changed.path} has changed since it was taken; put new rows into a new file")
+        return listed.subtract(taken).collect()
 
     last = max(map(int, matching_names(spark, f"{started}/[0-9]*")), default=-1)
     if last >= 0 and not is_file(spark, f"{finished}/{last}"):

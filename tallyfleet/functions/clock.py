@@ -58,6 +58,11 @@ def shifted(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS)
 
 
+def interval_end(time: str, seconds: Column) -> Column:
+    """The end of the epoch-aligned interval that holds a time; without a positive length, the time itself."""
+    return F.when(seconds > 0, shifted(bucket(time, seconds), seconds)).otherwise(F.col(time))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -200,6 +200,13 @@ def envelope_body(measurement: Column, records: Column) -> Column:
     return F.to_json(envelope, {"ignoreNullFields": "true"})
 
 
+def joined_body(measurement: Column, arrays: Column) -> Column:
+    """The JSON text of one envelope with all records of several data arrays, each given as compact JSON text."""
+    records = F.transform(arrays, lambda text: F.nullif(text.substr(F.lit(2), F.length(text) - 2), F.lit("")))
+    head = F.to_json(F.struct(measurement.alias("name"), F.lit(VERSION).alias("version")))
+    return F.concat(F.left(head, F.length(head) - 1), F.lit(',"data":['), F.array_join(records, ","), F.lit("]}"))
+
+
 def indented_body(body: Column) -> Column:
     """A readable body as published: the same JSON value, one member per line and in a fixed order."""
 

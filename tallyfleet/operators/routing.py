@@ -15,6 +15,15 @@ def route(messages: DataFrame, configs: DataFrame) -> DataFrame:
 
     It adds `output_name` and that output's `settings`. An output without marks gets nothing.
     """
+    return with_routes(messages, configs).select(*messages.columns, F.inline("routes"))
+
+
+def with_routes(messages: DataFrame, configs: DataFrame) -> DataFrame:
+    """The messages of known agents, each with its deliveries as `routes`, an array of output_name and settings."""
+
+    def entry(name: Column) -> Column:
+        return F.struct(name.alias("output_name"), first_named("wanting", name)["settings"].alias("settings"))
+
     wanting = F.filter(
         "active_outputs",
         lambda output: output["name"].isNotNull() & F.array_contains(output["routed"], F.col("measurement")),
@@ -23,10 +32,7 @@ def route(messages: DataFrame, configs: DataFrame) -> DataFrame:
     return (
         salted_join(messages, configs.select("agent_id", slim.alias("active_outputs")), ["agent_id"], by=["message_id"])
         .withColumn("wanting", wanting)
-        .withColumn("output_name", F.explode(F.array_distinct("wanting.name")))
-        .select(
-            *messages.columns, "output_name", first_named("wanting", F.col("output_name"))["settings"].alias("settings")
-        )
+        .select(*messages.columns, F.transform(F.array_distinct("wanting.name"), entry).alias("routes"))
     )
 
 

@@ -1,8 +1,10 @@
 """A Spark session with the settings the jobs are tuned for, and helpers for jobs that write several tables."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Lock
 from typing import Any
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Results do not depend on any of these; they only make the jobs faster or their files easier to prune.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,6 +36,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Put this library's folder on the Python workers' path, for sessions that run it from a checkout."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many parts the session of these rows splits a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -52,12 +63,27 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
     """Change a setting of the session for the length of the block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def active(spark: SparkSession) -> Iterator[None]:
+    """Make a session the active one of this thread, in the JVM, for the length of the block."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +67,29 @@ def put_text(spark: SparkSession, path: str, text: str) -> None:
         file_system.rename(unfinished, location)
 
 
+def get_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as content:
+        return bytes(content.readAllBytes()).decode()
+
+
+def put_folder(rows: DataFrame, path: str) -> None:
+    """Write rows as a Parquet folder, unless it exists. It appears under its name only when it is whole."""
+    file_system, location = _locate(rows.sparkSession, path)
+    if not file_system.exists(location):
+        unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        rows.write.parquet(unfinished)
+        if not file_system.rename(_locate(rows.sparkSession, unfinished)[1], location):
+            raise OSError(f"could not rename {unfinished} to {path}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last name of every path that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

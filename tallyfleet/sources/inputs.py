@@ -4,15 +4,16 @@ A table is NAME.parquet, a file or a folder. The `out_dir` of a job is a data fo
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfleet.operators.tree import PATH
 from tallyfleet.sources import stores
-from tallyfleet.sources.folders import is_file, matching_names
+from tallyfleet.sources.folders import is_file, make_folder, matching_names
 from tallyfleet.sources.schemas import TABLES
+from tallyfleet.sources.stores import MessageStore
 from tallyfleet.sources.tables import AppendTable, SnapshotTable
 
 # Of compressed files.
@@ -21,7 +22,7 @@ _BYTES_PER_CORE = 128 * 2**20
 # Where and how jobs keep a table that they write in batches.
 _KEPT = {
     "points": ("points", stores.point_store),
-    "envelopes": ("queue", stores.envelope_queue),
+    "envelopes": ("queue", partial(stores.envelope_queue, further_columns="replaces BIGINT")),
     "node_catalog": ("node_catalog", stores.synced_nodes),
     "instance_catalog": ("instance_catalog", stores.synced_instances),
     "instance_mapping": ("instance_mapping", stores.synced_mapping),
@@ -47,6 +48,10 @@ class Intake:
             return {"maxFilesPerTrigger": self.max_files}
         return {"maxBytesPerTrigger": _BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
+    def whole_backlog(self) -> "Intake":
+        """This intake without its default limit, so that the order of the files that are waiting does not matter."""
+        return Intake(self.max_files or 2**31 - 1, self.interval)
+
     def trigger(self) -> dict[str, str | bool]:
         """The arguments for the stream writer's trigger."""
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -62,14 +67,23 @@ class Following:
     table: AppendTable
     tickets: DataFrame
 
-    def rows_of(self, tickets: DataFrame) -> DataFrame:
-        """The rows that a batch of tickets stands for."""
+    def rows_of(self, tickets: DataFrame, takes_corrections: bool = False) -> DataFrame:
+        """The rows that a batch of tickets stands for. Rows that replace earlier ones are refused unless wanted."""
         batch_ids = [int(ticket.value) for ticket in tickets.collect()]
         if not all(map(self.table.holds, batch_ids)):
             raise FileNotFoundError(f"folders of {self.table.path} were removed before this stream had read them")
+        if not takes_corrections and isinstance(self.table, MessageStore) and any(map(self.table.corrects, batch_ids)):
+            raise ValueError(f"{self.table.path} replaces rows that this stream cannot take back; use a batch job")
         return self.table.read_batches(batch_ids)
 
 
+def follow(table: AppendTable, intake: Intake = CATCH_UP) -> Following:
+    """The batches of a table, `max_files` at a time or one. The table need not have any yet."""
+    make_folder(table.spark, table.tickets)
+    reader = table.spark.readStream.option("maxFilesPerTrigger", intake.max_files or 1)
+    return Following(table, reader.text(table.tickets))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. Stored points also have their folder column, ingest_date."""
     dated = name == "points"
@@ -93,7 +107,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_stream(spark: SparkSession, data_dir: str, name: str, intake: Intake = CATCH_UP) -> DataFrame | Following:
     """A table as a stream of its files or, if a job appends to it, of its batches: `max_files` at a time, or one."""
     if isinstance(kept := _kept(spark, data_dir, name), AppendTable):
-        return Following(kept, spark.readStream.option("maxFilesPerTrigger", intake.max_files or 1).text(kept.tickets))
+        return follow(kept, intake)
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.

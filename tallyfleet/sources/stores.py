@@ -1,5 +1,8 @@
 """The layouts in which points, documents, messages, queued envelopes, catalogues and the tree are stored."""
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +11,57 @@ from tallyfleet.operators.envelopes import parse_envelopes, to_points
 from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.points import SERIES
 from tallyfleet.operators.tree import ENTRY
+from tallyfleet.sources.buckets import BucketedTable
 from tallyfleet.sources.schemas import DOCUMENT_JSON, TABLES
-from tallyfleet.sources.tables import FAN_IN, AppendTable, KeyedTable, RevisedTable, SnapshotTable
+from tallyfleet.sources.tables import FAN_IN, AppendTable, RevisedTable, SnapshotTable
 
 # Charts read one measurement over a range of days.
 POINT_FOLDERS = ("measurement", "ingest_date")
 
+# What lets a chart of one node skip the others: sorted files with short pages, and a Bloom filter that rules out whole
+# row groups. Parquet writes that filter only for a column without a dictionary.
+BY_NODE = {
+    "sort_by": ["node_ip"],
+    "options": {
+        "parquet.page.row.count.limit": "2000",
+        "parquet.enable.dictionary#node_ip": "false",
+        "parquet.bloom.filter.enabled#node_ip": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(2**17),
+    },
+}
+
 # What ends an entry in a message log. An entry itself may span many lines.
 ENTRY_END = "\r\n"
 
 
+class MessageStore(AppendTable):
+    """Rows made from messages, where a message may replace an earlier one. Reading leaves out the replaced rows."""
+
+    def replace_messages(self, messages: DataFrame, batch_id: int) -> None:
+        """Note the ids in a batch's column `replaces`, if it has one. They go once that batch is appended."""
+        if "replaces" in messages.columns:
+            replaced = messages.selectExpr("replaces AS message_id").dropna()
+            if not replaced.isEmpty():
+                self._replaced.append(replaced, batch_id)
+
+    def corrects(self, batch_id: int) -> bool:
+        """Whether a batch replaces any message."""
+        return self._replaced.holds(batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        rows = super().read(before)
+        if not self._replaced.commits():
+            return rows
+        stored = self.last_batch() + 1
+        replaced = self._replaced.read(stored if before is None else min(before, stored))
+        return rows.join(replaced, "message_id", "left_anti").select(rows.columns)
+
+    @cached_property
+    def _replaced(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/_replaced", "message_id BIGINT", fan_in=FAN_IN)
+
+
 def with_ingest_date(points: DataFrame) -> DataFrame:
     """Add the UTC day that names a point's folder."""
     return points.withColumn("ingest_date", utc_date("ingest_time"))
@@ -28,27 +72,43 @@ def save_points(points: DataFrame, path: str, by_node: bool = False) -> DataFram
 
     Sorting each file `by_node` takes about a third longer, and lets a chart of one node skip most of the file.
     """
-    dated, order = with_ingest_date(points), ["node_ip"] if by_node else []
-    return SnapshotTable(points.sparkSession, path, dated.schema, POINT_FOLDERS, order).replace(dated)
+    dated, layout = with_ingest_date(points), BY_NODE if by_node else {}
+    return SnapshotTable(points.sparkSession, path, dated.schema, POINT_FOLDERS, **layout).replace(dated)
 
 
-def point_store(spark: SparkSession, path: str) -> AppendTable:
-    """Points made from envelopes, laid out by measurement and day. Each also names its message and record."""
-    schema = f"{TABLES['points']}, ingest_date DATE, message_id BIGINT, record_no INT"
-    return AppendTable(spark, path, schema, POINT_FOLDERS, fan_in=FAN_IN, followed=True)
+def point_store(spark: SparkSession, path: str, *further_columns: str) -> MessageStore:
+    """The live store, laid out by measurement, day and node. A point from an envelope names its message and record."""
+    schema = ", ".join([TABLES["points"], "ingest_date DATE, message_id BIGINT, record_no INT", *further_columns])
+    return MessageStore(spark, path, schema, POINT_FOLDERS, fan_in=FAN_IN, followed=True, **BY_NODE)
 
 
-def append_points(store: AppendTable, messages: DataFrame, batch_id: int, zone: str = "Z") -> DataFrame:
-    """Append the points of a batch of messages, parsed or not, and return them. The messages are read thrice.
+def append_points(store: MessageStore, messages: DataFrame, batch_id: int, zone: str = "Z") -> DataFrame:
+    """Append the points of a batch of messages, parsed or not, and return them. The messages are read thrice."""
 
-    point_id ascends with the batch, then message_id and record_no. It has gaps: every range of messages gets room
-    for all points of the batch, of which there are at most a quarter as many as bytes.
+    def as_points(in_order: DataFrame) -> DataFrame:
+        return to_points(in_order if "records" in messages.columns else parse_envelopes(in_order), zone)
+
+    store.replace_messages(messages, batch_id)
+    # A point takes at least four bytes of a body.
+    most_points = (messages.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // 4
+    return append_in_order(store, messages, most_points, batch_id, as_points)
+
+
+def append_in_order(
+    store: AppendTable,
+    rows: DataFrame,
+    most_points: int,
+    batch_id: int,
+    as_points: Callable[[DataFrame], DataFrame] = lambda points: points,
+) -> DataFrame:
+    """Append rows as points whose point_id ascends with the batch, then with message_id and record_no.
+
+    The ids have gaps: every range of messages gets room for `most_points`, a bound on the points of the batch.
     """
-    room = messages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    in_order = messages.repartitionByRange("message_id").sortWithinPartitions("message_id")
-    points = to_points(in_order if "records" in messages.columns else parse_envelopes(in_order), zone)
+    order = [name for name in ("message_id", "record_no") if name in rows.columns]
+    points = as_points(rows.repartitionByRange("message_id").sortWithinPartitions(order))
     in_range = F.monotonically_increasing_id() % 2**33
-    point_id = store.next_id("point_id") + F.spark_partition_id().cast("bigint") * (room // 4) + in_range
+    point_id = store.next_id("point_id") + F.spark_partition_id().cast("bigint") * most_points + in_range
     return store.append(with_ingest_date(points).withColumn("point_id", point_id), batch_id)
 
 
@@ -60,10 +120,15 @@ def tier_store(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{folder}/tiers", schema, ["bucket_seconds", "measurement"], ["bucket_start"])
 
 
-def document_store(spark: SparkSession, path: str) -> AppendTable:
+def line_files(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The text files of a folder's exported points."""
+    return SnapshotTable(spark, f"{folder}/lines", "line STRING", format="text")
+
+
+def document_store(spark: SparkSession, path: str) -> MessageStore:
     """Nested JSON documents, one folder per collection."""
     schema = f"message_id BIGINT, record_no INT, collection_name STRING, {DOCUMENT_JSON}"
-    return AppendTable(spark, path, schema, ["collection_name"], format="json", fan_in=FAN_IN)
+    return MessageStore(spark, path, schema, ["collection_name"], format="json", fan_in=FAN_IN)
 
 
 def message_log(spark: SparkSession, path: str) -> AppendTable:
@@ -72,9 +137,9 @@ def message_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schema, ["destination"], format="text", options={"lineSep": ENTRY_END})
 
 
-def envelope_queue(spark: SparkSession, path: str, further_columns: str = "", **layout) -> AppendTable:
+def envelope_queue(spark: SparkSession, path: str, further_columns: str = "", **layout) -> MessageStore:
     """Messages with their bodies unchanged, in the shape that the envelope streams read."""
-    return AppendTable(spark, path, ", ".join(filter(None, [TABLES["envelopes"], further_columns])), **layout)
+    return MessageStore(spark, path, ", ".join(filter(None, [TABLES["envelopes"], further_columns])), **layout)
 
 
 def datagram_quarantine(spark: SparkSession, path: str, table: str = "datagrams") -> AppendTable:
@@ -82,20 +147,23 @@ def datagram_quarantine(spark: SparkSession, path: str, table: str = "datagrams"
     return AppendTable(spark, path, f"{TABLES[table]}, status STRING", fan_in=FAN_IN)
 
 
-def synced_nodes(spark: SparkSession, path: str) -> KeyedTable:
+def synced_nodes(spark: SparkSession, path: str) -> BucketedTable:
     """The node catalogue that a stream keeps; of a node's rows, the one of greatest `rank` counts."""
     schema = f"{TABLES['node_catalog']}, rank ARRAY<BIGINT>"
-    return KeyedTable(spark, path, schema, merge=lambda rows: latest(rows, ["node_ip"], ["rank"]))
+    return BucketedTable(spark, path, schema, keys=["node_ip"], merge=lambda rows: latest(rows, ["node_ip"], ["rank"]))
 
 
-def synced_instances(spark: SparkSession, path: str) -> KeyedTable:
+def synced_instances(spark: SparkSession, path: str) -> BucketedTable:
     """The instance catalogue that a stream keeps."""
-    return KeyedTable(spark, path, TABLES["instance_catalog"])
+    return BucketedTable(spark, path, TABLES["instance_catalog"], keys=["instance"])
 
 
-def synced_mapping(spark: SparkSession, path: str) -> KeyedTable:
-    """The mapping that a stream keeps; `is_new` marks the pairs that it added."""
-    return KeyedTable(spark, path, f"{TABLES['instance_mapping']}, is_new BOOLEAN")
+def synced_mapping(spark: SparkSession, path: str) -> BucketedTable:
+    """The mapping that a stream keeps; `is_new` marks the pairs that it added.
+
+    It is bucketed by the whole pair, since one instance or one address may have a large share of all pairs.
+    """
+    return BucketedTable(spark, path, f"{TABLES['instance_mapping']}, is_new BOOLEAN", keys=["instance", "node_ip"])
 
 
 def synced_tree(spark: SparkSession, path: str) -> RevisedTable:

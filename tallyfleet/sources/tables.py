@@ -24,6 +24,7 @@ SEED = -1
 # How many writes are folded into one.
 FAN_IN = 16
 
+_BATCHES, _SNAPSHOT = "batch_ids", "snapshot_id"
 _COMMIT = re.compile(r"\w+=(-?\d+)_(-?\d+)_[0-9a-f]+")
 _SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 _HASHED = "~"
@@ -49,7 +50,7 @@ class _Folders:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    _label: ClassVar[str] = "batch_ids"
+    _label: ClassVar[str] = _BATCHES
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The finished writes that hold each batch once, oldest first; optionally only those before a batch."""
@@ -88,8 +89,15 @@ class _Folders:
     def _text_partitions(self) -> list[str]:
         return [name for name in self.partition_by if isinstance(self._columns[name].dataType, StringType)]
 
+    def _new_commit(self, first: int, last: int) -> Commit:
+        # Readers take either the newest snapshot or the batches, so in a folder with both, one would hide the other.
+        (other,) = {_BATCHES, _SNAPSHOT} - {self._label}
+        if matching_names(self.spark, f"{self.path}/{other}=*/_SUCCESS"):
+            raise ValueError(f"{self.path} cannot be both appended to and replaced as a whole; write to another folder")
+        return Commit(first, last, f"{self.path}/{self._label}={first}_{last}_{uuid.uuid4().hex[:12]}")
+
     def _write(self, rows: DataFrame, first: int, last: int) -> Commit:
-        commit = Commit(first, last, f"{self.path}/{self._label}={first}_{last}_{uuid.uuid4().hex[:12]}")
+        commit = self._new_commit(first, last)
         rows = rows.to(self._columns)
         for name in self._text_partitions:
             # Folder names come from the data. One that a file system might refuse or alter is replaced by
@@ -117,7 +125,7 @@ class _Folders:
         return bool(matching_names(self.spark, f"{commit.path}/{above}{name}={_HASHED}*"))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if self.format == "text":
+        if self.format == "text" and self.partition_by:
             # Without a partition folder to look at, the text reader would take that column for a second text.
             commits = [commit for commit in commits if matching_names(self.spark, f"{commit.path}/*=*")]
         if not commits:
@@ -145,7 +153,7 @@ class _Folders:
 class SnapshotTable(_Folders):
     """A table that each run of a job replaces as a whole."""
 
-    _label = "snapshot_id"
+    _label = _SNAPSHOT
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store a new version, which may be computed from the current one, and return it read back."""

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfleet.agent.fleet import QUEUED, enqueue
+from tallyfleet.agent.fleet import INTERVAL, QUEUED, Corrections, enqueue
 from tallyfleet.agent.outputs import BUILT_IN_OUTPUTS, Dispatcher
-from tallyfleet.functions.clock import bucket, shifted
+from tallyfleet.functions.clock import interval_end
 from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators import counters
@@ -19,19 +19,19 @@ from tallyfleet.session import run_together
 from tallyfleet.sources.folders import materialize
 from tallyfleet.sources.inputs import CATCH_UP, Intake
 from tallyfleet.sources.stores import datagram_quarantine, envelope_queue
-from tallyfleet.sources.tables import KeyedTable, save
+from tallyfleet.sources.tables import FAN_IN, AppendTable, KeyedTable, save
 from tallyfleet.streaming.job import FILED, StreamJob, filed, filed_table, sharing
 
-_INTERVAL = ("agent_id", "measurement", "published_at")
 _INTERVAL_SCHEMA = "agent_id BIGINT, measurement STRING, published_at TIMESTAMP, batch_id BIGINT"
 
 
 class AgentRun(StreamJob):
     """Collects each input of every agent that starts at the end of each of its intervals, and delivers the envelopes.
 
-    A host input takes the interval's latest sample, and the application input sums its counters. Envelopes go out
-    whenever the stream settles, each with its message_id as the member "id". If a late row then changes an interval,
-    a new envelope supersedes the one sent before; `standing` filters an output's rows accordingly.
+    A host input takes the interval's latest sample, and the application input sums its counters. An envelope goes
+    out once the fleet's latest row is past the interval's end, or when a stream that catches up ends. It has its
+    message_id as the member "id". If a late row then changes the interval, a new envelope names the old one as the
+    member "replaces", and takes its place in the time-series and document stores.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, configs: DataFrame):
@@ -52,6 +52,8 @@ class AgentRun(StreamJob):
         self.queue = envelope_queue(
             spark, f"{out_dir}/collected", f"{QUEUED}, sample_id BIGINT, counter_total DECIMAL(38, 0)"
         )
+        self.clock = AppendTable(spark, f"{out_dir}/clock", "latest_us BIGINT", fan_in=FAN_IN)
+        self.corrections = Corrections(spark, out_dir)
         self.dispatcher = Dispatcher(spark, out_dir, BUILT_IN_OUTPUTS)
 
     @staticmethod
@@ -72,34 +74,45 @@ class AgentRun(StreamJob):
         counted = salted_join(amounts, self._counting(), ["agent_id"], by=["received_at"])
 
         def by_interval(rows: DataFrame, time: str) -> DataFrame:
-            stamps = {"published_at": _interval_end(time), "batch_id": F.lit(batch_id)}
+            stamps = {"published_at": interval_end(time, F.col("duration")), "batch_id": F.lit(batch_id)}
             return filed(rows.withColumns(stamps), "published_at")
 
         read = by_interval(host_envelopes(samples, self.running, "sampled_at", "sample_id", "duration"), "sampled_at")
         counted = by_interval(counted.withColumn("measurement", F.lit(APPLICATION.name)), "received_at")
+        latest_us = F.unix_micros(F.max(F.coalesce("sample.sampled_at", "datagram.received_at"))).alias("latest_us")
         run_together(
             self.spark,
+            lambda: self.clock.append(batch.agg(latest_us), batch_id),
             lambda: self.readings.upsert(self._latest_readings(read), batch_id),
             lambda: self.sums.upsert(self._added(counted), batch_id),
             lambda: self.quarantine.append(counters.rejected(parsed), batch_id),
         )
 
     def settle(self, caught_up: bool) -> None:
-        """Queue and deliver an envelope for every interval that has changed since the last time."""
-        since, through = self.queue.last_batch(), min(self.readings.last_batch(), self.sums.last_batch())
-        if through <= since:
+        """Queue and deliver an envelope for every interval that is due and has changed since it was last sent.
+
+        The queue gives each batch two numbers: an even one for what has ended, and an odd one for all that is left.
+        """
+        through = min(table.last_batch() for table in (self.readings, self.sums, self.clock))
+        last_step, step = self.queue.last_batch(), 2 * through + caught_up
+        if step <= last_step:
             return
-        is_new = F.col("batch_id") > since
+        is_new = F.col("batch_id") > last_step // 2
+        if last_step % 2 == 0:
+            emptied = max((number for number in self.queue.batch_ids() if number % 2), default=-1) // 2
+            is_new |= (F.col("batch_id") > emptied) & ~self._has_ended(last_step // 2)
+        if not caught_up:
+            is_new &= self._has_ended(through)
 
         def touched(table: KeyedTable) -> DataFrame:
-            return table.read(through + 1, only=sharing(table.unmerged(through + 1).where(is_new), _INTERVAL))
+            return table.read(through + 1, only=sharing(table.unmerged(through + 1).where(is_new), INTERVAL))
 
         sums = touched(self.sums).withColumnRenamed("published_at", "flush_time")
         sums = salted_join(sums, self._counting(), ["agent_id"], by=["flush_time"])
         flushes = counters.application_envelopes(sums, ["agent_id"], counter_total=F.sum("total"))
         changed = touched(self.readings).where(is_new).unionByName(flushes, allowMissingColumns=True)
-        enqueue(self.queue, changed, through)
-        self._dispatch(through)
+        enqueue(self.queue, self.corrections.marked(changed, step), step)
+        self._dispatch(step)
 
     def result(self) -> DataFrame:
         names = F.sort_array(F.collect_set("output_name")).alias("outputs")
@@ -114,12 +127,13 @@ class AgentRun(StreamJob):
             "coalesce(outputs, array()) AS outputs",
         )
 
-    def standing(self, rows: DataFrame) -> DataFrame:
-        """Of rows with a message_id, such as delivered points or documents, those that nothing has superseded."""
-        return shuffle_join(rows, self._current(), ["message_id"], "left_semi")
+    def _has_ended(self, batch_id: int) -> Column:
+        """Whether a filed row's interval had ended by the clock of that batch."""
+        (latest_us,) = self.clock.read(batch_id + 1).agg(F.max("latest_us")).first()
+        return F.lit(False) if latest_us is None else F.col("at_us") <= latest_us
 
     def _current(self) -> DataFrame:
-        return latest(self.queue.read().drop("body"), _INTERVAL, ["message_id"])
+        return latest(self.queue.read().drop("body"), INTERVAL, ["message_id"])
 
     def _counting(self) -> DataFrame:
         plugin = first_named("active_inputs", APPLICATION.name)
@@ -128,21 +142,20 @@ class AgentRun(StreamJob):
 
     def _dispatch(self, batch_id: int) -> None:
         queued = self.queue.read_batches([batch_id])
-        stamped = queued.withColumn("body", F.expr("""concat('{"id":', message_id, ',', substr(body, 2))"""))
+        members = """'{"id":', message_id, coalesce(',"replaces":' || replaces, ''), ',', substr(body, 2)"""
+        deliveries = route(queued.withColumn("body", F.expr(f"concat({members})")), self.running)
         self.dispatcher.resend()
-        self.dispatcher.dispatch(route(stamped, self.running), batch_id)
+        run_together(
+            self.spark,
+            lambda: self.dispatcher.dispatch(deliveries, batch_id),
+            lambda: self.corrections.note(queued, batch_id),
+        )
 
     @staticmethod
     def _latest_readings(rows: DataFrame) -> DataFrame:
-        return latest(rows, _INTERVAL, ["sampled_at", "sample_id"])
+        return latest(rows, INTERVAL, ["sampled_at", "sample_id"])
 
     @staticmethod
     def _added(rows: DataFrame) -> DataFrame:
         total = F.sum(F.col("total").cast("decimal(38, 0)")).alias("total")
-        return rows.groupBy(*_INTERVAL, "counter_key", *FILED).agg(total, F.max("batch_id").alias("batch_id"))
-
-
-def _interval_end(time: str) -> Column:
-    """The end of the epoch-aligned interval of `duration` that holds a time; without a duration, the time itself."""
-    duration = F.col("duration")
-    return F.when(duration > 0, shifted(bucket(time, duration), duration)).otherwise(F.col(time))
+        return rows.groupBy(*INTERVAL, "counter_key", *FILED).agg(total, F.max("batch_id").alias("batch_id"))

@@ -32,6 +32,9 @@ _MOST_RANGES = 16
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in one folder. Run it on that folder again to resume it."""
 
+    # Whether it stays right if a table that it follows replaces rows that it has seen.
+    takes_corrections = False
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark, self.out_dir = spark, out_dir
 
@@ -52,7 +55,7 @@ class StreamJob(ABC):
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                self.process(stream.rows_of(batch) if follows else batch, batch_id)
+                self.process(stream.rows_of(batch, self.takes_corrections) if follows else batch, batch_id)
                 if intake.interval:
                     self.settle(caught_up=False)
 

@@ -1,5 +1,7 @@
 """Helpers for small hand-written tables."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -50,7 +52,11 @@ def add_file(data_dir: Path, name: str, rows: list) -> None:
     """Add one more file to an input table."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(name, rows), folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    # A stream may be watching. It must not see half a file, and it takes files in the order of their times.
+    number, hidden = len(list(folder.iterdir())), folder / "_unfinished"
+    pq.write_table(arrow(name, rows), hidden)
+    os.utime(hidden, (time.time() + number / 100,) * 2)
+    hidden.rename(folder / f"part-{number:03}.parquet")
 
 
 @cache

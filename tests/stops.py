@@ -1,5 +1,6 @@
-"""Stopping a job in the middle of its writes."""
+"""Stopping a job in the middle of its writes, and waiting for one that runs in the background."""
 
+import time
 from collections.abc import Callable
 from itertools import count
 
@@ -16,23 +17,35 @@ def despite_stops(monkeypatch: pytest.MonkeyPatch, run: Callable[[], DataFrame])
 
     One stop leaves all files without the marker that commits them; the others come just after a commit.
     """
-    writes, save, stops = count(1), DataFrameWriter.save, []
+    writes, stops = count(1), []
 
-    def unreliable(writer: DataFrameWriter, path: str) -> None:
-        number = next(writes)
-        save(writer.option(_MARKER_OPTION, number != 2), path)
-        if number in (2, 4, 8):
-            stops.append(number)
-            raise RuntimeError(_MESSAGE)
+    def unreliable(save: Callable) -> Callable:
+        def save_and_stop(writer: DataFrameWriter, *arguments, **options) -> None:
+            number = next(writes)
+            save(writer.option(_MARKER_OPTION, number != 2), *arguments, **options)
+            if number in (2, 4, 8):
+                stops.append(number)
+                raise RuntimeError(_MESSAGE)
+
+        return save_and_stop
 
     with monkeypatch.context() as patched:
-        patched.setattr(DataFrameWriter, "save", unreliable)
+        for method in ("save", "saveAsTable"):
+            patched.setattr(DataFrameWriter, method, unreliable(getattr(DataFrameWriter, method)))
         while True:
             try:
                 run()
                 break
             except Exception as error:
-                if _MESSAGE not in str(error):
+                if _MESSAGE not in f"{error} {error.__cause__}":
                     raise
     assert stops
     return run()
+
+
+def eventually[T](look: Callable[[], T], seconds: int = 120) -> T:
+    """The first value of `look` that is not empty, or its last one within the time."""
+    deadline = time.monotonic() + seconds
+    while not (value := look()) and time.monotonic() < deadline:
+        time.sleep(0.5)
+    return value
