@@ -1,12 +1,16 @@
-"""Two ready-made plugins, which also show how to write one."""
+"""Ready-made plugins, which also show how to write one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfleet.agent.connectors import DELIVERIES, MESSAGES, Part, StreamSink, StreamSource, locate
 from tallyfleet.agent.plugins import Output, Source
-from tallyfleet.functions.clock import HOUR, bucket, parse_record_time
+from tallyfleet.functions.clock import HOUR, bucket, epoch_micros, parse_record_time
 from tallyfleet.operators.envelopes import numeric_fields, parse_envelopes, to_records, unique_messages
 from tallyfleet.operators.points import merged_totals, point_totals
 from tallyfleet.sources.tables import KeyedTable
@@ -57,3 +61,47 @@ def digest_table(spark: SparkSession, folder: str) -> KeyedTable:
         point_count BIGINT, sum_value DOUBLE, max_value DOUBLE
     """
     return KeyedTable(spark, folder, schema, merge=lambda rows: rows.groupBy(*_DIGEST_KEY).agg(*merged_totals()))
+
+
+class QueueFiles(StreamSource):
+    """The messages in a Parquet file, or in a folder to which whole files are added. A part is a row group."""
+
+    def __init__(self, path: str):
+        self.files, self.path = locate(path)
+        self._parts_of_file: dict[str, list[Part]] = {}
+
+    def parts(self) -> Iterator[Part]:
+        itself = self.files.get_file_info(self.path)
+        listed = [itself] if itself.is_file else self.files.get_file_info(FileSelector(self.path, recursive=True))
+        for file in sorted(listed, key=lambda file: (file.mtime_ns, file.path)):
+            name = file.path.removeprefix(self.path)
+            if file.is_file and "/_" not in name and "/." not in name:
+                if name not in self._parts_of_file:
+                    self._parts_of_file[name] = list(self._row_groups(name))
+                yield from self._parts_of_file[name]
+
+    def read(self, name: str) -> Iterator[pa.RecordBatch]:
+        file_name, _, row_group = name.rpartition("#")
+        with pq.ParquetFile(self.path + file_name, filesystem=self.files, coerce_int96_timestamp_unit="us") as file:
+            yield from file.iter_batches(4096, [int(row_group)], MESSAGES.names)
+
+    def _row_groups(self, name: str) -> Iterator[Part]:
+        footer = pq.read_metadata(self.path + name, filesystem=self.files)
+        for number in range(footer.num_row_groups):
+            times = footer.row_group(number).column(footer.schema.names.index("published_at")).statistics
+            # Without statistics a part may hold any time, so it goes first and the clock waits until it has been read.
+            yield Part(f"{name}#{number}", epoch_micros(times.min) if times and times.has_min_max else 0)
+
+
+class ParquetSink(StreamSink):
+    """A sink that keeps its deliveries as they are."""
+
+    def write(self, deliveries: Iterator[pa.RecordBatch], file: pa.NativeFile) -> None:
+        first = next(deliveries)
+        with pq.ParquetWriter(file, first.schema) as writer:
+            writer.write_batch(first)
+            for batch in deliveries:
+                writer.write_batch(batch)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        return spark.read.schema(DELIVERIES).parquet(folder, recursiveFileLookup=True)

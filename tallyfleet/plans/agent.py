@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfleet.agent.extras import digest_output, relay_source
+from tallyfleet.agent.extras import ParquetSink, QueueFiles, digest_output, relay_source
 from tallyfleet.agent.fleet import agent_queue, counter_envelopes, delivered_records, enqueue, run_fleet
 from tallyfleet.agent.plugins import Registry
 from tallyfleet.agent.publisher import publish
 from tallyfleet.agent.runs import pending_runs
-from tallyfleet.functions.clock import MINUTE
+from tallyfleet.functions.clock import MINUTE, Moment
 from tallyfleet.operators import configs, counters, sampling
+from tallyfleet.plans import AS_OF
 from tallyfleet.session import cached, run_together
 from tallyfleet.sources import feeds
 from tallyfleet.sources.folders import materialize, new_folder
@@ -21,6 +22,9 @@ from tallyfleet.streaming.agent import AgentRun
 from tallyfleet.streaming.closing import ClosedFlushes
 from tallyfleet.streaming.counters import CounterChart, CounterFlush
 from tallyfleet.streaming.envelopes import Router
+from tallyfleet.streaming.outputs import IndependentOutputs
+from tallyfleet.streaming.plugins import OTHERS, PluginAgent, StreamPlugins
+from tallyfleet.streaming.windows import WindowedFlushes
 
 
 def agent_startup_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +77,15 @@ def agent_run_end_to_end(
 ) -> DataFrame:
     """The whole agent for the fleet, from configurations and raw input to every routed output; counts the records.
 
-    On a used `out_dir`, it finishes a stopped run and then takes only the input files that are new.
+    On a used `out_dir`, it finishes a stopped run and then takes only the input files that are new. If they add to a
+    window of an earlier run, its new sums replace the old ones in the stores.
     """
     out_dir = out_dir or new_folder(spark, "agents")
     agent_configs = read_table(spark, config_dir or data_dir, "agent_configs")
     quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
     for run_no, (samples, datagrams) in pending_runs(spark, data_dir, out_dir, "host_samples", "datagrams"):
         parsed = counters.parse_datagrams(datagrams)
-        inputs = [partial(sampling.host_envelopes, samples), partial(counter_envelopes, parsed)]
+        inputs = [partial(sampling.host_envelopes, samples), partial(counter_envelopes, parsed, out_dir, run_no)]
         run_together(
             spark,
             partial(run_fleet, agent_configs, inputs, out_dir, registry, run_no),
@@ -162,6 +167,51 @@ def stream_closed_counter_flushes(
     return job.run(read_stream(spark, data_dir, "datagram_arrivals", intake), intake)
 
 
+def flush_counter_windows(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    intake: Intake = CATCH_UP,
+    lateness_seconds: int = MINUTE,
+) -> DataFrame:
+    """Each agent's ten-second counter sums from the state store, queued once as envelopes, and the late rows.
+
+    The watermark moves after each batch. Without `max_files`, all files that are waiting form one batch.
+    """
+    job = WindowedFlushes(spark, out_dir or new_folder(spark, "counter-windows"), lateness_seconds)
+    return job.run(read_stream(spark, data_dir, "datagrams", intake.whole_backlog()), intake)
+
+
+def stream_plugin_agent_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    intake: Intake = CATCH_UP,
+    now: Moment = AS_OF,
+    plugins: StreamPlugins | None = None,
+) -> DataFrame:
+    """The running agents on registered sources and sinks: each interval's records, sent once to every routed output.
+
+    A run that catches up sends the intervals that have ended by `now`; one that keeps running goes by its messages'
+    times. Without `plugins`, the folder's envelopes serve every input, and every output is kept as Parquet.
+    """
+    plugins = plugins or StreamPlugins({OTHERS: QueueFiles(f"{data_dir}/envelopes.parquet")}, {OTHERS: ParquetSink()})
+    job = PluginAgent(spark, out_dir or new_folder(spark, "plugin-agents"), _configs(spark, data_dir), plugins)
+    return job.keep_running(intake) if intake.interval else job.catch_up(now, intake)
+
+
+def run_outputs_independently(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP, paused: str = ""
+) -> DataFrame:
+    """Lets every output work through the shared queue at its own pace, and reports each one's backlog load by load.
+
+    Each run on a folder is one load. `paused` names outputs, separated by commas, that take nothing in this run.
+    """
+    job = IndependentOutputs(spark, out_dir or new_folder(spark, "outputs"), _configs(spark, data_dir))
+    stream = read_stream(spark, data_dir, "envelopes", intake)
+    return job.run(stream, intake, paused.split(",") if paused else ())
+
+
 def account_agent_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each agent hears, drops and sums; here `data_dir` holds raw files, in the folders configs and payloads."""
     out_dir = out_dir or new_folder(spark, "agent-files")

@@ -1,8 +1,8 @@
 """The results of the agents' jobs in DuckDB SQL."""
 
-from tallyfleet.plans.shared_sql import CONFIGS, ENVELOPES, PARSED_DATAGRAMS, bucket, elements, members, utc_text
+from tallyfleet.plans.shared_sql import CONFIGS, ENVELOPES, NOW, PARSED_DATAGRAMS, bucket, elements, members, utc_text
 
-_FAULTS = """
+FAULTS = """
 faults AS (
     SELECT agent_id, 'unreadable' AS fault FROM agent_configs ANTI JOIN agents USING (agent_id)
     UNION SELECT agent_id, 'no_input' FROM agents WHERE agent_id NOT IN (SELECT agent_id FROM inputs WHERE active)
@@ -61,7 +61,7 @@ _IS_TAG = """member.key IN (
 _FLUSH_TIME = f"{bucket('received_at', 10)} + INTERVAL 10 SECOND"
 
 AGENT_STARTUP_CHECK = f"""
-WITH {CONFIGS}, {_FAULTS}
+WITH {CONFIGS}, {FAULTS}
 SELECT agent_id, node_name, node_ip,
        if(doc IS NULL, NULL, coalesce((doc ->> '$.node.transfer_queue.buffer_size')::BIGINT, 1000)) AS buffer_size,
        coalesce(found, []) AS faults, found IS NULL AS starts
@@ -108,7 +108,7 @@ FROM filled
 """
 
 AGENT_RUN_END_TO_END = f"""
-WITH {CONFIGS}, {_FAULTS}, {_READINGS}, {PARSED_DATAGRAMS},
+WITH {CONFIGS}, {FAULTS}, {_READINGS}, {PARSED_DATAGRAMS},
 collected AS (
     SELECT agent_id, measurement FROM judged_readings WHERE included
     UNION ALL SELECT agent_id, 'application' FROM parsed WHERE status = 'ok'
@@ -120,7 +120,7 @@ WHERE active AND marked AND input_name = measurement AND name IS NOT NULL GROUP
 """
 
 CUSTOM_PLUGIN_RUN = f"""
-WITH {CONFIGS}, {_FAULTS}, {ENVELOPES},
+WITH {CONFIGS}, {FAULTS}, {ENVELOPES},
 spool_routes AS (
     SELECT agent_id, name AS output_name FROM marks
     WHERE active AND marked AND input_name = 'spool' AND name IS NOT NULL
@@ -174,7 +174,7 @@ WHERE marked AND input_name = measurement AND destination IS NOT NULL
 _INTERVAL_END = f"if(duration > 0, {bucket('taken_at', 'greatest(duration, 1)')} + to_seconds(duration), taken_at)"
 
 STREAM_AGENT_RUN = f"""
-WITH {CONFIGS}, {_FAULTS}, {_READINGS}, {PARSED_DATAGRAMS},
+WITH {CONFIGS}, {FAULTS}, {_READINGS}, {PARSED_DATAGRAMS},
 started AS (
     SELECT agent_id, name AS measurement, (plugin ->> 'duration')::INTEGER AS duration
     FROM inputs ANTI JOIN faults USING (agent_id) WHERE active
@@ -220,3 +220,22 @@ SELECT coalesce(node_ip, '') AS node_ip, coalesce(node_name, '') AS node_name, c
        count(*) FILTER (closes_at <= seen_before) AS late_count
 FROM timed WHERE closes_at <= seen_at_last GROUP BY ALL
 """
+
+STREAM_PLUGIN_AGENT_RUN = f"""
+WITH {CONFIGS}, {FAULTS}, {ENVELOPES},
+started AS (
+    SELECT agent_id, name AS measurement, (plugin ->> 'duration')::INTEGER AS duration
+    FROM inputs ANTI JOIN faults USING (agent_id) WHERE active
+),
+collected AS (
+    SELECT agent_id, measurement, {_INTERVAL_END} AS collected_at,
+           list(message_id ORDER BY message_id) AS message_ids, sum(record_count)::BIGINT AS record_count
+    FROM (SELECT *, published_at AS taken_at FROM messages) JOIN started USING (agent_id, measurement) GROUP BY ALL
+)
+SELECT agent_id, measurement, collected_at, name AS output_name, message_ids, record_count, node_name, node_ip,
+       map_from_entries([(s.key, s.value ->> '$') FOR s IN {members("config")} IF (s.value ->> '$') IS NOT NULL])
+           AS settings
+FROM collected JOIN agents USING (agent_id) JOIN marks USING (agent_id)
+JOIN (SELECT agent_id, place, config FROM outputs) USING (agent_id, place)
+WHERE active AND marked AND input_name = measurement AND name IS NOT NULL AND collected_at <= {NOW}
+"""
