@@ -15,8 +15,10 @@ from tallyfleet.operators.joins import salted_join, shuffle_join, spread_join
 from tallyfleet.operators.points import chart_tags, chart_value, chartable, of_measurement
 from tallyfleet.operators.spans import aggregate_spans
 from tallyfleet.operators.tree import PATH, path_of_entity
+from tallyfleet.operators.trigrams import TrigramIndex, with_requirements
 from tallyfleet.operators.wildcards import ALL, as_scopes, wildcard_join
 from tallyfleet.session import run_together
+from tallyfleet.sources.folders import materialize
 
 # The routes, and the parameters that must not be empty.
 REQUIRED_PARAMETERS = {
@@ -131,12 +133,17 @@ def answer_tree_lookups(requests: DataFrame, entries: DataFrame, kept: Sequence[
     return wildcard_join(asks, entries, PATH, on=["entity"]).select("request_id", *entries.columns, *kept)
 
 
-def answer_instance_lookups(requests: DataFrame, instances: DataFrame) -> DataFrame:
-    """The names for every instance lookup and search; `literal_match` tells if a search also matches as plain text."""
+def answer_instance_lookups(requests: DataFrame, instances: DataFrame, index: TrigramIndex | None = None) -> DataFrame:
+    """The names for every instance lookup and search; `literal_match` tells if a search also matches as plain text.
+
+    Without a stored `index` of the instances, the part of it that these searches need is computed.
+    """
     asks = _of_route(requests, "instances").select("request_id", *as_scopes(["instance"]))
     lookups = wildcard_join(asks, instances, ["instance"]).select("request_id", "instance")
     searches = _searches(requests)
-    found = shuffle_join(searches, _matches(searches, instances), ["search_text"]).select(
+    expressions = materialize(with_requirements(searches))
+    matches = (index or TrigramIndex.of(instances, expressions)).matches(expressions)
+    found = shuffle_join(searches, matches, ["search_text"]).select(
         "request_id", "instance", F.contains("instance", "search_text").alias("literal_match")
     )
     return lookups.unionByName(found, allowMissingColumns=True)
@@ -165,15 +172,3 @@ def _chart_spans(requests: DataFrame, **scope: str) -> DataFrame:
 
 def _searches(requests: DataFrame) -> DataFrame:
     return _of_route(requests, "search").select("request_id", or_empty("search_text").alias("search_text"))
-
-
-def _matches(searches: DataFrame, instances: DataFrame) -> DataFrame:
-    """Pairs of a distinct search_text and an instance that it matches.
-
-    Any name may match any expression, so each expression is sent to every part of the catalogue.
-    """
-    texts = searches.select("search_text").distinct()
-    patterns = texts.withColumns({"pattern": valid_pattern(F.col("search_text")), "instance_scope": F.lit(ALL)})
-    visits = wildcard_join(patterns.where(present("pattern")), instances, ["instance"])
-    # Unlike regexp_like, this function compiles a pattern only when it differs from the previous row's.
-    return visits.where(F.regexp_instr("instance", "pattern") > 0).select("search_text", "instance")

@@ -1,8 +1,12 @@
 """Jobs that check and answer the server's read calls, all at once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.operators import requests
+from tallyfleet.operators.trigrams import TrigramIndex
+from tallyfleet.session import run_together
 from tallyfleet.sources.folders import new_folder
 from tallyfleet.sources.inputs import read_table, read_tables
 from tallyfleet.sources.tables import save
@@ -44,8 +48,24 @@ def answer_view_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_tree_lookups(*read_tables(spark, data_dir, "api_requests", "view_entries"))
 
 
-def answer_instance_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The names for all instance lookups and pattern searches; invalid patterns are reported in a table."""
+def answer_instance_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """The names for all instance lookups and pattern searches; invalid patterns are reported in a table.
+
+    With `index_dir`, searches are answered from the index that `build_search_index` last wrote there.
+    """
     calls, instances = read_tables(spark, data_dir, "api_requests", "instance_catalog")
-    save(requests.invalid_searches(calls), f"{out_dir or new_folder(spark, 'searches')}/invalid_searches")
-    return requests.answer_instance_lookups(calls, instances)
+    index = TrigramIndex.open(spark, f"{index_dir}/search_index") if index_dir else None
+    answers, _ = run_together(
+        spark,
+        partial(requests.answer_instance_lookups, calls, instances, index),
+        partial(save, requests.invalid_searches(calls), f"{out_dir or new_folder(spark, 'searches')}/invalid_searches"),
+    )
+    return answers
+
+
+def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the trigram index of the instance catalogue, and returns how many names hold each trigram."""
+    index = TrigramIndex.of(read_table(spark, data_dir, "instance_catalog"))
+    return index.save(f"{out_dir or new_folder(spark, 'search-index')}/search_index").frequencies

@@ -106,3 +106,8 @@ SELECT request_id, c.instance, contains(c.instance, coalesce(search_text, ''))
 FROM api_requests JOIN instance_catalog c ON try(regexp_matches(c.instance, coalesce(search_text, '')))
 WHERE route = 'search'
 """
+
+BUILD_SEARCH_INDEX = """
+SELECT substring(instance, place, 3) AS trigram, count(DISTINCT instance) AS name_count
+FROM instance_catalog, range(1, length(instance) - 1) places(place) GROUP BY ALL
+"""
