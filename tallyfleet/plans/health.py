@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.functions.clock import Moment
-from tallyfleet.operators import capacity, clocks, health
+from tallyfleet.operators import availability, capacity, clocks, configs, health
 from tallyfleet.plans import AS_OF
 from tallyfleet.sources.folders import new_folder
 from tallyfleet.sources.inputs import CATCH_UP, Intake, read_stream, read_table, read_tables
 from tallyfleet.streaming.health import CpuAlarms, UptimeSessions
+from tallyfleet.streaming.silence import SilenceEvents
 
 
 def node_liveness(spark: SparkSession, data_dir: str, now: Moment = AS_OF) -> DataFrame:
@@ -20,6 +21,27 @@ def heartbeat_outages(spark: SparkSession, data_dir: str, now: Moment = AS_OF) -
     return health.outages(read_table(spark, data_dir, "points"), now)
 
 
+def stream_silence_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    intake: Intake = CATCH_UP,
+    silence_seconds: int = health.SILENCE_SECONDS,
+) -> DataFrame:
+    """A log that announces, once each and as soon as it is due, that a node has fallen silent and that it is back.
+
+    All files that are waiting form one batch. With `max_files`, they must have arrived in the order of their points.
+    """
+    job = SilenceEvents(spark, out_dir or new_folder(spark, "silences"), silence_seconds)
+    return job.run(read_stream(spark, data_dir, "points", intake.whole_backlog()), intake)
+
+
+def collection_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each agent should collect against what reached the store: dead inputs, pauses and lost samples."""
+    agents, points = read_tables(spark, data_dir, "agent_configs", "points")
+    return availability.collection_losses(configs.parse_configs(agents), points)
+
+
 def node_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each host was upgraded, resized or rolled back: the history that the catalogue overwrites."""
     return health.attribute_versions(read_table(spark, data_dir, "points"))

@@ -1,6 +1,7 @@
 """The reports on the health, identity, clocks and capacity of hosts in DuckDB SQL."""
 
-from tallyfleet.plans.shared_sql import NOW, bucket
+from tallyfleet.plans.agent_sql import FAULTS
+from tallyfleet.plans.shared_sql import CONFIGS, NOW, bucket
 
 _BEATS = "points WHERE measurement = 'node' AND node_ip <> ''"
 _TIMED_VALUE = "node_ip <> '' AND node_name <> '' AND sample_time IS NOT NULL AND point_value IS NOT NULL"
@@ -183,3 +184,38 @@ SELECT node_ip, node_name, interface, instance, sample_time,
        if(link_bits > 0, bits_per_second / link_bits, NULL) AS utilisation
 FROM rates ASOF LEFT JOIN speeds USING (node_ip, node_name, interface, sample_time)
 """
+
+STREAM_SILENCE_EVENTS = f"""
+WITH lapses AS (
+    SELECT node_ip, ingest_time, lead(ingest_time) OVER (PARTITION BY node_ip ORDER BY ingest_time) AS next_time
+    FROM (SELECT DISTINCT node_ip, ingest_time FROM {_BEATS})
+    QUALIFY coalesce(next_time, max(ingest_time) OVER ()) > ingest_time + INTERVAL 60 SECOND
+)
+SELECT node_ip, ingest_time + INTERVAL 60 SECOND AS event_time, 'silent' AS event, ingest_time AS last_heartbeat
+FROM lapses
+UNION ALL SELECT node_ip, next_time, 'back', ingest_time FROM lapses WHERE next_time IS NOT NULL
+"""
+
+COLLECTION_LOSS_AUDIT = f"""
+WITH {CONFIGS}, {FAULTS},
+expected AS (
+    SELECT agent_id, node_ip, node_name, name AS measurement, (plugin ->> 'duration')::INTEGER AS duration_seconds
+    FROM inputs JOIN agents USING (agent_id) ANTI JOIN faults USING (agent_id)
+    WHERE active AND duration_seconds > 0 AND name <> 'application'
+      AND (agent_id, name) IN (SELECT (agent_id, input_name) FROM marks WHERE active AND marked AND name = 'tsdb')
+),
+samples AS (
+    SELECT *, epoch_us(sample_time) - lag(epoch_us(sample_time)) OVER along AS gap_us
+    FROM (SELECT DISTINCT measurement, node_ip, node_name, sample_time FROM points WHERE sample_time IS NOT NULL)
+    WINDOW along AS (PARTITION BY measurement, node_ip, node_name ORDER BY sample_time)
+),
+gaps AS (
+    SELECT *, gap_us / (duration_seconds * 1000000::BIGINT) AS intervals
+    FROM expected LEFT JOIN samples USING (measurement, node_ip, node_name)
+)
+SELECT agent_id, measurement, duration_seconds, count(sample_time) AS sample_count,
+       count(*) FILTER (intervals > 10) AS pause_count,
+       coalesce(sum(greatest(floor(intervals + 0.5) - 1, 0)) FILTER (intervals <= 10), 0)::BIGINT AS missed_count,
+       missed_count / nullif(missed_count + sample_count, 0) AS loss_share, max(sample_time) AS last_sample
+FROM gaps GROUP BY agent_id, measurement, duration_seconds
+"""

@@ -1,6 +1,15 @@
 """The results of the envelope jobs in DuckDB SQL."""
 
-from tallyfleet.plans.shared_sql import CHART_TAGS, CHART_VALUE, CHARTABLE, ENVELOPES, HOST_CHARTS, bucket
+from tallyfleet.plans.shared_sql import (
+    CHART_TAGS,
+    CHART_VALUE,
+    CHARTABLE,
+    DEVICE_TAGS,
+    ENVELOPES,
+    HOST_CHARTS,
+    bucket,
+    utc_date,
+)
 
 STREAM_TIMESERIES_SINK = f"""
 WITH {ENVELOPES}
@@ -9,6 +18,25 @@ SELECT message_id, record_no, instance, measurement, sample_time, published_at A
 FROM fields
 """
 
+# What is stored once. Which of several copies gives its message_id and ingest_time is left open.
+SAMPLES_STORED_ONCE = f"""
+WITH {ENVELOPES}
+SELECT measurement, node_ip, node_name, instance, sample_time, tags, point_value,
+       coalesce(abs(epoch_us(sample_time) - epoch_us(published_at)) <= 3600000000, false) AS checked
+FROM fields
+QUALIFY NOT checked OR row_number() OVER (
+    PARTITION BY checked, measurement, node_ip, node_name, instance, sample_time, point_value,
+                 list_sort(map_entries(tags))
+) = 1
+"""
+
+STREAM_SERIES_DIRECTORY = f"""
+SELECT measurement, coalesce(node_ip, '') AS node_ip, coalesce(instance, '') AS instance, {DEVICE_TAGS},
+       min(ingest_time) AS first_time, max(ingest_time) AS last_time,
+       list_sort(list(DISTINCT {utc_date("ingest_time")})) AS days, count(*) AS point_count
+FROM points GROUP BY ALL
+"""
+
 STREAM_DOCUMENT_SINK = f"""
 WITH {ENVELOPES}
 SELECT message_id, record_no, measurement AS collection_name, node_name AS node, node_ip AS ip,

@@ -92,3 +92,22 @@ WHERE {CHARTABLE} AND measurement IN ({HOST_CHARTS}, 'application')
   AND published_at > {NOW} - INTERVAL 24 HOUR AND published_at <= {NOW}
 GROUP BY ALL
 """
+
+EXPORT_IMPORT_POINT_LINES = r"""
+WITH tagged AS (
+    SELECT *, [tag FOR tag IN coalesce(map_entries(tags), []) IF tag.key NOT IN ('node_ip', 'node_name', 'instance', '')
+               AND tag.value <> ''] AS further,
+           list_sort(further || [tag FOR tag IN map_entries(MAP {
+               'node_ip': node_ip, 'node_name': node_name, 'instance': instance
+           }) IF tag.value <> '']) AS written
+    FROM points WHERE isfinite(point_value) AND measurement <> ''
+)
+SELECT array_to_string([regexp_replace(measurement, '[, ]', '\\\0', 'g')] || [
+           regexp_replace(tag.key, '[, =]', '\\\0', 'g') || '=' || regexp_replace(tag.value, '[, =]', '\\\0', 'g')
+           FOR tag IN written
+       ], ',') AS series_key,
+       measurement, nullif(node_ip, '') AS node_ip, nullif(node_name, '') AS node_name,
+       nullif(instance, '') AS instance, map_from_entries(further) AS tags, point_value, ingest_time
+FROM tagged
+WHERE NOT regexp_matches(array_to_string([measurement] || [tag.key || tag.value FOR tag IN written], ''), '[\\\r\n]')
+"""

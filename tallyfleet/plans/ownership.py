@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.functions.clock import Moment
-from tallyfleet.operators import history, ownership
+from tallyfleet.operators import availability, history, ownership
 from tallyfleet.operators.replay import replay
 from tallyfleet.plans import AS_OF
 from tallyfleet.plans.catalog import fleet_inventory
@@ -49,6 +49,14 @@ def module_outage_impact(spark: SparkSession, data_dir: str, now: Moment = AS_OF
     return ownership.outage_impact(*_tree_mapping_and_points(spark, data_dir), now)
 
 
+def module_availability(
+    spark: SparkSession, data_dir: str, now: Moment = AS_OF, days: int = availability.REPORT_DAYS
+) -> DataFrame:
+    """The service report: for every module and day, how long it was up, degraded or down, and how often it was out."""
+    tables = read_tables(spark, data_dir, "view_entries", "instance_mapping", "points")
+    return availability.module_availability(*tables, now, days)
+
+
 def module_hosts_after_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:

@@ -104,3 +104,40 @@ FROM edited m LEFT JOIN reached USING (project, service, module)
 LEFT JOIN ({STREAM_SYNC_NODES}) synced ON synced.node_ip = reached.node_ip
 WHERE entity = 'module'
 """
+
+MODULE_AVAILABILITY = f"""
+WITH {HOLDINGS},
+period AS (SELECT epoch_us({NOW}) AS end_us, end_us - 30 * 86400000000 AS start_us),
+hosts AS (SELECT DISTINCT project, service, module, node_ip FROM holdings JOIN instance_mapping USING (instance)),
+sizes AS (SELECT project, service, module, count(*) AS node_count FROM hosts GROUP BY ALL),
+lives AS (
+    SELECT node_ip, at_us, least(at_us + 60000000, lead(at_us) OVER (PARTITION BY node_ip ORDER BY at_us)) AS until_us
+    FROM (SELECT DISTINCT node_ip, epoch_us(ingest_time) AS at_us FROM points WHERE measurement = 'node')
+),
+steps AS (
+    SELECT node_ip, at_us, sum(step) AS step
+    FROM (SELECT node_ip, at_us, 1 AS step FROM lives UNION ALL SELECT node_ip, until_us, -1 FROM lives)
+    GROUP BY ALL HAVING sum(step) <> 0
+),
+moments AS (
+    SELECT project, service, module, greatest(at_us, start_us) AS at_us, end_us, sum(step) AS step
+    FROM (SELECT project, service, module, at_us, step FROM hosts JOIN steps USING (node_ip)
+          UNION ALL
+          SELECT project, service, module, (start_us // 86400000000 + day_no) * 86400000000, 0
+          FROM sizes, period, range(31) days(day_no)) every, period
+    WHERE every.at_us < end_us GROUP BY ALL
+),
+stretches AS (
+    SELECT project, service, module, at_us, make_timestamp(at_us)::DATE AS day, sum(step) OVER along AS alive,
+           coalesce(lead(at_us) OVER along, end_us) - at_us AS micros
+    FROM moments WINDOW along AS (PARTITION BY project, service, module ORDER BY at_us)
+)
+SELECT project, service, module, day, sum(if(alive = node_count, micros, 0))::BIGINT AS up_micros,
+       sum(if(alive NOT IN (0, node_count), micros, 0))::BIGINT AS degraded_micros,
+       sum(if(alive = 0, micros, 0))::BIGINT AS down_micros,
+       (up_micros + degraded_micros) / sum(micros) AS availability,
+       count(*) FILTER (alive = 0 AND alive_before IS DISTINCT FROM 0) AS outage_count
+FROM (SELECT *, lag(alive) OVER (PARTITION BY project, service, module, day ORDER BY at_us) AS alive_before
+      FROM stretches)
+JOIN sizes USING (project, service, module) GROUP BY project, service, module, day
+"""
