@@ -8,6 +8,7 @@ patterns. So "call us on +1 202 555 0100" teaches the job to find "call us on (2
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ class Bootstrap:
 
     Its confidence for a kind is support / (support + rival_weight * rivals + unknown_weight * unknown + prior).
     Support sums the confidence of its distinct values of that kind, rivals that of other kinds, and unknown counts
-    the rest. A value that is found can vouch for patterns in turn, up to `steps` removes from the seeds.
+    the rest. A value that is found can vouch for patterns in turn, until nothing new is found or, if `steps` is given,
+    up to that many removes from the seeds. A value of fewer than `min_length` characters counts only if it is a seed.
     """
 
-    steps: int = 3
+    steps: int | None = None
+    min_length: int = 6
     min_confidence: float = 0.75
     rival_weight: float = 2.0
     unknown_weight: float = 0.2
@@ -64,13 +67,13 @@ _FORMATS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     _CANDIDATE: (
         r"(?<![\p{L}0-9@_.%+/-])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)++|(?=[\p{L}.%+/-]*+[0-9@_])[\p{L}0-9@_])"
         r"[\p{L}0-9@_]*+(?:[.%+/-]++[\p{L}0-9@_]++)*+",
-        lambda value: F.length(value).between(6, 254),
+        lambda value: value.isNotNull(),
     ),
 }
 
 BASE_KINDS = tuple(kind for kind in _FORMATS if kind != _CANDIDATE)
 
-_CONTEXT_CHARACTERS = 64
+_BETWEEN_WORDS = r"[^\p{L}\p{N}\n]"
 _PLACE = ("start", "end", "start_byte", "end_byte")
 
 
@@ -79,12 +82,19 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
     Spans in the strict formats are leftmost and do not overlap within their kind; their confidence is 1. Every other
     mention of a known value has the kind "<kind>_like", unless it overlaps a strict span. `seeds` may add known
-    values, as (value, kind).
+    values, as (value, kind). A mention is a whole run of digit groups, or a word with a digit, at sign or underscore.
 
     A null or empty text has no spans, a long one is searched whole, and repeated rows share theirs. A value that
-    two kinds claim equally takes the later name.
+    two kinds claim equally takes the later name. No documents give no rows.
     """
-    mentions = materialize(_mentions(docs))
+    shortest = settings.min_length
+    if seeds is not None:
+        (shortest,) = seeds.agg(F.least(F.min(F.length("value")), F.lit(shortest))).first()
+    mentions = materialize(_mentions(docs, shortest))
+    if shortest < settings.min_length:
+        is_short, seeded = F.length("value") < settings.min_length, seeds.select("value").distinct()
+        short = spread_join(mentions.where(is_short), seeded, ["value"], by=["row_key"])
+        mentions = materialize(mentions.where(~is_short).unionByName(short))
     strict, others = mentions.where(F.col("kind") != _CANDIDATE), mentions.where(F.col("kind") == _CANDIDATE)
     given = strict.select("value", "kind")
     if seeds is not None:
@@ -99,7 +109,7 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap = Bootstra
     """The seeds (value, kind) and the values found from them over the edges (pattern, value), with a confidence."""
     edges = materialize(edges.distinct())
     known = materialize(seeds.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")))
-    for _ in range(settings.steps):
+    for _ in islice(count(), settings.steps):
         labelled = spread_join(edges, known, ["value"], by=["pattern"], how="left")
         trusted = materialize(_trusted_patterns(labelled, settings))
         found = materialize(
@@ -164,23 +174,15 @@ def redact(
     )
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, shortest: int) -> DataFrame:
     """Every valid match and every candidate clear of them, with its place, value and patterns."""
     of_kind = Window.partitionBy("row_key", "kind").orderBy("place")
     so_far = of_kind.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    verdicts = [F.when(F.col("kind") == kind, test(F.col("value"))) for kind, (_, test) in _FORMATS.items()]
     placed = (
-        _matches(docs)
+        _matches(docs, shortest)
         .distinct()
         .repartition("row_key")
-        .withColumns(
-            {
-                "end": F.sum(F.col("gap_length") + F.length("value")).over(so_far).cast("int"),
-                "end_byte": F.sum(F.col("gap_bytes") + F.octet_length("value")).over(so_far).cast("int"),
-                "after": F.lead("gap_head").over(of_kind),
-            }
-        )
-        .where(F.coalesce(*verdicts))
+        .withColumns({name: F.sum(f"advance.{name}").over(so_far).cast("int") for name in ("end", "end_byte")})
         .withColumns({"start": F.expr("end - length(value)"), "start_byte": F.expr("end_byte - octet_length(value)")})
     )
 
@@ -194,44 +196,61 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return (
         placed.withColumn("hidden", (F.col("kind") == _CANDIDATE) & overlaps.eqNullSafe(True))
         .where("NOT hidden")
-        .select("row_key", "kind", "value", *_PLACE, _patterns(F.col("before"), F.col("after")).alias("patterns"))
+        .select("row_key", "kind", "value", *_PLACE, "patterns")
     )
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """Each text as alternating gaps and matches, per kind. Of a gap, only its size and its two ends are kept."""
-    text = F.col("text")
+def _matches(docs: DataFrame, shortest: int) -> DataFrame:
+    """The matches that pass their test, each with its patterns and its `advance` from the end of the one before.
 
-    def cut(kind: str, pattern: str) -> Column:
-        gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0)
-        parts = F.when(text.rlike(pattern), F.arrays_zip(gaps.alias("gap"), values.alias("value")))
-        return F.struct(F.lit(kind).alias("kind"), parts.alias("parts"))
+    A text is cut into alternating gaps and matches, per kind. Those that fail never leave their row.
+    """
+    text, kind, gaps, values, places = map(F.col, ("text", "kind", "gaps", "values", "places"))
+
+    def cut(name: str, pattern: str) -> Column:
+        parts = F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("values")
+        return F.when(text.rlike(pattern), F.struct(F.lit(name).alias("kind"), *parts))
+
+    def passes(place: Column) -> Column:
+        verdict = F.coalesce(*[F.when(kind == name, test(values[place])) for name, (_, test) in _FORMATS.items()])
+        return verdict & ((kind != _CANDIDATE) | (F.length(values[place]) >= shortest))
+
+    def described(place: Column, number: Column) -> Column:
+        def total(size: Callable[[Column], Column]) -> Column:
+            passed = F.sequence(F.zeroifnull(F.get(places, number - 1) + 1), place)
+            return F.aggregate(passed, F.lit(0), lambda so_far, at: so_far + size(gaps[at]) + size(values[at]))
+
+        return F.struct(
+            place.alias("place"),
+            values[place].alias("value"),
+            F.struct(total(F.length).alias("end"), total(F.octet_length).alias("end_byte")).alias("advance"),
+            F.reverse(_first_words(F.reverse(gaps[place]), 2)).alias("before"),
+            _first_words(gaps[place + 1], 1).alias("after"),
+        )
 
     return (
         docs.where(text_or_empty().rlike("[0-9@_]"))
         .select(row_key().alias("row_key"), F.make_valid_utf8(text_or_empty()).alias("text"))
-        .select("row_key", F.inline(F.array(*(cut(kind, pattern) for kind, (pattern, _) in _FORMATS.items()))))
-        .select("row_key", "kind", F.posexplode("parts").alias("place", "part"))
-        .select(
-            "row_key",
-            "kind",
-            "place",
-            "part.value",
-            F.length("part.gap").alias("gap_length"),
-            F.octet_length("part.gap").alias("gap_bytes"),
-            F.left("part.gap", F.lit(_CONTEXT_CHARACTERS)).alias("gap_head"),
-            F.right("part.gap", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-        )
+        .select("row_key", F.inline(F.array(*(cut(name, pattern) for name, (pattern, _) in _FORMATS.items()))))
+        .withColumn("places", F.filter(F.transform(values, lambda _, place: place), passes))
+        .select("row_key", "kind", F.inline(F.transform(places, described)))
+        .withColumn("patterns", _patterns(F.col("before"), F.col("after")))
+        .drop("before", "after")
     )
 
 
+def _first_words(gap: Column, n_words: int) -> Column:
+    """The start of a gap through that many whole words, or through fewer if a digit or line end comes first."""
+    return F.regexp_extract(gap, rf"\A(?:{_BETWEEN_WORDS}*+\p{{L}}++){{0,{n_words}}}", 0)
+
+
 def _patterns(before: Column, after: Column) -> Column:
     """The two words before a value; the word on either side of it; and a label such as "tel:". Not across lines."""
 
     def words(context: Column, pattern: str, group: int = 1) -> Column:
         return F.nullif(F.regexp_extract(F.lower(context), pattern, group), F.lit(""))
 
-    word, between = r"(?<!\p{L})(\p{L}++)", r"[^\p{L}\p{N}\n]"
+    word, between = r"(?<!\p{L})(\p{L}++)", _BETWEEN_WORDS
     last = words(before, rf"{word}{between}*+\z")
     return F.array_compact(
         F.array(

@@ -4,7 +4,8 @@ All addresses, numbers and names here are made up for the tests.
 """
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,54 @@ def test_confidence_spreads_from_seeds_over_two_steps(spark):
     assert found_values(spark, rows) == one_step | {("phone_like", "555-0199")}
 
 
+def test_a_chain_of_five_steps_a_long_value_and_a_far_label_are_followed(spark):
+    labels = ["alpha", "beta", "gamma", "delta", "x" * 90]
+    values = [[f"10.0.0.{number}" for number in range(20)]]
+    values += [[f"ID-{step}-{number:03}" for number in range(30 - 4 * step)] for step in range(1, 5)]
+    values += [["7" + "z" * 299]]
+    texts = [f"{label}:{' ' * 100}{value}" for step, label in enumerate(labels) for value in sum(values[step:][:2], [])]
+    texts += [f"y{labels[4]}: another_label"]
+    found = found_values(spark, list(enumerate(texts)), settings=pii.Bootstrap(unknown_weight=0.1))
+    assert found == {("ip_like", value) for value in sum(values[1:], [])}
+
+
+def test_the_bootstrap_equals_a_plain_fixed_point(spark):
+    """Each made-up line is three words, a value and a word, so its patterns are known without reading them back."""
+    choose, settings = random.Random(3), pii.Bootstrap(min_confidence=0.6)
+    values = [f"10.0.0.{n}" if n < 12 else f"u{n}@example.com" if n >= 108 else f"ref_{n:04}" for n in range(120)]
+    edges, texts = defaultdict(set), []
+    for _ in range(700):
+        number = choose.randrange(120)
+        first, second, third = (chr(ord("b") + (number + choose.randint(-9, 9)) // 10) * size for size in (1, 2, 3))
+        texts.append(f"the {first} {second.upper()}, {values[number]} ({third})")
+        for pattern in ((first, second, None), (None, second, third)):
+            edges[pattern].add(values[number])
+
+    known = {value: (1.0, "ip" if value[0] == "1" else "email") for value in values if value[0] != "r"}
+    n_seeds, n_steps = len(known), 0
+    while True:
+        offers = defaultdict(list)
+        for framed, kind in ((framed, kind) for framed in edges.values() for kind in ("ip", "email")):
+            votes = [known[value] for value in framed if value in known]
+            support, rivals = (sum(vote for vote, own in votes if (own == kind) == same) for same in (True, False))
+            confidence = support / (support + 2 * rivals + 0.2 * (len(framed) - len(votes)) + 1)
+            for value in framed - set(known) if confidence >= 0.6 else ():
+                offers[value].append((confidence, kind))
+        if not offers:
+            break
+        known, n_steps = known | {value: max(own) for value, own in offers.items()}, n_steps + 1
+    expected = {(f"{kind}_like", value) for value, (_, kind) in list(known.items())[n_seeds:]}
+    assert n_steps > 3 and found_values(spark, list(enumerate(texts)), settings=settings) == expected
+
+
+def test_matches_that_fail_their_test_are_never_shuffled(spark):
+    matches = pii._matches(table(spark, [(1, "in 12 of 345 cases, " * 5000 + "from 10.0.0.1")]), 6)
+    assert not re.search("Exchange", matches._jdf.queryExecution().executedPlan().toString())
+    assert set(bag(matches, "kind", "value", "advance.end")) == {
+        (kind, "10.0.0.1", 100_013) for kind in ("ip", "candidate")
+    }
+
+
 def test_patterns_with_rivals_few_seeds_or_mostly_unknown_values_are_not_trusted(spark):
     texts = [f"see also user{number}@example.com" for number in range(10)]
     texts += [f"see also 10.0.0.{number}" for number in range(10)] + ["see also ISBN-123456"]
@@ -62,6 +111,13 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert found_values(spark, rows, seeds=seeds) == {("staff_like", f"EMP-4821{number}") for number in range(8)}
 
 
+def test_a_short_seed_is_found_but_teaches_no_other_short_value(spark):
+    rows = [(number, f"Room number A{number} is free") for number in range(9)] + [(9, "Room number B20417 is free")]
+    seeds = spark.createDataFrame([(f"A{number}", "room") for number in range(8)], "value string, kind string")
+    expected = {("room_like", value) for value in [*(f"A{number}" for number in range(8)), "B20417"]}
+    assert found_values(spark, rows, seeds=seeds) == expected
+
+
 def test_redaction_merges_overlaps_and_leaves_everything_else(spark):
     redacted = {
         "é😀 a@b.c, 10.0.0.1!": "é😀 <EMAIL>, <IP>!",
