@@ -21,7 +21,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, offsets: bool = True, dec
     With `offsets`, the array `token_ends` tells at which byte of the UTF-8 text each token ends, so that any range
     of tokens can be traced to its source. With `decode`, `decoded` holds the bytes that the ids decode to.
     There are no special tokens. A null or empty text has no ids, a long one is encoded whole, and repeated rows
-    and null ids pass through.
+    and null ids pass through. No documents give no rows.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 

@@ -1,17 +1,16 @@
 """What the operators share about documents: their identity, running Python over their texts, and filtering them."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfleet.llm.arrays import Ragged
+from tallyfleet.session import let_workers_import
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
@@ -47,14 +46,6 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return once.join(keys.select("row_key").hint("merge"), "row_key", "left_semi").select("row.*")
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Put this library's folder on the Python workers' path, for sessions that run it from a checkout."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, which are converted to the types of `schema`."""
     let_workers_import(rows.sparkSession)

@@ -25,7 +25,8 @@ def find_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker(), id_byte
     """One row per input row: doc_id, keep_id, group_size, kept, text_sha256, n_chunks and row_key.
 
     Texts are equal if their bytes are, and null equals empty. Of equal texts the row with the largest doc_id is
-    kept, a null id being the smallest. Repeated rows all count, and exactly one row of each group is kept.
+    kept, a null id being the smallest. Repeated rows all count, and exactly one row of each group is kept. No documents
+    give no rows.
     """
     id_bytes = verified_id_bytes(docs, chunker, id_bytes)
     numbered = materialize(recipes(docs, chunker, id_bytes).withColumn("row_no", F.monotonically_increasing_id()))

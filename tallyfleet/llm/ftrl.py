@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 
 from tallyfleet.llm.arrays import GOLDEN, Ragged, hash_runs, mix
 
@@ -10,6 +11,7 @@ from tallyfleet.llm.arrays import GOLDEN, Ragged, hash_runs, mix
 _BYTE_CLASSES = bytes(
     0 if char.isspace() else 1 if char.isalnum() or not char.isascii() else 2 for char in map(int.to_bytes, range(256))
 )
+_WORD_BYTE = r"[0-9A-Za-z\x80-\xFF]"
 _BIAS, _ECHO = 0, 1
 
 
@@ -60,12 +62,16 @@ class Ftrl:
             z[active] = sums + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
 
     def score(self, weights: np.ndarray, texts: Ragged) -> np.ndarray:
-        """The probability of label 1 for each text: one sparse dot product each."""
+        """The probability of label 1 for each text, by a sparse dot product.
+
+        The bias says nothing about a text without a letter or digit, so weights that have learnt anything give it 0.
+        """
         features = self.features(texts)
         lengths, totals = features.lengths(), np.zeros(len(features.offsets) - 1)
         terms = weights.take(features.values.ravel())
         totals[lengths > 0] = np.add.reduceat(terms, 2 * features.offsets[:-1][lengths > 0], dtype=np.float64)
-        return _sigmoid(weights[_BIAS] + totals / np.maximum(lengths, 1))
+        has_words = pc.match_substring_regex(texts.to_binary(), _WORD_BYTE).to_numpy(zero_copy_only=False)
+        return (has_words | ~weights.any()) * _sigmoid(weights[_BIAS] + totals / np.maximum(lengths, 1))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

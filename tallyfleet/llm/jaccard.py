@@ -55,7 +55,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     component_id is the smallest doc_id that links reach, and `kept` marks that document. A text of fewer words than
     a shingle is one shingle. One without words, or null, has none and is a component of its own. Long texts count
-    whole, repeated rows get the same answer, and a null id names a component only if it has no other.
+    whole, repeated rows get the same answer, and a null id names a component only if it has no other. No documents give
+    no rows.
     """
     corpus = _Corpus(docs, similarity)
     linked = shuffle_join(corpus.components(), corpus.vertices.select("vertex", "first"), ["vertex"])

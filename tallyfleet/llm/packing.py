@@ -59,7 +59,8 @@ def pack_documents(
     start counts its ids before a piece. Ids are little-endian unsigned 32-bit integers. Offsets in a sequence are
     gapless from 0, and sequence ids have gaps. The result does not depend on the input's partitioning.
 
-    A null or empty text is a piece of one id, repeated rows are each packed, and null ids pass through.
+    A null or empty text is a piece of one id, repeated rows are each packed, and null ids pass through. No documents
+    give no rows.
     """
     pieces = _cut(docs, tokenizer_path, capacity, end_id, with_ids)
     numbered = materialize(pieces.withColumn("item", F.monotonically_increasing_id()))

@@ -9,17 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfleet.llm.documents import (
-    Batches,
-    Columns,
-    let_workers_import,
-    map_batches,
-    map_texts,
-    text_or_empty,
-    text_slices,
-    texts_of,
-)
+from tallyfleet.llm.documents import Batches, Columns, map_batches, map_texts, text_or_empty, text_slices, texts_of
 from tallyfleet.llm.ftrl import Ftrl
+from tallyfleet.session import let_workers_import
 
 MIN_SCORE = 0.3
 
@@ -80,8 +72,8 @@ def train_quality_model(
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """One row per input row: doc_id and `score`, the probability of label 1. No shuffle.
 
-    A score depends on the text alone, however long. A null or empty text scores by the model's bias, and repeated
-    rows and null ids pass through.
+    A score depends on the text alone, however long. One that is null, empty or all blanks and signs scores 0,
+    unless the model had no examples. Repeated rows and null ids pass through, and no documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(

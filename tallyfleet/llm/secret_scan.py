@@ -55,7 +55,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Matches of one rule are leftmost and do not overlap; those of different rules may. A span covers lead and
     secret, counts code points and excludes its end. Spans are ordered by start, then by rule. A null or empty text
-    has none, a long one is scanned whole, and repeated rows and null ids pass through.
+    has none, a long one is scanned whole, and repeated rows and null ids pass through. No documents give no rows.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(Scanner(rules))
 

@@ -88,7 +88,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id", row_id: str
 
     Rows with one `key` share a shard as far as it has room. `row_id` deals them over the waves, so a hot key is
     ranked by many tasks. The result depends on these two columns alone, which are read twice; the rows are shuffled
-    once. Null is a value like any other, and repeated rows each get a slot.
+    once. Null is a value like any other, and repeated rows each get a slot. An empty table gives no rows.
     """
     hashes = F.xxhash64(key).alias("position"), F.xxhash64(row_id).alias("identity")
     placed = rows.drop("shard", "slot").select(F.struct("*").alias("row"), *hashes)

@@ -63,7 +63,8 @@ def top_k_by_inner_product(
     longer heads leave less to the second phase, and a task holds about `tile` queries and candidates at a time.
 
     Rows with a null id, a null vector or a null or non-finite component take no part, and repeated rows count once.
-    A shorter vector is padded with zeros. Scores beyond 64 bits are cut to the nearest limit.
+    A shorter vector is padded with zeros. Scores beyond 64 bits are cut to the nearest limit. Without queries or
+    candidates there are no rows.
     """
     if k < 1 or n_lists < 1:
         raise ValueError("k and n_lists must be positive")

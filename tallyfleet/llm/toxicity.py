@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfleet.llm.arrays import Ragged
-from tallyfleet.llm.documents import Columns, let_workers_import, map_texts, text_or_empty, text_slices, texts_of
+from tallyfleet.llm.documents import Columns, map_texts, text_or_empty, text_slices, texts_of
 from tallyfleet.llm.label_model import UNKNOWN, LabelModel, as_ballots, fit_label_model, sigmoid
 from tallyfleet.llm.voters import VOTERS, Lexicon, Panel, Pattern, Vocabulary, Voter, word_hashes
+from tallyfleet.session import let_workers_import
 from tallyfleet.sources.folders import materialize, scratch_scope
 
 TOXIC_SCORE = 0.5

@@ -1,6 +1,7 @@
 """The updates follow the published rule, and the classifier is accurate on documents that it has not seen."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -77,6 +78,21 @@ def test_features_do_not_depend_on_neighbouring_texts():
     assert together == [Ftrl().features(ragged([text])).values.tolist() for text in texts]
 
 
+def test_features_stand_one_to_one_for_words_and_pairs():
+    text = f"{prose(1, 80)} Again, again again!! so be so be é{prose(2, 80)}"
+    words = re.findall(r"[0-9A-Za-z\x80-\uffff]+|[^0-9A-Za-z\x80-\uffff\s]+", text)
+    pairs = list(zip([None, *words], words))
+    echoes = [pair[0] == pair[1] or pair == earlier for pair, earlier in zip(pairs, [None, None, *pairs])]
+    meant = [*words, *(() if is_echo else pair for pair, is_echo in zip(pairs, echoes))]
+    found = Ftrl(hash_bits=40).features(ragged([text])).values.T.ravel().tolist()
+    assert len(found) == len(meant) and len(set(zip(meant, found))) == len(set(meant)) == len(set(found))
+
+
+def test_texts_without_words_score_zero(spark, model):
+    docs = table(spark, enumerate([None, "", " \n", "!" * 5000, "é"]))
+    assert [row.score > 0 for row in score_documents(docs, model).orderBy("doc_id").collect()] == [False] * 4 + [True]
+
+
 def test_unlabelled_documents_are_classified_and_filtered_correctly(spark, rows, model):
     docs = table(spark, rows[300:])
     assert bag(drop_low_quality(docs, model)) == bag(docs.where("doc_id % 4 != 0"))
