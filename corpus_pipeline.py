@@ -13,27 +13,44 @@ from tallyfleet.sources.folders import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, trained on the folder's labels, accepts. Without labels, all stay."""
+    """The documents that a classifier, trained on the folder's labels, accepts. Without labels, all stay.
+
+    A text is judged whole, and one that is null or has no word goes. Repeated rows stay or go together. No documents
+    give none.
+    """
     return quality.drop_low_quality(docs, queries.fit_quality_model(docs, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, the one row with the largest doc_id. Null and empty texts are identical."""
+    """Of identical texts, the one row with the largest doc_id. Null and empty texts are identical.
+
+    Texts of any length are compared whole, and of repeated rows one stays. No documents give none.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the one row with the smallest doc_id. Texts without words are no one's copy."""
+    """Of each group of near copies, the one row with the smallest doc_id. Texts without words are no one's copy.
+
+    Texts of any length are compared whole, and of repeated rows one stays. No documents give none.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All rows, with personal data replaced by tags, and n_chars counted anew where the text has changed."""
+    """All rows, with personal data replaced by tags, and n_chars counted anew where the text has changed.
+
+    A null or empty text stays as it is, a long one is searched whole, and repeated rows stay. No documents give none.
+    """
     return pii.redact(docs, pii.find_personal_data(docs), {"n_chars": F.length} if "n_chars" in docs.columns else {})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each input row, with its sequence and its offset there."""
+    """One row per piece of each input row, with its sequence and its offset there.
+
+    A null or empty text is one piece of the end id alone, a long one has several pieces, and repeated rows each have
+    their own. No documents give no pieces.
+    """
     return queries.pack(docs)
 
 
