@@ -17,8 +17,9 @@ from tallyfleet.operators.keyed import latest, summed
 from tallyfleet.operators.routing import route
 from tallyfleet.session import run_together, shuffle_partitions
 from tallyfleet.sources.folders import materialize
+from tallyfleet.sources.lookups import LookupTable
 from tallyfleet.sources.stores import MessageStore, envelope_queue
-from tallyfleet.sources.tables import AppendTable
+from tallyfleet.sources.tables import AppendTable, save
 from tallyfleet.streaming.job import FILED, filed, filed_table, sharing
 
 # An input turns the configurations of the running agents into their envelopes.
@@ -68,6 +69,13 @@ def counter_envelopes(parsed_datagrams: DataFrame, out_dir: str, run_no: int, co
     return application_envelopes(salted_join(sums, identities, ["agent_id"], by=["flush_time"]), ["agent_id"])
 
 
+def started_agents(configs: DataFrame, out_dir: str) -> LookupTable:
+    """The parsed configurations of the agents that start. The others go to stopped_agents, with their faults."""
+    checked = materialize(with_faults(configs))
+    save(checked.where("size(faults) > 0").select("agent_id", "faults"), f"{out_dir}/stopped_agents")
+    return LookupTable(checked.where("size(faults) = 0"), "agent_id")
+
+
 def agent_queue(spark: SparkSession, out_dir: str) -> MessageStore:
     """The envelopes of all runs in a folder. Jobs that read envelopes take that folder as their data folder."""
     return envelope_queue(spark, f"{out_dir}/queue", QUEUED, followed=True)

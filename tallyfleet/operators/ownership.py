@@ -72,8 +72,8 @@ def historic_rollup(ownerships: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def moving_totals(points: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each module's counter total over five-minute windows of sample_time that start every minute."""
+def moving_totals(points: DataFrame, held: DataFrame) -> DataFrame:
+    """For the `holdings` of modules, each one's counter total over five minutes of sample_time, from every minute."""
     minutes = (
         _counter_values(points)
         .where(present("sample_time"))
@@ -81,7 +81,7 @@ def moving_totals(points: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.sum("point_value").alias("sum_value"), F.count("*").alias("point_count"))
     )
     starts = F.array(*[shifted("minute", -back * MINUTE) for back in range(MOVING_WINDOW_MINUTES)])
-    owned = salted_join(minutes, holdings(entries), ["instance"], by=["minute"])
+    owned = salted_join(minutes, held, ["instance"], by=["minute"])
     per_module = summed(owned.drop("instance"), [*PATH, "minute"])
     return summed(per_module.withColumn("window_start", F.explode(starts)).drop("minute"), [*PATH, "window_start"])
 

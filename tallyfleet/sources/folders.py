@@ -35,10 +35,10 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None, **options: str) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder, where losing an executor cannot lose them."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.points import SERIES
 from tallyfleet.operators.tree import ENTRY
 from tallyfleet.sources.buckets import BucketedTable
+from tallyfleet.sources.lookups import SHORT_PAGES
 from tallyfleet.sources.schemas import DOCUMENT_JSON, TABLES
 from tallyfleet.sources.tables import FAN_IN, AppendTable, RevisedTable, SnapshotTable
 
@@ -167,5 +168,5 @@ def synced_mapping(spark: SparkSession, path: str) -> BucketedTable:
 
 
 def synced_tree(spark: SparkSession, path: str) -> RevisedTable:
-    """The tree that a stream keeps."""
-    return RevisedTable(spark, path, TABLES["view_entries"], keys=ENTRY)
+    """The tree that a stream keeps, in the order of its paths."""
+    return RevisedTable(spark, path, TABLES["view_entries"], keys=ENTRY, sort_by=ENTRY, options=SHORT_PAGES)

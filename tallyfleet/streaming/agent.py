@@ -4,22 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfleet.agent.fleet import INTERVAL, QUEUED, Corrections, enqueue
+from tallyfleet.agent.fleet import INTERVAL, QUEUED, Corrections, enqueue, started_agents
 from tallyfleet.agent.outputs import BUILT_IN_OUTPUTS, Dispatcher
 from tallyfleet.functions.clock import interval_end
 from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators import counters
-from tallyfleet.operators.configs import first_named, with_faults
+from tallyfleet.operators.configs import first_named
 from tallyfleet.operators.joins import salted_join, shuffle_join
 from tallyfleet.operators.keyed import latest
 from tallyfleet.operators.routing import route
 from tallyfleet.operators.sampling import host_envelopes
 from tallyfleet.session import run_together
-from tallyfleet.sources.folders import materialize
 from tallyfleet.sources.inputs import CATCH_UP, Intake
 from tallyfleet.sources.stores import datagram_quarantine, envelope_queue
-from tallyfleet.sources.tables import FAN_IN, AppendTable, KeyedTable, save
+from tallyfleet.sources.tables import FAN_IN, AppendTable, KeyedTable
 from tallyfleet.streaming.job import FILED, StreamJob, filed, filed_table, sharing
 
 _INTERVAL_SCHEMA = "agent_id BIGINT, measurement STRING, published_at TIMESTAMP, batch_id BIGINT"
@@ -36,9 +35,7 @@ class AgentRun(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, configs: DataFrame):
         super().__init__(spark, out_dir)
-        checked = materialize(with_faults(configs))
-        save(checked.where("size(faults) > 0").select("agent_id", "faults"), f"{out_dir}/stopped_agents")
-        self.running = checked.where("size(faults) = 0")
+        self.running = started_agents(configs, out_dir)
         self.quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
         self.readings = filed_table(
             spark,
@@ -71,13 +68,14 @@ class AgentRun(StreamJob):
         samples, datagrams = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ("sample", "datagram"))
         parsed = counters.parse_datagrams(datagrams)
         amounts = counters.accepted(parsed).selectExpr("agent_id", "received_at", "counter_key", "amount AS total")
-        counted = salted_join(amounts, self._counting(), ["agent_id"], by=["received_at"])
+        agents = self.running.near(batch.select(F.coalesce("sample.agent_id", "datagram.agent_id").alias("agent_id")))
+        counted = salted_join(amounts, _counting(agents), ["agent_id"], by=["received_at"])
 
         def by_interval(rows: DataFrame, time: str) -> DataFrame:
             stamps = {"published_at": interval_end(time, F.col("duration")), "batch_id": F.lit(batch_id)}
             return filed(rows.withColumns(stamps), "published_at")
 
-        read = by_interval(host_envelopes(samples, self.running, "sampled_at", "sample_id", "duration"), "sampled_at")
+        read = by_interval(host_envelopes(samples, agents, "sampled_at", "sample_id", "duration"), "sampled_at")
         counted = by_interval(counted.withColumn("measurement", F.lit(APPLICATION.name)), "received_at")
         latest_us = F.unix_micros(F.max(F.coalesce("sample.sampled_at", "datagram.received_at"))).alias("latest_us")
         run_together(
@@ -108,7 +106,8 @@ class AgentRun(StreamJob):
             return table.read(through + 1, only=sharing(table.unmerged(through + 1).where(is_new), INTERVAL))
 
         sums = touched(self.sums).withColumnRenamed("published_at", "flush_time")
-        sums = salted_join(sums, self._counting(), ["agent_id"], by=["flush_time"])
+        agents = self.running.near(self.sums.unmerged(through + 1).where(is_new))
+        sums = salted_join(sums, _counting(agents), ["agent_id"], by=["flush_time"])
         flushes = counters.application_envelopes(sums, ["agent_id"], counter_total=F.sum("total"))
         changed = touched(self.readings).where(is_new).unionByName(flushes, allowMissingColumns=True)
         enqueue(self.queue, self.corrections.marked(changed, step), step)
@@ -135,15 +134,10 @@ class AgentRun(StreamJob):
     def _current(self) -> DataFrame:
         return latest(self.queue.read().drop("body"), INTERVAL, ["message_id"])
 
-    def _counting(self) -> DataFrame:
-        plugin = first_named("active_inputs", APPLICATION.name)
-        identity, duration = [or_empty(name).alias(name) for name in HOST], plugin["duration"].alias("duration")
-        return self.running.where(plugin.isNotNull()).select("agent_id", *identity, duration)
-
     def _dispatch(self, batch_id: int) -> None:
         queued = self.queue.read_batches([batch_id])
         members = """'{"id":', message_id, coalesce(',"replaces":' || replaces, ''), ',', substr(body, 2)"""
-        deliveries = route(queued.withColumn("body", F.expr(f"concat({members})")), self.running)
+        deliveries = route(queued.withColumn("body", F.expr(f"concat({members})")), self.running.near(queued))
         self.dispatcher.resend()
         run_together(
             self.spark,
@@ -159,3 +153,9 @@ class AgentRun(StreamJob):
     def _added(rows: DataFrame) -> DataFrame:
         total = F.sum(F.col("total").cast("decimal(38, 0)")).alias("total")
         return rows.groupBy(*INTERVAL, "counter_key", *FILED).agg(total, F.max("batch_id").alias("batch_id"))
+
+
+def _counting(agents: DataFrame) -> DataFrame:
+    plugin = first_named("active_inputs", APPLICATION.name)
+    identity, duration = [or_empty(name).alias(name) for name in HOST], plugin["duration"].alias("duration")
+    return agents.where(plugin.isNotNull()).select("agent_id", *identity, duration)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.agent.outputs import BUILT_IN_OUTPUTS, RETRY_SECONDS, UNREGISTERED, DeliveryError, Send, forward_by_name
 from tallyfleet.operators.routing import with_routes
-from tallyfleet.sources.folders import materialize
 from tallyfleet.sources.inputs import CATCH_UP, Following, Intake, follow
+from tallyfleet.sources.lookups import LookupTable
 from tallyfleet.sources.stores import envelope_queue
 from tallyfleet.sources.tables import FAN_IN, AppendTable
 from tallyfleet.streaming.envelopes import EnvelopeJob
@@ -63,7 +63,7 @@ class IndependentOutputs(EnvelopeJob):
         self, spark: SparkSession, out_dir: str, configs: DataFrame, outputs: Mapping[str, Send] = BUILT_IN_OUTPUTS
     ):
         super().__init__(spark, out_dir)
-        self.configs = materialize(configs.select("agent_id", "active_outputs"))
+        self.configs = LookupTable(configs.select("agent_id", "active_outputs"), "agent_id")
         self.queue = envelope_queue(spark, f"{out_dir}/queue", _QUEUED, followed=True)
         self.queued = _tally_table(spark, f"{out_dir}/queued")
         self.reports = AppendTable(spark, f"{out_dir}/progress", _PROGRESS, fan_in=FAN_IN)
@@ -72,8 +72,9 @@ class IndependentOutputs(EnvelopeJob):
         self.running: dict[str, StreamingQuery] = {}
 
     def store(self, parsed: DataFrame, batch_id: int) -> None:
-        routed = with_routes(parsed.drop("version", "records", *FILED), self.configs).where("size(routes) > 0")
-        queued = self.queue.append(routed.withColumn("queue_batch", F.lit(batch_id)), batch_id)
+        routed = with_routes(parsed.drop("version", "records", *FILED), self.configs.near(parsed))
+        wanted = routed.where("size(routes) > 0").withColumn("queue_batch", F.lit(batch_id))
+        queued = self.queue.append(wanted, batch_id)
         self.queued.append(_tally(_deliveries(queued)), batch_id)
 
     def resume(self, name: str, intake: Intake = CATCH_UP) -> StreamingQuery:

@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.agent.connectors import DELIVERIES, MESSAGES, StreamSink, StreamSource, read_source, write_sink
+from tallyfleet.agent.fleet import started_agents
 from tallyfleet.agent.outputs import RETRY_SECONDS, DeliveryError
 from tallyfleet.agent.plugins import require_plain_name
 from tallyfleet.functions.clock import Moment, epoch_micros, interval_end
 from tallyfleet.functions.maps import without_nulls
 from tallyfleet.measurements import HOST
 from tallyfleet.operators import envelopes
-from tallyfleet.operators.configs import with_faults
 from tallyfleet.operators.joins import salted_join
 from tallyfleet.operators.routing import route
 from tallyfleet.session import run_together
 from tallyfleet.sources.folders import make_folder, materialize, put_folder, put_text
 from tallyfleet.sources.inputs import CATCH_UP, Intake
 from tallyfleet.sources.stores import envelope_queue
-from tallyfleet.sources.tables import FAN_IN, save
+from tallyfleet.sources.tables import FAN_IN
 from tallyfleet.streaming.job import FILED, filed, filed_table, sharing
 from tallyfleet.streaming.stateful import StatefulJob, microsecond_clock
 
@@ -62,9 +62,7 @@ class PluginAgent(StatefulJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, configs: DataFrame, plugins: StreamPlugins):
         super().__init__(spark, out_dir)
-        checked = materialize(with_faults(configs))
-        save(checked.where("size(faults) > 0").select("agent_id", "faults"), f"{out_dir}/stopped_agents")
-        self.running, self.plugins = checked.where("size(faults) = 0"), plugins
+        self.running, self.plugins = started_agents(configs, out_dir), plugins
         self.quarantine = envelope_queue(spark, f"{out_dir}/quarantine/unreadable", fan_in=FAN_IN)
         self.late = envelope_queue(spark, f"{out_dir}/quarantine/late", fan_in=FAN_IN)
         sent = "agent_id BIGINT, measurement STRING, collected_at TIMESTAMP, message_ids ARRAY<BIGINT>"
@@ -169,13 +167,13 @@ class PluginAgent(StatefulJob):
 
     def _post(self, ended: DataFrame, batch_id: int) -> None:
         if not ended.isEmpty():
-            routed = route(ended.withColumn("message_id", F.col("message_ids")[0]), self.running).drop("message_id")
-            deliveries = routed.withColumn("settings", without_nulls(F.col("settings")))
+            routed = route(ended.withColumn("message_id", F.col("message_ids")[0]), self.running.near(ended))
+            deliveries = routed.drop("message_id").withColumn("settings", without_nulls(F.col("settings")))
             put_folder(deliveries, f"{self.outbox}/batch-{batch_id:010}")
 
     def _served_by(self, source_name: str) -> DataFrame:
         """The active inputs of a source, each with its agent's identity, its duration and its settings."""
-        plugins = self.running.select("agent_id", *HOST, F.inline("active_inputs"))
+        plugins = self.running.rows.select("agent_id", *HOST, F.inline("active_inputs"))
         served = plugins.where(_serves(source_name, self.plugins.sources, F.col("name")))
         return served.select("agent_id", F.col("name").alias("measurement"), *HOST, "duration", "settings")
 

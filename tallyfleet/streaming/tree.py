@@ -1,12 +1,18 @@
 """The stream that applies write calls to the tree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfleet.functions.text import all_of
+from tallyfleet.operators.joins import with_maybe_wanted
 from tallyfleet.operators.replay import replay
-from tallyfleet.operators.tree import PATH, holdings
+from tallyfleet.operators.tree import ENTRY, PATH, holdings, path_of_entity
 from tallyfleet.operators.wildcards import ALL
 from tallyfleet.session import run_together
+from tallyfleet.sources.lookups import pushed_down
 from tallyfleet.sources.schemas import TABLES
 from tallyfleet.sources.stores import synced_tree
 from tallyfleet.sources.tables import SEED, KeyedTable, RevisedTable
@@ -16,9 +22,9 @@ from tallyfleet.streaming.job import StreamJob
 class TreeSync(StreamJob):
     """Keeps the tree, which starts from `stored`, and the list of rejected calls current.
 
-    Only the projects that a batch names are looked at. A batch that continues the log is applied to their
-    current entries. One that reaches back before calls already applied can change what those did, so the
-    projects' calls are then replayed from the start.
+    A batch that continues the log is applied to the entries that it names and to their parents, and a small one reads
+    little else. One that reaches back before calls already applied can change what those did, so the calls of its
+    projects are then replayed from the start.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, stored: DataFrame):
@@ -43,7 +49,7 @@ class TreeSync(StreamJob):
         def touched(rows: DataFrame) -> DataFrame:
             return rows if sweeps else rows.join(calls.select("project").distinct(), "project", "left_semi")
 
-        current = self.tree.read(batch_id, only=touched)
+        current = self.tree.read(batch_id, only=touched if reaches_back else concerning(calls))
         if reaches_back:
             history = touched(earlier.where(~sweeping)).unionByName(earlier.where(sweeping))
             replayed = replay(self.tree.read(SEED + 1, only=touched), history.unionByName(calls))
@@ -58,3 +64,19 @@ class TreeSync(StreamJob):
 
     def result(self) -> DataFrame:
         return holdings(self.tree.read())
+
+
+def concerning(calls: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the entries that the calls can change or need as a parent. It seldom lets others through."""
+    levels = F.array("entity", F.when(F.col("entity") == "module", "service").otherwise("project"))
+    named = calls.withColumn("entity", F.explode(levels)).withColumns(path_of_entity()).select(*ENTRY)
+
+    def covers(scope: Row) -> Column:
+        return all_of(*[F.col(name) == value for name, value in zip(ENTRY, scope) if value != ALL])
+
+    def only(entries: DataFrame) -> DataFrame:
+        scopes = [("entity", *names) for names in product(*[(name, F.lit(ALL)) for name in PATH])]
+        paged = entries.where(pushed_down(named, covers))
+        return with_maybe_wanted(paged, named, *scopes).where("maybe_wanted").drop("maybe_wanted")
+
+    return only

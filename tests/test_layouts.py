@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfleet.operators import catalog, charts
+from tallyfleet.operators.configs import parse_configs
 from tallyfleet.plans import catalog_sql
 from tallyfleet.plans.charts import node_cpu_series
 from tallyfleet.plans.ingest import stream_series_directory
@@ -14,9 +15,12 @@ from tallyfleet.sources.stores import synced_instances
 from tallyfleet.sources.tables import load
 from tallyfleet.streaming.catalog import MappingSync, NodeSync
 from tallyfleet.streaming.directory import LISTINGS, SeriesDirectory
+from tallyfleet.streaming.envelopes import Router
+from tallyfleet.streaming.tree import TreeSync, concerning
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.made_up import at, frame, points
 from tests.scans import physical_plan, scanned, session_with
+from tests.test_agent import config, plugin
 
 
 @pytest.fixture
@@ -41,6 +45,38 @@ def test_a_small_batch_reads_only_its_buckets_and_shuffles_no_stored_row(session
     assert lookup.count() == 1 and scanned(lookup) < 1000
 
 
+def test_routing_a_small_batch_reads_no_more_in_a_fleet_twenty_times_as_large(session, tmp_path):
+    text, reads = F.lit(config([plugin("cpu")], [plugin("tsdb", "cpu")])), []
+    batch = frame(session, "envelopes", [(n, n, at(0), '{"name": "cpu", "data": []}') for n in (7, 1500, -1)])
+    for size in (2000, 40_000):
+        agents = session.range(size, numPartitions=2).selectExpr("id AS agent_id", "'h' host_name", "'a' local_ip")
+        job = Router(session, f"{tmp_path}/{size}", parse_configs(agents.withColumn("config_json", text)))
+        reads.append(scanned(job.configs.near(batch)))
+    assert reads[0] == reads[1] <= 1000
+    job.process(batch, 0)
+    assert_rows(job.result().select("message_id"), [(7,), (1500,)])
+    assert 100 <= job.configs.near(session.range(100).toDF("agent_id")).count() < 110
+
+
+def test_a_call_reads_no_more_of_a_project_twenty_times_as_large(session, tmp_path):
+    rows = [(1, at(0), "upsert", "module", "p", "s00003", "new", ["k"])]
+    rows += [(2, at(0), "delete", "module", "p", "s00005", "all")]
+    calls, reads = frame(session, "admin_commands", rows), []
+    for size in (10_000, 200_000):
+        entries = session.range(size, numPartitions=1).selectExpr(
+            "if(id % 10 = 0, 'service', 'module') AS entity",
+            "'p' AS project",
+            "printf('s%05d', id div 10) AS service",
+            "if(id % 10 = 0, '', string(id % 10)) AS module",
+            "if(id % 10 = 0, NULL, array('old')) AS instances",
+        )
+        job = TreeSync(session, f"{tmp_path}/{size}", materialize(entries))
+        reads.append(scanned(job.tree.read(only=concerning(calls))))
+    assert reads[0] == reads[1] <= 1500
+    job.process(calls, 0)
+    assert job.tree.read().count() == 200_000 + 1 - 9 and job.rejected.read().count() == 0
+
+
 def test_the_node_catalogue_is_merged_and_joined_without_an_exchange(session, tmp_path):
     job = NodeSync(session, str(tmp_path))
     for batch_id, name in enumerate(["old", "new"]):
