@@ -9,7 +9,10 @@ from unittest.mock import patch
 from pyspark import TaskContext
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tallyfleet.llm import exact_dedup, jaccard, quality, queries
+from tallyfleet.llm import exact_dedup, jaccard, quality, queries, toxicity
+from tallyfleet.llm.burst_trie import build_trie
+from tallyfleet.llm.lexical_index import build_index
+from tallyfleet.llm.lexical_search import search
 from tallyfleet.llm.token_cache import tokenizer_file
 from tallyfleet.llm.training_order import write_training_order
 from tallyfleet.session import build_session
@@ -22,6 +25,8 @@ def outcomes(spark, docs_dir: Path, out_dir: Path) -> dict:
     model = quality.train_quality_model(docs, labels, training=quality.Training(epochs=1))
     ranks = tokenizer_file(queries.BYTE_RANKS)
     index = write_training_order(docs, str(out_dir), ranks, queries.BYTE_END_ID, "a", 64, sequences_per_shard=150)
+    toxic = toxicity.train_toxicity_model(docs, labels.withColumnRenamed("quality", "toxic"))
+    turns = docs.selectExpr("doc_id div 3 AS conv_id", "doc_id AS turn", "'user' AS role", "text")
     return {
         "index": bag(index.drop("doc_ids")),
         "shards": [path.read_bytes() for path in sorted(out_dir.glob("*.bin"))],
@@ -29,6 +34,9 @@ def outcomes(spark, docs_dir: Path, out_dir: Path) -> dict:
         "copies": bag(exact_dedup.find_exact_duplicates(docs)),
         "near copies": bag(jaccard.find_near_duplicates(docs)),
         "packing": bag(queries.pack(docs)),
+        "toxicity": bag(toxicity.score_toxicity(docs, toxic).selectExpr("doc_id", "round(score, 3) AS score")),
+        "trie": bag(queries.trie_report(build_trie(turns, capacity=2))),
+        "ranks": bag(search(build_index(docs, shard_bytes=9000), docs.selectExpr("doc_id AS item_id", "text"), 3)),
     }
 
 
