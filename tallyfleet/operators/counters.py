@@ -102,8 +102,10 @@ def hear_lines(lines: DataFrame, configs: DataFrame) -> DataFrame:
         .when(F.col("status") != "ok", "rejected")
         .otherwise("ok")
     )
-    joined = salted_join(lines, agents, ["agent_id"], by=["payload"], how="left")
-    return parse_datagrams(joined).withColumn("status", status).drop("transports")
+    # An agent may repeat one payload without end, so lines are dealt by their place in the input.
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    joined = salted_join(numbered, agents, ["agent_id"], by=["line_no"], how="left")
+    return parse_datagrams(joined).withColumn("status", status).drop("transports", "line_no")
 
 
 def line_account(heard: DataFrame) -> DataFrame:

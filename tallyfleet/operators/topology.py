@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.clock import DAY, Moment
 from tallyfleet.operators.graph import connected_components, nearest_sources
 from tallyfleet.operators.health import SILENCE_SECONDS, last_heartbeats
-from tallyfleet.operators.joins import spread_join
+from tallyfleet.operators.joins import salted_join, spread_join
 from tallyfleet.sources.folders import materialize
 
 
@@ -34,17 +34,35 @@ def deployments(mapping: DataFrame) -> DataFrame:
 
 
 def outage_spread(mapping: DataFrame, points: DataFrame, now: Moment) -> DataFrame:
-    """Each node's number of hops from the nearest node that fell silent within the last day."""
-    vertex = F.concat(F.lit("node "), "node_ip").alias("vertex")
-    edges = mapping.select(vertex.alias("a"), F.concat(F.lit("instance "), "instance").alias("b"))
+    """Each node's number of hops from the nearest node that fell silent within the last day.
+
+    Replicas, which run the very same instances, are equally far from everything, and so are instances on the very same
+    nodes. One of each kind stands for the others in the search, which makes a chain of wide tiers a thin one.
+    """
     silent = last_heartbeats(points, now).where(F.col("silent_seconds").between(SILENCE_SECONDS, DAY - 1))
-    return (
-        mapping.select("node_ip", vertex)
-        .distinct()
-        .join(nearest_sources(edges, silent.select(vertex)), "vertex", "left")
-        .select(
-            "node_ip",
-            F.shiftright("distance", 1).alias("hops"),
-            F.substr("source", F.lit(len("node ") + 1)).alias("source_ip"),
-        )
+    flagged = _neighbourhoods(mapping, "node_ip", "instance").join(silent, "node_ip", "left")
+    nodes = _with_delegate(flagged.select("node_ip", "neighbours", F.isnotnull("silent_seconds").alias("is_silent")))
+    delegates = nodes.where("node_ip = delegate")
+    instances = _with_delegate(_neighbourhoods(mapping, "instance", "node_ip")).where("instance = delegate")
+    links = salted_join(mapping, delegates.select("node_ip"), ["node_ip"], by=["instance"])
+    links = salted_join(links, instances.select("instance"), ["instance"], by=["node_ip"])
+
+    edges = links.selectExpr("'node ' || node_ip AS a", "'instance ' || instance AS b")
+    reached = nearest_sources(edges, delegates.where("is_silent").selectExpr("'node ' || node_ip AS vertex"))
+    placed = nodes.withColumn("vertex", F.expr("'node ' || delegate"))
+    source = F.when(F.col("is_silent"), F.col("node_ip")).otherwise(F.substr("source", F.lit(len("node ") + 1)))
+    return spread_join(placed, reached, ["vertex"], by=["node_ip"], how="left").select(
+        "node_ip", F.shiftright("distance", 1).alias("hops"), source.alias("source_ip")
     )
+
+
+def _neighbourhoods(mapping: DataFrame, side: str, other: str) -> DataFrame:
+    """Each name on one side with its `neighbours`: two independent sums of hashes, which name a set of any size."""
+    sums = [F.bit_xor(F.xxhash64(F.lit(seed), other)) for seed in (1, 2)]
+    return mapping.select(side, other).distinct().groupBy(side).agg(F.struct(*sums).alias("neighbours"))
+
+
+def _with_delegate(rows: DataFrame) -> DataFrame:
+    """Add the least name, which is the first column, among the rows that agree in all other columns."""
+    name, *alike = rows.columns
+    return materialize(spread_join(rows, rows.groupBy(*alike).agg(F.min(name).alias("delegate")), alike, by=[name]))

@@ -61,3 +61,16 @@ def test_thousands_of_hops_beside_a_hub_take_few_passes(spark, monkeypatch):
     assert_rows(graph.nearest_sources(frame(spark, "a INT, b INT", edges), starts), breadth_first(edges, sources))
     # Two steps for each doubling on the way out, and one for each to fill in what the shortcuts skipped.
     assert len(steps) <= 3 * math.log2(4000)
+
+
+def test_two_hundred_tiers_of_nine_replicas_take_few_passes(spark, monkeypatch):
+    nodes = {(tier, replica): f"n{tier:03}.{replica}" for tier in range(200) for replica in range(9)}
+    pairs = [(f"{kind} {tier + side}", node) for (tier, _), node in nodes.items() for side in (0, 1) for kind in "abc"]
+    beats = points(*[{"measurement": "node", "node_ip": nodes[0, own], "ingest_time": at(-100)} for own in (4, 6)])
+    steps, relaxed = [], graph._relaxed
+    monkeypatch.setattr(graph, "_relaxed", lambda *tables: steps.append(1) or relaxed(*tables))
+    spread = topology.outage_spread(mapping(spark, pairs), frame(spark, "points", beats), AS_OF)
+    expected = {node: (max(tier, 1), "n000.4") for (tier, _), node in nodes.items()}
+    expected |= {node: (0, node) for node in ("n000.4", "n000.6")}
+    assert_rows(spread, [(node, *label) for node, label in expected.items()])
+    assert len(steps) <= 3 * math.log2(400)
