@@ -14,7 +14,7 @@ from tallyfleet.sources import stores
 from tallyfleet.sources.folders import is_file, make_folder, matching_names
 from tallyfleet.sources.schemas import TABLES
 from tallyfleet.sources.stores import MessageStore
-from tallyfleet.sources.tables import AppendTable, SnapshotTable
+from tallyfleet.sources.tables import FAN_IN, AppendTable, SnapshotTable
 
 # Of compressed files.
 _BYTES_PER_CORE = 128 * 2**20
@@ -78,9 +78,12 @@ class Following:
 
 
 def follow(table: AppendTable, intake: Intake = CATCH_UP) -> Following:
-    """The batches of a table, `max_files` at a time or one. The table need not have any yet."""
+    """The batches of a table, `max_files` at a time. The table need not have any yet.
+
+    By default that is one. A stream with an interval takes several, or it could never gain on the table's writer.
+    """
     make_folder(table.spark, table.tickets)
-    reader = table.spark.readStream.option("maxFilesPerTrigger", intake.max_files or 1)
+    reader = table.spark.readStream.option("maxFilesPerTrigger", intake.max_files or (FAN_IN if intake.interval else 1))
     return Following(table, reader.text(table.tickets))
 
 
@@ -105,7 +108,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, intake: Intake = CATCH_UP) -> DataFrame | Following:
-    """A table as a stream of its files or, if a job appends to it, of its batches: `max_files` at a time, or one."""
+    """A table as a stream of its files or, if a job appends to it, of its batches."""
     if isinstance(kept := _kept(spark, data_dir, name), AppendTable):
         return follow(kept, intake)
     path = f"{data_dir}/{name}.parquet"

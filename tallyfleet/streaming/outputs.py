@@ -80,7 +80,7 @@ class IndependentOutputs(EnvelopeJob):
     def resume(self, name: str, intake: Intake = CATCH_UP) -> StreamingQuery:
         """Let an output go on from its position, in the background, unless it is running."""
         if name not in self.running or not self.running[name].isActive:
-            self.running[name] = self.outputs[name].start(follow(self.queue, intake), intake)
+            self.running[name] = self.outputs[name].start(follow(self.queue, Intake(interval=intake.interval)), intake)
         return self.running[name]
 
     def pause(self, name: str) -> None:

@@ -25,6 +25,8 @@ class SilenceEvents(StatefulJob):
     unless it is older than what has been announced of its node.
     """
 
+    takes_corrections = True
+
     def __init__(self, spark: SparkSession, out_dir: str, silence_seconds: int = SILENCE_SECONDS):
         if silence_seconds < 1:
             raise ValueError("the silence limit is at least a second")
@@ -33,6 +35,9 @@ class SilenceEvents(StatefulJob):
         schema = "node_ip STRING, event_time TIMESTAMP, event STRING, last_heartbeat TIMESTAMP"
         self.events = AppendTable(spark, f"{out_dir}/events", schema, fan_in=FAN_IN, followed=True)
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        return heartbeats(rows)
+
     def flows(self, stream: DataFrame) -> dict[str, DataFrame]:
         at_us = F.unix_micros("ingest_time")
         cells = (

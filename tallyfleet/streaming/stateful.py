@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.session import cached, let_workers_import, setting
-from tallyfleet.sources.folders import get_text, scratch_scope
-from tallyfleet.sources.inputs import CATCH_UP, Intake
+from tallyfleet.sources.folders import get_text, make_folder, put_folder, scratch_scope
+from tallyfleet.sources.inputs import CATCH_UP, Following, Intake
+from tallyfleet.streaming.job import StreamJob
 
 _STATE = "spark.sql.streaming.stateStore"
 _SETTINGS = {
@@ -33,6 +34,9 @@ _starting = Lock()
 class StatefulJob(ABC):
     """A stream with one stateful operator, whose checkpoint and tables lie in one folder."""
 
+    # Whether it stays right if a table that it follows replaces rows that it has seen.
+    takes_corrections = False
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark, self.out_dir, self.checkpoint = spark, out_dir, f"{out_dir}/checkpoint"
         let_workers_import(spark)
@@ -49,10 +53,12 @@ class StatefulJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        """The input rows that matter to this job."""
+        return rows
+
     def start(self, stream: DataFrame, intake: Intake = CATCH_UP) -> StreamingQuery:
         """Start in the background. The stream may come from any source that Spark can replay."""
-        if not isinstance(stream, DataFrame):
-            raise ValueError("this job reads a table of plain files, and cannot follow the batches of another job")
         flows = self.flows(stream)
         merged, *others = (rows.select(F.struct("*").alias(name)) for name, rows in flows.items())
         for rows in others:
@@ -71,13 +77,23 @@ class StatefulJob(ABC):
                 changed.enter_context(setting(stream.sparkSession, name, value))
             return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def run(self, stream: DataFrame, intake: Intake = CATCH_UP) -> DataFrame:
+    def run(self, stream: DataFrame | Following, intake: Intake = CATCH_UP) -> DataFrame:
         """Run until the stream ends and return the result."""
-        query = self.start(stream, intake)
+        queries = []
         try:
-            query.awaitTermination()
+            if isinstance(stream, Following):
+                relay = _Relay(self, stream)
+                if intake.interval:
+                    queries.append(relay.start(stream, intake))
+                else:
+                    relay.run(stream, intake)
+                stream = relay.result()
+            queries.append(self.start(stream, intake))
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
         return self.result()
 
     def watermark(self, batch_id: int) -> Column:
@@ -94,6 +110,22 @@ class StatefulJob(ABC):
         return self.spark.read.format("statestore").load(self.checkpoint)
 
 
+class _Relay(StreamJob):
+    """Copies what a job needs of a followed table to plain files, since a stateful plan cannot start from tickets."""
+
+    def __init__(self, job: StatefulJob, followed: Following):
+        super().__init__(job.spark, f"{job.out_dir}/relay")
+        self.needed, self.takes_corrections = job.needed, job.takes_corrections
+        self.schema, self.folder = followed.table.read_batches([]).schema, f"{self.out_dir}/rows"
+        make_folder(self.spark, self.folder)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        put_folder(self.needed(batch), f"{self.folder}/batch-{batch_id:010}")
+
+    def result(self) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+
+
 def microsecond_clock(micros: Column) -> Column:
     """An event time that runs a thousand times too fast, so that a watermark, kept in milliseconds, misses no tick."""
     return F.timestamp_millis(micros)

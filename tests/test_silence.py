@@ -1,9 +1,11 @@
 """Silences are announced once, on the microsecond and without another point of the node."""
 
+import json
 from itertools import batched
 
 from tallyfleet.plans.health import stream_silence_events
 from tallyfleet.plans.health_sql import STREAM_SILENCE_EVENTS
+from tallyfleet.plans.ingest import stream_timeseries_sink
 from tallyfleet.sources.inputs import Intake, read_stream, read_table
 from tallyfleet.streaming.silence import SilenceEvents
 from tests.compare import assert_rows, assert_same, records, run_sql
@@ -48,6 +50,16 @@ def test_a_running_stream_announces_at_once_and_a_heartbeat_behind_the_clock_sti
         query.stop()
 
 
+def test_it_follows_the_store_that_a_sink_appends_to(spark, tmp_path):
+    session = session_with(spark, shuffle_partitions=2)
+    for second, node in [(0, "a"), (61, "b")]:
+        body = json.dumps({"name": "node", "data": [{"tag": {"node_ip": node}, "field": {"heartbeat": 1}}]})
+        add_file(tmp_path, "envelopes", [(second, 1, at(second), body)])
+        stream_timeseries_sink(session, str(tmp_path), f"{tmp_path}/store")
+        events = stream_silence_events(session, f"{tmp_path}/store", f"{tmp_path}/out")
+    assert_rows(events, [("a", at(60), "silent", at(0))])
+
+
 def test_state_has_one_row_per_node_however_long_its_history(spark, tmp_path):
     session, intake = session_with(spark, shuffle_partitions=1), Intake(max_files=1)
     for batch in range(20):

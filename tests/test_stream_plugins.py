@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyfleet.agent.connectors import DELIVERIES, MESSAGES, Part, SinkWriter, SourceReader, StreamSink, StreamSource
@@ -16,7 +17,8 @@ from tallyfleet.plans.agent import stream_plugin_agent_run
 from tallyfleet.sources.inputs import Intake
 from tallyfleet.sources.tables import load
 from tallyfleet.streaming.plugins import OTHERS, PluginAgent, StreamPlugins
-from tests.compare import assert_rows, records
+from tests.cluster import with_retries
+from tests.compare import assert_rows, records, tuples
 from tests.made_up import add_file, at
 from tests.scans import session_with
 from tests.stops import eventually
@@ -61,6 +63,29 @@ class JsonLines(StreamSink):
         return spark.read.json(folder, DELIVERIES, recursiveFileLookup=True)
 
 
+class FlakySpool(Spool):
+    def read(self, name):
+        yield from super().read(name)
+        fail_the_first_attempt(self.folder)
+
+
+class FlakyLines(JsonLines):
+    def write(self, deliveries, file):
+        super().write(deliveries, file)
+        fail_the_first_attempt(self.switch.parent)
+
+
+def fail_the_first_attempt(folder):
+    if (task := TaskContext.get()).attemptNumber() == 0:
+        (folder / f"failed-{task.taskAttemptId()}").touch()
+        raise OSError("a failure made up for the test")
+
+
+def run_flaky_plugins(spark, folder):
+    plugins = StreamPlugins({"jobs": FlakySpool(folder)}, {"pager": FlakyLines(folder / "switch")})
+    return tuples(stream_plugin_agent_run(spark, str(folder), now=at(60), plugins=plugins).select("message_ids"))
+
+
 def body(name, *values):
     return json.dumps({"name": name, "data": [{"field": {"v": value}} for value in values]}, indent=1)
 
@@ -121,6 +146,12 @@ def test_own_plugins_survive_restarts_and_a_failing_sink_holds_up_no_other(sessi
     assert_rows(run(60), [*both, ("archive", [50])])
 
 
+def test_tasks_that_fail_after_their_work_leave_each_record_once(session, tmp_path):
+    (tmp_path / "1.txt").write_text("1,0,mail 2,1,mail 3,30,mail")
+    assert with_retries(run_flaky_plugins, tmp_path / "shared", tmp_path) == [([1, 2],), ([3],)]
+    assert len(list(tmp_path.glob("failed-*"))) >= 2
+
+
 def test_an_agent_that_keeps_running_goes_by_its_messages(session, tmp_path):
     def sent():
         folder = tmp_path / "out/outputs" / OTHERS
