@@ -3,7 +3,8 @@
 Documents with the same set become one vertex. Prefix filtering puts the vertices that can be similar into blocks,
 and a prefix tree joins each block exactly. A block too large for a task is cut into parts, which are joined alone
 and then in pairs. To find groups, pairs of parts that the first step has already connected are skipped, which keeps
-a huge group of near copies linear. What stays quadratic is a large block of sets that nearly match and do not.
+a huge group of near copies linear. Blocks that are crowded with unconnected sets, as common passages make them, are
+first split by deeper levels of the tree. What stays quadratic is a large block that no further level divides.
 
 Shingles are compared by 56-bit hashes. For two texts of a thousand words, the odds of a miscount are 1 in 10^11.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.llm.blocking import blocks, summarise_slices
+from tallyfleet.llm.descent import MEMBER, split_blocks
 from tallyfleet.llm.documents import Batches, Columns, keep_rows, map_batches, row_key, text_or_empty, text_slices
 from tallyfleet.llm.prefix_tree import PrefixTree
 from tallyfleet.llm.shingles import ShingleOrder
@@ -31,6 +33,9 @@ from tallyfleet.sources.folders import materialize
 _WEIGHT_OF_A_SET = 512
 _ROWS_PER_BATCH = 2**14
 
+# A block whose unconnected sets fill more parts than this is worth splitting before its parts are paired.
+_CROWDED_PARTS = 2
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -130,10 +135,12 @@ class _Corpus:
         within_parts = self._connect(alone)
 
         split = materialize(_relabel(self._members.where(n_parts > 1), within_parts))
-        counts = split.groupBy("block", "label").count()
-        main = counts.groupBy("block").agg(F.max(F.struct("count", "label")).alias("main"))
-        split = spread_join(split, main, ["block"], by=["vertex"]).withColumn("settled", F.expr("label = main.label"))
-        paired = materialize(self._paired_parts(materialize(split)))
+        split, is_crowded = self._with_settled(split), F.col("open_parts") > _CROWDED_PARTS
+        if not (crowds := split.where(is_crowded)).isEmpty():
+            percent, part_weight = self._similarity.percent, self._similarity.part_weight
+            smaller = split_blocks(crowds, self._texts_of(crowds), self._order, percent, part_weight)
+            split = split.where(~is_crowded).unionByName(self._with_settled(smaller))
+        paired = materialize(self._paired_parts(split))
         if paired.isEmpty():
             return within_parts
         across_parts = self._connect(paired)
@@ -154,6 +161,18 @@ class _Corpus:
     def _n_parts(self, weight: str) -> Column:
         return F.ceil(F.col(weight) / self._similarity.part_weight)
 
+    def _with_settled(self, members: DataFrame) -> DataFrame:
+        """Mark as `settled` the members with the main label of a block of several parts; the rest fill `open_parts`."""
+        weights = members.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
+        main = weights.groupBy("block").agg(F.max(F.struct("weight", "label")).alias("main"))
+        joined = spread_join(members, main, ["block"], by=["vertex"])
+        settled = F.expr("label = main.label") & (self._n_parts("block_weight") > 1)
+        marked = joined.withColumns({"settled": settled, "others": F.expr("block_weight - main.weight")})
+        return materialize(marked.select(*MEMBER, "settled", self._n_parts("others").alias("open_parts")))
+
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        return prefiltered(self._texts, members, ["row_key"]).dropDuplicates(["row_key"])
+
     def _paired_parts(self, members: DataFrame) -> DataFrame:
         """Deal members to a tile for each pair of their block's parts, except where both are `settled`."""
         weight, settled = F.col("weight"), F.col("settled")
@@ -195,8 +214,7 @@ class _Corpus:
             if pending:
                 yield np.hstack(pending)
 
-        texts = prefiltered(self._texts, tiles, ["row_key"]).dropDuplicates(["row_key"])
-        filled = tiles.join(texts.hint("merge"), "row_key").select("tile", "label", "text")
+        filled = tiles.join(self._texts_of(tiles).hint("merge"), "row_key").select("tile", "label", "text")
         by_tile = filled.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
         return map_batches(by_tile, join, schema)
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyfleet.llm import jaccard
+from tallyfleet.llm.jaccard import _Corpus
 from tallyfleet.llm.prefix_tree import PrefixTree
 from tests.llm import brute_force
 from tests.llm.corpus import bag, odd_rows, prose, table
@@ -62,6 +63,32 @@ def test_groups_do_not_depend_on_how_blocks_are_cut_or_shingles_ordered(spark, s
     assert groups(spark, rows, similarity) == Counter(expected)
 
 
+def patchwork(count: int) -> list[tuple[int, str]]:
+    """Texts of nine to eleven out of forty paragraphs. Every tenth rearranges the one before, perhaps shortened."""
+    choose, paragraphs, picks = random.Random(count), [prose(seed, 40 + seed) for seed in range(40)], []
+    for number in range(count):
+        source = picks[-1] if number % 10 == 9 else paragraphs
+        picks.append(choose.sample(source, min(choose.randint(9, 11), len(source))))
+    return list(enumerate(map("\n".join, picks)))
+
+
+def test_texts_of_common_passages_are_linked_exactly_with_far_fewer_copies_than_pairing_takes(spark, monkeypatch):
+    rows, similarity, join_tiles, sent = patchwork(800), jaccard.Similarity(part_weight=20_000), _Corpus._join_tiles, []
+
+    def counting(corpus, tiles, *arguments):
+        sent.append(tiles.count())
+        return join_tiles(corpus, tiles if len(sent) < 4 else tiles.limit(0), *arguments)
+
+    monkeypatch.setattr(_Corpus, "_join_tiles", counting)
+    expected = brute_force.near_duplicates(rows)
+    assert groups(spark, rows, similarity) == Counter(expected)
+    assert len({component for *_, component in expected}) < 0.96 * len(rows)
+    monkeypatch.setattr(jaccard, "_CROWDED_PARTS", len(rows))
+    _Corpus(table(spark, rows), similarity).components()
+    _, after_splitting, _, by_pairing = sent
+    assert after_splitting < by_pairing / 3
+
+
 def test_the_threshold_words_and_short_texts(spark):
     texts = ["a b c d e f g h i", "A\tb\nc\x0bd\x0ce\rf  g h", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7"]
     texts += ["x y", " X  Y ", "x y z", "É", "é", "x\xa0y", "q q q q q q q", "q q q q q", "q q q q", "", ""]
