@@ -111,7 +111,7 @@ def write_training_order(
     with scratch_scope(spark):
         encoded, starts_dir = _store_ids(docs, vocabulary, end_id, id_type), scratch_path(spark)
         layout = Layout(_write_starts(encoded, starts_dir), sequence_length, sequences_per_shard, id_type, end_id, key)
-        _claim(files, folder, layout)
+        _claim(files, folder, layout, encoded)
         shards = range(max(layout.n_shards, 1))
         size = -(-len(shards) // waves)
         entries = [_write_wave(encoded, starts_dir, out_dir, layout, shards[first:][:size]) for first in shards[::size]]
@@ -139,9 +139,10 @@ def read_sequences(out_dir: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(source.read_at(layout.stride, byte_offset), layout.id_type)
 
 
-def _claim(files: FileSystem, folder: str, layout: Layout) -> None:
-    """Tie the folder to a layout, so that the shards or the index of a stopped run never mix with those of another."""
-    claims, own = f"{folder}/_started", hashlib.sha256(json.dumps(asdict(layout)).encode()).hexdigest()
+def _claim(files: FileSystem, folder: str, layout: Layout, encoded: DataFrame) -> None:
+    """Tie the folder to a layout and its documents, so that the files of a stopped run never mix with another's."""
+    (content,) = encoded.agg(F.sum(F.xxhash64("doc_id", "text_hash").cast("decimal(28, 0)"))).first()
+    claims, own = f"{folder}/_started", hashlib.sha256(f"{json.dumps(asdict(layout))} {content}".encode()).hexdigest()
     files.create_dir(claims)
     if any(claim.base_name != own for claim in files.get_file_info(FileSelector(claims))):
         raise ValueError(f"{folder} was begun with other documents or parameters")

@@ -106,6 +106,8 @@ def test_a_run_stopped_at_its_last_step_can_be_repeated_but_not_changed(spark, t
     (tmp_path / "layout.json").unlink()
     with pytest.raises(ValueError, match="begun with other"):
         write(docs, tmp_path, key="b")
+    with pytest.raises(ValueError, match="begun with other"):
+        write(docs.withColumn("doc_id", 8 - F.col("doc_id")), tmp_path)
     write(docs, tmp_path)
     assert shard_bytes(tmp_path) == shards
     assert spark.read.parquet(f"{tmp_path}/index").count() == read_layout(str(tmp_path)).n_sequences == n_sequences
