@@ -11,6 +11,7 @@ and a candidate's score is the sum of its m entries.
 
 Queries and candidates meet in tiles of bounded size, and one row per query leaves a tile. The cutoffs travel with the
 queries, so nothing is collected. They rise with the number of candidates, so that ever fewer lists are visited twice.
+Only the candidates of those lists are shuffled again.
 """
 
 import math
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfleet.llm.arrays import Ragged, counting
 from tallyfleet.llm.documents import let_workers_import
-from tallyfleet.operators.joins import shuffle_join
+from tallyfleet.operators.joins import prefiltered, shuffle_join
 from tallyfleet.session import shuffle_partitions
 from tallyfleet.sources.folders import materialize
 
@@ -72,25 +73,26 @@ def top_k_by_inner_product(
     queries = _usable(queries, scale).toDF("query_id", "query")
     candidates = _usable(candidates, scale).toDF("candidate_id", "candidate")
     n_columns = _n_blocks(candidates.count(), tile[1])
+    candidates = candidates.withColumn("tile_column", _one_of(n_columns, "candidate_id"))
     # One more than k, since the query's own row may be in the head.
     search = _Search(k, scale, n_lists, max(head_length, k + 1))
 
-    def visit(phase: _Phase, visits: DataFrame, most_per_column: int) -> DataFrame:
+    def visit(phase: _Phase, visits: DataFrame, offered: DataFrame, most_per_column: int) -> DataFrame:
         n_rows = _n_blocks(most_per_column, tile[0])
         asking = visits.withColumn("tile_row", _one_of(n_rows, "query_id"))
-        offered = candidates.withColumn("tile_column", _one_of(n_columns, "candidate_id"))
         tiles = _by_tile(asking).cogroup(_by_tile(offered.withColumn("tile_row", _each_of(n_rows))))
         return tiles.applyInArrow(lambda left, right: search.report(phase, left, right), from_arrow_schema(_REPORT))
 
     everywhere = queries.withColumns({"tile_column": _each_of(n_columns), "cutoff": F.lit(None).cast("long")})
-    heads = materialize(visit(search.list_heads, everywhere, queries.count()))
+    heads = materialize(visit(search.list_heads, everywhere, candidates, queries.count()))
     leaders = materialize(_best(_entries(heads), k))
 
     cutoffs = leaders.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
     unsettled = shuffle_join(heads, cutoffs, ["query_id"]).where("best_unseen >= cutoff")
     unsettled = materialize(unsettled.select("query_id", "tile_column", "cutoff"))
     (busiest,) = unsettled.groupBy("tile_column").count().agg(F.zeroifnull(F.max("count"))).first()
-    rivals = visit(_above_threshold, shuffle_join(unsettled, queries, ["query_id"]), busiest)
+    revisited = prefiltered(candidates, unsettled, ["tile_column"])
+    rivals = visit(_above_threshold, shuffle_join(unsettled, queries, ["query_id"]), revisited, busiest)
     return _best(leaders.drop("rank").unionByName(_entries(rivals)), k)
 
 

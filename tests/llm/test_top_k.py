@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tallyfleet.llm import top_k
+from tallyfleet.operators.joins import prefiltered
 from tallyfleet.sources.folders import materialize
 from tests.llm.corpus import bag
 
@@ -56,6 +57,14 @@ def test_few_lists_are_visited_twice(spark, monkeypatch):
     assert first_visits == 300 * 5 and second_visits < first_visits / 10
 
 
+def test_only_the_candidates_of_unsettled_tiles_move_again(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(top_k, "prefiltered", lambda *arguments: moved.append(prefiltered(*arguments)) or moved[-1])
+    rows = [(vec_id, [vec_id / 256] * 2) for vec_id in range(1, 600)]
+    assert search(spark, rows, 5, tile=(200, 100)) == brute_force(rows, 5)
+    assert [candidates.count() for candidates in moved] == [0]
+
+
 def test_odd_vectors_negative_scores_and_fewer_candidates_than_asked_for(spark):
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-1.0, -3.0]), (1, [-1.0, -3.0]), (2, [-2.0]), (3, [-1.0, 0.0, 9.0])]
     rows += [(5, None), (10, [math.nan, 1.0]), (11, [-math.inf, 1.0]), (12, [None, 1.0]), (None, [5.0, 5.0]), (15, [])]
