@@ -111,7 +111,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
     text = text_or_empty()
     size = F.octet_length(text).cast("long") + 1
     described = read(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.assign_shards(described, sharding.Ring(n_shards)).selectExpr(
+    return sharding.assign_shards(described, sharding.Ring.of(n_shards)).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
 

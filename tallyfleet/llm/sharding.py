@@ -42,6 +42,13 @@ class Ring:
         if self.n_shards * self.virtual_nodes * self.waves > _MOST_CELLS:
             raise ValueError(f"shards x virtual nodes x waves must not exceed {_MOST_CELLS}")
 
+    @classmethod
+    def of(cls, n_shards: int, slack: float = 0.0) -> "Ring":
+        """A ring of up to a million shards. Beyond 512, it has fewer waves and then fewer virtual nodes."""
+        cells_per_shard = max(_MOST_CELLS // max(n_shards, 1), 1)
+        virtual_nodes = min(cls.virtual_nodes, cells_per_shard)
+        return cls(n_shards, virtual_nodes, slack, min(cls.waves, cells_per_shard // virtual_nodes))
+
     def nodes(self) -> list[tuple[int, int]]:
         """The (position, shard) of every virtual node, clockwise. Positions are signed 64-bit numbers."""
         return sorted(

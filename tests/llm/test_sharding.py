@@ -77,3 +77,8 @@ def test_written_shards_hold_their_rows(spark, tmp_path):
 def test_a_ring_whose_plan_could_be_large_is_refused():
     with pytest.raises(ValueError):
         Ring(100_000)
+
+
+def test_ten_thousand_shards_are_balanced_too(spark):
+    assert Ring.of(16) == Ring(16)
+    assert_balanced_and_gapless(assign_shards(keys(spark, 25_000), Ring.of(10_000)).collect(), 10_000)
