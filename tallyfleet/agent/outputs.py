@@ -116,7 +116,7 @@ class Dispatcher:
     def require_delivered(self) -> None:
         """Fail, with the first error, if any batch is still parked."""
         for name, parked in self._undelivered().items():
-            if example := parked.select("error").first():
+            if example := parked.select(F.min_by("error", "message_id").alias("error")).dropna().first():
                 raise DeliveryError(f"deliveries to {name} are parked in {self.parked[name].path}: {example.error}")
 
     def delivered(self) -> DataFrame:
@@ -136,6 +136,9 @@ class Dispatcher:
         named = F.col("output_name")
         own = deliveries.where(F.when(named.isin(*self.outputs), named).otherwise(UNREGISTERED) == name)
         try:
+            # Stores number and fold their batches in order, so none may overtake one that is parked.
+            if min(self._outstanding(name), default=batch_id) < batch_id:
+                raise DeliveryError("an earlier batch is still parked")
             self.outputs[name](own, f"{self.out_dir}/outputs/{name}", batch_id)
         except Exception as error:
             _log.warning("output %s failed on batch %d, which is parked: %s", name, batch_id, error)

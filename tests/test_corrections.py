@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tallyfleet.agent.outputs import Dispatcher
 from tallyfleet.plans import agent, charts, ingest, maintenance
 from tallyfleet.sources.inputs import read_table
 from tallyfleet.sources.stores import document_store, message_log
@@ -103,3 +104,19 @@ def test_a_folder_is_either_appended_to_or_rewritten(spark, tmp_path):
     with pytest.raises(Exception, match="another folder"):
         ingest.stream_timeseries_sink(spark, str(tmp_path), compacted)
     assert charted(spark, live) == charted(spark, compacted) == {"k": 1}
+
+
+def test_no_batch_overtakes_a_parked_one(spark, tmp_path):
+    taken, refused = [], {0}
+
+    def send(deliveries, folder, batch_id):
+        if batch_id in refused:
+            raise OSError("a failure made up for the test")
+        taken.append(batch_id)
+
+    dispatcher = Dispatcher(spark, str(tmp_path), {"own": send})
+    for batch_id in range(2):
+        dispatcher.dispatch(frame(spark, "message_id BIGINT, output_name STRING", [(batch_id, "own")]), batch_id)
+    refused.clear()
+    dispatcher.resend()
+    assert taken == [0, 1] and dispatcher.delivered().count() == 2
