@@ -11,6 +11,7 @@ import pickle
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, count, takewhile
@@ -20,7 +21,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceStreamArrowWriter,
@@ -62,9 +63,9 @@ class StreamSource(ABC):
     def read(self, name: str) -> Iterable[pa.RecordBatch]:
         """The MESSAGES of one part. This runs on an executor, and again if its batch is replayed."""
 
-    def collect(self, messages: DataFrame) -> DataFrame:
-        """Filter messages or alter their body. Each has its agent's node_name and node_ip, and its input's settings."""
-        return messages
+    def collect(self, message: Column) -> Column:
+        """The body to send, or null for none. A message also has node_name, node_ip and its input's settings."""
+        return message["body"]
 
 
 class StreamSink(ABC):
@@ -84,14 +85,14 @@ def read_source(spark: SparkSession, source: StreamSource, journal: str, max_par
 
     While parts are waiting, `waiting_from_us` is the earliest time in them; a clock must not run past it.
     """
-    return spark.readStream.load(journal, **_options(spark, source), max_parts=max_parts)
+    with _carrying(spark, source) as options:
+        return spark.readStream.load(journal, **options, max_parts=max_parts)
 
 
 def write_sink(deliveries: DataFrame, sink: StreamSink, folder: str, checkpoint: str, intake: Intake) -> StreamingQuery:
     """Start a stream that puts the files of each batch into a sub-folder, which appears at once and only once."""
-    options, writer = _options(deliveries.sparkSession, sink), deliveries.writeStream.trigger(**intake.trigger())
-    # A stream writer looks its format up in the thread's active session, not in its own.
-    with active(deliveries.sparkSession):
+    with _carrying(deliveries.sparkSession, sink) as options:
+        writer = deliveries.writeStream.trigger(**intake.trigger())
         return writer.start(folder, checkpointLocation=checkpoint, **options)
 
 
@@ -100,10 +101,13 @@ def locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path if ":/" in path else Path(path).absolute())
 
 
-def _options(spark: SparkSession, plugin: StreamSource | StreamSink) -> dict[str, str]:
+@contextmanager
+def _carrying(spark: SparkSession, plugin: StreamSource | StreamSink) -> Iterator[dict[str, str]]:
+    """The options that run a plugin. Spark looks their format up in the thread's active session, not the stream's."""
     let_workers_import(spark)
-    spark.dataSource.register(PluginDataSource)
-    return {"format": PluginDataSource.name(), "plugin": base64.b64encode(cloudpickle.dumps(plugin)).decode()}
+    with active(spark):
+        spark.dataSource.register(PluginDataSource)
+        yield {"format": PluginDataSource.name(), "plugin": base64.b64encode(cloudpickle.dumps(plugin)).decode()}
 
 
 class PluginDataSource(DataSource):

@@ -16,7 +16,7 @@ from tallyfleet.operators.points import chart_tags, chart_value, chartable, of_m
 from tallyfleet.operators.spans import aggregate_spans
 from tallyfleet.operators.tree import PATH, path_of_entity
 from tallyfleet.operators.trigrams import TrigramIndex, with_requirements
-from tallyfleet.operators.wildcards import ALL, as_scopes, wildcard_join
+from tallyfleet.operators.wildcards import as_scopes, wildcard_join
 from tallyfleet.session import run_together
 from tallyfleet.sources.folders import materialize
 

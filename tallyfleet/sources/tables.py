@@ -61,10 +61,10 @@ class _Folders:
                 chosen.append(commit)
         return chosen
 
-    def last_batch(self) -> int:
-        """The greatest number of a stored batch, or -1."""
+    def last_batch(self, among: Callable[[int], bool] = lambda batch_id: True) -> int:
+        """The greatest number of a stored batch, of all or among some, or -1."""
         newest_first = sorted(self._attempts(), key=lambda attempt: -attempt.last)
-        return next((commit.last for commit in newest_first if self._finished(commit)), -1)
+        return next((commit.last for commit in newest_first if among(commit.last) and self._finished(commit)), -1)
 
     def obsolete_folders(self) -> list[str]:
         """Sub-folders that new readers do not use. They can go once no job is reading or writing the table."""

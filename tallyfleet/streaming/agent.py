@@ -97,7 +97,7 @@ class AgentRun(StreamJob):
             return
         is_new = F.col("batch_id") > last_step // 2
         if last_step % 2 == 0:
-            emptied = max((number for number in self.queue.batch_ids() if number % 2), default=-1) // 2
+            emptied = self.queue.last_batch(among=lambda number: number % 2 == 1) // 2
             is_new |= (F.col("batch_id") > emptied) & ~self._has_ended(last_step // 2)
         if not caught_up:
             is_new &= self._has_ended(through)

@@ -15,6 +15,7 @@ from tallyfleet.agent.outputs import RETRY_SECONDS, DeliveryError
 from tallyfleet.agent.plugins import require_plain_name
 from tallyfleet.functions.clock import Moment, epoch_micros, interval_end
 from tallyfleet.functions.maps import without_nulls
+from tallyfleet.functions.text import present
 from tallyfleet.measurements import HOST
 from tallyfleet.operators import envelopes
 from tallyfleet.operators.joins import salted_join
@@ -87,13 +88,14 @@ class PluginAgent(StatefulJob):
             parsed = envelopes.parse_envelopes(messages.where(F.isnotnull("published_at"))).withColumn("clock", clock)
             known = parsed.select("message_id", "agent_id", "published_at", "body", "measurement", "clock")
             joined = salted_join(known, self._served_by(name), ["agent_id", "measurement"], ["message_id"], "left")
-            ticking = source.collect(joined).unionByName(ticks.toDF("clock"), allowMissingColumns=True)
+            body = F.when(F.isnull("settings"), F.col("body")).otherwise(source.collect(F.struct(*joined.columns)))
+            ticking = joined.withColumn("body", body).unionByName(ticks.toDF("clock"), allowMissingColumns=True)
             return ticking.withWatermark("clock", "0 seconds")
 
         return reduce(DataFrame.unionByName, [of_source(*named) for named in self.plugins.sources.items()])
 
     def flows(self, stream: DataFrame) -> dict[str, DataFrame]:
-        end = F.when(F.isnotnull("settings"), interval_end("published_at", F.col("duration")))
+        end = F.when(present("settings", "body"), interval_end("published_at", F.col("duration")))
         # An interval of one instant ends when the clock has passed it.
         ends_us = F.unix_micros("collected_at") + (F.col("collected_at") == F.col("published_at")).cast("bigint")
         timed = stream.withColumn("collected_at", end).withColumn("ends", microsecond_clock(ends_us))

@@ -30,6 +30,8 @@ _SETTINGS = {
 }
 _starting = Lock()
 
+_LAST_TICK = 9 * 10**15
+
 
 class StatefulJob(ABC):
     """A stream with one stateful operator, whose checkpoint and tables lie in one folder."""
@@ -127,5 +129,8 @@ class _Relay(StreamJob):
 
 
 def microsecond_clock(micros: Column) -> Column:
-    """An event time that runs a thousand times too fast, so that a watermark, kept in milliseconds, misses no tick."""
-    return F.timestamp_millis(micros)
+    """An event time that runs a thousand times too fast, so that a watermark, kept in milliseconds, misses no tick.
+
+    It stands still before 1970, where Spark's watermarks begin, and after 2255, where it would overflow.
+    """
+    return F.timestamp_millis(F.when(micros < 0, 0).when(micros > _LAST_TICK, _LAST_TICK).otherwise(micros))

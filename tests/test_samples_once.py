@@ -60,6 +60,12 @@ def test_copies_corrections_and_unchecked_points_across_restarts(spark, tmp_path
     assert_rows(job.quarantine.read().select("message_id"), [(9,)])
 
 
+def test_times_at_the_ends_of_the_calendar_are_stored_once(spark, tmp_path):
+    times = [-at(0).timestamp() - 10**6, -at(0).timestamp(), 10**11]
+    add_file(tmp_path, "envelopes", [message(n, seconds, record(seconds)) for n, seconds in enumerate(times * 2)])
+    assert_rows(stream_store_samples_once(spark, str(tmp_path)).select("sample_time"), [(at(s),) for s in times])
+
+
 def test_state_stays_level_while_every_sample_is_resent(spark, tmp_path):
     session = session_with(spark, shuffle_partitions=1)
     for batch in range(16):

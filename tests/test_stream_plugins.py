@@ -42,8 +42,9 @@ class Spool(StreamSource):
         rows = [(int(number), 1, at(int(second)), body("jobs", queue)) for number, second, queue in lines]
         yield pa.RecordBatch.from_pylist([dict(zip(MESSAGES.names, row)) for row in rows], MESSAGES)
 
-    def collect(self, messages):
-        return messages.where(F.col("body").contains(F.col("settings.queue")))
+    def collect(self, message):
+        is_wanted = message["body"].contains(message["settings"]["queue"]) & (message["node_ip"] == "10.0.0.9")
+        return F.when(is_wanted, message["body"])
 
 
 class JsonLines(StreamSink):

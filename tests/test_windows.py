@@ -68,6 +68,11 @@ def test_state_stays_level_over_fifty_batches_and_every_row_is_accounted_for(spa
     assert job.remembered().count() == 7 * 20
 
 
+def test_a_clock_before_the_epoch_is_late_from_the_start(spark, tmp_path):
+    add_datagrams(tmp_path, (-at(0).timestamp() - 100, "k|1"), (0, "k|1"))
+    assert_rows(flush_counter_windows(spark, str(tmp_path)).select("datagram_count", "late_count"), [(0, 1)])
+
+
 def test_a_negative_lateness_is_refused(spark, tmp_path):
     with pytest.raises(ValueError):
         WindowedFlushes(spark, str(tmp_path), lateness_seconds=-1)
