@@ -10,6 +10,7 @@ No text is ever shuffled. Training reads the corpus four times, and scoring once
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -122,7 +123,7 @@ def train_toxicity_model(
         panel = spark.sparkContext.broadcast(Panel(voters))
 
         def vote(batch: pa.RecordBatch, texts: Ragged) -> Columns:
-            return as_ballots(panel.value.votes(texts, word_hashes(texts))), batch["label"]
+            return as_ballots(panel.value.votes(texts, word_hashes(texts), batch["label"].to_numpy())), batch["label"]
 
         ballots = map_texts(corpus, vote, "ballot long, label int")
         label_model = fit_label_model(ballots, [voter.toxic for voter in panel.value.voters])
@@ -178,19 +179,31 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, supervision: Supervi
 
 
 def _learnt_lexicons(labelled: DataFrame, supervision: Supervision) -> list[Lexicon]:
+    def given(batch: pa.RecordBatch, *_: Ragged) -> np.ndarray:
+        return batch["label"].to_numpy()
+
     least = min(evidence for evidence, _ in _LEARNT_LEXICONS.values())
-    words, evidence, shares = _telling_words(labelled, lambda batch, *_: batch["label"].to_numpy(), least, supervision)
-    return [
-        Lexicon(f"{name}_{level}", words[(evidence >= min_evidence) & (shares >= min_toxic_share)], True, *limits)
-        for name, (min_evidence, min_toxic_share) in _LEARNT_LEXICONS.items()
-        for level, limits in _LEARNT_LEVELS.items()
-    ]
+    words, *leanings = _telling_words(labelled, given, least, supervision, without=(0, 1, UNKNOWN))
+    lexicons = []
+    for name, (min_evidence, min_toxic_share) in _LEARNT_LEXICONS.items():
+        *left_out, own = (words[(proof >= min_evidence) & (share >= min_toxic_share)] for proof, share in leanings)
+        for level, (min_hits, min_share) in _LEARNT_LEVELS.items():
+            lexicons.append(Lexicon(f"{name}_{level}", own, True, min_hits, min_share, left_out))
+    return lexicons
 
 
 def _telling_words(
-    corpus: DataFrame, labelling: Labelling, min_evidence: float, supervision: Supervision
-) -> list[np.ndarray]:
-    """The words that lean most clearly towards toxic documents, the evidence for each, and its toxic share."""
+    corpus: DataFrame,
+    labelling: Labelling,
+    min_evidence: float,
+    supervision: Supervision,
+    without: Sequence[int] = (UNKNOWN,),
+) -> list:
+    """The words that lean most clearly towards toxic documents, and then their evidence and toxic share.
+
+    Those two come once for each label in `without`, with one of the word's documents of that label left out, or none
+    for UNKNOWN. The words are chosen by the first.
+    """
 
     def count(batch: pa.RecordBatch, texts: Ragged) -> Columns:
         words = word_hashes(texts)
@@ -206,11 +219,19 @@ def _telling_words(
     sums = [F.sum(name).alias(name) for name in ("documents", "toxic")]
     counts = materialize(map_texts(corpus, count, "word long, documents long, toxic long").groupBy("word").agg(*sums))
     n_pairs, toxic_parts = counts.agg(*sums).fillna(0).first()
-    usual, share = (toxic_parts / _PARTS + 1) / (n_pairs + 2), F.col("toxic") / _PARTS / F.col("documents")
-    evidence = F.col("documents") * (surprise(share, usual) + surprise(1 - share, 1 - usual))
-    leaning = counts.where((share > usual) & (share >= supervision.min_toxic_share) & (evidence >= min_evidence))
-    best = leaning.select("word", evidence.alias("evidence"), share).orderBy(F.desc("evidence"), "word")
-    return [column.to_numpy() for column in best.limit(supervision.max_words).toArrow().columns]
+    usual = (toxic_parts / _PARTS + 1) / (n_pairs + 2)
+
+    def leaning(label: int) -> list[Column]:
+        documents = F.col("documents") - int(label != UNKNOWN)
+        share = F.least(F.zeroifnull(F.try_divide(F.col("toxic") / _PARTS - int(label == 1), documents)), F.lit(1.0))
+        return [documents * (surprise(share, usual) + surprise(1 - share, 1 - usual)) * F.signum(share - usual), share]
+
+    figures = [figure for label in without for figure in leaning(label)]
+    evidence, share, *_ = figures
+    telling = counts.where((evidence >= min_evidence) & (share >= supervision.min_toxic_share))
+    best = telling.orderBy(evidence.desc(), "word").limit(supervision.max_words).select("word", *figures)
+    words, *columns = (column.to_numpy() for column in best.toArrow().columns)
+    return [words, *batched(columns, 2)]
 
 
 def _regress(corpus: DataFrame, labelling: Labelling, features: Features, l2: float) -> tuple[np.ndarray, float]:

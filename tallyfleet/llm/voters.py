@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyfleet.llm.arrays import Ragged, hash_runs
+from tallyfleet.llm.label_model import UNKNOWN
 
 # A document's votes are the bits of one signed 64-bit number.
 MOST_VOTERS = 63
@@ -40,13 +42,18 @@ class Vocabulary:
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """Votes if at least `min_hits` of a text's words, and `min_share` of them, are among its word hashes."""
+    """Votes if at least `min_hits` of a text's words, and `min_share` of them, are among its word hashes.
+
+    A lexicon that was learnt from labelled texts would look too good on them. `left_out` then has the words to use on
+    one of label 0 and on one of label 1: those that it would have had without that text.
+    """
 
     name: str
     words: np.ndarray
     toxic: bool = True
     min_hits: int = 1
     min_share: float = 0.001
+    left_out: Sequence[np.ndarray] = ()
 
     @classmethod
     def of(cls, name: str, words: str, **settings) -> "Lexicon":
@@ -95,15 +102,17 @@ class Panel:
         self.lexicons = [voter for voter in voters if isinstance(voter, Lexicon)]
         self.patterns = [voter for voter in voters if isinstance(voter, Pattern)]
         self.voters: list[Voter] = [*self.lexicons, *self.patterns]
-        self.vocabulary = Vocabulary(*(lexicon.words for lexicon in self.lexicons))
-        self._listed = [np.isin(self.vocabulary.words, lexicon.words) for lexicon in self.lexicons]
+        by_label = [[*(lexicon.left_out or [lexicon.words] * 2), lexicon.words] for lexicon in self.lexicons]
+        self.vocabulary = Vocabulary(*chain.from_iterable(by_label))
+        self._listed = [np.array([np.isin(self.vocabulary.words, words) for words in lists]) for lists in by_label]
 
-    def votes(self, texts: Ragged, words: Ragged) -> np.ndarray:
-        """For each text, given with its `word_hashes`, whether each of `voters` votes."""
+    def votes(self, texts: Ragged, words: Ragged, labels: np.ndarray | int = UNKNOWN) -> np.ndarray:
+        """For each text, given with its `word_hashes` and the label that was learnt from, which of `voters` vote."""
         found, lengths = self.vocabulary.find(words), words.lengths()
         votes, owners = np.zeros((len(lengths), len(self.voters)), bool), found.owners()
+        labels = np.broadcast_to(labels, lengths.shape)[owners]
         for column, (lexicon, listed) in enumerate(zip(self.lexicons, self._listed)):
-            hits = np.bincount(owners[listed[found.values]], minlength=len(lengths))
+            hits = np.bincount(owners[listed[labels, found.values]], minlength=len(lengths))
             votes[:, column] = (hits >= lexicon.min_hits) & (hits >= lexicon.min_share * lengths)
         for column, pattern in enumerate(self.patterns, len(self.lexicons)):
             votes[:, column] = pattern.matches(texts)

@@ -53,6 +53,14 @@ def test_votes_agree_with_plain_word_counts_and_expressions():
     assert panel.votes(as_texts(*texts), word_hashes(as_texts(*texts))).tolist() == list(map(votes, texts))
 
 
+def test_a_learnt_lexicon_judges_a_labelled_text_as_if_it_had_not_seen_it(spark):
+    rows = [("thrice", 1)] * 3 + [("mostly", 1)] * 3 + [("mostly", 0)] + [("plain", 0)] * 90
+    learnt = toxicity._learnt_lexicons(spark.createDataFrame(rows, "text string, label int"), toxicity.Supervision())
+    texts = as_texts("thrice", "thrice", "mostly", "mostly", "plain")
+    votes = Panel(learnt[:1]).votes(texts, word_hashes(texts), np.array([UNKNOWN, 1, UNKNOWN, 0, 0]))
+    assert votes.ravel().tolist() == [True, False, False, True, False]
+
+
 def test_each_built_in_pattern_has_its_own_example():
     examples = {
         "name_calling": "You're such a bore",
