@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfleet.llm.documents import Batches, Columns, map_batches
 from tallyfleet.sources.folders import materialize
@@ -65,14 +66,26 @@ class LabelModel:
 
 
 def fit_label_model(
-    ballots: DataFrame, sides: Sequence[bool], min_correlation: float = 0.2, tolerance: float = 2e-3, steps: int = 50
+    ballots: DataFrame,
+    sides: Sequence[bool],
+    min_correlation: float = 0.2,
+    unknown_worth: float = 1000,
+    tolerance: float = 2e-3,
+    steps: int = 50,
 ) -> LabelModel:
     """Fit the model to all rows of (ballot, label), where a label is 0, 1 or UNKNOWN.
 
+    If some labels are known, all other rows together weigh at most `unknown_worth` of them. No model fits voters
+    exactly, and with full weight the many would bend the hidden label towards whatever else makes voters agree.
+
     Equal rows are counted first. Each step sums over those counts on the executors and collects two small matrices.
     It ends when no accuracy moves by `tolerance`, or after `steps`. No rows give the assumed accuracies.
     """
     tallies = materialize(ballots.groupBy("ballot", "label").count())
+    n_rows = dict(tallies.groupBy(F.col("label") == UNKNOWN).sum("count").collect())
+    if len(n_rows) == 2:
+        weight = F.when(F.col("label") == UNKNOWN, min(unknown_worth / n_rows[True], 1.0)).otherwise(1.0)
+        tallies = tallies.withColumn("count", F.col("count") * weight)
     posterior, accuracies = partial(_first_guess, np.array(sides, bool)), np.inf
     for _ in range(max(steps, 1)):
         model = LabelModel(_expected_moments(tallies, len(sides), posterior), sides, min_correlation)

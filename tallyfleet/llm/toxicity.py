@@ -222,8 +222,9 @@ def _telling_words(
     usual = (toxic_parts / _PARTS + 1) / (n_pairs + 2)
 
     def leaning(label: int) -> list[Column]:
-        documents = F.col("documents") - int(label != UNKNOWN)
-        share = F.least(F.zeroifnull(F.try_divide(F.col("toxic") / _PARTS - int(label == 1), documents)), F.lit(1.0))
+        clean, toxic = F.col("documents") - F.col("toxic") / _PARTS, F.col("toxic") / _PARTS
+        clean, toxic = (F.greatest(part - int(label == own), F.lit(0)) for own, part in enumerate([clean, toxic]))
+        documents, share = clean + toxic, F.zeroifnull(F.try_divide(toxic, clean + toxic))
         return [documents * (surprise(share, usual) + surprise(1 - share, 1 - usual)) * F.signum(share - usual), share]
 
     figures = [figure for label in without for figure in leaning(label)]

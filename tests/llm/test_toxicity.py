@@ -92,6 +92,17 @@ def test_accuracies_and_dependencies_are_recovered_without_labels(spark):
     assert errors[0] < 0.06 and errors[1] > 2 * errors[0]
 
 
+def test_known_labels_outweigh_a_harmless_topic_on_which_voters_agree(spark):
+    chance = np.random.default_rng(0)
+    truth, topic = chance.random((2, 100_000)) < [[0.05], [0.3]]
+    votes = chance.random((len(truth), 9)) < 0.01 + 0.8 * np.column_stack([truth] * 3 + [truth | topic] * 6)
+    labels = np.where(np.arange(len(truth)) < 4000, truth, UNKNOWN)
+    ballots = spark.createDataFrame(pa.table({"ballot": as_ballots(votes), "label": labels}))
+    anchored, adrift = (fit_label_model(ballots, [True] * 9, unknown_worth=worth) for worth in (1000, len(truth)))
+    assert anchored.prior == pytest.approx(0.05, abs=0.015) and adrift.prior > 0.25
+    assert anchored.accuracies[3:].max() < 0.5 < adrift.accuracies[3:].min()
+
+
 def test_the_classifier_learns_words_that_no_voter_knows(unsupervised):
     # As many listed words as the corpus's abusive texts have, but none that it contains.
     never_met = "imbecile", "despicable", "maggot", "dimwit"
