@@ -12,7 +12,7 @@ from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators.configs import IDLE_FAULTS, parse_configs, with_faults
 from tallyfleet.operators.counters import application_envelopes, flush_sums
-from tallyfleet.operators.joins import salted_join, shuffle_join
+from tallyfleet.operators.joins import measured, salted_join, shuffle_join
 from tallyfleet.operators.keyed import latest, summed
 from tallyfleet.operators.routing import route
 from tallyfleet.session import run_together, shuffle_partitions
@@ -132,7 +132,7 @@ def run_fleet(
     dispatcher.resend()
     run_together(
         spark,
-        partial(dispatcher.dispatch, route(queued, running), run_no),
+        partial(dispatcher.dispatch, route(queued, measured(running.select("agent_id", "active_outputs"))), run_no),
         partial(corrections.note, queued.where(F.col("measurement") == APPLICATION.name), run_no),
     )
     dispatcher.require_delivered()

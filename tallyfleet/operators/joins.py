@@ -1,7 +1,7 @@
 """Equi-joins for keys that may be hot or null.
 
 None of them broadcasts a side on the strength of the optimizer's estimate, which means nothing once JSON has been
-parsed or arrays exploded. The only broadcast here is a bitmap of fixed size.
+parsed or arrays exploded. They broadcast only a bitmap of fixed size, or a side that was `measured` and is small.
 """
 
 import math
@@ -21,6 +21,21 @@ def lanes(rows: DataFrame) -> int:
     return math.isqrt(shuffle_partitions(rows) - 1) + 1
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether rows that no longer change stay within spark.sql.autoBroadcastJoinThreshold when copied to every lane.
+
+    They are measured as JSON. Their files would mislead: equal configurations compress to almost nothing.
+    """
+    limit = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))))
+    return limit >= 0 and stored.agg(size).first()[0] * lanes(stored) <= limit
+
+
+def measured(stored: DataFrame) -> DataFrame:
+    """The right side of a join, marked for broadcast if it fits. It must not be multiplied before that join."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -48,7 +63,7 @@ def spread_join(
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A sort-merge join, for sides whose size Spark cannot tell."""
+    """A sort-merge join, for sides whose size Spark cannot tell, unless the right one is marked for broadcast."""
     return left.hint("merge").join(right, list(keys), how)
 
 

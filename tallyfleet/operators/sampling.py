@@ -14,6 +14,9 @@ from tallyfleet.operators.joins import salted_join
 # The member that names a device, for the two measurements that have an include list.
 DEVICE_NAMES = {"filesystem": "device_name", "interfaces": "interface"}
 
+# All that sampling reads of a parsed configuration.
+CONFIG_COLUMNS = ("agent_id", "readable", *HOST, "active_inputs")
+
 
 def collect_records(samples: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per record of an active input and an included device, with its tags and fields as maps."""

@@ -11,6 +11,7 @@ from tallyfleet.agent.publisher import publish
 from tallyfleet.agent.runs import pending_runs
 from tallyfleet.functions.clock import MINUTE, Moment
 from tallyfleet.operators import configs, counters, sampling
+from tallyfleet.operators.joins import measured
 from tallyfleet.plans import AS_OF
 from tallyfleet.session import cached, run_together
 from tallyfleet.sources import feeds
@@ -49,7 +50,8 @@ def device_include_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_collect_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw host readings as identity-stamped records; it also queues those of new files as JSON envelopes."""
-    out_dir, parsed = out_dir or new_folder(spark, "collect"), _configs(spark, data_dir)
+    out_dir = out_dir or new_folder(spark, "collect")
+    parsed = measured(materialize(_configs(spark, data_dir).select(*sampling.CONFIG_COLUMNS)))
     for run_no, (samples,) in pending_runs(spark, data_dir, out_dir, "host_samples"):
         enqueue(agent_queue(spark, out_dir), sampling.host_envelopes(samples, parsed), run_no)
     return sampling.collect_records(read_table(spark, data_dir, "host_samples"), parsed)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Results do not depend on any of these; they only make the jobs faster or their files easier to prune.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

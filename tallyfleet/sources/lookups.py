@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.text import any_of
-from tallyfleet.operators.joins import prefiltered
+from tallyfleet.operators.joins import fits_broadcast, prefiltered
 from tallyfleet.sources.folders import materialize
 
 # With this option, a reader of sorted files skips all but a few hundred rows for each key.
@@ -22,13 +22,17 @@ def pushed_down(keys: DataFrame, condition: Callable[[Row], Column]) -> Column:
 
 
 class LookupTable:
-    """Rows that stay as they are while a stream runs, stored once in the order of their `key` column."""
+    """Rows that stay as they are while a stream runs, stored and measured once, in the order of their `key`."""
 
     def __init__(self, rows: DataFrame, key: str):
         self.key, self.rows = key, materialize(rows.sortWithinPartitions(key), **SHORT_PAGES)
+        self._is_small = fits_broadcast(self.rows)
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key is in the batch, and seldom others. No stored row is shuffled to find them."""
+        """At least the rows whose key is in the batch, as the right side of a join. None is shuffled to find them.
+
+        Those of a small table are broadcast, so that the batch need not move. Of a large one, others seldom come along.
+        """
         keys = batch.select(self.key)
         paged = self.rows.where(pushed_down(keys, lambda row: F.col(self.key) == row[0]))
-        return prefiltered(paged, keys, [self.key])
+        return F.broadcast(paged) if self._is_small else prefiltered(paged, keys, [self.key])

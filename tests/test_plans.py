@@ -3,12 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfleet.operators import configs, requests, routing, sampling
+from tallyfleet.operators import configs, envelopes, requests, routing, sampling
+from tallyfleet.operators.joins import measured
 from tallyfleet.plans import charts, health, maintenance
 from tallyfleet.sources.folders import materialize
+from tallyfleet.sources.inputs import read_tables
+from tallyfleet.sources.lookups import LookupTable
 from tallyfleet.sources.stores import save_points
 from tests.compare import assert_same
 from tests.made_up import at, frame, messages, points
+from tests.scans import session_with
 from tests.test_agent import config, cpu_sample, plugin
 
 
@@ -61,3 +65,32 @@ def test_the_configurations_of_a_large_fleet_are_never_broadcast(spark, plan_of)
     sent = frame(spark, "envelopes", messages("{}")).withColumn("measurement", F.lit("cpu"))
     for join, rows in [(routing.route, sent), (sampling.host_envelopes, samples), (sampling.device_report, samples)]:
         assert "Broadcast" not in plan_of(join(rows, fleet))
+
+
+def test_a_fleet_is_measured_by_its_rows_and_not_by_its_files(spark, plan_of):
+    text = F.lit(config([plugin("cpu")], [plugin("tsdb" * 500, "cpu")]))
+    agents = spark.range(4000).selectExpr("id AS agent_id", "'h' AS host_name", "'a' AS local_ip")
+    parsed = configs.parse_configs(agents.withColumn("config_json", text))
+    fleet = LookupTable(parsed.select("agent_id", "active_outputs"), "agent_id")
+    sent = frame(spark, "envelopes", messages("{}")).withColumn("measurement", F.lit("cpu"))
+    assert "Broadcast" in plan_of(spark.range(10**9).toDF("agent_id").join(fleet.rows, "agent_id"))
+    assert "Broadcast" not in plan_of(routing.route(sent, measured(fleet.rows)))
+    assert "SortMergeJoin" in plan_of(routing.route(sent, fleet.near(sent)))
+
+
+def test_bodies_and_samples_meet_a_small_fleet_without_a_shuffle(spark, awkward, plan_of):
+    given, sent, samples = read_tables(spark, str(awkward), "agent_configs", "envelopes", "host_samples")
+    fleet = LookupTable(configs.parse_configs(given), "agent_id")
+    sent = envelopes.parse_envelopes(sent).drop("records")
+    for join, rows in [(routing.route, sent), (sampling.host_envelopes, samples)]:
+        shuffled = join(rows, fleet.rows)
+        assert "hashpartitioning" in plan_of(shuffled) and not shuffled.isEmpty()
+        for side in (measured(fleet.rows), fleet.near(rows)):
+            assert "hashpartitioning" not in plan_of(join(rows, side))
+            assert_same(join(rows, side), shuffled)
+
+
+@pytest.mark.parametrize("threshold, n_rows, fits", [("10m", 0, True), ("1k", 1000, False), ("-1", 0, False)])
+def test_the_session_decides_what_is_small(spark, plan_of, threshold, n_rows, fits):
+    rows = session_with(spark, autoBroadcastJoinThreshold=threshold).range(n_rows)
+    assert ("Broadcast" in plan_of(rows.sparkSession.range(10**9).hint("merge").join(measured(rows), "id"))) == fits
