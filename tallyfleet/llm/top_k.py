@@ -56,6 +56,7 @@ def top_k_by_inner_product(
     n_lists: int = 2,
     head_length: int = 64,
     tile: tuple[int, int] = (4096, 4096),
+    saturate: bool = False,
 ) -> DataFrame:
     """Each query's `k` best candidates: query_id, rank from 1, vec_id and score. Ties go to the smaller vec_id.
 
@@ -64,8 +65,8 @@ def top_k_by_inner_product(
     longer heads leave less to the second phase, and a task holds about `tile` queries and candidates at a time.
 
     Rows with a null id, a null vector or a null or non-finite component take no part, and repeated rows count once.
-    A shorter vector is padded with zeros. Scores beyond 64 bits are cut to the nearest limit. Without queries or
-    candidates there are no rows.
+    A shorter vector is padded with zeros. Without queries or candidates there are no rows. A score in the result that
+    reaches a limit of 64 bits is an error, since its rank is unknown; with `saturate`, it counts as that limit.
     """
     if k < 1 or n_lists < 1:
         raise ValueError("k and n_lists must be positive")
@@ -93,7 +94,8 @@ def top_k_by_inner_product(
     (busiest,) = unsettled.groupBy("tile_column").count().agg(F.zeroifnull(F.max("count"))).first()
     revisited = prefiltered(candidates, unsettled, ["tile_column"])
     rivals = visit(_above_threshold, shuffle_join(unsettled, queries, ["query_id"]), revisited, busiest)
-    return _best(leaders.drop("rank").unionByName(_entries(rivals)), k)
+    best = _best(leaders.drop("rank").unionByName(_entries(rivals)), k)
+    return best if saturate else _refusing_limits(best)
 
 
 @dataclass(frozen=True)
@@ -141,6 +143,11 @@ def _best(entries: DataFrame, k: int) -> DataFrame:
     return entries.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
+def _refusing_limits(best: DataFrame) -> DataFrame:
+    complaint = F.format_string("a score of query %d does not fit into 64 bits; use a smaller scale", "query_id")
+    return best.where(F.assert_true(~F.col("score").isin(_LOWEST, _HIGHEST), complaint).isNull())
+
+
 def _usable(vectors: DataFrame, scale: float) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < math.inf)
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite)

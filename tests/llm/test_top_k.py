@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyfleet.llm import top_k
 from tallyfleet.operators.joins import prefiltered
@@ -77,7 +78,14 @@ def test_large_components_stay_exact_up_to_64_bits(spark, size):
     choose = random.Random(0)
     rows = [(vec_id, [choose.uniform(-1, 1) * (size if vec_id % 2 else 1) for _ in range(4)]) for vec_id in range(30)]
     for k in (3, 25):
-        assert search(spark, rows, k, head_length=1) == brute_force(rows, k)
+        assert search(spark, rows, k, head_length=1, saturate=size > 2**32) == brute_force(rows, k)
+
+
+def test_a_score_beyond_64_bits_is_refused_if_it_would_be_returned(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [-1e30]), (3, [-1e29])]
+    assert search(spark, rows, 1) == Counter([(0, 1, 1, 256 * 512)])
+    with pytest.raises(SparkRuntimeException, match="query 0 does not fit"):
+        search(spark, rows, 2)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
