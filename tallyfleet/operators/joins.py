@@ -15,9 +15,6 @@ from tallyfleet.session import shuffle_partitions
 # 2 MB of bits.
 _BITMAP_WORDS = 2**18
 
-# With this many keys in it, a bitmap lets through two in five of all other rows.
-BITMAP_CAPACITY = 32 * _BITMAP_WORDS
-
 
 def lanes(rows: DataFrame) -> int:
     """Over how many tasks to deal a key whose partner rows must go to them all: 3 of 8 partitions, 100 of 10,000."""
