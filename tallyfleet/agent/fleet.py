@@ -15,6 +15,7 @@ from tallyfleet.operators.counters import application_envelopes, flush_sums
 from tallyfleet.operators.joins import measured, salted_join, shuffle_join
 from tallyfleet.operators.keyed import latest, summed
 from tallyfleet.operators.routing import route
+from tallyfleet.operators.sampling import CONFIG_COLUMNS, host_envelopes
 from tallyfleet.session import run_together, shuffle_partitions
 from tallyfleet.sources.folders import materialize
 from tallyfleet.sources.lookups import LookupTable
@@ -53,6 +54,11 @@ class Corrections:
         self.sent.upsert(filed(queued.withColumn("replaces", F.col("message_id")), "published_at"), run_no)
 
 
+def sample_envelopes(samples: DataFrame, running: DataFrame) -> DataFrame:
+    """The host inputs of the running agents. The samples are shuffled only if the fleet is too large to broadcast."""
+    return host_envelopes(samples, measured(running.select(*CONFIG_COLUMNS)))
+
+
 def counter_envelopes(parsed_datagrams: DataFrame, out_dir: str, run_no: int, configs: DataFrame) -> DataFrame:
     """The application input: each agent's ten-second sums under the identity from its configuration.
 

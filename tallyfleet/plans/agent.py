@@ -5,7 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.agent.extras import ParquetSink, QueueFiles, digest_output, relay_source
-from tallyfleet.agent.fleet import agent_queue, counter_envelopes, delivered_records, enqueue, run_fleet
+from tallyfleet.agent.fleet import (
+    agent_queue,
+    counter_envelopes,
+    delivered_records,
+    enqueue,
+    run_fleet,
+    sample_envelopes,
+)
 from tallyfleet.agent.plugins import Registry
 from tallyfleet.agent.publisher import publish
 from tallyfleet.agent.runs import pending_runs
@@ -87,7 +94,7 @@ def agent_run_end_to_end(
     quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
     for run_no, (samples, datagrams) in pending_runs(spark, data_dir, out_dir, "host_samples", "datagrams"):
         parsed = counters.parse_datagrams(datagrams)
-        inputs = [partial(sampling.host_envelopes, samples), partial(counter_envelopes, parsed, out_dir, run_no)]
+        inputs = [partial(sample_envelopes, samples), partial(counter_envelopes, parsed, out_dir, run_no)]
         run_together(
             spark,
             partial(run_fleet, agent_configs, inputs, out_dir, registry, run_no),
