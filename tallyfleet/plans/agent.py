@@ -32,7 +32,7 @@ from tallyfleet.streaming.counters import CounterChart, CounterFlush
 from tallyfleet.streaming.envelopes import Router
 from tallyfleet.streaming.outputs import IndependentOutputs
 from tallyfleet.streaming.plugins import OTHERS, PluginAgent, StreamPlugins
-from tallyfleet.streaming.windows import WindowedFlushes
+from tallyfleet.streaming.windows import MAX_AHEAD_SECONDS, WindowedFlushes
 
 
 def agent_startup_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,8 @@ def agent_run_end_to_end(
     """The whole agent for the fleet, from configurations and raw input to every routed output; counts the records.
 
     On a used `out_dir`, it finishes a stopped run and then takes only the input files that are new. If they add to a
-    window of an earlier run, its new sums replace the old ones in the stores.
+    window of an earlier run, its new sums replace the old ones in the stores. A very large backlog of files is taken in
+    several runs, each of which also collects from the registry's sources.
     """
     out_dir = out_dir or new_folder(spark, "agents")
     agent_configs = read_table(spark, config_dir or data_dir, "agent_configs")
@@ -182,12 +183,15 @@ def flush_counter_windows(
     out_dir: str | None = None,
     intake: Intake = CATCH_UP,
     lateness_seconds: int = MINUTE,
+    max_ahead_seconds: int = MAX_AHEAD_SECONDS,
 ) -> DataFrame:
     """Each agent's ten-second counter sums from the state store, queued once as envelopes, and the late rows.
 
     The watermark moves after each batch. Without `max_files`, all files that are waiting form one batch.
+    A datagram dated in the future does not move it, and one over `max_ahead_seconds` in the future is quarantined.
     """
-    job = WindowedFlushes(spark, out_dir or new_folder(spark, "counter-windows"), lateness_seconds)
+    out_dir = out_dir or new_folder(spark, "counter-windows")
+    job = WindowedFlushes(spark, out_dir, lateness_seconds, max_ahead_seconds=max_ahead_seconds)
     return job.run(read_stream(spark, data_dir, "datagrams", intake.whole_backlog()), intake)
 
 

@@ -27,12 +27,14 @@ def stream_silence_events(
     out_dir: str | None = None,
     intake: Intake = CATCH_UP,
     silence_seconds: int = health.SILENCE_SECONDS,
+    max_ahead_seconds: int | None = None,
 ) -> DataFrame:
     """A log that announces, once each and as soon as it is due, that a node has fallen silent and that it is back.
 
     All files that are waiting form one batch. With `max_files`, they must have arrived in the order of their points.
+    With `max_ahead_seconds`, heartbeats that are dated further in the future are quarantined.
     """
-    job = SilenceEvents(spark, out_dir or new_folder(spark, "silences"), silence_seconds)
+    job = SilenceEvents(spark, out_dir or new_folder(spark, "silences"), silence_seconds, max_ahead_seconds)
     return job.run(read_stream(spark, data_dir, "points", intake.whole_backlog()), intake)
 
 

@@ -13,7 +13,7 @@ from tallyfleet.agent.connectors import DELIVERIES, MESSAGES, StreamSink, Stream
 from tallyfleet.agent.fleet import started_agents
 from tallyfleet.agent.outputs import RETRY_SECONDS, DeliveryError
 from tallyfleet.agent.plugins import require_plain_name
-from tallyfleet.functions.clock import Moment, epoch_micros, interval_end
+from tallyfleet.functions.clock import Moment, epoch_micros, instant, interval_end
 from tallyfleet.functions.maps import without_nulls
 from tallyfleet.functions.text import present
 from tallyfleet.measurements import HOST
@@ -77,9 +77,12 @@ class PluginAgent(StatefulJob):
         return f"{self.out_dir}/outputs/{sink_name}"
 
     def inputs(self, intake: Intake = CATCH_UP, until: Moment | None = None) -> DataFrame:
-        """All sources as the one stream that this job takes. Their messages move its clock, but not past `until`."""
+        """All sources as the one stream that this job takes.
+
+        Their messages move its clock, but not past `until` or, without that, past the cluster's own clock.
+        """
         max_parts = intake.max_files or self.spark.sparkContext.defaultParallelism
-        stop = F.lit(until and epoch_micros(until)).cast("bigint")
+        stop = F.unix_micros(instant(until) if until else F.current_timestamp())
         clock = microsecond_clock(F.least(F.unix_micros("published_at"), "waiting_from_us", stop))
         ticks = self.spark.readStream.text(self._ticks).select(microsecond_clock(F.col("value").cast("bigint")))
 

@@ -13,7 +13,7 @@ from tallyfleet.session import run_together
 from tallyfleet.sources.folders import materialize
 from tallyfleet.sources.stores import append_in_order, envelope_queue, point_store
 from tallyfleet.sources.tables import FAN_IN
-from tallyfleet.streaming.stateful import StatefulJob
+from tallyfleet.streaming.stateful import StatefulJob, with_guarded_watermark
 
 _SAMPLE = ("measurement", *HOST, "instance", "sample_time", "tags", "point_value")
 
@@ -27,6 +27,7 @@ class SamplesOnce(StatefulJob):
 
     The state holds a digest of each recent point, and forgets it when a queue in order can bring no more copies. Points
     that are older than that, such as those of a restored file, are looked up in the store, so any order will do.
+    A point dated in the future is remembered until its time has come, and makes no other point look old.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, check_seconds: int = HOUR, zone: str = "Z"):
@@ -39,7 +40,7 @@ class SamplesOnce(StatefulJob):
 
     def flows(self, stream: DataFrame) -> dict[str, DataFrame]:
         # One host's clock may be a whole limit ahead, and the next one's as far behind.
-        recent = self._points(stream).withWatermark("event_time", f"{2 * self.check_seconds + 1} seconds")
+        recent = with_guarded_watermark(self._points(stream), "event_time", 2 * self.check_seconds + 1)
         return {"fresh": recent.dropDuplicatesWithinWatermark(["identity"]), "messages": stream}
 
     def store(self, batch_id: int, fresh: DataFrame, messages: DataFrame) -> None:

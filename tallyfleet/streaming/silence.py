@@ -13,7 +13,7 @@ from tallyfleet.functions.clock import MICROS, floor_to
 from tallyfleet.operators.health import SILENCE_SECONDS
 from tallyfleet.operators.points import heartbeats
 from tallyfleet.sources.tables import FAN_IN, AppendTable
-from tallyfleet.streaming.stateful import StatefulJob, microsecond_clock
+from tallyfleet.streaming.stateful import StatefulJob, is_ahead, microsecond_clock
 
 
 class SilenceEvents(StatefulJob):
@@ -23,26 +23,40 @@ class SilenceEvents(StatefulJob):
     announced as soon as the clock is past that moment; its next heartbeat brings it back. Per node, one time, one flag
     and one timer are kept. Heartbeats may come in any order within a batch. One that is behind the clock still counts,
     unless it is older than what has been announced of its node.
+
+    A single heartbeat dated far in the future makes the whole fleet silent. With `max_ahead_seconds`, those that are
+    further ahead of the cluster's own clock do not count, and are kept in `ahead`.
     """
 
     takes_corrections = True
 
-    def __init__(self, spark: SparkSession, out_dir: str, silence_seconds: int = SILENCE_SECONDS):
-        if silence_seconds < 1:
-            raise ValueError("the silence limit is at least a second")
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        silence_seconds: int = SILENCE_SECONDS,
+        max_ahead_seconds: int | None = None,
+    ):
+        if silence_seconds < 1 or (max_ahead_seconds or 0) < 0:
+            raise ValueError("the silence limit is at least a second, and the limit on a clock must not be negative")
         super().__init__(spark, out_dir)
-        self.limit_us = silence_seconds * MICROS
+        self.limit_us, self.max_ahead_seconds = silence_seconds * MICROS, max_ahead_seconds
         schema = "node_ip STRING, event_time TIMESTAMP, event STRING, last_heartbeat TIMESTAMP"
         self.events = AppendTable(spark, f"{out_dir}/events", schema, fan_in=FAN_IN, followed=True)
+        beat = "point_id BIGINT, node_ip STRING, ingest_time TIMESTAMP"
+        self.ahead = AppendTable(spark, f"{out_dir}/quarantine/ahead", beat, fan_in=FAN_IN)
 
     def needed(self, rows: DataFrame) -> DataFrame:
         return heartbeats(rows)
 
     def flows(self, stream: DataFrame) -> dict[str, DataFrame]:
-        at_us = F.unix_micros("ingest_time")
+        beats, set_aside, at_us = heartbeats(stream), {}, F.unix_micros("ingest_time")
+        if self.max_ahead_seconds is not None:
+            ahead = is_ahead("ingest_time", self.max_ahead_seconds)
+            set_aside["ahead"] = beats.where(ahead).select("point_id", "node_ip", "ingest_time")
+            beats = beats.where(~ahead)
         cells = (
-            heartbeats(stream)
-            .select("node_ip", floor_to(at_us, self.limit_us).alias("cell"), at_us.alias("at_us"))
+            beats.select("node_ip", floor_to(at_us, self.limit_us).alias("cell"), at_us.alias("at_us"))
             .dropna()
             .mapInArrow(_first_and_last, "node_ip STRING, cell BIGINT, first_us BIGINT, last_us BIGINT")
             .withColumn("clock", microsecond_clock(F.col("last_us")))
@@ -62,10 +76,12 @@ class SilenceEvents(StatefulJob):
             )
         )
         times = {"event_time": F.timestamp_micros("event_us"), "last_heartbeat": F.timestamp_micros("last_us")}
-        return {"events": events.withColumns(times)}
+        return {"events": events.withColumns(times), **set_aside}
 
-    def store(self, batch_id: int, events: DataFrame) -> None:
+    def store(self, batch_id: int, events: DataFrame, ahead: DataFrame | None = None) -> None:
         self.events.append(events, batch_id)
+        if ahead is not None:
+            self.ahead.append(ahead, batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfleet.functions.clock import MINUTE, shifted
 from tallyfleet.session import cached, let_workers_import, setting
 from tallyfleet.sources.folders import get_text, make_folder, put_folder, scratch_scope
 from tallyfleet.sources.inputs import CATCH_UP, Following, Intake
@@ -32,6 +33,9 @@ _starting = Lock()
 
 _LAST_TICK = 9 * 10**15
 
+# How far a sender's clock may be ahead of the cluster's and still be taken for right.
+_DRIFT_SECONDS = MINUTE
+
 
 class StatefulJob(ABC):
     """A stream with one stateful operator, whose checkpoint and tables lie in one folder."""
@@ -128,6 +132,23 @@ class _Relay(StreamJob):
         return self.spark.readStream.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
 
 
+def is_ahead(time: str, seconds: int) -> Column:
+    """Whether a time is more than `seconds` after the start of its batch. A replayed batch keeps its first start."""
+    return F.col(time) > shifted(F.current_timestamp(), seconds)
+
+
+def with_guarded_watermark(rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
+    """Like `withWatermark` on a time that is never null, but the watermark also stays behind the cluster's own clock.
+
+    A watermark never goes back, so one row dated next year would otherwise make every row late until then. Here such
+    a row reaches the operator with its own time, and does not move the watermark.
+    """
+    believed = F.when(is_ahead(time, _DRIFT_SECONDS), F.timestamp_seconds(F.lit(0)))
+    clocked = rows.withColumn("believed_time", believed.otherwise(F.least(time, F.current_timestamp())))
+    marked = clocked.withWatermark("believed_time", f"{delay_seconds} seconds")
+    return marked.withMetadata(time, marked.schema["believed_time"].metadata).drop("believed_time")
+
+
 def microsecond_clock(micros: Column) -> Column:
     """An event time that runs a thousand times too fast, so that a watermark, kept in milliseconds, misses no tick.
 

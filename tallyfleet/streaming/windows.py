@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfleet.agent.fleet import agent_queue, enqueue
-from tallyfleet.functions.clock import MINUTE, bucket, shifted
+from tallyfleet.functions.clock import DAY, MINUTE, bucket, shifted
 from tallyfleet.measurements import HOST
 from tallyfleet.operators import counters
 from tallyfleet.operators.keyed import summed
 from tallyfleet.session import run_together
 from tallyfleet.sources.stores import datagram_quarantine
 from tallyfleet.sources.tables import FAN_IN, AppendTable
-from tallyfleet.streaming.stateful import StatefulJob
+from tallyfleet.streaming.stateful import StatefulJob, is_ahead, with_guarded_watermark
+
+# Enough for a host that is set to the wrong time zone.
+MAX_AHEAD_SECONDS = DAY
 
 _COUNTER = ("agent_id", *HOST, "counter_key")
 _WINDOW_SCHEMA = "agent_id BIGINT, node_ip STRING, node_name STRING, counter_key STRING, flush_time TIMESTAMP"
@@ -22,16 +25,25 @@ class WindowedFlushes(StatefulJob):
 
     The watermark stays `lateness_seconds` behind the greatest valid received_at of the earlier batches. The sums go to
     `flushes`, and as application envelopes to `queue`, which the sinks can follow. An increment for a window that has
-    closed changes neither; it is kept in `late`. So each valid datagram is in one sum, in `late` or in the state.
+    closed changes neither; it is kept in `late`.
+
+    An agent whose clock is ahead of the cluster's closes nobody's windows. Its own wait in the state for their time or,
+    beyond `max_ahead_seconds`, its datagrams are quarantined as "ahead", which keeps the state bounded. So each datagram
+    is in one sum, in `late`, in the state or in the quarantine.
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, lateness_seconds: int = MINUTE, seconds: int = counters.FLUSH_SECONDS
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        lateness_seconds: int = MINUTE,
+        seconds: int = counters.FLUSH_SECONDS,
+        max_ahead_seconds: int = MAX_AHEAD_SECONDS,
     ):
-        if lateness_seconds < 0 or seconds < 1:
-            raise ValueError("a window lasts at least a second, and the allowed lateness must not be negative")
+        if min(lateness_seconds, max_ahead_seconds) < 0 or seconds < 1:
+            raise ValueError("a window lasts at least a second, and the limits on a clock must not be negative")
         super().__init__(spark, out_dir)
-        self.lateness_seconds, self.seconds = lateness_seconds, seconds
+        self.lateness_seconds, self.seconds, self.max_ahead_seconds = lateness_seconds, seconds, max_ahead_seconds
         self.flushes = AppendTable(
             spark, f"{out_dir}/flushes", f"{_WINDOW_SCHEMA}, total DECIMAL(38, 0), datagram_count BIGINT", fan_in=FAN_IN
         )
@@ -42,11 +54,10 @@ class WindowedFlushes(StatefulJob):
         self.quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
 
     def flows(self, stream: DataFrame) -> dict[str, DataFrame]:
-        parsed = counters.parse_datagrams(stream)
+        ahead = (F.col("status") == "ok") & is_ahead("received_at", self.max_ahead_seconds)
+        parsed = counters.parse_datagrams(stream).withColumn("status", F.when(ahead, "ahead").otherwise(F.col("status")))
         closed = (
-            counters.accepted(parsed)
-            .fillna("", HOST)
-            .withWatermark("received_at", f"{self.lateness_seconds} seconds")
+            with_guarded_watermark(counters.accepted(parsed).fillna("", HOST), "received_at", self.lateness_seconds)
             .groupBy(*_COUNTER, F.window("received_at", f"{self.seconds} seconds"))
             .agg(counters.exact_total(), F.count("*").alias("datagram_count"))
             .withColumn("flush_time", F.col("window.end"))

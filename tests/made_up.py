@@ -21,6 +21,11 @@ def at(seconds: float) -> datetime:
     return AS_OF + timedelta(seconds=seconds)
 
 
+def from_now(seconds: int) -> int:
+    """The argument of `at` for that many seconds after the true present."""
+    return int(time.time() - AS_OF.timestamp()) + seconds
+
+
 def arrow(schema: str, rows: list) -> pa.Table:
     """Tuples or dicts as a table; `schema` is DDL or the name of an input table. Missing members are null."""
     columns = _arrow_schema(TABLES.get(schema, schema))
