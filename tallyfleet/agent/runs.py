@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -10,16 +11,23 @@ from tallyfleet.sources.schemas import TABLES
 
 Run = tuple[int, list[DataFrame]]
 
+# The most files of one table that a run takes. It bounds the names that are collected and listed.
+MAX_FILES = 50_000
+
 _FILE = "name STRING, path STRING, length BIGINT"
 
 
-def pending_runs(spark: SparkSession, data_dir: str, out_dir: str, *names: str) -> Iterator[Run]:
+def pending_runs(
+    spark: SparkSession, data_dir: str, out_dir: str, *names: str, max_files: int = MAX_FILES
+) -> Iterator[Run]:
     """The runs still to do, each as its number and its rows of the named tables.
 
-    First comes a run that was stopped, with the files it had; then one over the files that are new since, if there
-    are any. A file is known by its path, and one that was taken must keep its length. A job that names no table has a
-    new run every time. A run is finished when the next is asked for.
+    First comes a run that was stopped, with the files it had; then as many as the new files need, with up to
+    `max_files` of each table in the order of their paths. A file is known by its path, and one that was taken must keep
+    its length. A job that names no table has one new run every time. A run is finished when the next is asked for.
     """
+    if max_files < 1:
+        raise ValueError("a run takes at least one file")
     started, finished = f"{out_dir}/runs/started", f"{out_dir}/runs/finished"
 
     def run(run_no: int, files: list[Row]) -> Iterator[Run]:
@@ -27,20 +35,24 @@ def pending_runs(spark: SparkSession, data_dir: str, out_dir: str, *names: str)
         yield run_no, [spark.read.schema(TABLES[name]).parquet(*paths[name]) for name in names]
         put_text(spark, f"{finished}/{run_no}", "")
 
-    def new_files(name: str) -> list[Row]:
+    def new_files(name: str, run_no: int) -> list[Row]:
         files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
         listed = files.selectExpr(f"'{name}' AS name", "path", "length")
-        if last < 0:
-            return listed.collect()
-        taken = spark.read.json(started, _FILE)
-        if changed := listed.subtract(taken).join(taken, "path", "left_semi").first():
-            raise ValueError(f"{changed.path} has changed since it was taken; put new rows into a new file")
-        return listed.subtract(taken).collect()
+        if run_no > 0:
+            taken = spark.read.json(started, _FILE)
+            listed = listed.subtract(taken)
+            if changed := listed.join(taken, "path", "left_semi").first():
+                raise ValueError(f"{changed.path} has changed since it was taken; put new rows into a new file")
+        return listed.orderBy("path").limit(max_files).collect()
 
     last = max(map(int, matching_names(spark, f"{started}/[0-9]*")), default=-1)
     if last >= 0 and not is_file(spark, f"{finished}/{last}"):
         yield from run(last, spark.read.json(f"{started}/{last}", _FILE).collect())
-    new = [file for name in names for file in new_files(name)]
-    if new or not names:
-        put_text(spark, f"{started}/{last + 1}", "".join(f"{json.dumps(file.asDict())}\n" for file in new))
-        yield from run(last + 1, new)
+    for run_no in count(last + 1):
+        of_tables = [new_files(name, run_no) for name in names]
+        new = [file for files in of_tables for file in files]
+        if new or not names:
+            put_text(spark, f"{started}/{run_no}", "".join(f"{json.dumps(file.asDict())}\n" for file in new))
+            yield from run(run_no, new)
+        if all(len(files) < max_files for files in of_tables):
+            return
