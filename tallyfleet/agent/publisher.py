@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.text import present
 from tallyfleet.operators.envelopes import indented_body, parse_envelopes, readable, unique_messages
+from tallyfleet.operators.joins import measured
 from tallyfleet.operators.routing import MESSAGE_OUTPUTS, destination, publishers, route, unaddressed_outputs
 from tallyfleet.session import run_together
+from tallyfleet.sources.folders import materialize
 from tallyfleet.sources.stores import message_log
 from tallyfleet.sources.tables import AppendTable, save
 
@@ -25,8 +27,9 @@ def publish(messages: DataFrame, configs: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = messages.sparkSession
     outbox = AppendTable(spark, f"{out_dir}/outbox", _OUTBOX)
+    routes = measured(materialize(publishers(configs).select("agent_id", "active_outputs")))
     unpublished = (
-        route(readable(parse_envelopes(unique_messages(messages))), publishers(configs))
+        route(readable(parse_envelopes(unique_messages(messages))), routes)
         .select("*", destination())
         .where(present("destination"))
         .join(outbox.read(), ["message_id", "output_name"], "left_anti")
