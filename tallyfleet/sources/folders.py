@@ -1,5 +1,6 @@
 """Folders on the file system that the whole cluster shares."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -60,7 +61,7 @@ def put_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file, unless it exists. It appears under its name only when it is whole."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        _, unfinished = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        _, unfinished = _locate(spark, posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}"))
         out = file_system.create(unfinished)
         out.writeBytes(text)
         out.close()
