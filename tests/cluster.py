@@ -1,9 +1,13 @@
-"""A session that retries failed tasks, as a cluster does. A local one does so only if it was started to."""
+"""What a local session needs to act like a cluster: retries of failed tasks, and the loss of an executor's files."""
 
-from collections.abc import Callable
-from concurrent.futures import ProcessPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
+from contextlib import contextmanager
 from multiprocessing import get_context
 from pathlib import Path
+from threading import Event
+
+from pyspark.sql import SparkSession
 
 from tallyfleet.session import build_session
 
@@ -14,6 +18,32 @@ def with_retries[T](work: Callable[..., T], shared: Path, *arguments) -> T:
         return elsewhere.submit(_in_new_session, work, shared, *arguments).result()
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Once during each job, lose all shuffle output, as if the executor that held it had gone.
+
+    When the block ends, the list holds the stages that had to be attempted again.
+    """
+    status, ended, stages, repeated = spark.sparkContext.statusTracker(), Event(), {}, []
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def disturb() -> None:
+        while not ended.wait(0.005):
+            for job_id in set(status.getActiveJobsIds()) - set(stages):
+                outputs.removeOutputsOnExecutor("driver")
+                stages[job_id] = list(status.getJobInfo(job_id).stageIds)
+
+    with ThreadPoolExecutor(1) as background:
+        disturbing = background.submit(disturb)
+        try:
+            yield repeated
+        finally:
+            ended.set()
+        disturbing.result()
+    seen = filter(None, (status.getStageInfo(stage_id) for of_job in stages.values() for stage_id in of_job))
+    repeated.extend(stage.stageId for stage in seen if stage.currentAttemptId)
+
+
 def _in_new_session[T](work: Callable[..., T], shared: Path, *arguments) -> T:
     settings = {"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": str(shared)}
     with build_session("local[4,2]", settings) as spark:

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny plans, which the optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m"
-        " -XX:TieredStopAtLevel=1",
+        " -XX:TieredStopAtLevel=1 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
