@@ -40,6 +40,7 @@ class LabelModel:
     """
 
     def __init__(self, moments: np.ndarray, sides: Sequence[bool], min_correlation: float):
+        self.moments, self.sides, self.min_correlation = moments, list(sides), min_correlation
         sizes, cast, both = moments[:, :1, 0], moments[:, 0, 1:], moments[:, 1:, 1:]
         is_right = np.array(sides, bool) == np.array([[False], [True]])
         smoothed = cast + np.where(is_right, _ASSUMED_ACCURACY, 1 - _ASSUMED_ACCURACY)

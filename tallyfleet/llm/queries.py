@@ -14,9 +14,10 @@ from tallyfleet.llm.documents import text_or_empty
 from tallyfleet.llm.lexical_index import build_index
 from tallyfleet.llm.lexical_search import search
 from tallyfleet.llm.token_cache import tokenizer_file
+from tallyfleet.llm.toxicity_files import load_model, save_model
 from tallyfleet.llm.training_order import write_training_order
 from tallyfleet.operators.joins import shuffle_join
-from tallyfleet.sources.folders import new_folder
+from tallyfleet.sources.folders import is_file, new_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_END_ID = 50256
@@ -126,10 +127,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.find_near_duplicates(read(spark, data_dir)).drop("row_key")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+def toxicity_scores(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of training.
+
+    The first run with a `model_file` keeps its model there. Later runs, on any data folder, use it and need no labels.
+    """
     docs = read(spark, data_dir)
-    model = toxicity.train_toxicity_model(docs, read(spark, data_dir, "labels").where(~is_held_out()))
+    if model_file and is_file(spark, model_file):
+        model = load_model(spark, model_file)
+    else:
+        model = toxicity.train_toxicity_model(docs, read(spark, data_dir, "labels").where(~is_held_out()))
+        if model_file:
+            save_model(spark, model, model_file)
     predicted = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

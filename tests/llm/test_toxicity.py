@@ -15,6 +15,7 @@ import pytest
 from tallyfleet.llm import queries, toxicity
 from tallyfleet.llm.arrays import Ragged
 from tallyfleet.llm.label_model import UNKNOWN, as_ballots, fit_label_model
+from tallyfleet.llm.toxicity_files import load_model, save_model
 from tallyfleet.llm.voters import VOTERS, Lexicon, Panel, Pattern, word_hashes
 from tests.llm.corpus import bag, odd_rows, prose, table
 
@@ -128,6 +129,36 @@ def test_odd_rows_are_scored_and_filtered_with_all_their_columns(spark, unsuperv
     assert bag(toxicity.drop_toxic(docs, unsupervised)) == bag(table(spark, odd_rows()))
 
 
+def test_a_saved_model_judges_another_corpus_and_a_stream_exactly_alike(spark, unsupervised, tmp_path):
+    file, folder = f"{tmp_path}/model.json", f"{tmp_path}/documents.parquet"
+    docs = table(spark, [*odd_rows(), (20, rude(20, *SLANG)), (21, "GO AWAY NOW!")])
+    docs.write.parquet(folder)
+    save_model(spark, unsupervised, file)
+    loaded, expected = load_model(spark, file), bag(toxicity.score_toxicity(docs, unsupervised))
+    assert loaded.label_model.accuracies.tolist() == unsupervised.label_model.accuracies.tolist()
+    assert bag(queries.toxicity_scores(spark, str(tmp_path), file), "doc_id", "score") == expected
+
+    writer = toxicity.score_toxicity(spark.readStream.schema(docs.schema).parquet(folder), loaded).writeStream
+    writer.trigger(availableNow=True).start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/at").awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/scores")) == expected
+
+
+def test_the_first_run_keeps_its_model(spark, unsupervised, tmp_path, monkeypatch):
+    for name in ("documents", "labels"):
+        table(spark, []).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(toxicity, "train_toxicity_model", lambda docs, labels: unsupervised)
+    queries.toxicity_scores(spark, str(tmp_path), f"{tmp_path}/models/first.json")
+    assert load_model(spark, f"{tmp_path}/models/first.json").weights.tolist() == unsupervised.weights.tolist()
+
+
+def test_another_file_is_neither_overwritten_nor_taken_for_a_model(spark, unsupervised, tmp_path):
+    (tmp_path / "other.json").write_text("[]")
+    with pytest.raises(FileExistsError):
+        save_model(spark, unsupervised, f"{tmp_path}/other.json")
+    with pytest.raises(ValueError, match="does not hold"):
+        load_model(spark, f"{tmp_path}/other.json")
+
+
 def test_labels_teach_a_vocabulary_of_their_own_and_odd_labels_are_ignored(spark):
     rows = [(seed, rude(seed, *SLANG * (seed % 8 == 0))) for seed in range(1, 800)]
     labels = [(seed, int(seed % 8 == 0)) for seed in range(1, 200)]
