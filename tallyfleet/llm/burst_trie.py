@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, batched, count, repeat
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyfleet.llm.documents import Batches, Columns, map_batches, text_or_empty
 from tallyfleet.llm.totals import with_group_totals
-from tallyfleet.operators.joins import shuffle_join
-from tallyfleet.operators.keyed import summed
+from tallyfleet.operators.joins import shuffle_join, spread_join
+from tallyfleet.operators.keyed import latest, summed
 from tallyfleet.sources.folders import materialize
 
 CAPACITY = 64
@@ -75,6 +75,25 @@ def with_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
     return shuffle_join(nodes, texts.distinct(), ["conv_id", "turn_id"], "left")
 
 
+def longest_openings(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """For each conv_id of further turns, the deepest of a trie's nodes that it starts with: what a prefix cache holds.
+
+    Returns conv_id, node_id, depth and shared_tokens, the code points of those first turns. A conversation that shares
+    none, or meets an empty trie, stays at the root. Turns are read as by `build_trie`, and no turns give no rows.
+    Only ids are shuffled, and those of a popular opening go to many tasks.
+    """
+
+    def trails(batches: Batches) -> Iterator[tuple]:
+        for path in (path for batch in batches for path in batch.to_pylist()):
+            node_ids = accumulate(path["turn_ids"], _child_bytes, initial=_ROOT)
+            yield from zip(repeat(path["conv_id"]), node_ids, count(), accumulate(path["lengths"], initial=0))
+
+    schema = "conv_id long, node_id binary, depth long, shared_tokens long"
+    visits = materialize(map_batches(_paths(turns, None), lambda batches: _as_columns(trails(batches)), schema))
+    known = spread_join(visits.where("depth > 0"), nodes.select("node_id"), ["node_id"], by=["conv_id"])
+    return latest(visits.where("depth = 0").unionByName(known), ["conv_id"], ["depth"]).select(visits.columns)
+
+
 def ending_digests(endings: DataFrame) -> DataFrame:
     """For each node_id where conversations end, `ends_sha256` of their ids in ascending order, joined by commas.
 
@@ -116,6 +135,10 @@ def _child_id(node_id: Column, turn_id: Column) -> Column:
     return _short_digest(F.concat(node_id, turn_id))
 
 
+def _child_bytes(node_id: bytes, turn_id: bytes) -> bytes:
+    return hashlib.sha256(node_id + turn_id).digest()[:_ID_BYTES]
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each conv_id with its turn_ids and the lengths of their texts."""
     conv_id = F.col("conv_id").cast("long")
@@ -194,7 +217,7 @@ def _sweep(paths: Iterable[dict]) -> Iterator[tuple]:
         yield from _leave(stack, next(forks, min(len(stack), len(turn_ids))))
         for depth in range(len(stack), len(turn_ids)):
             above = stack[-1].node_id if stack else None
-            node_id = hashlib.sha256(above + turn_ids[depth]).digest()[:_ID_BYTES] if stack else _ROOT
+            node_id = _child_bytes(above, turn_ids[depth]) if stack else _ROOT
             head = heads[depth] if depth < len(heads) else None
             stack.append(_Node(node_id, above, turn_ids[depth], depth, lengths[depth], head, path["conv_id"]))
         stack[-1].n_convs += path["copies"]

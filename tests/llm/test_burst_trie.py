@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfleet.llm import burst_trie, queries
-from tallyfleet.llm.burst_trie import build_trie, with_texts
+from tallyfleet.llm.burst_trie import build_trie, longest_openings, with_texts
 from tests.llm.corpus import bag, prose
 
 CLASHING = ("step", "steps", "container", "heads", "depth", "node_id", "turn_id", "copies", "top", "size")
@@ -96,6 +96,24 @@ def test_nodes_and_endings_give_back_every_conversation(spark):
     assert {conv_id: path_to(nodes[node_id]) for conv_id, node_id in trie.endings.collect()} == conversations
 
 
+def test_further_conversations_find_their_longest_stored_opening(spark):
+    conversations = {conv_id: turns for conv_id, turns in random_conversations(200).items() if turns}
+    stored = {conv_id: turns for conv_id, turns in conversations.items() if conv_id % 2}
+    conversations[1000] = [("user", "unheard of"), ("user", "hi")]
+    openings = {tuple(turns[:depth]) for turns in stored.values() for depth in range(len(turns) + 1)}
+
+    def longest(conv_id, turns):
+        depth = max(depth for depth in range(len(turns) + 1) if tuple(turns[:depth]) in openings)
+        return conv_id, depth, sum(len(text) for _, text in turns[:depth])
+
+    nodes = build_trie(turns_of(spark, stored)).nodes
+    found = longest_openings(nodes, turns_of(spark, conversations)).join(nodes, ["node_id", "depth"], "left_semi")
+    assert bag(found, "conv_id", "depth", "shared_tokens") == Counter(longest(*item) for item in conversations.items())
+    odd = table(spark, [(1, None, None, None), (1, None, None, None), (None, 0, "user", "hi")])
+    assert bag(longest_openings(nodes.limit(0), odd).drop("node_id")) == {(1, 0, 0): 1}
+    assert longest_openings(nodes, table(spark, [])).isEmpty()
+
+
 def test_nulls_ties_repeated_rows_and_long_texts(spark):
     long_text = prose(1, 30_000)
     rows = [(1, 5, "user", long_text), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", long_text)]

@@ -139,7 +139,8 @@ def test_a_saved_model_judges_another_corpus_and_a_stream_exactly_alike(spark, u
     assert bag(queries.toxicity_scores(spark, str(tmp_path), file), "doc_id", "score") == expected
 
     writer = toxicity.score_toxicity(spark.readStream.schema(docs.schema).parquet(folder), loaded).writeStream
-    writer.trigger(availableNow=True).start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/at").awaitTermination()
+    query = writer.trigger(availableNow=True).start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/position")
+    query.awaitTermination()
     assert bag(spark.read.parquet(f"{tmp_path}/scores")) == expected
 
 
