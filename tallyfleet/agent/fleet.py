@@ -75,11 +75,11 @@ def counter_envelopes(parsed_datagrams: DataFrame, out_dir: str, run_no: int, co
     return application_envelopes(salted_join(sums, identities, ["agent_id"], by=["flush_time"]), ["agent_id"])
 
 
-def started_agents(configs: DataFrame, out_dir: str) -> LookupTable:
+def started_agents(configs: DataFrame, out_dir: str, registry: Registry | None = None) -> LookupTable:
     """The parsed configurations of the agents that start. The others go to stopped_agents, with their faults."""
     checked = materialize(with_faults(configs))
     save(checked.where("size(faults) > 0").select("agent_id", "faults"), f"{out_dir}/stopped_agents")
-    return LookupTable(checked.where("size(faults) = 0"), "agent_id")
+    return LookupTable((registry or Registry()).wired_into(checked.where("size(faults) = 0")), "agent_id")
 
 
 def agent_queue(spark: SparkSession, out_dir: str) -> MessageStore:
@@ -132,8 +132,7 @@ def run_fleet(
         lambda: stopped.append(checked.where("size(reasons) > 0"), run_no),
     )
 
-    for output in registry.outputs.values():
-        running = output.wired_into(running)
+    running = registry.wired_into(running)
     dispatcher = Dispatcher(spark, out_dir, registry.senders())
     dispatcher.resend()
     run_together(

@@ -122,6 +122,19 @@ class Registry:
         """All outputs by name, the built-in ones included."""
         return {**BUILT_IN_OUTPUTS, **{name: output.send for name, output in self.outputs.items()}}
 
+    def wired_into(self, configs: DataFrame) -> DataFrame:
+        """The configurations with the default settings and routes of all registered outputs filled in."""
+        for output in self.outputs.values():
+            configs = output.wired_into(configs)
+        return configs
+
+
+def outputs_only(registry: Registry | None) -> Registry:
+    """The registry for a stream on given inputs. A `Source` cannot be replayed, so it is refused and not ignored."""
+    if registry and registry.sources:
+        raise ValueError("a stream takes only outputs from a registry; write a source for it as a StreamSource")
+    return registry or Registry()
+
 
 def require_plain_name(name: str) -> None:
     """Refuse a plugin name that could not name a folder."""

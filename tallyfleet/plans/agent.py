@@ -13,7 +13,7 @@ from tallyfleet.agent.fleet import (
     run_fleet,
     sample_envelopes,
 )
-from tallyfleet.agent.plugins import Registry
+from tallyfleet.agent.plugins import Registry, outputs_only
 from tallyfleet.agent.publisher import publish
 from tallyfleet.agent.runs import pending_runs
 from tallyfleet.functions.clock import MINUTE, Moment
@@ -155,10 +155,17 @@ def stream_route_envelopes(
 
 
 def stream_agent_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    intake: Intake = CATCH_UP,
+    registry: Registry | None = None,
 ) -> DataFrame:
-    """The running agents: every input collected at its own interval, and the outputs that each envelope went to."""
-    job = AgentRun(spark, out_dir or new_folder(spark, "agent-stream"), _configs(spark, data_dir))
+    """The running agents: every input collected at its own interval, and the outputs that each envelope went to.
+
+    The outputs of a `registry` are served beside the built-in ones.
+    """
+    job = AgentRun(spark, out_dir or new_folder(spark, "agent-stream"), _configs(spark, data_dir), registry)
     streams = [read_stream(spark, data_dir, name, intake) for name in ("host_samples", "datagrams")]
     collected = job.run(job.inputs(*streams), intake)
     job.dispatcher.require_delivered()
@@ -214,13 +221,20 @@ def stream_plugin_agent_run(
 
 
 def run_outputs_independently(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP, paused: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    intake: Intake = CATCH_UP,
+    paused: str = "",
+    registry: Registry | None = None,
 ) -> DataFrame:
     """Lets every output work through the shared queue at its own pace, and reports each one's backlog load by load.
 
     Each run on a folder is one load. `paused` names outputs, separated by commas, that take nothing in this run.
+    Every output of a `registry` has a position of its own too, which starts at the beginning of the queue.
     """
-    job = IndependentOutputs(spark, out_dir or new_folder(spark, "outputs"), _configs(spark, data_dir))
+    out_dir, registry = out_dir or new_folder(spark, "outputs"), outputs_only(registry)
+    job = IndependentOutputs(spark, out_dir, registry.wired_into(_configs(spark, data_dir)), registry.senders())
     stream = read_stream(spark, data_dir, "envelopes", intake)
     return job.run(stream, intake, paused.split(",") if paused else ())
 

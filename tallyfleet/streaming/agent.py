@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.agent.fleet import INTERVAL, QUEUED, Corrections, enqueue, started_agents
-from tallyfleet.agent.outputs import BUILT_IN_OUTPUTS, Dispatcher
+from tallyfleet.agent.outputs import Dispatcher
+from tallyfleet.agent.plugins import Registry, outputs_only
 from tallyfleet.functions.clock import interval_end
 from tallyfleet.functions.text import or_empty
 from tallyfleet.measurements import APPLICATION, HOST
@@ -33,9 +34,10 @@ class AgentRun(StreamJob):
     member "replaces", and takes its place in the time-series and document stores.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, configs: DataFrame):
+    def __init__(self, spark: SparkSession, out_dir: str, configs: DataFrame, registry: Registry | None = None):
         super().__init__(spark, out_dir)
-        self.running = started_agents(configs, out_dir)
+        registry = outputs_only(registry)
+        self.running = started_agents(configs, out_dir, registry)
         self.quarantine = datagram_quarantine(spark, f"{out_dir}/quarantine/datagrams")
         self.readings = filed_table(
             spark,
@@ -51,7 +53,7 @@ class AgentRun(StreamJob):
         )
         self.clock = AppendTable(spark, f"{out_dir}/clock", "latest_us BIGINT", fan_in=FAN_IN)
         self.corrections = Corrections(spark, out_dir)
-        self.dispatcher = Dispatcher(spark, out_dir, BUILT_IN_OUTPUTS)
+        self.dispatcher = Dispatcher(spark, out_dir, registry.senders())
 
     @staticmethod
     def inputs(samples: DataFrame, datagrams: DataFrame) -> DataFrame:

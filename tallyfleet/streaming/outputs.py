@@ -49,7 +49,8 @@ class OutputStream(StreamJob):
         self.receipts.append(_tally(own), batch_id)
 
     def result(self) -> DataFrame:
-        return self.receipts.read()
+        # A name that has been registered since its deliveries were forwarded takes them from the queue itself.
+        return self.receipts.read().where(self._is_own)
 
 
 class IndependentOutputs(EnvelopeJob):

@@ -11,21 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.agent.connectors import DELIVERIES, MESSAGES, StreamSink, StreamSource, read_source, write_sink
 from tallyfleet.agent.fleet import started_agents
-from tallyfleet.agent.outputs import RETRY_SECONDS, DeliveryError
+from tallyfleet.agent.outputs import RETRY_SECONDS, DeliveryError, Send
 from tallyfleet.agent.plugins import require_plain_name
 from tallyfleet.functions.clock import Moment, epoch_micros, instant, interval_end
 from tallyfleet.functions.maps import without_nulls
 from tallyfleet.functions.text import present
 from tallyfleet.measurements import HOST
 from tallyfleet.operators import envelopes
-from tallyfleet.operators.joins import salted_join
+from tallyfleet.operators.joins import measured, salted_join
 from tallyfleet.operators.routing import route
 from tallyfleet.session import run_together
 from tallyfleet.sources.folders import make_folder, materialize, put_folder, put_text
 from tallyfleet.sources.inputs import CATCH_UP, Intake
 from tallyfleet.sources.stores import envelope_queue
-from tallyfleet.sources.tables import FAN_IN
-from tallyfleet.streaming.job import FILED, filed, filed_table, sharing
+from tallyfleet.sources.tables import FAN_IN, AppendTable
+from tallyfleet.streaming.job import FILED, StreamJob, filed, filed_table, sharing
 from tallyfleet.streaming.stateful import StatefulJob, microsecond_clock
 
 # The name under which a plugin serves every input, or every output, that has none of its own.
@@ -39,10 +39,13 @@ _POLLING = Intake(interval="100 milliseconds")
 
 @dataclass(frozen=True)
 class StreamPlugins:
-    """Sources by the name of the input that they serve, and sinks by the name of the output; or under OTHERS."""
+    """Sources by the name of the input that they serve, and sinks by the name of the output; or under OTHERS.
+
+    A sink is a `StreamSink` or an output function as in `agent.outputs`, so the built-in outputs can stand among them.
+    """
 
     sources: Mapping[str, StreamSource]
-    sinks: Mapping[str, StreamSink]
+    sinks: Mapping[str, StreamSink | Send]
 
     def __post_init__(self):
         if not self.sources or not self.sinks:
@@ -51,6 +54,27 @@ class StreamPlugins:
             require_plain_name(name)
 
 
+class _FunctionSink(StreamJob):
+    """Hands the outbox to an output function, batch by batch, and keeps a receipt for each delivery that it took.
+
+    An envelope goes by the id of its first message and by the end of its interval. So where outputs forward envelopes
+    to a job that drops redeliveries, the sources must not share message ids.
+    """
+
+    def __init__(self, spark: SparkSession, position: str, send: Send, folder: str):
+        super().__init__(spark, position)
+        self.send, self.folder = send, folder
+        self.receipts = AppendTable(spark, f"{position}/receipts", DELIVERIES, fan_in=FAN_IN)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        named = batch.selectExpr("*", "message_ids[0] AS message_id", "collected_at AS published_at")
+        self.send(named, self.folder, batch_id)
+        self.receipts.append(batch.drop("body"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.receipts.read()
+
+
 class PluginAgent(StatefulJob):
     """Gathers each input's messages in the state store, and sends them as one envelope when its interval ends.
 
@@ -131,8 +155,9 @@ class PluginAgent(StatefulJob):
         reader = self.spark.readStream.schema(DELIVERIES).options(**CATCH_UP.limit(self.spark))
         deliveries = reader.parquet(self.outbox, recursiveFileLookup=True)
         own = deliveries.where(_serves(name, self.plugins.sinks, F.col("output_name")))
-        position = f"{self.out_dir}/positions/{name}"
-        return write_sink(own, self.plugins.sinks[name], self.folder_of(name), position, intake)
+        if isinstance(sink := self.plugins.sinks[name], StreamSink):
+            return write_sink(own, sink, self.folder_of(name), self._position_of(name), intake)
+        return self._function_sink(name).start(own, intake)
 
     def catch_up(self, now: Moment, intake: Intake = CATCH_UP) -> DataFrame:
         """Take all that the sources have, deliver the intervals that have ended by `now`, and keep the others.
@@ -167,8 +192,18 @@ class PluginAgent(StatefulJob):
         return self.result()
 
     def result(self) -> DataFrame:
-        stored = [sink.read(self.spark, self.folder_of(name)) for name, sink in self.plugins.sinks.items()]
-        return reduce(DataFrame.unionByName, stored).drop("body")
+        return reduce(DataFrame.unionByName, map(self._delivered_to, self.plugins.sinks)).drop("body")
+
+    def _delivered_to(self, name: str) -> DataFrame:
+        if isinstance(sink := self.plugins.sinks[name], StreamSink):
+            return sink.read(self.spark, self.folder_of(name))
+        return self._function_sink(name).result()
+
+    def _function_sink(self, name: str) -> _FunctionSink:
+        return _FunctionSink(self.spark, self._position_of(name), self.plugins.sinks[name], self.folder_of(name))
+
+    def _position_of(self, sink_name: str) -> str:
+        return f"{self.out_dir}/positions/{sink_name}"
 
     def _post(self, ended: DataFrame, batch_id: int) -> None:
         if not ended.isEmpty():
@@ -177,10 +212,14 @@ class PluginAgent(StatefulJob):
             put_folder(deliveries, f"{self.outbox}/batch-{batch_id:010}")
 
     def _served_by(self, source_name: str) -> DataFrame:
-        """The active inputs of a source, each with its agent's identity, its duration and its settings."""
+        """The active inputs of a source, each with its agent's identity, its duration and its settings.
+
+        They are stored once, so a batch does not unfold them again, and its bodies stay put if they fit a broadcast.
+        """
         plugins = self.running.rows.select("agent_id", *HOST, F.inline("active_inputs"))
         served = plugins.where(_serves(source_name, self.plugins.sources, F.col("name")))
-        return served.select("agent_id", F.col("name").alias("measurement"), *HOST, "duration", "settings")
+        inputs = served.select("agent_id", F.col("name").alias("measurement"), *HOST, "duration", "settings")
+        return measured(materialize(inputs))
 
 
 def _serves(plugin_name: str, registered: Collection[str], name: Column) -> Column:

@@ -28,8 +28,8 @@ class WindowedFlushes(StatefulJob):
     closed changes neither; it is kept in `late`.
 
     An agent whose clock is ahead of the cluster's closes nobody's windows. Its own wait in the state for their time or,
-    beyond `max_ahead_seconds`, its datagrams are quarantined as "ahead", which keeps the state bounded. So each datagram
-    is in one sum, in `late`, in the state or in the quarantine.
+    beyond `max_ahead_seconds`, its datagrams are quarantined as "ahead", which keeps the state bounded. So each
+    datagram is in one sum, in `late`, in the state or in the quarantine.
     """
 
     def __init__(
@@ -55,7 +55,8 @@ class WindowedFlushes(StatefulJob):
 
     def flows(self, stream: DataFrame) -> dict[str, DataFrame]:
         ahead = (F.col("status") == "ok") & is_ahead("received_at", self.max_ahead_seconds)
-        parsed = counters.parse_datagrams(stream).withColumn("status", F.when(ahead, "ahead").otherwise(F.col("status")))
+        status = F.when(ahead, "ahead").otherwise(F.col("status"))
+        parsed = counters.parse_datagrams(stream).withColumn("status", status)
         closed = (
             with_guarded_watermark(counters.accepted(parsed).fillna("", HOST), "received_at", self.lateness_seconds)
             .groupBy(*_COUNTER, F.window("received_at", f"{self.seconds} seconds"))
