@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, count, takewhile
+from itertools import accumulate, chain, count, takewhile
 from pathlib import Path
 from typing import NamedTuple
 
@@ -46,10 +46,14 @@ DELIVERIES = """
 
 
 class Part(NamedTuple):
-    """Messages that one task reads and that never change. `earliest_us` is their least published_at, if it is known."""
+    """Messages that one task reads and that never change.
+
+    If they are known, `earliest_us` is their least published_at and `n_bytes` their size without compression.
+    """
 
     name: str
     earliest_us: int | None = None
+    n_bytes: int | None = None
 
 
 class StreamSource(ABC):
@@ -80,13 +84,16 @@ class StreamSink(ABC):
         """The deliveries in all files beneath a folder."""
 
 
-def read_source(spark: SparkSession, source: StreamSource, journal: str, max_parts: int) -> DataFrame:
-    """A source as a stream of `max_parts` parts a batch. The folder `journal` records which parts each offset means.
+def read_source(
+    spark: SparkSession, source: StreamSource, journal: str, max_parts: int, fill_bytes: int = 0
+) -> DataFrame:
+    """A source as a stream of `max_parts` parts a batch, or of more if together they stay below `fill_bytes`.
 
-    While parts are waiting, `waiting_from_us` is the earliest time in them; a clock must not run past it.
+    The folder `journal` records which parts each offset means. While parts are waiting, `waiting_from_us` is the
+    earliest time in them; a clock must not run past it.
     """
     with _carrying(spark, source) as options:
-        return spark.readStream.load(journal, **options, max_parts=max_parts)
+        return spark.readStream.load(journal, **options, max_parts=max_parts, fill_bytes=fill_bytes)
 
 
 def write_sink(deliveries: DataFrame, sink: StreamSink, folder: str, checkpoint: str, intake: Intake) -> StreamingQuery:
@@ -121,7 +128,8 @@ class PluginDataSource(DataSource):
         return f"{TABLES['envelopes']}, waiting_from_us BIGINT"
 
     def streamReader(self, schema) -> "SourceReader":
-        return SourceReader(self._plugin(), self.options["path"], int(self.options["max_parts"]))
+        limits = [int(self.options[name]) for name in ("max_parts", "fill_bytes")]
+        return SourceReader(self._plugin(), self.options["path"], *limits)
 
     def streamWriter(self, schema, overwrite: bool) -> "SinkWriter":
         return SinkWriter(self._plugin(), self.options["path"])
@@ -133,8 +141,8 @@ class PluginDataSource(DataSource):
 class SourceReader(DataSourceStreamReader):
     """An offset counts the entries of a journal, each of which names some parts and is written before it is offered."""
 
-    def __init__(self, source: StreamSource, journal: str, max_parts: int):
-        self.source, self.max_parts = source, max_parts
+    def __init__(self, source: StreamSource, journal: str, max_parts: int, fill_bytes: int = 0):
+        self.source, self.max_parts, self.fill_bytes = source, max_parts, fill_bytes
         self.files, self.journal = locate(journal)
 
     def initialOffset(self) -> dict:
@@ -146,8 +154,10 @@ class SourceReader(DataSourceStreamReader):
         n_entries = next(reversed(self._entry_of_part.values()), -1) + 1
         if not new:
             return {"entries": n_entries}
-        names = list(dict.fromkeys(part.name for part in new[: self.max_parts]))
-        waiting = (part.earliest_us for part in new[self.max_parts :] if part.earliest_us is not None)
+        sizes = accumulate(self.fill_bytes if part.n_bytes is None else part.n_bytes for part in new)
+        n_parts = max(self.max_parts, sum(size < self.fill_bytes for size in sizes))
+        names = list(dict.fromkeys(part.name for part in new[:n_parts]))
+        waiting = (part.earliest_us for part in new[n_parts:] if part.earliest_us is not None)
         unfinished = f"{self.journal}/_{uuid.uuid4().hex}"
         self.files.create_dir(self.journal)
         with self.files.open_output_stream(unfinished) as entry:

@@ -88,9 +88,11 @@ class QueueFiles(StreamSource):
     def _row_groups(self, name: str) -> Iterator[Part]:
         footer = pq.read_metadata(self.path + name, filesystem=self.files)
         for number in range(footer.num_row_groups):
-            times = footer.row_group(number).column(footer.schema.names.index("published_at")).statistics
+            group = footer.row_group(number)
+            times = group.column(footer.schema.names.index("published_at")).statistics
             # Without statistics a part may hold any time, so it goes first and the clock waits until it has been read.
-            yield Part(f"{name}#{number}", epoch_micros(times.min) if times and times.has_min_max else 0)
+            earliest_us = epoch_micros(times.min) if times and times.has_min_max else 0
+            yield Part(f"{name}#{number}", earliest_us, group.total_byte_size)
 
 
 class ParquetSink(StreamSink):

@@ -36,6 +36,9 @@ _INTERVAL = ("agent_id", "measurement", "collected_at")
 # Spark cannot bound a Python source by what is available at the start, so catching up is a stream that polls.
 _POLLING = Intake(interval="100 milliseconds")
 
+# Every batch visits all state and all inputs of the fleet, so small parts share one up to this size.
+_BATCH_BYTES_PER_CORE = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class StreamPlugins:
@@ -105,13 +108,14 @@ class PluginAgent(StatefulJob):
 
         Their messages move its clock, but not past `until` or, without that, past the cluster's own clock.
         """
-        max_parts = intake.max_files or self.spark.sparkContext.defaultParallelism
+        cores = self.spark.sparkContext.defaultParallelism
+        max_parts, fill_bytes = (intake.max_files, 0) if intake.max_files else (cores, cores * _BATCH_BYTES_PER_CORE)
         stop = F.unix_micros(instant(until) if until else F.current_timestamp())
         clock = microsecond_clock(F.least(F.unix_micros("published_at"), "waiting_from_us", stop))
         ticks = self.spark.readStream.text(self._ticks).select(microsecond_clock(F.col("value").cast("bigint")))
 
         def of_source(name: str, source: StreamSource) -> DataFrame:
-            messages = read_source(self.spark, source, f"{self.out_dir}/sources/{name}", max_parts)
+            messages = read_source(self.spark, source, f"{self.out_dir}/sources/{name}", max_parts, fill_bytes)
             parsed = envelopes.parse_envelopes(messages.where(F.isnotnull("published_at"))).withColumn("clock", clock)
             known = parsed.select("message_id", "agent_id", "published_at", "body", "measurement", "clock")
             joined = salted_join(known, self._served_by(name), ["agent_id", "measurement"], ["message_id"], "left")
