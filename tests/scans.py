@@ -19,6 +19,18 @@ def scanned(result: DataFrame, metric: str = "numOutputRows") -> int:
     return sum(scan.metrics().apply(metric).value() for scan in scans)
 
 
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """How many rows all shuffles write, or another of their metrics, without adaptive execution."""
+
+    def beneath(node) -> int:
+        own, children = node.metrics().get(metric), node.children()
+        below = sum(beneath(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if node.nodeName() == "Exchange" else 0)
+
+    result.toArrow()
+    return beneath(result._jdf.queryExecution().executedPlan())
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
