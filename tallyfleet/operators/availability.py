@@ -1,12 +1,15 @@
 """How long modules were up, degraded or down, and how many of their samples the agents lost.
 
-Availability is computed on changes of state, from nodes to instances and from instances to modules. Some node of a
-module is alive if that holds for some of its instances, and all are if it holds for all of them. So modules are never
-paired with nodes, and an instance that the whole fleet reports costs no more than its own pairs.
+Availability is computed on changes of state. Modules are dealt into tiles, and a node's changes go once to each tile
+that needs them, so an address that very many modules share is not copied for each. An instance or a module with many
+members is first merged, in slices of time, into one member: some node is alive if that holds for some member, and all
+are if it holds for all. So an instance that the whole fleet reports costs no more than its own pairs.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from tallyfleet.functions.text import present
 from tallyfleet.measurements import APPLICATION, HOST
 from tallyfleet.operators.configs import first_named, with_faults
 from tallyfleet.operators.health import SILENCE_SECONDS
-from tallyfleet.operators.joins import salted_join, spread_join
+from tallyfleet.operators.joins import salted_join, shuffle_join, spread_join
 from tallyfleet.operators.ordered import Timeline, time_slices, with_slices
 from tallyfleet.operators.points import of_measurement, written_between
 from tallyfleet.operators.tree import PATH, holdings
+from tallyfleet.session import let_workers_import, shuffle_partitions
 from tallyfleet.sources.folders import materialize
 
 REPORT_DAYS = 30
@@ -28,6 +32,10 @@ PAUSE_INTERVALS = 10
 
 _SLICE_SECONDS = 10 * MINUTE
 
+# A group with more members is merged before it goes to a tile.
+_MOST_MEMBERS = 64
+_TILE_CHANGES = 500_000
+
 
 def module_availability(
     entries: DataFrame, mapping: DataFrame, points: DataFrame, now: Moment, days: int = REPORT_DAYS
@@ -41,40 +49,23 @@ def module_availability(
         raise ValueError("the report covers at least one day")
     end_us = epoch_micros(now)
     start_us, day_us = end_us - days * DAY * MICROS, DAY * MICROS
-    pairs = mapping.select("instance", "node_ip")
-    held = materialize(spread_join(holdings(entries), pairs.select("instance").distinct(), ["instance"], by=PATH))
-    of_nodes = _node_changes(points, start_us, end_us).withColumn("of_all", F.explode(F.lit([False, True])))
-    of_modules = _combined(_combined(of_nodes, pairs, "node_ip", ["instance"]), held, "instance", PATH)
-
-    at_us, change, midnight = F.col("at_us"), F.col("change"), F.col("midnight")
-    opens, closes = F.greatest(midnight, F.lit(start_us)), F.least(midnight + day_us, F.lit(end_us))
-    midnights = F.sequence(*map(F.lit, (start_us - start_us % day_us, end_us - 1, day_us)))
-    every_day = held.select(*PATH).distinct().withColumn("midnight", F.explode(midnights))
-    sums = {}
-    for name, wanted in (("all", F.col("of_all")), ("some", ~F.col("of_all"))):
-        sums |= {f"{name}_change": F.when(wanted, change), f"{name}_gain": F.when(wanted, change * (closes - at_us))}
-    daily = (
-        of_modules.withColumn("midnight", floor_to(at_us, day_us))
-        .unionByName(every_day, allowMissingColumns=True)
-        .groupBy(*PATH, midnight)
-        .agg(
-            *[F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items()],
-            F.zeroifnull(F.sum(F.when(at_us == opens, sums["some_change"]))).alias("opening_change"),
-            F.count_if((at_us > opens) & (sums["some_change"] < 0)).alias("falls"),
-        )
-    )
-
-    earlier_days = Window.partitionBy(*PATH).orderBy(midnight).rowsBetween(Window.unboundedPreceding, -1)
-    before = {name: F.zeroifnull(F.sum(f"{name}_change").over(earlier_days)) for name in ("all", "some")}
-    up, not_down = (before[name] * (closes - opens) + F.col(f"{name}_gain") for name in ("all", "some"))
+    edges = np.array([start_us, *range(start_us - start_us % day_us + day_us, end_us, day_us), end_us])
+    node = F.concat(F.lit("@"), "node_ip").alias("member")
+    of_all = F.explode(F.lit([False, True])).alias("of_all")
+    changes = materialize(_node_changes(points, start_us, end_us).select(node, of_all, "at_us", "change"))
+    pairs, changes = _narrowed(mapping.select("instance", node), changes, ["instance"])
+    links = materialize(spread_join(holdings(entries), pairs, ["instance"], by=PATH).drop("instance").distinct())
+    daily = _daily_states(*_narrowed(links, changes, PATH), edges)
+
+    up, down, length = map(F.col, ("up_micros", "down_micros", "length"))
     return daily.select(
         *PATH,
-        F.date_from_unix_date((midnight / day_us).cast("int")).alias("day"),
-        up.alias("up_micros"),
-        (not_down - up).alias("degraded_micros"),
-        (closes - opens - not_down).alias("down_micros"),
-        (not_down / (closes - opens)).alias("availability"),
-        (F.col("falls") + 1 - before["some"] - F.col("opening_change")).alias("outage_count"),
+        F.date_from_unix_date((floor_to(F.col("opens"), day_us) / day_us).cast("int")).alias("day"),
+        up,
+        (length - up - down).alias("degraded_micros"),
+        down,
+        ((length - down) / length).alias("availability"),
+        "outage_count",
     )
 
 
@@ -154,3 +145,58 @@ def _combined(changes: DataFrame, links: DataFrame, member: str, group: Sequence
     needed, alive = F.when(F.col("of_all"), F.col("members")).otherwise(1), F.col("alive")
     change = (alive >= needed).cast("int") - (alive - F.col("change") >= needed).cast("int")
     return sized.select(*keys, "at_us", change.alias("change")).where("change != 0")
+
+
+def _narrowed(links: DataFrame, changes: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The links of groups to members, and the members' changes, with one merged member for each group of very many."""
+    wide = materialize(links.groupBy(*group).count().where(F.col("count") > _MOST_MEMBERS))
+    if wide.isEmpty():
+        return links, changes
+    marked = materialize(salted_join(links, wide, group, by=["member"], how="left"))
+    few, many = (marked.where(chosen("count")).drop("count") for chosen in (F.isnull, F.isnotnull))
+    whole = F.to_json(F.struct(*group)).alias("member")
+    merged = materialize(_combined(changes, many, "member", group).select(whole, "of_all", "at_us", "change"))
+    return few.unionByName(wide.select(*group, whole)), changes.unionByName(merged)
+
+
+def _daily_states(links: DataFrame, changes: DataFrame, edges: np.ndarray) -> DataFrame:
+    """For each module and each day between the `edges`, when the day opens, its length and the figures of `_swept`."""
+    figures = ("opens", "length", "up_micros", "down_micros", "outage_count")
+
+    def sweep(modules: pa.Table, own: pa.Table) -> pa.Table:
+        at_us, of_all, change = (own[name].to_numpy() for name in ("at_us", "of_all", "change"))
+        steps = np.column_stack([at_us, change * ~of_all, change * of_all])
+        places = own.select(["member"]).to_pandas().groupby("member").indices
+        days = [
+            _swept([steps[places.get(member, [])] for member in members], edges)
+            for members in modules["members"].to_pylist()
+        ]
+        paths = modules.select(PATH).take(np.repeat(np.arange(len(modules)), len(edges) - 1))
+        return pa.table([*paths.columns, *np.hstack(days)], [*PATH, *figures])
+
+    let_workers_import(links.sparkSession)
+    n_changes, n_members = changes.agg(F.count("*"), F.approx_count_distinct("member")).first()
+    n_tiles = max(shuffle_partitions(links), links.count() * n_changes // max(n_members, 1) // _TILE_CHANGES)
+    tiled = links.withColumn("tile", F.pmod(F.xxhash64(*PATH), F.lit(n_tiles)))
+    modules = tiled.groupBy("tile", *PATH).agg(F.collect_list(F.coalesce("member", F.lit(""))).alias("members"))
+    needed = tiled.groupBy("member").agg(F.collect_set("tile").alias("tiles"))
+    sent = shuffle_join(changes, needed, ["member"]).withColumn("tile", F.explode("tiles")).drop("tiles")
+    schema = ", ".join([*[f"{name} STRING" for name in PATH], *[f"{name} BIGINT" for name in figures]])
+    return modules.groupBy("tile").cogroup(sent.groupBy("tile")).applyInArrow(sweep, schema)
+
+
+def _swept(members: list[np.ndarray], edges: np.ndarray) -> np.ndarray:
+    """A module's opening, length, time up, time down and outages, each as a row with a value per day.
+
+    A member is rows of a moment, the change in some of its nodes being alive, and the change in all being alive.
+    """
+    steps = np.concatenate([np.outer(edges, [1, 0, 0]), *members])
+    at_us, of_some, of_all = steps[steps[:, 0].argsort(kind="stable")].T
+    lengths = np.diff(at_us)
+    lasting = lengths.nonzero()[0]
+    is_down, is_up = of_some.cumsum()[lasting] == 0, of_all.cumsum()[lasting] == len(members)
+    openings = at_us[lasting].searchsorted(edges[:-1])
+    falls = is_down & ~np.roll(is_down, 1)
+    falls[openings] = is_down[openings]
+    sums = np.add.reduceat([is_up * lengths[lasting], is_down * lengths[lasting], falls], openings, axis=1)
+    return np.vstack([edges[:-1], np.diff(edges), sums])

@@ -1,10 +1,13 @@
 """Availability and collection losses on rows worked out by hand."""
 
 from tallyfleet.functions.clock import DAY, MICROS
+from tallyfleet.operators import availability
 from tallyfleet.operators.availability import collection_losses, module_availability
 from tallyfleet.operators.configs import parse_configs
+from tallyfleet.sources.folders import materialize
 from tests.compare import assert_rows
 from tests.made_up import at, frame, points
+from tests.scans import session_with, shuffled
 from tests.test_agent import config, plugin
 
 TODAY = 12 * 3600 + 7 * 60 + 30
@@ -33,6 +36,38 @@ def test_states_overlap_cross_midnight_and_are_cut_to_the_period(spark):
     )
 
 
+def report_of_today(spark, seconds, pairs, listed):
+    beats = [{"measurement": "node", "node_ip": ip, "ingest_time": at(s)} for ip, own in seconds.items() for s in own]
+    entries = frame(spark, "view_entries", [("module", "p", "s", *module) for module in listed.items()])
+    mapping = frame(spark, "instance_mapping", [("@".join(pair), *pair) for pair in pairs])
+    report = module_availability(entries, mapping, frame(spark, "points", points(*beats)), at(0), days=1)
+    return report.where(report["day"] == at(0).date()).select("module", "up_micros", "degraded_micros", "outage_count")
+
+
+def test_the_changes_of_a_shared_address_are_not_copied_for_every_module(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(availability, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    names, beats = [f"m{number}" for number in range(300)], range(-100 * 200, 0, 100)
+    tables = {"shared": beats}, [(name, "shared") for name in names], {name: [name] for name in names}
+    report = report_of_today(session_with(spark, adaptive_enabled=False), *tables)
+    assert shuffled(report) + sum(rows.count() for rows in written) < len(names) * len(beats) / 4
+    assert_rows(report, [(name, 200 * 60 * MICROS, 0, 201) for name in names])
+
+
+def test_instances_and_modules_with_very_many_members(spark):
+    nodes = [f"n{number}" for number in range(100)]
+    seconds = {node: [-200 + number % 10] for number, node in enumerate(nodes)} | {"late": [-150, -30]}
+    pairs = [*[("fleet", node) for node in nodes], *[(node, node) for node in seconds]]
+    listed = {"one": ["fleet"], "each": nodes, "mixed": ["fleet", "late"], "all": ["fleet", *seconds]}
+    assert_rows(
+        report_of_today(spark, seconds, pairs, listed),
+        [
+            *[(module, 51 * MICROS, 18 * MICROS, 2) for module in ("one", "each")],
+            *[(module, 10 * MICROS, 130 * MICROS, 2) for module in ("mixed", "all")],
+        ],
+    )
+
+
 def test_gaps_are_losses_up_to_ten_intervals_and_pauses_beyond(spark):
     def agent(agent_id, duration):
         inputs = [plugin(name, duration=duration, udp_address="u") for name in ("cpu", "page", "net", "application")]
