@@ -4,9 +4,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfleet.sources.folders import matching_names
+from tallyfleet.session import setting
+from tallyfleet.sources.folders import has_match, input_files
 from tallyfleet.sources.stores import ENTRY_END
 
+# Left alone, Spark would start a task to list each agent's folder, and one to read every few dozen tiny files.
+_TASKS_PER_CORE = 4
+
 
 def config_files(spark: SparkSession, folder: str) -> DataFrame:
     """agent_configs from files named AGENT_ID.json. What a machine says of itself is not in them, and is null."""
@@ -15,9 +19,9 @@ def config_files(spark: SparkSession, folder: str) -> DataFrame:
         return F.regexp_extract(path, r"/(-?[0-9]+)\.json$", 1).try_cast("bigint").alias("agent_id")
 
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    texts = files.select(agent_id("_metadata.file_path"), "value")
+    texts = files.select(agent_id("_metadata.file_path"), "value").coalesce(_tasks(spark))
     # An empty file is listed but gives no row.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(input_files(files), pa.string())}))
     return (
         listed.select(agent_id("path"))
         .dropna()
@@ -29,8 +33,9 @@ def config_files(spark: SparkSession, folder: str) -> DataFrame:
 def payload_lines(spark: SparkSession, folder: str) -> DataFrame:
     """agent_id, transport and payload from text files with one payload per line, under agent_id=ID/transport=NAME."""
     schema = "value STRING, agent_id BIGINT, transport STRING"
-    if matching_names(spark, f"{folder}/agent_id=*"):
-        lines = spark.read.schema(schema).text(folder, lineSep="\n")
+    if has_match(spark, f"{folder}/agent_id=*"):
+        with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", _tasks(spark)):
+            lines = spark.read.schema(schema).text(folder, lineSep="\n").coalesce(_tasks(spark))
     else:
         # Without a partition folder to look at, the text reader would take those columns for further texts.
         lines = spark.createDataFrame([], schema)
@@ -40,3 +45,7 @@ def payload_lines(spark: SparkSession, folder: str) -> DataFrame:
 def envelope_files(spark: SparkSession, folder: str, entry_end: str = ENTRY_END) -> DataFrame:
     """The `body` of every entry in console logs or, with a line feed as `entry_end`, in JSON Lines files."""
     return spark.read.text(folder, lineSep=entry_end, recursiveFileLookup=True).toDF("body")
+
+
+def _tasks(spark: SparkSession) -> int:
+    return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism

@@ -6,6 +6,7 @@ from tallyfleet.plans.agent import account_agent_files
 from tallyfleet.sources import feeds
 from tallyfleet.sources.tables import load
 from tests.compare import assert_rows
+from tests.scans import session_with
 from tests.test_agent import config, plugin
 
 
@@ -38,6 +39,17 @@ def test_lines_are_accounted_for_by_what_their_agent_would_do_with_them(spark, t
     assert load(spark, f"{tmp_path}/out/quarantine/lines").count() == 5
 
 
+def test_the_tasks_that_read_tiny_files_do_not_grow_with_the_fleet(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for agent_id in range(10 * cores):
+        folder = tmp_path / f"agent_id={agent_id}/transport=udp"
+        folder.mkdir(parents=True)
+        (folder / "a").write_text("hits|1\n")
+    lines = feeds.payload_lines(session_with(spark, files_maxPartitionBytes="4m"), str(tmp_path))
+    assert lines.rdd.getNumPartitions() <= 4 * cores
+    assert_rows(lines, [(agent_id, "udp", "hits|1") for agent_id in range(10 * cores)])
+
+
 def test_empty_folders_give_an_empty_account(spark, tmp_path):
     for name in ("configs", "payloads"):
         (tmp_path / name).mkdir()
