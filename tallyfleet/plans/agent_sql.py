@@ -206,13 +206,16 @@ SELECT collected.*, coalesce(names, []) AS outputs FROM collected LEFT JOIN rout
 
 STREAM_CLOSED_COUNTER_FLUSHES = f"""
 WITH datagrams AS (FROM datagram_arrivals), {PARSED_DATAGRAMS},
+loaded AS (SELECT *, epoch_us(arrived_at) // 60000000 AS load_no FROM parsed WHERE status = 'ok'),
+loads AS (SELECT load_no, max(received_at) AS newest FROM loaded GROUP BY ALL),
+marks AS (
+    SELECT load_no, (SELECT max(newest) FROM loads) AS seen_at_last,
+           (SELECT max(earlier.newest) FROM loads earlier WHERE earlier.load_no < own.load_no) AS seen_before
+    FROM loads own
+),
 timed AS (
-    SELECT *, {_FLUSH_TIME} AS flush_time, flush_time + INTERVAL 60 SECOND AS closes_at,
-           max(received_at) OVER () AS seen_at_last,
-           max(received_at) OVER (
-               ORDER BY epoch_us(arrived_at) // 60000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-           ) AS seen_before
-    FROM parsed WHERE status = 'ok'
+    SELECT *, {_FLUSH_TIME} AS flush_time, flush_time + INTERVAL 60 SECOND AS closes_at
+    FROM loaded JOIN marks USING (load_no)
 )
 SELECT coalesce(node_ip, '') AS node_ip, coalesce(node_name, '') AS node_name, counter_key, flush_time,
        sum(if(closes_at <= seen_before, 0, amount))::DECIMAL(38, 0) AS total,
